@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.bronze import inventory
 from erario.bronze.readers import MODULE_KEY
 from erario.bronze.redelivery import compare_redeliveries
 from erario.bronze.store import BronzeStore, KnownModules
 from erario.operators.reshape import stack_tables
-from erario.schemas import INCOME_LINES
+from erario.schemas import BRONZE_TABLES, INCOME_LINES
 from erario.sources.layer import Layer
 from erario.sources.tables import read_tables
 from erario.sources.workspace import new_folder
@@ -83,3 +84,15 @@ def landing_income_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def module_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added and removed when a module was downloaded again."""
     return compare_redeliveries(_landed(spark, data_dir))
+
+
+def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that newly landed CSV modules add to their bronze table or lack from it."""
+    store, tables = _new_store(spark), read_tables(spark, data_dir)
+    store.ingest(tables["landing_files"], ["csv"])
+    return inventory.schema_drift(store.manifest(), tables.only(BRONZE_TABLES))
+
+
+def bronze_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, rows, files and bytes of every bronze table."""
+    return inventory.table_sizes(read_tables(spark, data_dir).only(BRONZE_TABLES))

@@ -89,7 +89,8 @@ def _bronze_table(file_format: str) -> Column:
     return F.coalesce(*matches, F.lit(_NO_TABLE))
 
 
-def _canonical_header() -> Column:
+def canonical_header() -> Column:
+    """A manifest entry's header, spelled as the bronze tables spell their columns."""
     aliases = " ".join(f"WHEN '{alias}' THEN '{name}'" for alias, name in HEADER_ALIASES.items())
     return F.expr(f"transform(header, name -> CASE lower(name) {aliases} ELSE lower(name) END)")
 
@@ -151,9 +152,7 @@ class BronzeStore:
         if known is KnownModules.REPLACE or _MANIFEST not in self.layer:
             chosen = measurable(chosen, "chosen-files")
         else:
-            not_newer = "(one.downloaded_at, one.file_id) <= (other.downloaded_at, other.file_id)"
-            keeps_its_place = "true" if known is KnownModules.SKIP else not_newer
-            chosen = materialize(_without_matches(chosen, manifest, keeps_its_place), "chosen-files")
+            chosen = materialize(self._still_to_load(chosen, manifest, known), "chosen-files")
             if chosen.isEmpty():
                 return self._outcome(manifest, load_id=None)
 
@@ -201,6 +200,16 @@ class BronzeStore:
         entries = self.manifest().filter(F.col("bronze_table").isin(*BRONZE_TABLES))
         return dict(entries.groupBy("bronze_table").agg(F.bit_xor(content)).collect())
 
+    def _still_to_load(
+        self, latest: DataFrame, manifest: DataFrame, known: KnownModules
+    ) -> DataFrame:
+        """Leave out the modules that keep their load, and files already found to be damaged."""
+        not_newer = "(one.downloaded_at, one.file_id) <= (other.downloaded_at, other.file_id)"
+        due = _without_matches(latest, manifest, "true" if known is KnownModules.SKIP else not_newer)
+        folders = files.find(self.spark, self._loads, f"*/kind={readers.UNREADABLE}")
+        damaged = self._unreadable([path.split("/")[0].removeprefix("load_id=") for path in folders])
+        return _without_matches(due, damaged, "one.file_id = other.file_id")
+
     def _write_load(self, landed: DataFrame, chosen: DataFrame, formats: Sequence[str]) -> str:
         landed = lookup(landed, chosen.select("file_id"), ["file_id"], "left_semi")
         lines = stack_tables(
@@ -223,12 +232,12 @@ class BronzeStore:
         damaged = f"{self._loads}/load_id={load_id}/kind={readers.UNREADABLE}"
         if files.exists(self.spark, damaged):
             log.warning("Some files could not be read and were not loaded; see %s", damaged)
-        lines = self._lines([load_id] if load_id else [])
-        unreadable = lines.filter(F.col("kind") == readers.UNREADABLE)
-        return Load(
-            manifest.filter(F.col("load_id") == F.lit(load_id)),
-            unreadable.select(*MODULE_KEY, "file_id", "document.file_format"),
-        )
+        entries = manifest.filter(F.col("load_id") == F.lit(load_id))
+        return Load(entries, self._unreadable([load_id] if load_id else []))
+
+    def _unreadable(self, load_ids: Sequence[str]) -> DataFrame:
+        found = self._lines(load_ids).filter(F.col("kind") == readers.UNREADABLE)
+        return found.select(*MODULE_KEY, "file_id", "document.file_format")
 
     def _lines(self, load_ids: Sequence[str]) -> DataFrame:
         if not load_ids:
@@ -237,7 +246,7 @@ class BronzeStore:
         return self.spark.read.schema(_LOAD_SCHEMA).option("basePath", self._loads).parquet(*folders)
 
     def _all_columns(self, entries: DataFrame) -> list[str]:
-        names = entries.select(F.posexplode(_canonical_header()).alias("position", "name"))
+        names = entries.select(F.posexplode(canonical_header()).alias("position", "name"))
         ordered = names.groupBy("name").agg(F.mode("position", True).alias("usual"))
         found = ordered.orderBy("usual", "name").take(_MAX_COLUMNS + 1)
         if len(found) > _MAX_COLUMNS:
@@ -251,7 +260,7 @@ class BronzeStore:
         load_ids = [row.load_id for row in entries.select("load_id").distinct().collect()]
         names = ", ".join(literal_sql(canonical_name(name)) for name in columns)
         key = ["load_id", "file_id", "member_name"]
-        layouts = entries.withColumn("header", _canonical_header()).selectExpr(
+        layouts = entries.withColumn("header", canonical_header()).selectExpr(
             *key, f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS at"
         )
         rows = self._lines(load_ids).filter(partition & (F.col("kind") == readers.ROW))

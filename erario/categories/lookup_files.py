@@ -10,8 +10,7 @@ from erario.categories import crosswalk
 from erario.categories.annex import place_catalogue
 from erario.sources import files
 from erario.sources.layer import Layer
-from erario.sources.tables import concurrently
-from erario.sources.workspace import materialize
+from erario.sources.workspace import gathered_if_tiny, materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,22 +45,24 @@ class CategoryFiles:
         schema = "{} bigint, {} string".format(*LOOKUP_HEADER)
         return self._read(LOOKUP, schema).toDF("sec_ejec", "categoria")
 
-    def refresh(self, income_lines: DataFrame, annex_pages: DataFrame | None = None) -> DataFrame:
-        """Write the lookup anew, report the units that it misses, and return those it covers.
+    def match(self, income_lines: DataFrame, annex_pages: DataFrame | None = None) -> DataFrame:
+        """The units with an official category. The others and the coverage are written down.
 
         Without an annex, the catalogue that an earlier run saved is used.
         """
         if annex_pages is not None:
             self._write(CATALOGUE, place_catalogue(annex_pages))
         located = materialize(crosswalk.locate_units(income_lines, self.catalogue()), "located")
-        steps = [
-            lambda: self._write_lookup(crosswalk.matched(located)),
-            lambda: self._write(UNMATCHED, crosswalk.unmatched(located)),
-            lambda: self._report_coverage(located),
-        ]
-        concurrently(self.spark, lambda step: step(), steps)
+        self._write(UNMATCHED, crosswalk.unmatched(located))
+        self._report_coverage(gathered_if_tiny(located))
         return crosswalk.matched(located)
 
+    def refresh(self, income_lines: DataFrame, annex_pages: DataFrame | None = None) -> DataFrame:
+        """Write the lookup anew from the official categories alone, and return them."""
+        official = self.match(income_lines, annex_pages)
+        self._write_lookup(official)
+        return official
+
     def merge(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Write the lookup as ``old`` updated by ``new``, and return what changed per unit."""
         merged = materialize(crosswalk.merge_categories(old, new), "merged-categories")
@@ -77,7 +78,8 @@ class CategoryFiles:
         self._write(LOOKUP, categories.select("sec_ejec", "categoria").toDF(*LOOKUP_HEADER))
 
     def _write(self, name: str, table: DataFrame) -> None:
-        table.sort(table.columns[0]).write.options(**_CSV).csv(self.layer.next_path(name))
+        in_order = gathered_if_tiny(table).sort(table.columns[0])
+        in_order.write.options(**_CSV).csv(self.layer.next_path(name))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.options(**_CSV).csv(self.layer.path(name), schema).fillna("")

@@ -31,11 +31,6 @@ def is_negative_sql(text: str) -> str:
     return f"({text} RLIKE {_BELOW_ZERO} AND {is_number_sql(text)})"
 
 
-def _decimal_sql(text: str, kind: str) -> str:
-    tamed = f"regexp_replace({text}, r'{_VANISHING}|{_CARRYING}', r'$1\\0')"
-    return f"try_cast({tamed} AS {kind})"
-
-
 def read_sql(text: str, kind: str) -> str:
     """The number in ``text`` as ``kind``; null if there is none or it is out of range.
 
@@ -46,9 +41,11 @@ def read_sql(text: str, kind: str) -> str:
         value = f"CAST({text} AS double)"
         finite = f"abs({value}) < CAST('Infinity' AS double)"
         return f"CASE WHEN {is_number_sql(text)} THEN CASE WHEN {finite} THEN {value} END END"
+    tamed = f"regexp_replace({text}, r'{_VANISHING}|{_CARRYING}', r'$1\\0')"
     if kind == MONEY:
-        return f"CASE WHEN {is_number_sql(text)} THEN {_decimal_sql(text, MONEY)} END"
-    exact = _decimal_sql(text, "decimal(38,19)")
+        amount = f"IF(contains({text}, 'e') OR contains({text}, 'E'), {tamed}, {text})"
+        return f"CASE WHEN {is_number_sql(text)} THEN try_cast({amount} AS {MONEY}) END"
+    exact = f"try_cast({tamed} AS decimal(38,19))"
     return (
         f"try_cast(CASE WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS bigint)"
         f" WHEN {is_number_sql(text)} THEN try_cast({exact} AS bigint) END AS {kind})"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def literal_sql(value: int | str) -> str:
     return str(value)
 
 
+def pick_sql(values: Iterable[str], index: str) -> str:
+    """The text at a zero-based position among the given ones."""
+    return f"CAST(array({', '.join(map(literal_sql, values))}) AS array<string>)[{index}]"
+
+
 def normalised(text: Column | str) -> Column:
     """Text without outer spaces, in upper case."""
     return F.upper(F.trim(text))
@@ -31,6 +38,25 @@ def any_null(*columns: str) -> Column:
     return F.expr(f"greatest(false, {', '.join(f'{quoted(name)} IS NULL' for name in columns)})")
 
 
+def digest(columns: Sequence[str]) -> Column:
+    """SHA-256 over the columns: 32 bytes that are equal exactly when all the values are.
+
+    The two bytes that mark a null and separate values never occur in UTF-8 text.
+    """
+    values = ", ".join(f"coalesce(string({quoted(name)}), string(X'FE'))" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {values}), 256))")
+
+
+def packed(columns: Sequence[str]) -> Column:
+    """The columns as one array of text, so that later steps loop instead of growing with them.
+
+    The lambda changes no value. It keeps this projection out of whole-stage code generation,
+    where a hundred columns make the stage's one method too large for the JVM to compile.
+    """
+    cells = ", ".join(f"string({quoted(name)})" for name in columns)
+    return F.expr(f"transform(CAST(array({cells}) AS array<string>), cell -> cell)")
+
+
 def place_code(department: str, province: str, district: str, *, cut: bool) -> Column:
     """The ubigeo: three codes, each left-padded with zeros to two characters.
 

@@ -14,7 +14,7 @@ from erario.sources.tables import concurrently
 log = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
-MAX_FILE_BYTES = 2 * 1024**3
+MAX_FILE_BYTES = 1024**3
 
 _MANIFEST_SCHEMA = """
     exported_at string,

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.gold import dimensions, income_reports, marts, municipal_reports
-from erario.silver.queries import star_of
+from erario.silver.facts import key_survey_answers
+from erario.silver.queries import income_star_of, star_of
 from erario.silver.star import StarSchema
 from erario.sources.layer import Layer
 from erario.sources.tables import concurrently
 from erario.sources.workspace import new_folder
 
 
-def _survey_answers(star: StarSchema, step: str = "survey_answers") -> DataFrame:
-    """The survey mart without the detour through its fact; reports need no surrogate key."""
-    return marts.present_answers(marts.interpret_answers(star[step]), star["dim_place"])
+def _survey_answers(star: StarSchema) -> DataFrame:
+    """The survey mart without its surrogate key, which reports have no use for."""
+    return marts.present_answers(marts.interpret_answers(star["survey_answers"]), star["dim_place"])
 
 
 def gold_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +35,17 @@ def gold_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_income_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, collection, execution ratio and gaps by month, place and government level."""
-    return marts.income_by_place(star_of(spark, data_dir))
+    return marts.income_by_place(income_star_of(spark, data_dir))
 
 
 def mart_income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, collection, execution ratio and gap by year and income classification."""
-    return marts.income_by_classifier(star_of(spark, data_dir))
+    return marts.income_by_classifier(income_star_of(spark, data_dir))
 
 
 def mart_income_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, collection, execution ratio and gap by year, unit and department."""
-    return marts.income_by_unit(star_of(spark, data_dir))
+    return marts.income_by_unit(income_star_of(spark, data_dir))
 
 
 def mart_property_tax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,14 @@ def mart_property_tax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every survey answer with its place, numeric value and yes flag."""
-    return _survey_answers(star_of(spark, data_dir), "keyed_survey_answers")
+    star = star_of(spark, data_dir)
+    answers, values, places = star.fetch("survey_answers", "dim_survey_value", "dim_place")
+    return marts.present_answers(key_survey_answers(answers, marts.interpret_answers(values)), places)
 
 
 def collected_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money collected per year, by SQL on a stored mart and calendar."""
-    star, gold = star_of(spark, data_dir), Layer(spark, new_folder(spark, "gold"))
+    star, gold = income_star_of(spark, data_dir), Layer(spark, new_folder(spark, "gold"))
     needed = ["mart_income_geo", "gold_calendar"]
     concurrently(spark, lambda name: gold.write(name, marts.BUILDERS[name](star)), needed)
     return income_reports.collected_by_year(gold)
@@ -77,7 +80,7 @@ def top_unit_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_name_search(spark: SparkSession, data_dir: str, piece: str = "SANTA ROSA") -> DataFrame:
     """Units found by a piece of their name, with place, category and total collection."""
-    star = star_of(spark, data_dir)
+    star = income_star_of(spark, data_dir)
     return income_reports.search_units(
         marts.income_by_unit(star), star["fact_income"], dimensions.geography(star), piece
     )
@@ -90,13 +93,13 @@ def execution_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_geo_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly income at country, department, province and district level."""
-    star = star_of(spark, data_dir)
+    star = income_star_of(spark, data_dir)
     return income_reports.drilldown(marts.income_by_place(star), dimensions.geography(star))
 
 
 def income_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's collection by month: to date, against budget and the year before."""
-    star = star_of(spark, data_dir)
+    star = income_star_of(spark, data_dir)
     return income_reports.year_to_date(marts.income_by_place(star), dimensions.calendar(star))
 
 
@@ -133,7 +136,7 @@ def survey_service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, property-tax and survey figures for each place and year."""
-    star = star_of(spark, data_dir)
+    star = income_star_of(spark, data_dir)
     return municipal_reports.place_scorecard(
         marts.income_by_place(star),
         marts.property_tax(star),

@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.models import category_model, forecast, segments
-from erario.silver.queries import stage_income
-from erario.silver.stage import staged
+from erario.silver.stage import coded_income, staged
 from erario.silver.units import listed_categories
 from erario.sources.layer import Layer
 from erario.sources.tables import read_tables
@@ -19,8 +18,8 @@ log = logging.getLogger(__name__)
 
 def unit_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every unit, learned from income. The held-out accuracy is logged."""
-    categories = listed_categories(read_tables(spark, data_dir)["unit_categories"])
-    examples = category_model.unit_examples(stage_income(spark, data_dir), categories)
+    lines, listed = read_tables(spark, data_dir).fetch("income_lines", "unit_categories")
+    examples = category_model.unit_examples(coded_income(lines), listed_categories(listed))
     predictions = category_model.predict_categories(examples)
     log.info("Category model: %s", category_model.evaluate(predictions))
     return predictions
@@ -28,7 +27,8 @@ def unit_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """A year's forecast per department and month beside what was collected. Errors are logged."""
-    forecasts = forecast.forecast_year(stage_income(spark, data_dir), year)
+    lines = coded_income(read_tables(spark, data_dir)["income_lines"])
+    forecasts = forecast.forecast_year(lines, year)
     log.info("Income forecast for %d: %s", year, forecast.evaluate(forecasts))
     return forecasts
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import lookup
-from erario.sources.workspace import materialize
+from erario.sources.workspace import gathered_if_tiny, materialize
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("one", "other").filter("one <> other")
     edges = pairs.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct()
     while True:
-        edges = materialize(edges, "edges")
+        edges = gathered_if_tiny(materialize(edges, "edges"))
         nodes = materialize(_neighbourhoods(edges), "nodes")
         if nodes.filter("unsettled").isEmpty():
             return edges.toDF("node", "component")

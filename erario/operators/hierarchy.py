@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import lookup
-from erario.sources.workspace import materialize
+from erario.sources.workspace import gathered_if_tiny, materialize
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def ancestors(links: DataFrame) -> DataFrame:
             ["via"],
             "inner",
         )
-        pairs = known.unionByName(beyond.drop("via")).groupBy("node", "ancestor")
+        pairs = gathered_if_tiny(known.unionByName(beyond.drop("via"))).groupBy("node", "ancestor")
         known = materialize(pairs.agg(F.min("distance").alias("distance")), "ancestors")
         reach *= 2
     return known

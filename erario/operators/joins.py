@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.sources.workspace import is_small, materialize
+from erario.sources.workspace import fits_broadcast, materialize
 
 _PROBE_FRACTION = 0.01
 _FREQUENT_KEYS = 20_000
@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     In the second case both sides reach the join through plain shuffles, which is the shape in
     which adaptive execution splits the partitions of hot keys.
     """
-    return rows.join(F.broadcast(table) if is_small(table) else table, list(keys), how)
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), how)
 
 
 def lookup_frequent_first(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +31,7 @@ def lookup_frequent_first(rows: DataFrame, table: DataFrame, keys: Sequence[str]
     times and should come from a stored table.
     """
     keys = list(keys)
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys)
     counts = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
     frequent = counts.orderBy(F.desc("count"), *keys).limit(_FREQUENT_KEYS)

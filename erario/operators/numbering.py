@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.joins import lookup
-from erario.sources.workspace import is_small, materialize
+from erario.sources.workspace import fits_one_task, materialize
 
 Order = Sequence[Column | str]
 
@@ -28,7 +28,7 @@ def running_total(
     range sums by itself and is then shifted by the total of the ranges before it. The ranges are
     written down in between, so a lost executor cannot make the two steps see different ones.
     """
-    if is_small(rows):
+    if fits_one_task(rows):
         alone = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
         total = _sum_so_far(weight, ["_range", *within], order)
         return alone.withColumn(name, total).drop("_range")

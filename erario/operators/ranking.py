@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from erario.operators.joins import lookup
 from erario.operators.numbering import running_total
-from erario.sources.workspace import measurable
+from erario.sources.workspace import gathered_if_tiny, measurable
 
 
 def _positions(rows: DataFrame, value: str, order: Column, within: Sequence[str]) -> DataFrame:
     """Per group and value, the ``first`` and ``last`` position that its rows take in the order."""
-    counts = rows.groupBy(*within, value).agg(F.count("*").alias("rows"))
+    counts = gathered_if_tiny(rows).groupBy(*within, value).agg(F.count("*").alias("rows"))
     counts = running_total(counts, "last", F.col("rows"), [order], within)
     return counts.withColumn("first", F.col("last") - F.col("rows") + 1)
 

@@ -6,9 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from erario.functions.text import literal_sql, quoted
+from erario.functions.text import literal_sql
 
 
 def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -16,22 +15,15 @@ def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def numbered_cells(wide: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per cell of ``columns``, nulls included: its ``column_index`` and text ``value``.
+def numbered_cells(rows: DataFrame, keep: Sequence[str], cells: str) -> DataFrame:
+    """One row per element of a ``packed`` column, nulls included: ``column_index`` and ``value``.
 
     ``DataFrame.unpivot`` generates code for every column separately, which stops compiling at a
     few hundred of them. Exploding one array is a plain loop at any width.
     """
-    cells = ", ".join(f"CAST({quoted(name)} AS string)" for name in columns)
-    return wide.selectExpr(*keep, f"posexplode(array({cells})) AS (column_index, value)")
-
-
-def named_cells(
-    wide: DataFrame, keep: Sequence[str], columns: Sequence[str], labels: Sequence[str]
-) -> DataFrame:
-    """Like ``numbered_cells``, with the column's label as ``name`` in place of its index."""
-    name = f"array({', '.join(map(literal_sql, labels))})[column_index] AS name"
-    return numbered_cells(wide, keep, columns).selectExpr(*keep, name, "value")
+    # For the inner form Spark would add a filter on the array's size, and build the array twice.
+    exploded = rows.selectExpr(*keep, f"posexplode_outer({cells}) AS (position, value)")
+    return exploded.selectExpr(*keep, "coalesce(position, 0) AS column_index", "value")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import quoted
+from erario.sources.workspace import gathered_if_tiny
 
 
 def least_row(
@@ -20,7 +21,8 @@ def least_row(
     ``distinct`` first. Further ``aggregates`` cover all rows of the key.
     """
     parts = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in order)
-    grouped = rows.groupBy(*keys).agg(F.expr(f"min(struct({parts})) AS _least"), *aggregates)
+    least = F.expr(f"min(struct({parts})) AS _least")
+    grouped = gathered_if_tiny(rows).groupBy(*keys).agg(least, *aggregates)
     extras = grouped.columns[len(keys) + 1 :]
     return grouped.selectExpr(*keys, *[f"_least.{quoted(name)}" for name in order], *extras)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.bronze.readers import READERS
 from erario.bronze.store import BronzeStore, KnownModules, Load
+from erario.categories.lookup_files import LOOKUP, CategoryFiles
 from erario.gold.export import export_gold
 from erario.gold.marts import write_gold
 from erario.operators.repair import conform
@@ -20,13 +21,14 @@ from erario.quality.reports import QualityReports
 from erario.schemas import BRONZE_TABLES, MODULE_COLUMN, SURVEY_TABLES
 from erario.silver.stage import stageable, staged
 from erario.silver.star import StarSchema, write_star
-from erario.silver.units import UnitMode
+from erario.silver.units import UnitMode, listed_categories
 from erario.sources import files
 from erario.sources.layer import Layer
 from erario.sources.tables import Tables, concurrently, literal_table, read_tables
 
 log = logging.getLogger(__name__)
 
+_CATEGORY_SCHEMA = "sec_ejec string, categoria string"
 _STAGE_MANIFEST_SCHEMA = """
     entry_name string, row_count bigint, file_size bigint, bronze_row_count_total bigint,
     recorded_at string, inputs string
@@ -45,21 +47,30 @@ class Lakehouse:
         self.source_dir = source_dir
         self.bronze = BronzeStore(Layer(spark, f"{root}/bronze"))
         self.quality = QualityReports(spark, f"{root}/quality")
+        self.categories = CategoryFiles(Layer(spark, f"{root}/categories"))
         self.stage = Layer(spark, f"{root}/stage")
         self.silver = Layer(spark, f"{root}/silver")
         self.gold = Layer(spark, f"{root}/gold")
         self.export_dir = f"{root}/export"
         self._stage_manifest = f"{root}/stage/manifest.json"
 
-    def run(self, mode: UnitMode | str, *, incremental: bool = False) -> DataFrame:
+    def run(
+        self,
+        mode: UnitMode | str,
+        landed: DataFrame | None = None,
+        *,
+        incremental: bool = False,
+        clear: bool = False,
+    ) -> DataFrame:
         """Build every layer in order and return the export manifest. A failure stops the run.
 
         An incremental run loads only new modules and rebuilds only what they touch.
         """
-        self.ingest(skip_existing=incremental)
+        mode = UnitMode(mode)
+        self.ingest(landed, skip_existing=incremental)
         self.profile(skip_existing=incremental)
-        self.build_silver(mode, skip_unchanged=incremental)
-        self.build_gold(skip_unchanged=incremental)
+        self.build_silver(mode, clear=clear, skip_unchanged=incremental)
+        self.build_gold(clear=clear, skip_unchanged=incremental)
         return self.export()
 
     def sources(self) -> Tables:
@@ -72,10 +83,17 @@ class Lakehouse:
         stages = manifest_entries.filter(is_stage).drop("layer", "source_name").collect()
         files.write_json(self.spark, self._stage_manifest, [entry.asDict() for entry in stages])
 
-    def ingest(self, *, skip_existing: bool = False, formats: Sequence[str] = (*READERS,)) -> Load:
-        """Load the landed files into bronze."""
+    def ingest(
+        self,
+        landed: DataFrame | None = None,
+        *,
+        skip_existing: bool = False,
+        formats: Sequence[str] = tuple(READERS),
+    ) -> Load:
+        """Load landed files into bronze: the given ones, or the source folder's."""
+        landed = self.sources()["landing_files"] if landed is None else landed
         known = KnownModules.SKIP if skip_existing else KnownModules.REPLACE
-        return self.bronze.ingest(self.sources()["landing_files"], formats, known)
+        return self.bronze.ingest(landed, formats, known)
 
     def bronze_tables(self) -> Tables:
         """The bronze tables of the source folder, enlarged by the ingested modules."""
@@ -98,7 +116,15 @@ class Lakehouse:
 
     def profile(self, *, skip_existing: bool = False) -> list[str]:
         """Write the quality reports; return the tables that were profiled."""
-        return self.quality.profile(self.bronze_tables(), skip_existing=skip_existing)
+        bronze = self.bronze_tables()
+        return self.quality.profile(bronze, skip_existing=skip_existing, inputs=self._inputs())
+
+    def update_categories(self) -> DataFrame:
+        """Merge the annex's categories into the lookup that legacy mode uses from now on."""
+        sources, lookups = self.sources(), self._lookups()
+        listed = lookups.get("unit_categories", literal_table(self.spark, [], _CATEGORY_SCHEMA))
+        official = self.categories.match(sources["income_lines"], sources.get("annex_pages"))
+        return self.categories.merge(listed_categories(listed), official)
 
     def stage_manifest(self) -> DataFrame:
         """One entry per stage table; empty before the first run."""
@@ -111,8 +137,8 @@ class Lakehouse:
         Where the manifest also records the table's inputs they must agree too, which catches a
         redelivery that changes values but not the number of rows.
         """
-        bronze, modules = stageable(self.bronze_tables()), self.bronze.signatures()
-        inputs = {name: f"{self._signature(name)}/{modules.get(name)}" for name in bronze}
+        bronze, inputs = stageable(self.bronze_tables()), self._inputs()
+        self.stage.clear(keep=bronze)
         recorded = {entry["entry_name"]: entry for entry in self._stage_entries()}
         manifests = combine_manifests(self.bronze.manifest(), self.stage_manifest())
         changes = {row.stage_name: row for row in stage_changes(manifests).collect()}
@@ -146,9 +172,11 @@ class Lakehouse:
         self, mode: UnitMode | str, *, clear: bool = False, skip_unchanged: bool = False
     ) -> bool:
         """Write the 15 dimensions and 3 facts from the stage tables; False if that was skipped."""
-        star = StarSchema(self.stage.tables(), self.sources(), mode)
-        categories = self._signature("unit_categories") if star.mode is UnitMode.LEGACY else None
-        inputs = {"mode": star.mode.value, "stage": self.stage.paths(), "categories": categories}
+        star = StarSchema(self.stage.tables(), self._lookups(), mode)
+        inputs = {"mode": star.mode.value, "stage": self.stage.paths()}
+        if star.mode is UnitMode.LEGACY:
+            updated = self.categories.layer.paths().get(LOOKUP)
+            inputs["categories"] = updated or self._signature("unit_categories")
         write = partial(write_star, star, self.silver)
         return self.silver.rebuild(write, inputs, clear=clear, skip_unchanged=skip_unchanged)
 
@@ -173,6 +201,16 @@ class Lakehouse:
         """Export the gold tables for a BI tool and return the export manifest."""
         return export_gold(self.gold, self.export_dir, clean=clean)
 
+    def _lookups(self) -> Tables:
+        if LOOKUP not in self.categories.layer:
+            return self.sources()
+        return Tables(self.spark, {"unit_categories": self.categories.lookup})
+
+    def _inputs(self) -> dict[str, str]:
+        """Per bronze table, a text that changes with its source files and its loaded modules."""
+        modules = self.bronze.signatures()
+        return {name: f"{self._signature(name)}/{modules.get(name)}" for name in BRONZE_TABLES}
+
     def _stage_entries(self) -> list[dict]:
         found = files.exists(self.spark, self._stage_manifest)
         return files.read_json(self.spark, self._stage_manifest) if found else []

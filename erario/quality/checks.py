@@ -1,20 +1,20 @@
 """The measurements behind the eight criteria, for any number of tables at once.
 
-Checks on values turn the relevant columns into one long column and aggregate by column, so the
-number of scans does not depend on the number of columns. Only uniqueness shuffles rows; all other
-checks shuffle a few counters per column and task.
+Checks on values start from a count of each column's distinct values. However many columns and
+rules there are, that takes one scan, and a rule runs once per distinct value instead of per cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.measures import percent
 from erario.functions.numbers import read_sql
-from erario.functions.text import literal_sql, quoted
+from erario.functions.text import digest, literal_sql, packed, pick_sql, quoted
 from erario.operators.reshape import numbered_cells, stack_tables
 from erario.quality import rules
 from erario.quality.rules import Role, Rule
@@ -23,103 +23,111 @@ NamedTables = Mapping[str, DataFrame]
 COLUMN_KEY = ("table_name", "column_name")
 
 
-def _pick_sql(values: Iterable[str], index: str) -> str:
-    return f"CAST(array({', '.join(map(literal_sql, values))}) AS array<string>)[{index}]"
+@dataclass(frozen=True)
+class ValueCounts:
+    """``rows`` of ``(column_index, value, cells)`` for the listed ``(table, column)`` pairs.
 
-
-class _Cells:
-    """The cells of all columns with a role, as ``rows`` of ``(column_index, value)``.
-
-    Every column has one extra null cell, so that it appears even if its table is empty.
+    Nulls count as no cells, and each column has such a row even if its table is empty. Checks on
+    the same counts share one shuffle, as long as none of them filters on index or value alone.
     """
 
-    def __init__(self, tables: NamedTables, role: Role):
-        self._columns: list[tuple[str, str]] = []
-        parts = []
+    rows: DataFrame
+    columns: Sequence[tuple[str, str]]
+
+    @classmethod
+    def of(cls, tables: NamedTables, *roles: Role) -> ValueCounts:
+        parts, columns = [], []
         for name, table in tables.items():
-            chosen = list(filter(role, table.columns))
+            chosen = [column for column in table.columns if any(role(column) for role in roles)]
             if chosen:
-                index = f"column_index + {len(self._columns)} AS column_index"
-                parts.append(numbered_cells(table, [], chosen).selectExpr(index, "value"))
-                self._columns += [(name, column) for column in chosen]
-        indexes = table.sparkSession.range(len(self._columns), numPartitions=1)
-        parts.append(indexes.selectExpr("int(id) AS column_index", "string(NULL) AS value"))
-        self.rows = stack_tables(parts)
+                cells = numbered_cells(table.select(packed(chosen).alias("cells")), [], "cells")
+                parts.append(cells.selectExpr(f"column_index + {len(columns)} AS at", "value"))
+                columns += [(name, column) for column in chosen]
+        indexes = table.sparkSession.range(len(columns), numPartitions=1)
+        parts.append(indexes.selectExpr("int(id) AS at", "string(NULL) AS value"))
+        grouped = stack_tables(parts).groupBy(F.col("at").alias("column_index"), "value")
+        return cls(grouped.agg(F.count("value").alias("cells")), columns)
 
     def has_role_sql(self, role: Role) -> str:
-        indexes = [str(at) for at, (_, column) in enumerate(self._columns) if role(column)]
+        indexes = [str(at) for at, (_, column) in enumerate(self.columns) if role(column)]
         return f"column_index IN ({', '.join(indexes)})" if indexes else "false"
 
     def names_sql(self) -> list[str]:
         return [
-            f"{_pick_sql((column[part] for column in self._columns), 'column_index')} AS {name}"
+            f"{pick_sql((pair[part] for pair in self.columns), 'column_index')} AS {name}"
             for part, name in enumerate(COLUMN_KEY)
         ]
 
 
-def value_checks(tables: NamedTables, value_rules: Sequence[Rule]) -> DataFrame:
+def value_checks(counts: ValueCounts, value_rules: Sequence[Rule]) -> DataFrame:
     """Per column and rule, how many non-null values meet it; no row for an all-null column."""
-    cells = _Cells(tables, lambda column: any(rule.role(column) for rule in value_rules))
     outcomes = []
     for rule in value_rules:
-        applies = cells.has_role_sql(rule.role)
-        ok = f"count(CASE WHEN {applies} THEN CASE WHEN {rule.condition} THEN 1 END END)"
-        shown = f"{applies} AND count(value) > {ok if rule.only_when_broken else 0}"
+        applies = counts.has_role_sql(rule.role)
+        ok = f"sum(IF({applies}, IF({rule.condition}, cells, 0), 0))"
+        shown = f"{applies} AND sum(cells) > {ok if rule.only_when_broken else 0}"
         outcomes.append(
             f"struct('{rule.criterion}' AS criterion, '{rule.check_name}' AS check_name,"
-            f" count(value) AS total, {ok} AS ok, {shown} AS shown)"
+            f" sum(cells) AS total, {ok} AS ok, {shown} AS shown)"
         )
     return (
-        cells.rows.groupBy("column_index")
+        counts.rows.groupBy("column_index")
         .agg(F.expr(f"array({', '.join(outcomes)}) AS outcomes"))
-        .selectExpr(*cells.names_sql(), "inline_outer(outcomes)")
+        .selectExpr(*counts.names_sql(), "inline_outer(outcomes)")
         .filter("shown")
         .drop("shown")
         .withColumn("score", percent("ok", "total", if_empty=100))
     )
 
 
-def untimely_values(tables: NamedTables) -> DataFrame:
-    """Per year column that has any, the least values whose year is out of range."""
-    cells = _Cells(tables, rules.is_year)
-    untimely = cells.rows.filter(f"NOT {rules.starts_within_sql('value', rules.TIMELY_YEARS)}")
+def untimely_values(years: ValueCounts) -> DataFrame:
+    """Per column that has any, the least values whose year is out of range."""
+    timely = rules.starts_within_sql("value", rules.TIMELY_YEARS)
     position = F.row_number().over(Window.partitionBy("column_index").orderBy("value"))
     return (
-        untimely.distinct()
+        years.rows.filter(f"IF(NOT {timely}, cells, 0) > 0")
         .withColumn("position", position)
         .filter(F.col("position") <= rules.OFFENDERS_SHOWN)
         .groupBy("column_index")
         .agg(F.expr("array_join(sort_array(collect_list(value)), '|') AS offenders"))
-        .selectExpr(*cells.names_sql(), "offenders")
+        .selectExpr(*years.names_sql(), "offenders")
     )
 
 
 def timeliness(tables: NamedTables) -> DataFrame:
     """The share of years in range per year column, with examples of those that are not."""
-    checked = value_checks(tables, rules.rules_of("timeliness")).drop("criterion", "check_name")
-    return checked.join(untimely_values(tables), list(COLUMN_KEY), "left").fillna({"offenders": ""})
-
-
-def accuracy(tables: NamedTables) -> DataFrame:
-    """The share of each numeric column's values that lie close to its mean; two scans."""
-    cells = _Cells(tables, rules.is_numeric)
-    numbers = cells.rows.selectExpr("column_index", f"{read_sql('value', 'double')} AS number")
-    moments = numbers.groupBy("column_index").agg(
-        F.expr("avg(number) AS mean"), F.expr("stddev_samp(number) AS stddev")
-    )
-    judgeable = f"count(number) >= {rules.MIN_VALUES_FOR_OUTLIERS} AND min(number) < max(number)"
-    far = f"abs(number - mean) > {rules.OUTLIER_DEVIATIONS} * stddev"
-    # There is one row of moments per column, so the schema bounds the broadcast.
+    years = ValueCounts.of(tables, rules.is_year)
+    checked = value_checks(years, rules.rules_of("timeliness")).drop("criterion", "check_name")
+    return checked.join(untimely_values(years), list(COLUMN_KEY), "left").fillna({"offenders": ""})
+
+
+def accuracy(counts: ValueCounts) -> DataFrame:
+    """The share of each numeric column's values that lie close to its mean."""
+
+    def with_figure(rows: DataFrame, figure: str) -> DataFrame:
+        # There is one figure per column, so the schema bounds the broadcast.
+        figures = rows.groupBy("column_index").agg(F.expr(figure))
+        return rows.join(F.broadcast(figures), "column_index")
+
+    numeric = counts.has_role_sql(rules.is_numeric)
+    numbers = counts.rows.selectExpr(
+        "column_index", "cells", f"IF({numeric}, {read_sql('value', 'double')}, NULL) AS number"
+    ).selectExpr("column_index", "number", "IF(number IS NULL, 0, cells) AS cells")
+    varies = "min(number) < max(number)"
+    mean = f"IF({varies}, sum(number * cells) / sum(cells), min(number))"
+    variance = "try_divide(sum((number - mean) * (number - mean) * cells), sum(cells) - 1)"
+    far = f"IF(abs(number - mean) > {rules.OUTLIER_DEVIATIONS} * stddev, cells, 0)"
     counted = (
-        numbers.join(F.broadcast(moments), "column_index")
+        with_figure(with_figure(numbers, f"{mean} AS mean"), f"sqrt({variance}) AS stddev")
         .groupBy("column_index")
         .agg(
-            F.expr("count(number) AS parsed"),
-            F.expr(f"IF({judgeable}, count_if({far}), 0) AS outliers"),
+            F.expr(f"IF({numeric}, sum(cells), NULL) AS parsed"),
+            F.expr(f"IF(sum(cells) < {rules.MIN_VALUES_FOR_OUTLIERS}, 0, sum({far})) AS outliers"),
             F.expr("max(mean) AS mean"),
             F.expr("max(stddev) AS stddev"),
         )
-        .selectExpr(*cells.names_sql(), "*")
+        .filter("parsed IS NOT NULL")
+        .selectExpr(*counts.names_sql(), "*")
     )
     position = F.row_number().over(Window.partitionBy("table_name").orderBy("column_index"))
     return counted.select(
@@ -142,7 +150,7 @@ def _null_counts(tables: NamedTables, role: Role) -> DataFrame:
             .selectExpr("total", "posexplode(counts) AS (position, filled)")
             .selectExpr(
                 f"{literal_sql(name)} AS table_name",
-                f"{_pick_sql(columns, 'position')} AS column_name",
+                f"{pick_sql(columns, 'position')} AS column_name",
                 "position",
                 "total",
                 "total - filled AS nulls",
@@ -174,13 +182,13 @@ def completeness(tables: NamedTables) -> DataFrame:
 
 
 def uniqueness(tables: NamedTables) -> DataFrame:
-    """Rows that repeat another row in every column, counted exactly."""
+    """Rows that repeat another row in every column; only their digests are shuffled."""
 
     def count_copies(name: str, table: DataFrame) -> DataFrame:
-        copies = table.groupBy(*map(quoted, table.columns)).agg(F.expr("count(*) AS _copies"))
+        copies = table.groupBy(digest(table.columns)).agg(F.expr("count(*) AS copies"))
         return copies.selectExpr(
             f"{literal_sql(name)} AS table_name",
-            "coalesce(sum(_copies), 0) AS total",
+            "coalesce(sum(copies), 0) AS total",
             "count(*) AS unique_rows",
         )
 
@@ -193,7 +201,7 @@ def uniqueness(tables: NamedTables) -> DataFrame:
 
 
 def scored_checks(tables: NamedTables, criteria: Sequence[str] = rules.CRITERIA) -> DataFrame:
-    """The checks that enter the criteria's scores, in one layout. All value rules share a scan."""
+    """The checks that enter the criteria's scores, in one layout."""
 
     def listed(checks: DataFrame, criterion: str, check_name: str, total: str, ok: str) -> DataFrame:
         return checks.selectExpr(
@@ -206,11 +214,12 @@ def scored_checks(tables: NamedTables, criteria: Sequence[str] = rules.CRITERIA)
             "score",
         )
 
-    parts = []
-    if value_rules := rules.rules_of(*criteria):
-        parts.append(value_checks(tables, value_rules))
+    value_rules = rules.rules_of(*criteria)
+    roles = [rule.role for rule in value_rules] + [rules.is_numeric] * ("accuracy" in criteria)
+    counts = ValueCounts.of(tables, *roles)
+    parts = [value_checks(counts, value_rules)] if value_rules else []
     if "accuracy" in criteria:
-        scored = accuracy(tables).filter("scored")
+        scored = accuracy(counts).filter("scored")
         parts.append(listed(scored, "accuracy", "no_outlier", "parsed", "parsed - outliers"))
     if "completeness" in criteria:
         scored = completeness(tables).filter("scored")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.quality import checks, sketches
 from erario.quality.reports import QualityReports
-from erario.quality.rules import rules_of
+from erario.quality.rules import is_numeric, rules_of
 from erario.schemas import BRONZE_TABLES
-from erario.silver.queries import stage_income
+from erario.silver.stage import coded_income
 from erario.sources.tables import Tables, read_tables
 from erario.sources.workspace import new_folder
 
@@ -20,7 +20,9 @@ def _bronze(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def _value_checks(spark: SparkSession, data_dir: str, criterion: str) -> DataFrame:
-    return checks.value_checks(_bronze(spark, data_dir), rules_of(criterion)).drop("criterion")
+    value_rules = rules_of(criterion)
+    counts = checks.ValueCounts.of(_bronze(spark, data_dir), *[rule.role for rule in value_rules])
+    return checks.value_checks(counts, value_rules).drop("criterion")
 
 
 def _profiled(spark: SparkSession, data_dir: str) -> QualityReports:
@@ -31,7 +33,7 @@ def _profiled(spark: SparkSession, data_dir: str) -> QualityReports:
 
 def quality_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column, the values within three standard deviations of the mean."""
-    return checks.accuracy(_bronze(spark, data_dir))
+    return checks.accuracy(checks.ValueCounts.of(_bronze(spark, data_dir), is_numeric))
 
 
 def quality_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +91,5 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of collected amounts per year and heading."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    lines = stage_income(spark, data_dir)
+    lines = coded_income(read_tables(spark, data_dir)["income_lines"])
     return sketches.money_quantiles(lines, ["ano_doc", "rubro"], "monto_recaudado", quantiles)

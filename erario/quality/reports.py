@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from statistics import fmean
 
 from py4j.protocol import Py4JJavaError
@@ -59,10 +60,11 @@ def table_report(name: str, table: DataFrame) -> dict:
     """The eight scores of one table with the checks behind them, worst first."""
     criteria = _score_criteria(name, table, CRITERIA)
     overall = fmean(criterion["score"] for criterion in criteria)
+    totals = [check["total"] for criterion in criteria for check in criterion["details"]]
     return {
         "table_name": name,
         "profiled_at": files.timestamp(),
-        "row_count": table.count(),
+        "row_count": max(totals, default=None),
         "column_count": len(table.columns),
         "overall_score": overall,
         "passed": overall >= PASS_SCORE,
@@ -103,18 +105,23 @@ class QualityReports:
     def path(self, table_name: str) -> str:
         return f"{self.folder}/{table_name}{_SUFFIX}"
 
-    def profile(self, tables: Tables, *, skip_existing: bool = False) -> list[str]:
+    def profile(
+        self, tables: Tables, *, skip_existing: bool = False, inputs: Mapping[str, str] | None = None
+    ) -> list[str]:
         """Write a report per table and then the summary; return the tables that were profiled.
 
         Each report is stored as soon as its table is done, so that a run with ``skip_existing``
-        picks up after a stop.
+        picks up after a stop. ``inputs`` may say what each table is made of; a report on other
+        inputs is then out of date and is not skipped.
         """
+        inputs = inputs or {}
         reports = {name: files.read_json(self.spark, self.path(name)) for name in self.finished()}
         run = 1 + max((report["run"] for report in reports.values()), default=0)
-        due = [name for name in tables if not (skip_existing and name in reports)]
+        current = [n for n, report in reports.items() if inputs.get(n) in (None, report["inputs"])]
+        due = [name for name in tables if not (skip_existing and name in current)]
 
         def write_report(name: str) -> dict:
-            report = {"run": run, **table_report(name, tables[name])}
+            report = {"run": run, "inputs": inputs.get(name), **table_report(name, tables[name])}
             files.write_json(self.spark, self.path(name), report)
             return report
 

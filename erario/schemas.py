@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from erario.functions.numbers import MONEY
@@ -26,7 +26,7 @@ class TableSpec:
         return {name: kind for name, kind in self.types.items() if kind != TEXT}
 
 
-def _with_names(kind: str, *codes: str) -> dict[str, str]:
+def _coded(kind: str, *codes: str) -> dict[str, str]:
     """Code columns of one type, each followed by the column that holds its name."""
     columns = {}
     for code in codes:
@@ -35,6 +35,11 @@ def _with_names(kind: str, *codes: str) -> dict[str, str]:
     return columns
 
 
+def with_names(codes: Sequence[str]) -> tuple[str, ...]:
+    """Code columns, and after them the columns that hold their names."""
+    return (*codes, *[f"{code}_nombre" for code in codes])
+
+
 # Says which delivery brought an income line; it is not part of the record.
 MODULE_COLUMN = "module_name"
 
@@ -59,12 +64,12 @@ INCOME_LINES = TableSpec(
     {
         "ano_doc": "smallint",
         "mes_doc": "smallint",
-        **_with_names(TEXT, "nivel_gobierno", "sector", "pliego"),
+        **_coded(TEXT, "nivel_gobierno", "sector", "pliego"),
         "sec_ejec": "bigint",
-        **_with_names("bigint", "ejecutora"),
-        **_with_names("smallint", *INCOME_PLACE, "fuente_financiamiento", "rubro"),
-        **_with_names(TEXT, "tipo_recurso"),
-        **_with_names("smallint", *GENERIC_CLASS, *SPECIFIC_CLASS),
+        **_coded("bigint", "ejecutora"),
+        **_coded("smallint", *INCOME_PLACE, "fuente_financiamiento", "rubro"),
+        **_coded(TEXT, "tipo_recurso"),
+        **_coded("smallint", *GENERIC_CLASS, *SPECIFIC_CLASS),
         "monto_pia": "bigint",
         "monto_pim": "bigint",
         "monto_recaudado": MONEY,
@@ -91,7 +96,7 @@ TAX_OFFICES = TableSpec(
     {
         "sec_ejec": "bigint",
         "ano_aplicacion": "smallint",
-        **_with_names("smallint", *OFFICE_PLACE),
+        **_coded("smallint", *OFFICE_PLACE),
         "municipalidad_nombre": TEXT,
     },
     defaults={"municipalidad_nombre": ""},

@@ -18,8 +18,7 @@ from erario.silver.units import UnitMode
 
 def fact_losses(star: StarSchema) -> DataFrame:
     """Per fact and check, the staged rows that miss a dimension."""
-    income, answers = star.fetch("keyed_income", "keyed_tax_answers")
-    filings = stack_tables(rows.select("id_tiempo", "id_ubigeo") for rows in star.keyed_filings())
+    income, answers, filings = star.fetch("keyed_income", "keyed_tax_answers", "keyed_filings")
     return stack_tables(
         [facts.INCOME.audit(income), facts.TAX_ANSWERS.audit(answers), facts.SURVEY.audit(filings)]
     )

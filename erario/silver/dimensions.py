@@ -25,11 +25,11 @@ from erario.schemas import (
     SURVEY_PLACE,
     TAX_YEARS,
     TEXT,
+    with_names,
 )
-from erario.silver import surveys
-from erario.silver.surveys import PLACE_NAMES
+from erario.silver.surveys import ANSWER_COLUMNS, PLACE_NAMES, Filings
 from erario.sources.tables import literal_table
-from erario.sources.workspace import materialize
+from erario.sources.workspace import gathered_if_tiny, materialize
 
 PLACE_KEY = ("codigo_departamento", "codigo_provincia", "codigo_distrito")
 
@@ -45,6 +45,14 @@ CLASSIFIERS = {
     "especifica": SPECIFIC_CLASS,
 }
 
+# The columns of an income line that each dimension reads.
+INCOME_COLUMN_GROUPS = (
+    ("ano_doc", "mes_doc"),
+    ("sec_ejec", "ejecutora", "ejecutora_nombre", "departamento_ejecutora_nombre"),
+    with_names(INCOME_PLACE),
+    *map(with_names, CLASSIFIERS.values()),
+)
+
 # Most municipal lines have no sector or budget holder; they point to this member.
 UNKNOWN_CODE = "0"
 UNKNOWN_NAME = "Desconocido"
@@ -59,6 +67,12 @@ _NAME_SLOTS = ("name_1", "name_2", "name_3")
 _CODE_SLOTS = ("text_code", *_NUMBER_SLOTS)
 
 
+def _members(offers: Sequence[DataFrame], key: Sequence[str], details: Sequence[str]) -> DataFrame:
+    """One stored row per key: the least ``details`` that the lowest ``source`` offers."""
+    distinct = gathered_if_tiny(stack_tables(offers)).distinct()
+    return materialize(least_row(distinct, key, ["source", *details]), "members")
+
+
 def _slots(classifier: str) -> dict[str, str]:
     """Which income column fills which column of the layout that all classifiers share."""
     codes = CLASSIFIERS[classifier]
@@ -80,7 +94,7 @@ def _offer_sql(classifier: str) -> str:
 def classifier_members(income: DataFrame, classifiers: Sequence[str]) -> DataFrame:
     """The numbered members of several classifiers, from one pass over the income lines."""
     offered = income.selectExpr(f"inline(array({', '.join(map(_offer_sql, classifiers))}))")
-    offers = offered.filter("complete").drop("complete").distinct().withColumn("source", F.lit(1))
+    offers = offered.filter("complete").drop("complete").withColumn("source", F.lit(1))
     unknown = literal_table(
         income.sparkSession,
         [
@@ -90,10 +104,8 @@ def classifier_members(income: DataFrame, classifiers: Sequence[str]) -> DataFra
         ],
         "classifier string, text_code string, name_1 string, source int",
     )
-    members = least_row(
-        stack_tables([offers, unknown]), ["classifier", *_CODE_SLOTS], ["source", *_NAME_SLOTS]
-    )
-    return number_rows(materialize(members, "classifiers"), "id", _CODE_SLOTS, ["classifier"])
+    members = _members([offers, unknown], ["classifier", *_CODE_SLOTS], _NAME_SLOTS)
+    return number_rows(members, "id", _CODE_SLOTS, ["classifier"])
 
 
 def classifier_dimension(members: DataFrame, classifier: str) -> DataFrame:
@@ -113,9 +125,7 @@ def code_listing(members: DataFrame) -> DataFrame:
     )
 
 
-def time_dimension(
-    income: DataFrame, tax_years: DataFrame, editions: Sequence[DataFrame]
-) -> DataFrame:
+def time_dimension(income: DataFrame, tax_years: DataFrame, filings: Filings) -> DataFrame:
     """Months (YYYYMM) of income, years (YYYY) of the other domains, and an unknown member."""
     unknown = literal_table(
         income.sparkSession,
@@ -125,33 +135,23 @@ def time_dimension(
     months = income.selectExpr(
         "1 AS source", "ano_doc * 100 + mes_doc AS id_tiempo", "ano_doc AS anio", "mes_doc AS mes"
     )
-    years = [tax_years.select(F.explode(F.array(*TAX_YEARS.columns)).alias("anio"))]
-    years += [edition.select("anio") for edition in editions if "anio" in edition.columns]
-    whole_years = stack_tables(years).selectExpr("2 AS source", "int(anio) AS id_tiempo", "anio")
+    years = filings.rows.select("anio").union(tax_years.select(F.explode(F.array(*TAX_YEARS.types))))
+    whole_years = years.selectExpr("2 AS source", "int(anio) AS id_tiempo", "anio")
 
-    offers = stack_tables([unknown, months, whole_years]).distinct()
-    members = materialize(least_row(offers, ["id_tiempo"], ["source", "anio", "mes"]), "times")
+    members = _members([unknown, months, whole_years], ["id_tiempo"], ["anio", "mes"])
     parts = [f"smallint(IF(source = 0, {UNKNOWN_TIME}, NULL)) AS {part}" for part in _TIME_PARTS]
     return members.filter("id_tiempo IS NOT NULL").selectExpr("id_tiempo", "anio", "mes", *parts)
 
 
-def place_dimension(
-    income: DataFrame, offices: DataFrame, editions: Sequence[DataFrame]
-) -> DataFrame:
+def place_dimension(income: DataFrame, offices: DataFrame, filings: Filings) -> DataFrame:
     """One row per place, named by the first source that has it."""
-
-    def named(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
-        return rows.select(*codes, *[f"{code}_nombre" for code in codes])
-
-    sources = [named(income, INCOME_PLACE), named(offices, OFFICE_PLACE)]
-    for edition in editions:
-        sources.append(surveys.with_fixed_columns(edition).select(*SURVEY_PLACE, *PLACE_NAMES))
-    offers = stack_tables(
-        rows.toDF(*PLACE_KEY, *PLACE_NAMES).withColumn("source", F.lit(at))
-        for at, rows in enumerate(sources)
-    )
-    members = least_row(offers.distinct(), PLACE_KEY, ["source", *PLACE_NAMES])
-    members = materialize(members, "places").dropna(subset=list(PLACE_KEY))
+    offers = [
+        income.select(F.lit(0), *with_names(INCOME_PLACE)),
+        offices.select(F.lit(1), *with_names(OFFICE_PLACE)),
+        filings.rows.select(F.col("edition") + 2, *SURVEY_PLACE, *PLACE_NAMES),
+    ]
+    offers = [offer.toDF("source", *PLACE_KEY, *PLACE_NAMES) for offer in offers]
+    members = _members(offers, PLACE_KEY, PLACE_NAMES).dropna(subset=list(PLACE_KEY))
     numbered = number_rows(members, "id_ubigeo", PLACE_KEY)
     return numbered.select(*PLACE_KEY, "id_ubigeo", *PLACE_NAMES)
 
@@ -188,11 +188,11 @@ def tax_question_dimension(tax_questions: DataFrame, dim_tax_form: DataFrame) ->
     return numbered.select(*key, "id_pregunta", "id_formulario", *attributes)
 
 
-def survey_value_dimension(editions: Sequence[DataFrame]) -> DataFrame:
+def survey_value_dimension(filings: Filings) -> DataFrame:
     """Every pair of survey question and answer. Free text makes it grow with the data."""
-    members = materialize(surveys.answers(editions).distinct(), "survey-values")
-    return number_rows(members, "id_pregunta", surveys.ANSWER_COLUMNS, kind="bigint").selectExpr(
-        *surveys.ANSWER_COLUMNS,
+    members = materialize(filings.answers().distinct(), "survey-values")
+    return number_rows(members, "id_pregunta", ANSWER_COLUMNS, kind="bigint").selectExpr(
+        *ANSWER_COLUMNS,
         "id_pregunta",
         "nombre_campo AS descripcion",
         "'' AS metadata",

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from erario.functions.text import any_null
 from erario.operators.joins import lookup, lookup_frequent_first
 from erario.schemas import AMOUNTS, ANSWER_VALUES, INCOME_PLACE, SURVEY_PLACE
-from erario.silver import surveys
 from erario.silver.dimensions import CLASSIFIERS, PLACE_KEY, UNKNOWN_CODE, WITH_UNKNOWN_MEMBER
+from erario.silver.surveys import ANSWER_COLUMNS, Filings
 
 ANY_CHECK = "any"
 
@@ -155,21 +155,17 @@ def key_tax_answers(
     return answers
 
 
-def key_filings(editions: Mapping[str, DataFrame], dim_place: DataFrame) -> list[DataFrame]:
-    """Each edition's filings with year and place, looked up before they fan out into answers."""
-    return [
-        _with_place(edition, SURVEY_PLACE, dim_place).withColumn("id_tiempo", F.expr("int(anio)"))
-        for edition in surveys.dated_editions(editions)
-    ]
+def key_filings(filings: DataFrame, dim_place: DataFrame) -> DataFrame:
+    """Survey filings with year and place, looked up before they fan out into answers."""
+    return _with_place(filings, SURVEY_PLACE, dim_place).withColumn("id_tiempo", F.expr("int(anio)"))
 
 
-def survey_answers(filings: Sequence[DataFrame]) -> DataFrame:
+def survey_answers(keyed_filings: DataFrame, questions: Sequence[str]) -> DataFrame:
     """The rows of the survey fact, with question and answer still as text."""
-    complete = [edition.filter(~SURVEY.is_lost()) for edition in filings]
-    return surveys.answers(complete, keep=["id_tiempo", "id_ubigeo", "tipomuni"])
+    complete = Filings(keyed_filings.filter(~SURVEY.is_lost()), questions)
+    return complete.answers(keep=["id_tiempo", "id_ubigeo", "tipomuni"])
 
 
 def key_survey_answers(answers: DataFrame, dim_survey_value: DataFrame) -> DataFrame:
-    """Add each answer's surrogate key. Most answers are one of a few spellings of yes and no."""
-    values = dim_survey_value.select(*surveys.ANSWER_COLUMNS, "id_pregunta")
-    return lookup_frequent_first(answers, values, surveys.ANSWER_COLUMNS)
+    """Join each answer to its member. Most answers are one of a few spellings of yes and no."""
+    return lookup_frequent_first(answers, dim_survey_value, ANSWER_COLUMNS)

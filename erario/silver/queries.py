@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.silver import audits, dimensions, facts, questionnaire, stage, unit_history, units
 from erario.silver.quarantine import quarantine_rejects
-from erario.silver.star import StarSchema, write_fact
+from erario.silver.star import DirectStarSchema, StarSchema, write_fact
 from erario.silver.units import UnitMode
 from erario.sources.layer import Layer
 from erario.sources.tables import read_tables
@@ -15,11 +15,18 @@ from erario.sources.workspace import materialize, new_folder
 
 def star_of(spark: SparkSession, data_dir: str, mode: UnitMode = UnitMode.LEGACY) -> StarSchema:
     """The star schema over a folder of bronze tables."""
-    return StarSchema.from_bronze(read_tables(spark, data_dir), mode)
+    return DirectStarSchema(read_tables(spark, data_dir), mode)
+
+
+def income_star_of(
+    spark: SparkSession, data_dir: str, mode: UnitMode = UnitMode.LEGACY
+) -> StarSchema:
+    """The same, for work on the income fact, which needs ten dimensions from the income lines."""
+    return DirectStarSchema(read_tables(spark, data_dir), mode, shared_scan=True)
 
 
 def _classifiers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return dimensions.classifier_members(star_of(spark, data_dir).members["income_lines"], names)
+    return dimensions.classifier_members(star_of(spark, data_dir).stage["income_lines"], names)
 
 
 def stage_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +77,8 @@ def homonym_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit codes grouped by the names that they have shared, also through renames."""
-    members = star_of(spark, data_dir).members
-    return units.identity_groups(*members.fetch("income_lines", "tax_offices"))
+    repaired = star_of(spark, data_dir).stage
+    return units.identity_groups(*repaired.fetch("income_lines", "tax_offices"))
 
 
 def dim_unit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,19 +141,19 @@ def dim_survey_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income fact, with every unit code as a unit of its own."""
-    return star_of(spark, data_dir)["fact_income"]
+    return income_star_of(spark, data_dir)["fact_income"]
 
 
 def fact_income_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income fact of each name's lowest code. The rows that this loses are logged."""
     layer = Layer(spark, new_folder(spark, "silver"))
-    write_fact(facts.INCOME, star_of(spark, data_dir, UnitMode.DROP)["keyed_income"], layer)
+    write_fact(facts.INCOME, income_star_of(spark, data_dir, UnitMode.DROP)["keyed_income"], layer)
     return layer.read(facts.INCOME.name)
 
 
 def fact_income_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income fact, with all codes of a name booked under the lowest."""
-    return star_of(spark, data_dir, UnitMode.REMAP)["fact_income"]
+    return income_star_of(spark, data_dir, UnitMode.REMAP)["fact_income"]
 
 
 def fact_tax_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +173,9 @@ def fact_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fact and cause, the staged rows that miss a dimension."""
-    return audits.fact_losses(star_of(spark, data_dir))
+    return audits.fact_losses(income_star_of(spark, data_dir))
 
 
 def unit_mode_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three unit modes, compared by the units, rows and money that they keep."""
-    return audits.reconcile_modes(star_of(spark, data_dir, UnitMode.REMAP))
+    return audits.reconcile_modes(income_star_of(spark, data_dir, UnitMode.REMAP))

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from itertools import starmap, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.text import digest
 from erario.operators.repair import conform, repair
 from erario.operators.reshape import stack_tables
-from erario.schemas import BRONZE_TABLES, MODULE_COLUMN, SURVEY_TABLES
+from erario.schemas import BRONZE_TABLES, INCOME_LINES, MODULE_COLUMN, SURVEY_TABLES
 from erario.sources.tables import Tables
+from erario.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +54,40 @@ def staged(name: str, raw: DataFrame) -> DataFrame:
     return repaired(name, raw).distinct()
 
 
+def coded_income(raw: DataFrame) -> DataFrame:
+    """The staged income lines without their names.
+
+    Names make up four fifths of a line and still tell lines apart, so a digest of them goes
+    through the shuffle in their place.
+    """
+    lines = repaired("income_lines", raw)
+    names = [column for column in lines.columns if column.endswith("_nombre")]
+    return lines.withColumn("_names", digest(names)).drop(*names).distinct().drop("_names")
+
+
+def income_outline(raw: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """Municipal income lines reduced, in one scan, to the distinct values of column groups.
+
+    Each row fills the columns of one group and leaves the others null. That is all a dimension
+    needs, and each spelling of a code is parsed once instead of once per line.
+    """
+    slots = [f"slot_{at}" for at in range(max(map(len, groups)))]
+
+    def offer_sql(number: int, group: Sequence[str]) -> str:
+        filled = zip_longest(slots, group, fillvalue="string(NULL)")
+        return f"struct({number} AS part, {', '.join(f'{v} AS {slot}' for slot, v in filled)})"
+
+    def column_sql(column: str) -> str:
+        homes = [(at, slots[group.index(column)]) for at, group in enumerate(groups) if column in group]
+        return f"CASE part {' '.join(f'WHEN {at} THEN {slot}' for at, slot in homes)} END AS {column}"
+
+    lines = conform(raw, INCOME_LINES).filter(is_municipal())
+    offers = lines.selectExpr(f"inline(array({', '.join(starmap(offer_sql, enumerate(groups)))}))")
+    columns = dict.fromkeys(column for group in groups for column in group)
+    outline = materialize(offers.distinct(), "outline").selectExpr(*map(column_sql, columns))
+    return repair(outline, INCOME_LINES)
+
+
 def stageable(bronze: Tables) -> Tables:
     """The bronze tables to stage. A survey edition may be missing; any other table may not."""
     for name in BRONZE_TABLES:

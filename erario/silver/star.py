@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from erario.operators.joins import lookup
 from erario.operators.reshape import stack_tables
 from erario.operators.survivors import repeated_keys
 from erario.schemas import BRONZE_TABLES, SURVEY_TABLES
-from erario.silver import dimensions, facts, stage, surveys, units
+from erario.silver import dimensions, facts, stage, units
 from erario.silver.dimensions import CLASSIFIERS
+from erario.silver.surveys import ANSWER_COLUMNS, Filings
 from erario.silver.units import UnitMode
 from erario.sources.layer import Layer
 from erario.sources.tables import Tables, concurrently
@@ -31,7 +32,7 @@ DIMENSION_KEYS = {
     "dim_time": (("anio", "mes"), "id_tiempo"),
     "dim_unit": (("sec_ejec",), "id_ejecutora"),
     "dim_place": (dimensions.PLACE_KEY, "id_ubigeo"),
-    "dim_survey_value": (surveys.ANSWER_COLUMNS, "id_pregunta"),
+    "dim_survey_value": (ANSWER_COLUMNS, "id_pregunta"),
     "dim_tax_year": (("ano_aplicacion",), "id_anio_aplicacion"),
     "dim_tax_form": (("formulario_id",), "id_formulario"),
     "dim_tax_question": (("formulario_id", "pregunta_id"), "id_pregunta"),
@@ -42,78 +43,78 @@ PUBLISHED_TABLES = (*DIMENSION_KEYS, *FACT_TABLES)
 
 
 class StarSchema(Tables):
-    """The dimensions and facts by name. Asking for one builds just what that one needs.
+    """The dimensions and facts over stage tables. Asking for one builds just what it needs.
 
-    Facts are read from ``staged``. Dimensions are read from ``members``, which holds the same
-    rows but may hold them more than once. Only legacy mode uses the ``unit_categories`` table of
-    ``lookups``.
+    Only legacy mode uses the ``unit_categories`` table of ``lookups``.
     """
 
-    def __init__(
-        self, staged: Tables, lookups: Tables, mode: UnitMode | str, members: Tables | None = None
-    ):
+    def __init__(self, stage_tables: Tables, lookups: Tables, mode: UnitMode | str):
         self.mode = UnitMode(mode)
-        self.staged = staged
-        self.members = staged if members is None else members
+        self.stage = stage_tables
         self._lookups = lookups
         super().__init__(
-            staged.spark,
+            stage_tables.spark,
             {
                 "dim_time": self._time,
                 "dim_unit": self._unit,
                 "dim_place": self._place,
-                "dim_survey_value": lambda: dimensions.survey_value_dimension(self._editions()),
-                "dim_tax_year": lambda: dimensions.tax_year_dimension(self.members["tax_years"]),
-                "dim_tax_form": lambda: dimensions.tax_form_dimension(self.members["tax_forms"]),
+                "dim_survey_value": lambda: dimensions.survey_value_dimension(self._filings),
+                "dim_tax_year": lambda: dimensions.tax_year_dimension(self.stage["tax_years"]),
+                "dim_tax_form": lambda: dimensions.tax_form_dimension(self.stage["tax_forms"]),
                 "dim_tax_question": self._tax_question,
                 **{table: partial(self._classifier, of) for of, table in CLASSIFIER_TABLES.items()},
                 "fact_income": lambda: facts.INCOME.rows(self["keyed_income"]),
                 "fact_tax_answers": lambda: facts.TAX_ANSWERS.rows(self["keyed_tax_answers"]),
-                "fact_survey": lambda: self["keyed_survey_answers"].select(*facts.SURVEY.columns),
+                "fact_survey": self._fact_survey,
                 # Steps on the way, which are not published.
+                "income_members": self._income_members,
                 "classifiers": self._classifiers,
                 "units": self._units,
                 "unit_keys": self._unit_keys,
                 "keyed_income": self._keyed_income,
                 "keyed_tax_answers": self._keyed_tax_answers,
-                "survey_answers": lambda: facts.survey_answers(self.keyed_filings()),
-                "keyed_survey_answers": self._keyed_survey_answers,
+                "keyed_filings": lambda: facts.key_filings(self._filing_rows(), self["dim_place"]),
+                "survey_answers": self._survey_answers,
             },
         )
 
-    @classmethod
-    def from_bronze(cls, bronze: Tables, mode: UnitMode | str) -> StarSchema:
-        """The star schema straight from bronze, for one-off work without stored stage tables."""
-        repaired = bronze.only(BRONZE_TABLES).each(stage.repaired)
-        return cls(repaired.each(lambda _, rows: rows.distinct()), bronze, mode, members=repaired)
+    def _income_members(self) -> DataFrame:
+        """Income rows for the dimensions, in which repeats do no harm."""
+        return self.stage["income_lines"]
 
-    def keyed_filings(self) -> list[DataFrame]:
-        return facts.key_filings(self.staged.only(SURVEY_TABLES), self["dim_place"])
+    def _income_rows(self) -> DataFrame:
+        return self.stage["income_lines"]
 
-    def _editions(self) -> list[DataFrame]:
-        return self.members.fetch(*self.members.only(SURVEY_TABLES))
+    def _answer_rows(self) -> DataFrame:
+        return self.stage["tax_answers"]
+
+    def _filing_rows(self) -> DataFrame:
+        return self._filings.rows
+
+    @cached_property
+    def _filings(self) -> Filings:
+        return Filings.of(self.stage.only(SURVEY_TABLES))
 
     def _time(self) -> DataFrame:
-        income, years = self.members.fetch("income_lines", "tax_years")
-        return dimensions.time_dimension(income, years, self._editions())
+        others = self.stage["tax_years"], self._filings
+        return dimensions.time_dimension(self["income_members"], *others)
 
     def _place(self) -> DataFrame:
-        income, offices = self.members.fetch("income_lines", "tax_offices")
-        return dimensions.place_dimension(income, offices, self._editions())
+        others = self.stage["tax_offices"], self._filings
+        return dimensions.place_dimension(self["income_members"], *others)
 
     def _tax_question(self) -> DataFrame:
-        questions = self.members["tax_questions"]
-        return dimensions.tax_question_dimension(questions, self["dim_tax_form"])
+        return dimensions.tax_question_dimension(self.stage["tax_questions"], self["dim_tax_form"])
 
     def _classifiers(self) -> DataFrame:
-        return dimensions.classifier_members(self.members["income_lines"], list(CLASSIFIERS))
+        return dimensions.classifier_members(self["income_members"], list(CLASSIFIERS))
 
     def _classifier(self, name: str) -> DataFrame:
         return dimensions.classifier_dimension(self["classifiers"], name)
 
     def _units(self) -> DataFrame:
-        sources = self.members.fetch("income_lines", "tax_offices", "tax_answers")
-        described = units.describe_units(*sources)
+        others = self.stage.fetch("tax_offices", "tax_answers")
+        described = units.describe_units(self["income_members"], *others)
         return materialize(described, "units") if self.mode is UnitMode.REMAP else described
 
     def _unit(self) -> DataFrame:
@@ -134,14 +135,45 @@ class StarSchema(Tables):
         tables = [CLASSIFIER_TABLES[name] for name in facts.INCOME_CLASSIFIERS]
         unit_keys, places, *classifiers = self.fetch("unit_keys", "dim_place", *tables)
         by_name = dict(zip(facts.INCOME_CLASSIFIERS, classifiers))
-        return facts.key_income(self.staged["income_lines"], unit_keys, places, by_name)
+        return facts.key_income(self._income_rows(), unit_keys, places, by_name)
 
     def _keyed_tax_answers(self) -> DataFrame:
         needed = self.fetch("unit_keys", "dim_tax_year", "dim_tax_form", "dim_tax_question")
-        return facts.key_tax_answers(self.staged["tax_answers"], *needed)
+        return facts.key_tax_answers(self._answer_rows(), *needed)
+
+    def _survey_answers(self) -> DataFrame:
+        return facts.survey_answers(self["keyed_filings"], self._filings.questions)
+
+    def _fact_survey(self) -> DataFrame:
+        keyed = facts.key_survey_answers(*self.fetch("survey_answers", "dim_survey_value"))
+        return keyed.select(*facts.SURVEY.columns)
+
+
+class DirectStarSchema(StarSchema):
+    """The same tables straight from bronze, for one-off work without stored stage tables.
+
+    Repeats are removed only where they matter, in the facts. With ``shared_scan`` all dimensions
+    come from one scan of the income lines, which pays off when the income fact is wanted.
+    """
+
+    def __init__(self, bronze: Tables, mode: UnitMode | str, *, shared_scan: bool = False):
+        super().__init__(bronze.only(BRONZE_TABLES).each(stage.repaired), bronze, mode)
+        self._bronze = bronze
+        self._shared_scan = shared_scan
+
+    def _income_members(self) -> DataFrame:
+        if not self._shared_scan:
+            return super()._income_members()
+        return stage.income_outline(self._bronze["income_lines"], dimensions.INCOME_COLUMN_GROUPS)
+
+    def _income_rows(self) -> DataFrame:
+        return stage.coded_income(self._bronze["income_lines"])
+
+    def _answer_rows(self) -> DataFrame:
+        return super()._answer_rows().distinct()
 
-    def _keyed_survey_answers(self) -> DataFrame:
-        return facts.key_survey_answers(*self.fetch("survey_answers", "dim_survey_value"))
+    def _filing_rows(self) -> DataFrame:
+        return super()._filing_rows().distinct()
 
 
 def check_unique_keys(tables: Tables) -> None:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.reshape import named_cells, stack_tables
+from erario.functions.text import packed, pick_sql
+from erario.operators.reshape import numbered_cells, stack_tables
 from erario.schemas import SURVEY, SURVEY_PLACE, question_columns
 
 log = logging.getLogger(__name__)
@@ -21,37 +23,55 @@ ANSWER_COLUMNS = ("nombre_campo", "valor")
 PLACE_NAMES = ("departamento", "provincia", "distrito")
 
 
-def with_fixed_columns(edition: DataFrame) -> DataFrame:
-    """Fill in fixed columns that an edition lacks: a place's code stands in for its name."""
-    present = edition.columns
-    codes = {name: F.lit(None).cast(kind) for name, kind in SURVEY.typed_columns.items()}
-    texts = {name: F.col(code).cast("string") for name, code in zip(PLACE_NAMES, SURVEY_PLACE)}
-    for stand_ins in (codes, {**texts, "tipomuni": F.lit("")}):
-        edition = edition.withColumns({k: v for k, v in stand_ins.items() if k not in present})
-    return edition
-
-
-def dated_editions(editions: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """The editions with all fixed columns. One without a year column contributes no rows."""
-    dated = []
-    for name, edition in editions.items():
-        if "anio" not in edition.columns:
-            log.warning("Skipping %s: it has no year column", name)
-            edition = edition.limit(0)
-        dated.append(with_fixed_columns(edition))
-    return dated
-
-
-def answers(editions: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per filing and question of its own edition; a null answer becomes ''."""
-    cells = []
-    for edition in editions:
-        questions = [name for name in question_columns(edition.columns) if name not in keep]
-        if questions:
-            labels = [name[:NAME_WIDTH] for name in questions]
-            cells.append(named_cells(edition, keep, questions, labels))
-    if not cells:
-        raise ValueError("The survey tables have no question column")
-    return stack_tables(cells).selectExpr(
-        *keep, "name AS nombre_campo", f"left(coalesce(value, ''), {VALUE_WIDTH}) AS valor"
-    )
+def _fixed_columns_sql(present: Sequence[str]) -> list[str]:
+    """All fixed columns. Where an edition lacks a place's name, the code stands in for it."""
+    stand_ins = {name: code for name, code in zip(PLACE_NAMES, SURVEY_PLACE) if code in present}
+    sources = {**stand_ins, "tipomuni": "''", **{name: name for name in present}}
+    return [
+        f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}"
+        for name, kind in SURVEY.types.items()
+    ]
+
+
+@dataclass(frozen=True)
+class Filings:
+    """The filings of all editions in one layout.
+
+    ``rows`` has the fixed columns, the ``edition``'s position and an array of ``answers``. They
+    answer the ``questions`` that start at the row's ``first_question``.
+    """
+
+    rows: DataFrame
+    questions: Sequence[str]
+
+    @classmethod
+    def of(cls, editions: Mapping[str, DataFrame]) -> Filings:
+        """Each edition's own schema says what its questions are."""
+        parts, questions = [], []
+        for position, (name, edition) in enumerate(editions.items()):
+            if "anio" not in edition.columns:
+                log.warning("Skipping %s in the survey fact: it has no year column", name)
+            asked = question_columns(edition.columns)
+            parts.append(
+                edition.select(
+                    *map(F.expr, _fixed_columns_sql(edition.columns)),
+                    F.lit(position).alias("edition"),
+                    F.lit(len(questions) if asked else None).alias("first_question"),
+                    packed(asked).alias("answers"),
+                )
+            )
+            questions += [question[:NAME_WIDTH] for question in asked]
+        if not parts:
+            raise FileNotFoundError("There is no survey table")
+        return cls(stack_tables(parts), questions)
+
+    def answers(self, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per filing and question of its own edition; a null answer becomes ''."""
+        if not self.questions:
+            raise ValueError("The survey tables have no question column")
+        asked = self.rows.filter("first_question IS NOT NULL")
+        return numbered_cells(asked, [*keep, "first_question"], "answers").selectExpr(
+            *keep,
+            f"{pick_sql(self.questions, 'first_question + column_index')} AS nombre_campo",
+            f"left(coalesce(value, ''), {VALUE_WIDTH}) AS valor",
+        )

@@ -9,7 +9,7 @@ from erario.operators.numbering import number_rows
 from erario.silver.stage import municipal_lines
 from erario.sources.layer import Layer
 from erario.sources.tables import literal_table
-from erario.sources.workspace import materialize
+from erario.sources.workspace import gathered_if_tiny, materialize
 
 TABLE = "dim_unit_history"
 SCHEMA = (
@@ -20,8 +20,9 @@ SCHEMA = (
 
 def merge_module(known: DataFrame, offers: DataFrame, highest_id: int) -> DataFrame:
     """The unit table after one module: known units are renamed, new ones take the next ids."""
-    offers = offers.withColumnRenamed("ejecutora_nombre", "offered_name")
-    paired = known.join(offers, "sec_ejec", "full").withColumn("is_new", F.isnull("id_ejecutora"))
+    offers = gathered_if_tiny(offers).withColumnRenamed("ejecutora_nombre", "offered_name")
+    paired = gathered_if_tiny(known).join(offers, "sec_ejec", "full")
+    paired = paired.withColumn("is_new", F.isnull("id_ejecutora"))
     return number_rows(paired, "arrival", ["sec_ejec"], ["is_new"], kind="bigint").selectExpr(
         "sec_ejec",
         f"coalesce(id_ejecutora, {highest_id} + arrival) AS id_ejecutora",

@@ -14,7 +14,7 @@ from erario.operators.joins import lookup
 from erario.operators.numbering import number_rows
 from erario.operators.reshape import stack_tables
 from erario.operators.survivors import least_row, repeated_keys
-from erario.sources.workspace import materialize
+from erario.sources.workspace import gathered_if_tiny, materialize
 
 # Where units are merged by name, those of the capital's department get the first category and
 # all others the second.
@@ -40,17 +40,13 @@ def describe_units(income: DataFrame, offices: DataFrame, answers: DataFrame) ->
     """One row per unit code, as the first source that knows it describes it."""
     in_capital = normalised("departamento_ejecutora_nombre") == CAPITAL_DEPARTMENT
     sources = [
-        income.groupBy("sec_ejec", "ejecutora_nombre", "ejecutora").agg(
-            F.max(in_capital).alias("in_capital")
-        ),
+        income.select("sec_ejec", "ejecutora_nombre", "ejecutora", in_capital.alias("in_capital")),
         offices.selectExpr("sec_ejec", "nullif(municipalidad_nombre, '') AS ejecutora_nombre"),
-        answers.select("sec_ejec")
-        .distinct()
-        .withColumn("ejecutora_nombre", F.col("sec_ejec").cast("string")),
+        answers.selectExpr("sec_ejec", "string(sec_ejec) AS ejecutora_nombre"),
     ]
     offers = stack_tables(rows.withColumn("source", F.lit(at)) for at, rows in enumerate(sources))
     chosen = least_row(
-        offers,
+        gathered_if_tiny(offers).distinct(),
         ["sec_ejec"],
         ["source", "ejecutora_nombre", "ejecutora"],
         F.max("in_capital").alias("in_capital"),
@@ -67,8 +63,8 @@ def describe_units(income: DataFrame, offices: DataFrame, answers: DataFrame) ->
 
 def listed_categories(unit_categories: DataFrame) -> DataFrame:
     """One category per unit of the hand-kept list: the least that isn't blank, else ''."""
-    entries = unit_categories.select(
-        F.expr(read_sql("sec_ejec", "bigint")).alias("sec_ejec"),
+    entries = gathered_if_tiny(unit_categories).select(
+        F.expr(read_sql("string(sec_ejec)", "bigint")).alias("sec_ejec"),
         F.nullif(normalised("categoria"), F.lit("")).alias("categoria"),
     )
     least = F.coalesce(F.min("categoria"), F.lit("")).alias("categoria")

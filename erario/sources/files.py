@@ -114,10 +114,12 @@ def write_parquet_file(table: DataFrame, path: str) -> None:
     """Write a table as one snappy Parquet file. One task does it, so check the size first."""
     spark = table.sparkSession
     draft = _draft_beside(path)
+    system, location = _locate(spark, draft)
     try:
         table.coalesce(1).write.parquet(draft, compression="snappy")
         (part,) = find(spark, draft, "part-*")
+        # On a local disk the part has a checksum side file, which would move along with it.
+        system.delete(location.suffix(f"/.{part}.crc"), False)
         _put_in_place(spark, f"{draft}/{part}", path)
     finally:
-        system, location = _locate(spark, draft)
         system.delete(location, True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any
 
@@ -73,9 +73,9 @@ class Layer:
         self._scans[path] = self.spark.read.schema(table.schema).parquet(path)
         return self._scans[path]
 
-    def clear(self) -> None:
-        """Make the layer empty for readers. The files stay until retention removes them."""
-        for name in self.paths():
+    def clear(self, keep: Iterable[str] = ()) -> None:
+        """Withdraw the tables from readers. Their files stay until retention removes them."""
+        for name in self.paths().keys() - keep:
             files.write_text(self.spark, f"{self.next_path(name)}/{_CLEARED}", "")
 
     def superseded(self) -> list[str]:

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.sources import files
 
-SMALL_TABLE_SETTING = "spark.erario.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 10 * 1024 * 1024
+# Session settings, in bytes of stored input, and their defaults.
+BROADCAST_LIMIT = "spark.erario.broadcastLimit"
+ONE_TASK_LIMIT = "spark.erario.oneTaskLimit"
+LIMITS = {BROADCAST_LIMIT: 10 * 1024**2, ONE_TASK_LIMIT: 2 * 1024**2}
 
 _application_folders: dict[tuple[str, str], str] = {}
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -31,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, which lasts as long as the Spark application."""
-    shared = _shared_folder(spark)
+    shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         _application_folders[owner] = files.make_temporary_folder(spark, shared, "erario")
@@ -46,19 +48,33 @@ def materialize(table: DataFrame, purpose: str = "table") -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether all inputs of a table together are small enough for a broadcast or one task.
+def _input_bytes(table: DataFrame) -> int:
+    """The bytes of all input files of a table; an input of unknown size counts as huge.
 
-    The bytes of the input files are added up, rather than trusting an estimate of the result.
-    They bound every table that only filters, projects, aggregates or looks up. An input of
-    unknown size counts as huge.
+    Unlike Spark's estimate of a result this is measured, and it bounds every table that only
+    filters, projects, aggregates or looks up.
     """
-    setting = table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size()))
-    return sum(sizes) <= int(setting)
+    return sum(inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size()))
+
+
+def _is_within(table: DataFrame, setting: str) -> bool:
+    return _input_bytes(table) <= int(table.sparkSession.conf.get(setting, str(LIMITS[setting])))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    return _is_within(table, BROADCAST_LIMIT)
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    return _is_within(table, ONE_TASK_LIMIT)
+
+
+def gathered_if_tiny(table: DataFrame) -> DataFrame:
+    """A tiny table in one partition, where aggregating and joining it needs no shuffle."""
+    return table.coalesce(1) if fits_one_task(table) else table
 
 
 def measurable(table: DataFrame, purpose: str = "table") -> DataFrame:
-    """A table that ``is_small`` judges by its own size rather than by that of a large input."""
-    return table if is_small(table) else materialize(table, purpose)
+    """A table that ``fits_broadcast`` judges by its own size, not by that of a large input."""
+    return table if fits_broadcast(table) else materialize(table, purpose)
