@@ -30,6 +30,7 @@ DICTIONARY_COLUMNS = ("resource_id", *DICTIONARY_FIELDS)
 
 HEADER, ROW, MALFORMED, UNREADABLE = "header", "row", "malformed", "unreadable"
 
+_DOCUMENT_FACTS = ("file_format", "entry_name", "downloaded_at")
 _LINES_PER_CHUNK = 2048
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -44,9 +45,7 @@ def _with_text(documents: DataFrame) -> DataFrame:
     described = documents.select(
         *DOCUMENT_KEY,
         F.struct(
-            "file_format",
-            "entry_name",
-            "downloaded_at",
+            *_DOCUMENT_FACTS,
             delimited.charset(content).alias("charset"),
             F.length(content).cast("bigint").alias("file_size"),
         ).alias("document"),
@@ -68,7 +67,7 @@ def _numbered_lines(documents: DataFrame, *context: str) -> DataFrame:
     numbered = exploded.selectExpr(
         *DOCUMENT_KEY,
         *context,
-        "coalesce(position, 0) AS line_no",
+        "coalesce(position, 0L) AS line_no",
         "IF(position > 0, NULL, document) AS document",
         "line",
     )
@@ -87,15 +86,9 @@ def _classified(lines: DataFrame, well_formed: Column, cells: Column) -> DataFra
     )
 
 
-def _delimited_lines(documents: DataFrame) -> DataFrame:
-    first_line = F.get("lines", 0)
-    shaped = (
-        _with_text(documents)
-        .withColumn("lines", delimited.lines(F.col("text")))
-        .withColumns({"readable": F.isnotnull("lines"), "mark": delimited.separator(first_line)})
-        .withColumn("width", F.size(delimited.fields(first_line, F.col("mark"))))
-    )
-    split = _numbered_lines(shaped, "readable", "mark", "width").withColumn(
+def _split_into_cells(lines: DataFrame) -> DataFrame:
+    """Split each ``line`` at its ``mark``; one that isn't ``width`` fields wide is malformed."""
+    split = lines.withColumn(
         "fields", F.coalesce(delimited.fields(F.col("line"), F.col("mark")), F.array())
     )
     fields = F.col("fields")
@@ -103,11 +96,50 @@ def _delimited_lines(documents: DataFrame) -> DataFrame:
     return _classified(split, F.size(fields) == F.col("width"), cells)
 
 
+def _with_dialect(rows: DataFrame, header: Column) -> DataFrame:
+    marked = rows.withColumn("mark", delimited.separator(header))
+    return marked.withColumn("width", F.size(delimited.fields(header, F.col("mark"))))
+
+
+def _delimited_lines(documents: DataFrame) -> DataFrame:
+    decoded = _with_text(documents).withColumn("lines", delimited.lines(F.col("text")))
+    shaped = _with_dialect(decoded.withColumn("readable", F.isnotnull("lines")), F.get("lines", 0))
+    return _split_into_cells(_numbered_lines(shaped, "readable", "mark", "width"))
+
+
 def read_csv(landed: DataFrame) -> DataFrame:
     """The lines of CSV files. One with more or fewer fields than its header is malformed."""
     return _delimited_lines(_as_documents(landed))
 
 
+def read_large_csv(file: DataFrame, path: str) -> DataFrame:
+    """The same for one CSV file too large for a row, which Spark reads in splits from ``path``.
+
+    ``file`` is its one row as a landed file, with a ``file_size`` in place of the content. A first
+    scan settles the charset. Line numbers rise through the file but have gaps.
+    """
+    raw = file.sparkSession.read.text(path, lineSep="\n").filter(~F.col("value").isin("", "\r"))
+    raw = raw.select(F.col("value").cast("binary").alias("bytes"))
+    if (header := raw.first()) is None:
+        return read_csv(file.withColumn("content", F.lit(b"")))
+    # The name cp1252 sorts first, so a single line that is not UTF-8 decides for the file.
+    charset = F.lit(raw.agg(F.min(delimited.charset(F.col("bytes")))).first()[0])
+
+    def text(line: Column) -> Column:
+        return F.regexp_replace(delimited.decoded(line, charset), r"\r\z", "")
+
+    document = F.struct(*_DOCUMENT_FACTS, charset.alias("charset"), "file_size").alias("document")
+    about = _as_documents(file).select(F.struct(*DOCUMENT_KEY, document)).scalar()
+    lines = raw.withColumns({"line_no": F.monotonically_increasing_id(), "about": about}).select(
+        *[f"about.{name}" for name in DOCUMENT_KEY],
+        "line_no",
+        F.when(F.col("line_no") == 0, F.col("about.document")).alias("document"),
+        F.lit(True).alias("readable"),
+        text(F.col("bytes")).alias("line"),
+    )
+    return _split_into_cells(_with_dialect(lines, text(F.lit(header.bytes))))
+
+
 def _csv_members(archives: DataFrame) -> DataFrame:
     """One row per CSV member, or one without content for an archive that is damaged anywhere.
 

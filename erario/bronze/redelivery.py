@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.bronze.readers import MODULE_KEY, ROW, read_csv
-from erario.operators.joins import lookup
+from erario.operators.joins import lookup, salted_lookup
 from erario.sources.workspace import measurable
 
 
@@ -28,7 +28,7 @@ def compare_redeliveries(landed: DataFrame) -> DataFrame:
     sides = measurable(_last_two_files(csv_files), "redelivered-files")
     lines = read_csv(lookup(csv_files, sides, ["file_id"], "left_semi"))
     per_content = (
-        lookup(lines, sides, ["file_id"])
+        salted_lookup(lines, sides, ["file_id"])
         .groupBy(*MODULE_KEY, "cells")
         .agg(
             F.expr("max(IF(is_new, NULL, file_id)) AS old_file_id"),

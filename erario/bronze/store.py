@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from erario.bronze import readers
 from erario.bronze.readers import DOCUMENT_KEY, MODULE_KEY, READERS
 from erario.functions.text import literal_sql, quoted
-from erario.operators.joins import lookup
+from erario.operators.joins import lookup, salted_lookup
 from erario.operators.reshape import stack_tables
 from erario.schemas import BRONZE_TABLES, HEADER_ALIASES, canonical_name
 from erario.sources import files
+from erario.sources.downloads import describe_download
 from erario.sources.layer import Layer
 from erario.sources.tables import literal_table
 from erario.sources.workspace import materialize, measurable
@@ -38,7 +39,7 @@ _MANIFEST_SCHEMA = """
     row_count bigint, dropped_rows bigint, null_cells bigint, text_chars bigint, recorded_at string
 """
 _LOAD_SCHEMA = """
-    source_name string, module_name string, file_id bigint, member_name string, line_no int,
+    source_name string, module_name string, file_id bigint, member_name string, line_no bigint,
     document struct<
         file_format string, entry_name string, downloaded_at timestamp_ntz, charset string,
         file_size bigint
@@ -46,6 +47,7 @@ _LOAD_SCHEMA = """
     cells array<string>, null_cells int, text_chars int,
     load_id string, kind string, bronze_table string
 """
+_UNREADABLE_FOLDER = f"kind={readers.UNREADABLE}"
 _NO_TABLE = "other"
 _MAX_COLUMNS = 10_000
 
@@ -111,6 +113,11 @@ def _entries_of(lines: DataFrame) -> DataFrame:
     return entries.withColumn("recorded_at", F.lit(files.timestamp()))
 
 
+def _loads_of(entries: DataFrame) -> list[str]:
+    """The loads that manifest entries point to: at most one per ingest run."""
+    return [row.load_id for row in entries.select("load_id").dropna().distinct().collect()]
+
+
 class BronzeStore:
     """Ingests landed files into a folder and reads them back by module or by bronze table."""
 
@@ -156,9 +163,14 @@ class BronzeStore:
             if chosen.isEmpty():
                 return self._outcome(manifest, load_id=None)
 
-        load_id = self._write_load(landed, chosen, formats)
-        kept, loaded = _without_matches(manifest, chosen), _entries_of(self._lines([load_id]))
-        return self._outcome(self.layer.write(_MANIFEST, stack_tables([kept, loaded])), load_id)
+        landed = lookup(landed, chosen.select("file_id"), ["file_id"], "left_semi")
+        lines = {name: READERS[name](landed.filter(F.col("file_format") == name)) for name in formats}
+        return self._commit(lines, chosen)
+
+    def ingest_large_csv(self, path: str, source_name: str, module_name: str) -> Load:
+        """Load a module from a CSV file of any size; a landed file has to stay below 2 GB."""
+        file = describe_download(self.spark, path, source_name, module_name, "csv")
+        return self._commit({"csv": readers.read_large_csv(file, path)}, file)
 
     def read_module(self, source_name: str, module_name: str, member_name: str = "") -> DataFrame:
         """The rows of one module, or of one member of its archive, under its own header."""
@@ -188,7 +200,7 @@ class BronzeStore:
     def read_dictionaries(self) -> DataFrame:
         """The records of all loaded data dictionaries, with their position in the file."""
         entries = self.manifest().filter(F.col("file_format") == "json")
-        keep = [*MODULE_KEY, "line_no AS position"]
+        keep = [*MODULE_KEY, "int(line_no) AS position"]
         partition = F.col("bronze_table") == _NO_TABLE
         return self._cells_by_name(entries, partition, readers.DICTIONARY_COLUMNS, keep)
 
@@ -200,23 +212,25 @@ class BronzeStore:
         entries = self.manifest().filter(F.col("bronze_table").isin(*BRONZE_TABLES))
         return dict(entries.groupBy("bronze_table").agg(F.bit_xor(content)).collect())
 
+    def superseded(self) -> list[str]:
+        """Old manifests, and loads that no entry points to. Ask while no ingest is running."""
+        unused = set(self._stored_loads()) - set(_loads_of(self.manifest()))
+        return [*self.layer.superseded(), *map(self._load_folder, sorted(unused))]
+
     def _still_to_load(
         self, latest: DataFrame, manifest: DataFrame, known: KnownModules
     ) -> DataFrame:
         """Leave out the modules that keep their load, and files already found to be damaged."""
         not_newer = "(one.downloaded_at, one.file_id) <= (other.downloaded_at, other.file_id)"
         due = _without_matches(latest, manifest, "true" if known is KnownModules.SKIP else not_newer)
-        folders = files.find(self.spark, self._loads, f"*/kind={readers.UNREADABLE}")
-        damaged = self._unreadable([path.split("/")[0].removeprefix("load_id=") for path in folders])
+        damaged = self._unreadable(self._stored_loads(containing=_UNREADABLE_FOLDER))
         return _without_matches(due, damaged, "one.file_id = other.file_id")
 
-    def _write_load(self, landed: DataFrame, chosen: DataFrame, formats: Sequence[str]) -> str:
-        landed = lookup(landed, chosen.select("file_id"), ["file_id"], "left_semi")
+    def _commit(self, lines_by_format: Mapping[str, DataFrame], modules: DataFrame) -> Load:
+        """Write a load, and then a manifest in which it replaces the modules' earlier entries."""
         lines = stack_tables(
-            READERS[name](landed.filter(F.col("file_format") == name)).withColumn(
-                "bronze_table", _bronze_table(name)
-            )
-            for name in formats
+            lines.withColumn("bronze_table", _bronze_table(file_format))
+            for file_format, lines in lines_by_format.items()
         ).selectExpr(
             "*",
             "size(filter(cells, cell -> cell IS NULL)) AS null_cells",
@@ -224,12 +238,20 @@ class BronzeStore:
         )
         load_id, folders = uuid.uuid4().hex, ["kind", "bronze_table"]
         lines.sortWithinPartitions(*folders, "file_id", "member_name", "line_no").write.parquet(
-            f"{self._loads}/load_id={load_id}", partitionBy=folders, compression="zstd"
+            self._load_folder(load_id), partitionBy=folders, compression="zstd"
         )
-        return load_id
+        entries = [_without_matches(self.manifest(), modules), _entries_of(self._lines([load_id]))]
+        return self._outcome(self.layer.write(_MANIFEST, stack_tables(entries)), load_id)
+
+    def _load_folder(self, load_id: str | None) -> str:
+        return f"{self._loads}/load_id={load_id}"
+
+    def _stored_loads(self, containing: str = "_SUCCESS") -> list[str]:
+        found = files.find(self.spark, self._loads, f"*/{containing}")
+        return [path.split("/")[0].removeprefix("load_id=") for path in found]
 
     def _outcome(self, manifest: DataFrame, load_id: str | None) -> Load:
-        damaged = f"{self._loads}/load_id={load_id}/kind={readers.UNREADABLE}"
+        damaged = f"{self._load_folder(load_id)}/{_UNREADABLE_FOLDER}"
         if files.exists(self.spark, damaged):
             log.warning("Some files could not be read and were not loaded; see %s", damaged)
         entries = manifest.filter(F.col("load_id") == F.lit(load_id))
@@ -242,8 +264,8 @@ class BronzeStore:
     def _lines(self, load_ids: Sequence[str]) -> DataFrame:
         if not load_ids:
             return literal_table(self.spark, [], _LOAD_SCHEMA)
-        folders = [f"{self._loads}/load_id={load_id}" for load_id in load_ids]
-        return self.spark.read.schema(_LOAD_SCHEMA).option("basePath", self._loads).parquet(*folders)
+        reader = self.spark.read.schema(_LOAD_SCHEMA).option("basePath", self._loads)
+        return reader.parquet(*map(self._load_folder, load_ids))
 
     def _all_columns(self, entries: DataFrame) -> list[str]:
         names = entries.select(F.posexplode(canonical_header()).alias("position", "name"))
@@ -257,12 +279,11 @@ class BronzeStore:
         self, entries: DataFrame, partition: Column, columns: Sequence[str], keep: Sequence[str]
     ) -> DataFrame:
         """The current rows of the entries. Headers are matched once per module, not per row."""
-        load_ids = [row.load_id for row in entries.select("load_id").distinct().collect()]
         names = ", ".join(literal_sql(canonical_name(name)) for name in columns)
         key = ["load_id", "file_id", "member_name"]
         layouts = entries.withColumn("header", canonical_header()).selectExpr(
             *key, f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS at"
         )
-        rows = self._lines(load_ids).filter(partition & (F.col("kind") == readers.ROW))
+        rows = self._lines(_loads_of(entries)).filter(partition & (F.col("kind") == readers.ROW))
         cells = [f"get(cells, at[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]
-        return lookup(rows, layouts, key, "inner").selectExpr(*keep, *cells)
+        return salted_lookup(rows, layouts, key, "inner").selectExpr(*keep, *cells)

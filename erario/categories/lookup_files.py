@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from erario.categories import crosswalk
 from erario.categories.annex import place_catalogue
+from erario.silver.units import listed_categories
 from erario.sources import files
 from erario.sources.layer import Layer
 from erario.sources.workspace import gathered_if_tiny, materialize
@@ -31,6 +32,12 @@ _CSV = {
 }
 
 
+def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A lookup file, written here or kept by hand, as an all-text ``unit_categories`` table."""
+    schema = ", ".join(f"{name} string" for name in LOOKUP_HEADER)
+    return spark.read.options(**_CSV).csv(path, schema).toDF("sec_ejec", "categoria")
+
+
 class CategoryFiles:
     """The place catalogue and the unit lookup in a folder. Part files follow the key's order."""
 
@@ -39,11 +46,11 @@ class CategoryFiles:
         self.layer = layer
 
     def catalogue(self) -> DataFrame:
-        return self._read(CATALOGUE, "ubigeo string, categoria string, location string")
+        schema = "ubigeo string, categoria string, location string"
+        return self.spark.read.options(**_CSV).csv(self.layer.path(CATALOGUE), schema).fillna("")
 
     def lookup(self) -> DataFrame:
-        schema = "{} bigint, {} string".format(*LOOKUP_HEADER)
-        return self._read(LOOKUP, schema).toDF("sec_ejec", "categoria")
+        return listed_categories(read_lookup_csv(self.spark, self.layer.path(LOOKUP)))
 
     def match(self, income_lines: DataFrame, annex_pages: DataFrame | None = None) -> DataFrame:
         """The units with an official category. The others and the coverage are written down.
@@ -80,6 +87,3 @@ class CategoryFiles:
     def _write(self, name: str, table: DataFrame) -> None:
         in_order = gathered_if_tiny(table).sort(table.columns[0])
         in_order.write.options(**_CSV).csv(self.layer.next_path(name))
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.options(**_CSV).csv(self.layer.path(name), schema).fillna("")

@@ -3,7 +3,7 @@
 A number is an optional sign, ASCII digits with an optional point, and an optional exponent, with
 any white space around it: ``07``, ``2021.0`` and ``2.021e3`` all count. Spark's own casts accept
 more than that (``5d``, ``NaN``, digits of other scripts) and pay for an exception on every value
-they refuse, so each cast here stands behind a pattern.
+they refuse, so each cast here stands behind a test of the text.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
-_DIGITS = r"r'\A[0-9]++\z'"
 _NUMBER = r"r'\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z'"
 _BELOW_ZERO = r"r'\A\s*+-[0.]*+[1-9]'"
 _PADDED_INTEGER = r"r'\A *+[+-]?[0-9]++ *+\z'"
@@ -46,8 +45,9 @@ def read_sql(text: str, kind: str) -> str:
         amount = f"IF(contains({text}, 'e') OR contains({text}, 'E'), {tamed}, {text})"
         return f"CASE WHEN {is_number_sql(text)} THEN try_cast({amount} AS {MONEY}) END"
     exact = f"try_cast({tamed} AS decimal(38,19))"
+    only_digits = f"{text} <> '' AND trim(LEADING '0123456789' FROM {text}) = ''"
     return (
-        f"try_cast(CASE WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS bigint)"
+        f"try_cast(CASE WHEN {only_digits} THEN try_cast({text} AS bigint)"
         f" WHEN {is_number_sql(text)} THEN try_cast({exact} AS bigint) END AS {kind})"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.measures import amount_sums, execution_ratio, money_sum, ratio
@@ -45,12 +45,17 @@ def top_unit_years(mart_income_unit: DataFrame, count: int = 10) -> DataFrame:
     return top(rows, count, [F.desc("monto_recaudado"), *ties])
 
 
+def name_contains(column: str, piece: str) -> Column:
+    """Whether a name holds the piece, in any case."""
+    return F.upper(column).contains(piece.upper())
+
+
 def search_units(
     mart_income_unit: DataFrame, fact_income: DataFrame, geography: DataFrame, piece: str
 ) -> DataFrame:
     """Units whose name contains ``piece``, with their total beside each place they have had."""
     totals = (
-        mart_income_unit.filter(F.upper("ejecutora").contains(piece.upper()))
+        mart_income_unit.filter(name_contains("ejecutora", piece))
         .groupBy("id_ejecutora", "sec_ejec", "departamento", "ejecutora", "categoria")
         .agg(money_sum("monto_recaudado").alias("total_recaudado"))
     )

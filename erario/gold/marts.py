@@ -18,7 +18,7 @@ from erario.functions.measures import (
 )
 from erario.functions.numbers import MONEY, MONEY_TOTAL, read_sql
 from erario.gold import dimensions
-from erario.operators.joins import lookup, lookup_frequent_first
+from erario.operators.joins import lookup, lookup_frequent_first, salted_lookup
 from erario.operators.reshape import stack_tables
 from erario.schemas import AMOUNTS, ANSWER_VALUES
 from erario.silver.dimensions import PLACE_NAMES
@@ -87,8 +87,8 @@ def property_tax(silver: Tables) -> DataFrame:
     fact, years, forms, questions, units = silver.fetch(
         "fact_tax_answers", "dim_tax_year", "dim_tax_form", "dim_tax_question", "dim_unit"
     )
-    unit = ["sec_ejec", "ejecutora_nombre AS municipalidad", "categoria"]
-    fact = _describe(fact, units, "id_ejecutora", *unit)
+    unit = ["id_ejecutora", "sec_ejec", "ejecutora_nombre AS municipalidad", "categoria"]
+    fact = salted_lookup(fact, units.selectExpr(*unit), ["id_ejecutora"])
     fact = _describe(fact, years, "id_anio_aplicacion", "ano_aplicacion AS anio")
     fact = _describe(fact, forms, "id_formulario", "titulo AS formulario_titulo")
     return _describe(fact, questions, "id_pregunta", "descripcion AS pregunta_descripcion").select(

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.gold import dimensions, income_reports, marts, municipal_reports
 from erario.silver.facts import key_survey_answers
 from erario.silver.queries import income_star_of, star_of
-from erario.silver.star import StarSchema
+from erario.silver.star import IncomeStarSchema, StarSchema
+from erario.silver.units import UnitMode
 from erario.sources.layer import Layer
-from erario.sources.tables import concurrently
+from erario.sources.tables import concurrently, read_tables
 from erario.sources.workspace import new_folder
 
 
@@ -80,7 +81,8 @@ def top_unit_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_name_search(spark: SparkSession, data_dir: str, piece: str = "SANTA ROSA") -> DataFrame:
     """Units found by a piece of their name, with place, category and total collection."""
-    star = income_star_of(spark, data_dir)
+    found = income_reports.name_contains("ejecutora_nombre", piece)
+    star = IncomeStarSchema(read_tables(spark, data_dir), UnitMode.LEGACY, only_units=found)
     return income_reports.search_units(
         marts.income_by_unit(star), star["fact_income"], dimensions.geography(star), piece
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import lookup
+from erario.operators.joins import salted_lookup
 from erario.sources.workspace import gathered_if_tiny, materialize
 
 
@@ -25,13 +25,13 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to its lowest neighbour."""
     lowest = nodes.selectExpr("node AS low", "lowest")
-    return lookup(edges, lowest, ["low"]).selectExpr("high", "lowest AS low")
+    return salted_lookup(edges, lowest, ["low"]).selectExpr("high", "lowest AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")), "lowest")
-    relinked = lookup(edges, lowest, ["high"])
+    relinked = salted_lookup(edges, lowest, ["high"])
     return relinked.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -1,4 +1,8 @@
-"""Joins of a large table to a lookup table whose size is measured rather than assumed."""
+"""Joins of a large table to a lookup table whose size is measured rather than assumed.
+
+All three broadcast a table that is small enough. They differ in what they do beyond that size,
+which depends on how the keys of the large side are spread.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,69 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.text import any_null
 from erario.sources.workspace import fits_broadcast, materialize
 
+ROWS_PER_PIECE = 200_000
 _PROBE_FRACTION = 0.01
 _FREQUENT_KEYS = 20_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a stored table: by broadcast if it is small, else by shuffle.
+def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A fixed number of the most frequent keys, with an estimate of their ``_rows``.
 
-    In the second case both sides reach the join through plain shuffles, which is the shape in
-    which adaptive execution splits the partitions of hot keys.
+    The estimate comes from a sample. It only picks the route of a row, never the result.
     """
+    estimate = (F.count("*") / _PROBE_FRACTION).alias("_rows")
+    counts = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).agg(estimate)
+    return counts.orderBy(F.desc("_rows"), *keys).limit(_FREQUENT_KEYS)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows without hot keys, such as aggregates, or join to a table that does not grow."""
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), how)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows of which a single key, or null, may hold any share.
+
+    The rows of a hot key are dealt into pieces, and its entry is repeated for each piece. Finding
+    hot keys reads the key columns once more: from ``probe``, if that is a cheaper source of them.
+    """
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    frequent = _frequent_keys(rows if probe is None else probe, keys)
+    hot = frequent.select(*keys, F.ceil(F.col("_rows") / ROWS_PER_PIECE).alias("_pieces"))
+    hot = F.broadcast(materialize(hot.filter("_pieces > 1"), "hot-keys"))
+
+    # A retried task has the same partition id and the same rows, which a random salt would not.
+    pieces, origin = F.coalesce("_pieces", F.lit(1)), F.spark_partition_id()
+    piece = F.when(any_null(*keys), origin).otherwise(origin % pieces)
+    dealt = rows.join(hot, keys, "left").withColumn("_piece", piece)
+    repeated = table.join(hot, keys, "left").withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece", "_pieces")
+
+
 def lookup_frequent_first(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join for rows that crowd on a few keys of a large table with unique keys.
+    """An inner join for rows that nearly all have one of a few keys; the table's are unique.
 
-    A probe finds a fixed number of frequent keys. Their entries are broadcast, so their rows are
-    never shuffled; all other rows take a shuffle join, which then has no hot key left. The probe
-    only picks the route of a row and has no influence on the result. ``rows`` is read three
-    times and should come from a stored table.
+    The entries of the frequent keys are broadcast, so most rows are never shuffled. The rest take
+    a shuffle join, which has no hot key left. ``rows`` is read three times.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys)
-    counts = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    frequent = counts.orderBy(F.desc("count"), *keys).limit(_FREQUENT_KEYS)
-    head = materialize(table.join(F.broadcast(frequent), keys, "left_semi"), "frequent-keys")
+    head = table.join(F.broadcast(_frequent_keys(rows, keys)), keys, "left_semi")
+    head = materialize(head, "frequent-keys")
     rare = lookup(rows, head, keys, "left_anti").join(table, keys)
     return lookup(rows, head, keys, "inner").unionByName(rare)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import lookup
+from erario.operators.joins import lookup, salted_lookup
 from erario.operators.numbering import running_total
 from erario.sources.workspace import gathered_if_tiny, measurable
 
@@ -26,7 +26,8 @@ def _positions(rows: DataFrame, value: str, order: Column, within: Sequence[str]
 def with_rank(rows: DataFrame, name: str, value: str, within: Sequence[str]) -> DataFrame:
     """Add 1 plus the number of the group's rows with a higher value; null if a key is null."""
     ranks = _positions(rows, value, F.desc_nulls_last(value), within)
-    return lookup(rows, ranks.selectExpr(*within, value, f"first AS {name}"), [*within, value])
+    key = [*within, value]
+    return salted_lookup(rows, ranks.selectExpr(*key, f"first AS {name}"), key)
 
 
 def exact_medians(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:

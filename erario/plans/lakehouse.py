@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.bronze.readers import READERS
 from erario.bronze.store import BronzeStore, KnownModules, Load
-from erario.categories.lookup_files import LOOKUP, CategoryFiles
+from erario.categories.lookup_files import LOOKUP, CategoryFiles, read_lookup_csv
 from erario.gold.export import export_gold
 from erario.gold.marts import write_gold
 from erario.operators.repair import conform
@@ -39,7 +39,7 @@ class Lakehouse:
     """The layers under ``root``, fed from the Parquet tables in ``source_dir``.
 
     The source folder holds the bronze tables that exist so far, newly downloaded files in
-    ``landing_files``, and the hand-kept ``unit_categories``. It is only ever read.
+    ``landing_files``, and the hand-kept ``unit_categories`` as Parquet or CSV. It is only read.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str):
@@ -122,7 +122,7 @@ class Lakehouse:
     def update_categories(self) -> DataFrame:
         """Merge the annex's categories into the lookup that legacy mode uses from now on."""
         sources, lookups = self.sources(), self._lookups()
-        listed = lookups.get("unit_categories", literal_table(self.spark, [], _CATEGORY_SCHEMA))
+        listed = lookups.get(LOOKUP, literal_table(self.spark, [], _CATEGORY_SCHEMA))
         official = self.categories.match(sources["income_lines"], sources.get("annex_pages"))
         return self.categories.merge(listed_categories(listed), official)
 
@@ -175,8 +175,8 @@ class Lakehouse:
         star = StarSchema(self.stage.tables(), self._lookups(), mode)
         inputs = {"mode": star.mode.value, "stage": self.stage.paths()}
         if star.mode is UnitMode.LEGACY:
-            updated = self.categories.layer.paths().get(LOOKUP)
-            inputs["categories"] = updated or self._signature("unit_categories")
+            path = self._category_csv()
+            inputs["categories"] = [path, self._signature(LOOKUP, path)]
         write = partial(write_star, star, self.silver)
         return self.silver.rebuild(write, inputs, clear=clear, skip_unchanged=skip_unchanged)
 
@@ -201,10 +201,21 @@ class Lakehouse:
         """Export the gold tables for a BI tool and return the export manifest."""
         return export_gold(self.gold, self.export_dir, clean=clean)
 
+    def superseded(self) -> list[str]:
+        """The folders that no current table uses. Nothing here deletes them; retention may."""
+        stores = (self.bronze, self.categories.layer, self.stage, self.silver, self.gold)
+        return [path for store in stores for path in store.superseded()]
+
+    def _category_csv(self) -> str | None:
+        """The unit lookup in CSV form: our own updated one, else one in the source folder."""
+        by_hand = f"{self.source_dir}/{LOOKUP}.csv"
+        fallback = by_hand if files.exists(self.spark, by_hand) else None
+        return self.categories.layer.paths().get(LOOKUP, fallback)
+
     def _lookups(self) -> Tables:
-        if LOOKUP not in self.categories.layer:
-            return self.sources()
-        return Tables(self.spark, {"unit_categories": self.categories.lookup})
+        if path := self._category_csv():
+            return Tables(self.spark, {LOOKUP: partial(read_lookup_csv, self.spark, path)})
+        return self.sources()
 
     def _inputs(self) -> dict[str, str]:
         """Per bronze table, a text that changes with its source files and its loaded modules."""
@@ -215,6 +226,6 @@ class Lakehouse:
         found = files.exists(self.spark, self._stage_manifest)
         return files.read_json(self.spark, self._stage_manifest) if found else []
 
-    def _signature(self, source_table: str) -> str | None:
-        path = f"{self.source_dir}/{source_table}.parquet"
+    def _signature(self, table: str, path: str | None = None) -> str | None:
+        path = path or f"{self.source_dir}/{table}.parquet"
         return files.signature(self.spark, path) if files.exists(self.spark, path) else None

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins to dimensions that are too large to broadcast rely on hot partitions being split.
+    # Keys that are expected to be hot are salted; adaptive execution catches any others. Above
+    # 2,000 shuffle partitions it sees them only if the sizes of skewed blocks are kept.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run generates several hundred classes; with the default of 100 most are compiled twice.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression costs more than building it.

@@ -115,16 +115,9 @@ def _with_place(rows: DataFrame, codes: Sequence[str], dim_place: DataFrame) ->
 
 
 def key_income(
-    lines: DataFrame,
-    unit_keys: DataFrame,
-    dim_place: DataFrame,
-    classifiers: Mapping[str, DataFrame],
+    lines: DataFrame, dim_place: DataFrame, classifiers: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Staged income lines with the surrogate keys of nine dimensions.
-
-    Units come last: theirs is the one dimension that grows with the data, and if it needs a
-    shuffle the rows have by then shrunk to keys and amounts.
-    """
+    """Staged income lines, cut down to codes and amounts, with all keys but the unit's."""
     keyed = lines.fillna(UNKNOWN_CODE, subset=list(WITH_UNKNOWN_MEMBER)).selectExpr(
         "ano_doc * 100 + mes_doc AS id_tiempo",
         "sec_ejec",
@@ -134,22 +127,20 @@ def key_income(
     )
     for name, dimension in classifiers.items():
         keyed = lookup(keyed, dimension.select(*CLASSIFIERS[name], f"id_{name}"), CLASSIFIERS[name])
-    return lookup(_with_place(keyed, INCOME_PLACE, dim_place), unit_keys, ["sec_ejec"])
+    return _with_place(keyed, INCOME_PLACE, dim_place)
 
 
 def key_tax_answers(
     answers: DataFrame,
-    unit_keys: DataFrame,
     dim_tax_year: DataFrame,
     dim_tax_form: DataFrame,
     dim_tax_question: DataFrame,
 ) -> DataFrame:
-    """Staged property-tax answers with the surrogate keys of year, form, question and unit."""
+    """Staged property-tax answers with the surrogate keys of year, form and question."""
     for dimension, key, surrogate in (
         (dim_tax_year, ["ano_aplicacion"], "id_anio_aplicacion"),
         (dim_tax_form, ["formulario_id"], "id_formulario"),
         (dim_tax_question, ["formulario_id", "pregunta_id"], "id_pregunta"),
-        (unit_keys, ["sec_ejec"], "id_ejecutora"),
     ):
         answers = lookup(answers, dimension.select(*key, surrogate), key)
     return answers

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.silver import audits, dimensions, facts, questionnaire, stage, unit_history, units
 from erario.silver.quarantine import quarantine_rejects
-from erario.silver.star import DirectStarSchema, StarSchema, write_fact
+from erario.silver.star import DirectStarSchema, IncomeStarSchema, StarSchema, write_fact
 from erario.silver.units import UnitMode
 from erario.sources.layer import Layer
 from erario.sources.tables import read_tables
@@ -21,8 +21,8 @@ def star_of(spark: SparkSession, data_dir: str, mode: UnitMode = UnitMode.LEGACY
 def income_star_of(
     spark: SparkSession, data_dir: str, mode: UnitMode = UnitMode.LEGACY
 ) -> StarSchema:
-    """The same, for work on the income fact, which needs ten dimensions from the income lines."""
-    return DirectStarSchema(read_tables(spark, data_dir), mode, shared_scan=True)
+    """The same, for work on the income fact."""
+    return IncomeStarSchema(read_tables(spark, data_dir), mode)
 
 
 def _classifiers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -54,17 +54,21 @@ def staged(name: str, raw: DataFrame) -> DataFrame:
     return repaired(name, raw).distinct()
 
 
-def coded_income(raw: DataFrame) -> DataFrame:
-    """The staged income lines without their names.
+def distinct_without_names(lines: DataFrame) -> DataFrame:
+    """Repaired income lines, each counted once, for work that needs only codes and amounts.
 
-    Names make up four fifths of a line and still tell lines apart, so a digest of them goes
-    through the shuffle in their place.
+    Names make up most of a line and still tell lines apart, so a digest of them goes through the
+    shuffle in their place.
     """
-    lines = repaired("income_lines", raw)
     names = [column for column in lines.columns if column.endswith("_nombre")]
     return lines.withColumn("_names", digest(names)).drop(*names).distinct().drop("_names")
 
 
+def coded_income(raw: DataFrame) -> DataFrame:
+    """The staged income lines without their names."""
+    return distinct_without_names(repaired("income_lines", raw))
+
+
 def income_outline(raw: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
     """Municipal income lines reduced, in one scan, to the distinct values of column groups.
 

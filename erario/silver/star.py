@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from erario.operators.joins import lookup
+from erario.operators.joins import salted_lookup
 from erario.operators.reshape import stack_tables
 from erario.operators.survivors import repeated_keys
 from erario.schemas import BRONZE_TABLES, SURVEY_TABLES
@@ -18,7 +18,7 @@ from erario.silver.surveys import ANSWER_COLUMNS, Filings
 from erario.silver.units import UnitMode
 from erario.sources.layer import Layer
 from erario.sources.tables import Tables, concurrently
-from erario.sources.workspace import materialize
+from erario.sources.workspace import materialize, measurable
 
 log = logging.getLogger(__name__)
 
@@ -128,18 +128,23 @@ class StarSchema(Tables):
         keys = self["dim_unit"]
         if self.mode is UnitMode.REMAP:
             by_name = keys.select("ejecutora_nombre", "id_ejecutora")
-            keys = lookup(self["units"], by_name, ["ejecutora_nombre"])
+            keys = salted_lookup(self["units"], by_name, ["ejecutora_nombre"])
         return keys.select("sec_ejec", "id_ejecutora")
 
+    def _with_unit(self, keyed: DataFrame, stage_table: str) -> DataFrame:
+        """Units are looked up last, since they may need a shuffle and rows are narrow by then."""
+        return salted_lookup(keyed, self["unit_keys"], ["sec_ejec"], probe=self.stage[stage_table])
+
     def _keyed_income(self) -> DataFrame:
         tables = [CLASSIFIER_TABLES[name] for name in facts.INCOME_CLASSIFIERS]
-        unit_keys, places, *classifiers = self.fetch("unit_keys", "dim_place", *tables)
+        _, places, *classifiers = self.fetch("unit_keys", "dim_place", *tables)
         by_name = dict(zip(facts.INCOME_CLASSIFIERS, classifiers))
-        return facts.key_income(self._income_rows(), unit_keys, places, by_name)
+        keyed = facts.key_income(self._income_rows(), places, by_name)
+        return self._with_unit(keyed, "income_lines")
 
     def _keyed_tax_answers(self) -> DataFrame:
-        needed = self.fetch("unit_keys", "dim_tax_year", "dim_tax_form", "dim_tax_question")
-        return facts.key_tax_answers(self._answer_rows(), *needed)
+        _, *needed = self.fetch("unit_keys", "dim_tax_year", "dim_tax_form", "dim_tax_question")
+        return self._with_unit(facts.key_tax_answers(self._answer_rows(), *needed), "tax_answers")
 
     def _survey_answers(self) -> DataFrame:
         return facts.survey_answers(self["keyed_filings"], self._filings.questions)
@@ -152,22 +157,14 @@ class StarSchema(Tables):
 class DirectStarSchema(StarSchema):
     """The same tables straight from bronze, for one-off work without stored stage tables.
 
-    Repeats are removed only where they matter, in the facts. With ``shared_scan`` all dimensions
-    come from one scan of the income lines, which pays off when the income fact is wanted.
+    Repeats are removed only where they matter, in the facts.
     """
 
-    def __init__(self, bronze: Tables, mode: UnitMode | str, *, shared_scan: bool = False):
+    def __init__(self, bronze: Tables, mode: UnitMode | str):
         super().__init__(bronze.only(BRONZE_TABLES).each(stage.repaired), bronze, mode)
-        self._bronze = bronze
-        self._shared_scan = shared_scan
-
-    def _income_members(self) -> DataFrame:
-        if not self._shared_scan:
-            return super()._income_members()
-        return stage.income_outline(self._bronze["income_lines"], dimensions.INCOME_COLUMN_GROUPS)
 
     def _income_rows(self) -> DataFrame:
-        return stage.coded_income(self._bronze["income_lines"])
+        return stage.distinct_without_names(super()._income_rows())
 
     def _answer_rows(self) -> DataFrame:
         return super()._answer_rows().distinct()
@@ -176,6 +173,29 @@ class DirectStarSchema(StarSchema):
         return super()._filing_rows().distinct()
 
 
+class IncomeStarSchema(DirectStarSchema):
+    """For one-off work on the income fact, whose many dimensions then share one scan of bronze.
+
+    ``only_units``, a condition on the unit dimension, limits the income fact to those units'
+    own lines before anything is shuffled. The dimensions and their keys stay whole.
+    """
+
+    def __init__(self, bronze: Tables, mode: UnitMode | str, only_units: Column | None = None):
+        super().__init__(bronze, mode)
+        self._bronze = bronze
+        self._only_units = only_units
+
+    def _income_members(self) -> DataFrame:
+        return stage.income_outline(self._bronze["income_lines"], dimensions.INCOME_COLUMN_GROUPS)
+
+    def _income_rows(self) -> DataFrame:
+        lines = self.stage["income_lines"]
+        if self._only_units is not None:
+            wanted = measurable(self["dim_unit"].filter(self._only_units).select("sec_ejec"))
+            lines = salted_lookup(lines, wanted, ["sec_ejec"], "left_semi")
+        return stage.distinct_without_names(lines)
+
+
 def check_unique_keys(tables: Tables) -> None:
     """Raise if a dimension repeats a natural or surrogate key, which would multiply facts."""
 

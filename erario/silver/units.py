@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from erario.functions.numbers import read_sql
 from erario.functions.text import normalised
 from erario.operators.components import connected_components
-from erario.operators.joins import lookup
+from erario.operators.joins import lookup, salted_lookup
 from erario.operators.numbering import number_rows
 from erario.operators.reshape import stack_tables
 from erario.operators.survivors import least_row, repeated_keys
@@ -64,7 +64,7 @@ def describe_units(income: DataFrame, offices: DataFrame, answers: DataFrame) ->
 def listed_categories(unit_categories: DataFrame) -> DataFrame:
     """One category per unit of the hand-kept list: the least that isn't blank, else ''."""
     entries = gathered_if_tiny(unit_categories).select(
-        F.expr(read_sql("string(sec_ejec)", "bigint")).alias("sec_ejec"),
+        F.expr(read_sql("sec_ejec", "bigint")).alias("sec_ejec"),
         F.nullif(normalised("categoria"), F.lit("")).alias("categoria"),
     )
     least = F.coalesce(F.min("categoria"), F.lit("")).alias("categoria")
@@ -93,7 +93,7 @@ def unit_dimension_by_name(units: DataFrame) -> DataFrame:
 def canonical_bridge(named_units: DataFrame) -> DataFrame:
     """Each ``sec_ejec`` of a stored table beside the lowest code that has the same name."""
     lowest = named_units.groupBy("ejecutora_nombre").agg(F.min("sec_ejec").alias("sec_ejec_canon"))
-    bridged = lookup(named_units, materialize(lowest, "lowest-codes"), ["ejecutora_nombre"])
+    bridged = salted_lookup(named_units, materialize(lowest, "lowest-codes"), ["ejecutora_nombre"])
     return bridged.select("sec_ejec", "sec_ejec_canon")
 
 
@@ -122,6 +122,6 @@ def identity_groups(income: DataFrame, offices: DataFrame) -> DataFrame:
     members = lookup(names.select("sec_ejec").distinct(), groups, ["sec_ejec"]).selectExpr(
         "sec_ejec", "coalesce(group_id, sec_ejec) AS group_id"
     )
-    return lookup(members, materialize(sizes, "group-sizes"), ["group_id"]).selectExpr(
+    return salted_lookup(members, materialize(sizes, "group-sizes"), ["group_id"]).selectExpr(
         "sec_ejec", "group_id", "coalesce(group_size, 1) AS group_size"
     )

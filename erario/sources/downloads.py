@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.sources import files
 
 _LAYOUT = r"([^/]+)/([^/]+)\.(csv|zip|json)\z"
+_NAMES = ("source_name", "module_name", "file_format")
+
+
+def _identity(path: Column, modified: Column) -> list[Column]:
+    """A file's id follows from its path and time, so every run gives it the same one."""
+    return [
+        F.xxhash64(path, modified).alias("file_id"),
+        modified.cast("timestamp_ntz").alias("downloaded_at"),
+    ]
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<source>/<module>.<csv|zip|json>``, one per row.
-
-    A file's id follows from its path and time, so every run gives it the same one.
-    """
-    found = spark.read.format("binaryFile").load(f"{files.literal_glob(folder)}/*/*.{{csv,zip,json}}")
-    source, module, file_format = (F.regexp_extract("path", _LAYOUT, part) for part in (1, 2, 3))
-    return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        source.alias("source_name"),
-        module.alias("module_name"),
-        file_format.alias("file_format"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("downloaded_at"),
-        "content",
+    """The files ``<folder>/<source>/<module>.<csv|zip|json>``, one per row."""
+    pattern = f"{files.literal_glob(folder)}/*/*.{{csv,zip,json}}"
+    names = [F.regexp_extract("path", _LAYOUT, at).alias(name) for at, name in enumerate(_NAMES, 1)]
+    identity = _identity(F.col("path"), F.col("modificationTime"))
+    return spark.read.format("binaryFile").load(pattern).select(*identity, *names, "content")
+
+
+def describe_download(spark: SparkSession, path: str, *names: str) -> DataFrame:
+    """One file under the given source, module and format, with its size but not its content."""
+    modified = F.timestamp_millis(F.lit(files.modified_millis(spark, path)))
+    return spark.range(1, numPartitions=1).select(
+        *_identity(F.lit(path), modified),
+        *[F.lit(value).alias(name) for name, value in zip(_NAMES, names, strict=True)],
+        F.lit(files.size(spark, path)).cast("bigint").alias("file_size"),
     )

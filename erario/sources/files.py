@@ -40,6 +40,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """A cheap stand-in for the content of a file or folder, which changes when it is rewritten."""
     system, location = _locate(spark, path)

@@ -158,6 +158,9 @@ def test_a_new_load_replaces_only_its_own_modules(store):
     assert rows(table.select("x", "y", "z")) == [("3", "4", None), (None, None, "5")]
     assert rows(store.manifest().select("row_count", "file_size")) == [(1, 4), (1, 8)]
     assert store.signatures() != before
+    assert not [path for path in store.superseded() if "load_id" in path]
+    ingest(store, [landed(3, "tax_years_b", b"z\n6\n")])
+    assert len([path for path in store.superseded() if "load_id" in path]) == 1
 
 
 def test_a_restart_loads_the_rest_and_nothing_twice(store, monkeypatch):
@@ -182,6 +185,25 @@ def test_one_large_file_is_split_by_several_tasks(store):
     assert len(list(Path(store.layer.root).glob("loads/*/kind=row/*/part-*"))) > 2
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        b'\xef\xbb\xbf\r\n"a;x";b\r\n' + "ñ;NA\r\n\r\n1\n".encode() * 50,
+        b"a,b\n" + b"1,2\n" * 200 + b"\xf1,\x80",
+        b"",
+    ],
+    ids=["utf-8", "windows", "empty"],
+)
+def test_a_file_read_in_splits_equals_one_read_whole(store, configure, tmp_path, content):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    (tmp_path / "large.csv").write_bytes(content)
+    entry = store.ingest_large_csv(str(tmp_path / "large.csv"), "odd", "large").entries.first()
+    parsed = parse(content)
+    assert (entry.charset, entry.header) == (parsed.charset, parsed.header)
+    assert (entry.dropped_rows, entry.file_size) == (parsed.dropped, len(content))
+    assert_same_rows(store.read_module("odd", "large"), parsed.rows)
+
+
 def test_files_are_ingested_from_a_download_folder(spark, store, tmp_path):
     source = tmp_path / "downloads" / "tax"
     source.mkdir(parents=True)

@@ -6,9 +6,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from erario.operators import joins
 from erario.operators.components import connected_components
 from erario.operators.hierarchy import ancestors
-from erario.operators.joins import lookup, lookup_frequent_first
+from erario.operators.joins import lookup, lookup_frequent_first, salted_lookup
 from erario.operators.numbering import number_rows, top
 from erario.operators.ranking import exact_medians, with_rank
 from erario.operators.repair import conform, rejected_rows, repair
@@ -132,6 +133,20 @@ def test_a_large_lookup_is_shuffled_with_its_hot_key_split(spark, configure):
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("hot_key, how", [("0", "left"), ("0", "inner"), ("NULL", "left")])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(
+    spark, configure, monkeypatch, hot_key, how
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 1000)
+    facts = with_hot_key(spark, 30_000).selectExpr("id", f"IF(key = 0, {hot_key}, key) AS key")
+    table = spark.range(20_000).selectExpr("id AS key", "id * 2 AS found")
+    joined = salted_lookup(facts, table, ["key"], how)
+    assert_same_rows(joined, facts.join(table, "key", how))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
 @pytest.mark.usefixtures("any_size")
 def test_frequent_first_lookup_is_an_inner_join(spark):
     facts = with_hot_key(spark, 3000).selectExpr("id", "nullif(key, 5) AS key")
