@@ -46,12 +46,10 @@ def schema_drift(manifest: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     Building a table fills missing columns with nulls and leaves unknown ones out. Neither fails
     a run, so this is where a renamed or new column shows.
     """
+    records = {name: table.drop(MODULE_COLUMN).columns for name, table in tables.items()}
     expected = literal_table(
         manifest.sparkSession,
-        [
-            {"bronze_table": name, "known": [*map(canonical_name, rows.drop(MODULE_COLUMN).columns)]}
-            for name, rows in tables.items()
-        ],
+        [{"bronze_table": name, "known": [*map(canonical_name, records[name])]} for name in tables],
         "bronze_table string, known array<string>",
     )
     # The broadcast has one row per bronze table.

@@ -171,7 +171,8 @@ def _csv_members(archives: DataFrame) -> DataFrame:
                         }
                     )
 
-    packed = archives.select(F.struct(*archives.drop("content").columns).alias("archive"), "content")
+    about = F.struct(*archives.drop("content").columns)
+    packed = archives.select(about.alias("archive"), "content")
     schema = f"{packed.schema.toDDL()}, member_name string, only_member boolean"
     members = packed.mapInArrow(unpack, schema)
     return members.select("archive.*", "content", "member_name", "only_member")

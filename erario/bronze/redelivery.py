@@ -12,7 +12,9 @@ from erario.sources.workspace import measurable
 
 def _last_two_files(csv_files: DataFrame) -> DataFrame:
     """``file_id`` and ``is_new`` of the two latest files of each module that has two."""
-    latest_first = Window.partitionBy(*MODULE_KEY).orderBy(F.desc("downloaded_at"), F.desc("file_id"))
+    latest_first = Window.partitionBy(*MODULE_KEY).orderBy(
+        F.desc("downloaded_at"), F.desc("file_id")
+    )
     recent = csv_files.withColumn("age", F.row_number().over(latest_first)).filter("age <= 2")
     paired = recent.withColumn("files", F.count("*").over(Window.partitionBy(*MODULE_KEY)))
     return paired.filter("files = 2").selectExpr("file_id", "age = 1 AS is_new")

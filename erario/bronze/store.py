@@ -164,7 +164,9 @@ class BronzeStore:
                 return self._outcome(manifest, load_id=None)
 
         landed = lookup(landed, chosen.select("file_id"), ["file_id"], "left_semi")
-        lines = {name: READERS[name](landed.filter(F.col("file_format") == name)) for name in formats}
+        lines = {
+            name: READERS[name](landed.filter(F.col("file_format") == name)) for name in formats
+        }
         return self._commit(lines, chosen)
 
     def ingest_large_csv(self, path: str, source_name: str, module_name: str) -> Load:
@@ -222,7 +224,8 @@ class BronzeStore:
     ) -> DataFrame:
         """Leave out the modules that keep their load, and files already found to be damaged."""
         not_newer = "(one.downloaded_at, one.file_id) <= (other.downloaded_at, other.file_id)"
-        due = _without_matches(latest, manifest, "true" if known is KnownModules.SKIP else not_newer)
+        keeps_its_load = "true" if known is KnownModules.SKIP else not_newer
+        due = _without_matches(latest, manifest, keeps_its_load)
         damaged = self._unreadable(self._stored_loads(containing=_UNREADABLE_FOLDER))
         return _without_matches(due, damaged, "one.file_id = other.file_id")
 

@@ -23,7 +23,7 @@ _SURE_START = r"(?<=[^0-9 ])(?= [0-9]{1,4} [0-9]{6} )"
 
 def with_lost_letters_restored(name: Column) -> Column:
     """A wrong charset upstream turns the Ñ of place names into U+FFFD; N is the closest letter."""
-    return F.replace(name, F.lit("�"), F.lit("N"))
+    return F.replace(name, F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("N"))
 
 
 def _passages(pages: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def unmatched(located: DataFrame) -> DataFrame:
 
 def coverage(located: DataFrame) -> DataFrame:
     counts = located.selectExpr(
-        "count(*) AS units", "count(categoria) AS matched", "count_if(categoria IS NULL) AS unmatched"
+        "count(*) AS units",
+        "count(categoria) AS matched",
+        "count_if(categoria IS NULL) AS unmatched",
     )
     return counts.withColumn("pct_matched", percent("matched", "units", if_empty=0))
 

@@ -10,7 +10,7 @@ from erario.categories import crosswalk
 from erario.categories.annex import place_catalogue
 from erario.silver.units import listed_categories
 from erario.sources import files
-from erario.sources.layer import Layer
+from erario.sources.layer import MARK_COMPLETION, Layer
 from erario.sources.workspace import gathered_if_tiny, materialize
 
 log = logging.getLogger(__name__)
@@ -86,4 +86,4 @@ class CategoryFiles:
 
     def _write(self, name: str, table: DataFrame) -> None:
         in_order = gathered_if_tiny(table).sort(table.columns[0])
-        in_order.write.options(**_CSV).csv(self.layer.next_path(name))
+        in_order.write.options(**_CSV, **MARK_COMPLETION).csv(self.layer.next_path(name))

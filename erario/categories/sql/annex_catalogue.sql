@@ -4,7 +4,9 @@ WITH annex AS (
 ), bodies AS (
     SELECT unnest(codes) AS ubigeo, generate_subscripts(codes, 1) AS position,
            unnest(regexp_split_to_array(' ' || text, ' [0-9]{1,4} [0-9]{6} ')[2:]) AS body
-    FROM (SELECT *, regexp_extract_all(' ' || text, ' [0-9]{1,4} ([0-9]{6}) ', 1) AS codes FROM annex)
+    FROM (
+        SELECT *, regexp_extract_all(' ' || text, ' [0-9]{1,4} ([0-9]{6}) ', 1) AS codes FROM annex
+    )
 ), records AS (
     SELECT ubigeo, position, trim(split_part(body, ' NRO UBIGEO', 1), ' ') AS names,
            [word FOR word IN regexp_extract_all(body, '[A-Z]+') IF word SIMILAR TO '[A-G]'][-1]

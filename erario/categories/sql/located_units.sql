@@ -1,7 +1,8 @@
 -- uses: income_records, annex_catalogue
 -- Every municipal unit with its earliest place and that place's category, if any.
 WITH lines AS (
-    SELECT *, printf('%02d%02d%02d', departamento_ejecutora, provincia_ejecutora, distrito_ejecutora)
+    SELECT *,
+           printf('%02d%02d%02d', departamento_ejecutora, provincia_ejecutora, distrito_ejecutora)
                   AS ubigeo
     FROM income_records
     WHERE municipal AND sec_ejec IS NOT NULL

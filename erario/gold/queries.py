@@ -58,7 +58,8 @@ def mart_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every survey answer with its place, numeric value and yes flag."""
     star = star_of(spark, data_dir)
     answers, values, places = star.fetch("survey_answers", "dim_survey_value", "dim_place")
-    return marts.present_answers(key_survey_answers(answers, marts.interpret_answers(values)), places)
+    interpreted = key_survey_answers(answers, marts.interpret_answers(values))
+    return marts.present_answers(interpreted, places)
 
 
 def collected_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def forecast_year(staged_income: DataFrame, year: int, history_years: int = 4) -
     )
     # The country's totals are twelve numbers per year.
     country = monthly.filter("age > 0").groupBy("age", "mes").sum("total").collect()
-    growth, season = national_pattern({(a, m): float(total) for a, m, total in country if total > 0})
+    positive = {(age, month): float(total) for age, month, total in country if total > 0}
+    growth, season = national_pattern(positive)
 
     by_month = F.map_from_entries(F.collect_list(F.struct(F.expr("age * 100 + mes"), "total")))
     departments = (

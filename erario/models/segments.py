@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -12,11 +12,15 @@ from erario.functions.measures import is_affirmative_sql
 from erario.functions.text import quoted
 from erario.schemas import question_columns
 from erario.sources.layer import Layer
+from erario.sources.tables import concurrently
 from erario.sources.workspace import materialize
 
 SEGMENT_TABLE = "segment_profiles"
 
-_PROFILES_PER_TASK = 20_000
+_PROFILES_PER_TASK = 4_000
+_MAX_TASKS = 20_000
+# Spreading the first centres finds small groups but is drawn to outliers; random ones are not.
+_STARTS = ("k-means||", "random", "random", "random")
 
 
 def answer_profiles(edition: DataFrame) -> DataFrame:
@@ -36,19 +40,37 @@ def answer_profiles(edition: DataFrame) -> DataFrame:
     return counted.selectExpr("idmunici", "filings", shares)
 
 
+def _best_model(vectors: DataFrame, segments: int) -> KMeansModel:
+    """The best of several starts, since a single one often ends in a poor local optimum."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, initMode=_STARTS[seed], maxIter=40).fit(vectors)
+
+    def quality(model: KMeansModel) -> tuple[int, float]:
+        # The last digits of the cost depend on task order and must not decide between equals.
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return used, -float(f"{model.summary.trainingCost:.8e}")
+
+    return max(concurrently(vectors.sparkSession, fit, range(len(_STARTS))), key=quality)
+
+
 def _with_segments(profiles: DataFrame, segments: int) -> DataFrame:
     municipalities = profiles.count()
     if not municipalities:
         return profiles.withColumn("segment", F.lit(1))
-    # The seeded start picks rows by position, so the layout has to follow from the data alone.
-    laid_out = (
-        profiles.repartition(municipalities // _PROFILES_PER_TASK + 1, "idmunici")
+    # A seeded start picks rows by position, so the layout has to follow from the data alone.
+    tasks = min(municipalities // _PROFILES_PER_TASK + 1, _MAX_TASKS)
+    vectors = (
+        profiles.repartition(tasks, "idmunici")
         .sortWithinPartitions("idmunici")
         .withColumn("features", array_to_vector("profile"))
+        .persist()
     )
-    model = KMeans(k=segments, seed=0, maxIter=50).fit(laid_out)
-    assigned = model.transform(laid_out).selectExpr(*profiles.columns, "prediction + 1 AS segment")
-    return materialize(assigned, "segments")
+    try:
+        assigned = _best_model(vectors, segments).transform(vectors)
+        return materialize(assigned.selectExpr(*profiles.columns, "prediction + 1 AS segment"))
+    finally:
+        vectors.unpersist()
 
 
 def segment_municipalities(edition: DataFrame, layer: Layer, segments: int = 5) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from erario.bronze.readers import READERS
 from erario.bronze.store import BronzeStore, KnownModules, Load
@@ -16,23 +14,16 @@ from erario.gold.export import export_gold
 from erario.gold.marts import write_gold
 from erario.operators.repair import conform
 from erario.operators.reshape import stack_tables
-from erario.plans.changes import UNCHANGED, combine_manifests, stage_changes
+from erario.plans.staging import StageLayer
 from erario.quality.reports import QualityReports
 from erario.schemas import BRONZE_TABLES, MODULE_COLUMN, SURVEY_TABLES
-from erario.silver.stage import stageable, staged
 from erario.silver.star import StarSchema, write_star
 from erario.silver.units import UnitMode, listed_categories
 from erario.sources import files
 from erario.sources.layer import Layer
-from erario.sources.tables import Tables, concurrently, literal_table, read_tables
-
-log = logging.getLogger(__name__)
+from erario.sources.tables import Tables, literal_table, read_tables
 
 _CATEGORY_SCHEMA = "sec_ejec string, categoria string"
-_STAGE_MANIFEST_SCHEMA = """
-    entry_name string, row_count bigint, file_size bigint, bronze_row_count_total bigint,
-    recorded_at string, inputs string
-"""
 
 
 class Lakehouse:
@@ -48,11 +39,10 @@ class Lakehouse:
         self.bronze = BronzeStore(Layer(spark, f"{root}/bronze"))
         self.quality = QualityReports(spark, f"{root}/quality")
         self.categories = CategoryFiles(Layer(spark, f"{root}/categories"))
-        self.stage = Layer(spark, f"{root}/stage")
+        self.stage = StageLayer(spark, f"{root}/stage")
         self.silver = Layer(spark, f"{root}/silver")
         self.gold = Layer(spark, f"{root}/gold")
         self.export_dir = f"{root}/export"
-        self._stage_manifest = f"{root}/stage/manifest.json"
 
     def run(
         self,
@@ -74,14 +64,13 @@ class Lakehouse:
         return self.export()
 
     def sources(self) -> Tables:
+        """The tables of the source folder as they are now."""
         return read_tables(self.spark, self.source_dir)
 
     def adopt_manifests(self, manifest_entries: DataFrame) -> None:
         """Take over the bronze and stage manifests that earlier runs recorded elsewhere."""
         self.bronze.adopt(manifest_entries)
-        is_stage = (F.col("layer") == "stage") & F.col("entry_name").isin(*BRONZE_TABLES)
-        stages = manifest_entries.filter(is_stage).drop("layer", "source_name").collect()
-        files.write_json(self.spark, self._stage_manifest, [entry.asDict() for entry in stages])
+        self.stage.adopt(manifest_entries)
 
     def ingest(
         self,
@@ -121,52 +110,15 @@ class Lakehouse:
 
     def update_categories(self) -> DataFrame:
         """Merge the annex's categories into the lookup that legacy mode uses from now on."""
-        sources, lookups = self.sources(), self._lookups()
-        listed = lookups.get(LOOKUP, literal_table(self.spark, [], _CATEGORY_SCHEMA))
-        official = self.categories.match(sources["income_lines"], sources.get("annex_pages"))
+        listed = self._lookups().get(LOOKUP, literal_table(self.spark, [], _CATEGORY_SCHEMA))
+        income_lines = self.bronze_tables()["income_lines"]
+        official = self.categories.match(income_lines, self.sources().get("annex_pages"))
         return self.categories.merge(listed_categories(listed), official)
 
-    def stage_manifest(self) -> DataFrame:
-        """One entry per stage table; empty before the first run."""
-        return literal_table(self.spark, self._stage_entries(), _STAGE_MANIFEST_SCHEMA)
-
     def build_stage(self, *, skip_unchanged: bool = False) -> list[str]:
-        """Write the stage tables and then their manifest; return the tables that were rebuilt.
-
-        With ``skip_unchanged`` a table is reused if its bronze row total is the recorded one.
-        Where the manifest also records the table's inputs they must agree too, which catches a
-        redelivery that changes values but not the number of rows.
-        """
-        bronze, inputs = stageable(self.bronze_tables()), self._inputs()
-        self.stage.clear(keep=bronze)
-        recorded = {entry["entry_name"]: entry for entry in self._stage_entries()}
-        manifests = combine_manifests(self.bronze.manifest(), self.stage_manifest())
-        changes = {row.stage_name: row for row in stage_changes(manifests).collect()}
-
-        def is_current(name: str) -> bool:
-            if changes[name].status != UNCHANGED or name not in self.stage:
-                return False
-            return recorded[name].get("inputs") in (None, inputs[name])
-
-        due = [name for name in bronze if not (skip_unchanged and is_current(name))]
-
-        def entry(name: str) -> dict:
-            if name in due:
-                self.stage.write(name, staged(name, bronze[name]))
-            return {
-                "entry_name": name,
-                "row_count": self.stage.read(name).count(),
-                "file_size": files.size(self.spark, self.stage.path(name)),
-                "bronze_row_count_total": changes[name].current_total,
-                "recorded_at": files.timestamp() if name in due else recorded[name]["recorded_at"],
-                "inputs": inputs[name],
-            }
-
-        if due:
-            entries = concurrently(self.spark, entry, bronze)
-            files.write_json(self.spark, self._stage_manifest, entries)
-        log.info("Staged %s", ", ".join(due) or "nothing: no bronze table changed")
-        return due
+        """Write the stage tables and their manifest; return the tables that were rebuilt."""
+        bronze, manifest = self.bronze_tables(), self.bronze.manifest()
+        return self.stage.build(bronze, manifest, self._inputs(), skip_unchanged=skip_unchanged)
 
     def build_star(
         self, mode: UnitMode | str, *, clear: bool = False, skip_unchanged: bool = False
@@ -222,10 +174,6 @@ class Lakehouse:
         modules = self.bronze.signatures()
         return {name: f"{self._signature(name)}/{modules.get(name)}" for name in BRONZE_TABLES}
 
-    def _stage_entries(self) -> list[dict]:
-        found = files.exists(self.spark, self._stage_manifest)
-        return files.read_json(self.spark, self._stage_manifest) if found else []
-
     def _signature(self, table: str, path: str | None = None) -> str | None:
         path = path or f"{self.source_dir}/{table}.parquet"
         return files.signature(self.spark, path) if files.exists(self.spark, path) else None

@@ -1,6 +1,7 @@
 -- uses: dim_time, fact_income, fact_tax_answers, fact_survey
 SELECT 'dim_' || dimension AS table_name, count(id) AS row_count
-FROM unnest(['nivel_gobierno', 'rubro', 'tipo_recurso', 'fuente_financiamiento', 'sector', 'pliego'])
+FROM unnest(['nivel_gobierno', 'rubro', 'tipo_recurso', 'fuente_financiamiento',
+             'sector', 'pliego'])
      AS listed (dimension)
 LEFT JOIN (FROM dim_code_names UNION ALL FROM dim_sector_pliego) USING (dimension)
 GROUP BY ALL

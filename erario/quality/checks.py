@@ -203,7 +203,9 @@ def uniqueness(tables: NamedTables) -> DataFrame:
 def scored_checks(tables: NamedTables, criteria: Sequence[str] = rules.CRITERIA) -> DataFrame:
     """The checks that enter the criteria's scores, in one layout."""
 
-    def listed(checks: DataFrame, criterion: str, check_name: str, total: str, ok: str) -> DataFrame:
+    def listed(
+        checks: DataFrame, criterion: str, check_name: str, total: str, ok: str
+    ) -> DataFrame:
         return checks.selectExpr(
             "table_name",
             "column_name" if "column_name" in checks.columns else "string(NULL) AS column_name",

@@ -30,8 +30,9 @@ _REPORT_SCHEMA = """
 
 def _criterion_report(criterion: str, measured: list[dict]) -> dict:
     fields = ("column_name", "check_name", "total", "ok", "score")
-    details = [{key: row[key] for key in fields} for row in measured if row["criterion"] == criterion]
-    details.sort(key=lambda check: (check["score"], check["column_name"] or "", check["check_name"]))
+    own = [row for row in measured if row["criterion"] == criterion]
+    own.sort(key=lambda row: (row["score"], row["column_name"] or "", row["check_name"]))
+    details = [{field: row[field] for field in fields} for row in own]
     scores = [check["score"] for check in details]
     return {
         "criterion": criterion,
@@ -106,7 +107,11 @@ class QualityReports:
         return f"{self.folder}/{table_name}{_SUFFIX}"
 
     def profile(
-        self, tables: Tables, *, skip_existing: bool = False, inputs: Mapping[str, str] | None = None
+        self,
+        tables: Tables,
+        *,
+        skip_existing: bool = False,
+        inputs: Mapping[str, str] | None = None,
     ) -> list[str]:
         """Write a report per table and then the summary; return the tables that were profiled.
 
@@ -129,7 +134,8 @@ class QualityReports:
         ordered = [reports[name] for name in sorted(reports)]
         summary = _summary(ordered)
         files.write_json(self.spark, f"{self.folder}/summary.json", summary)
-        files.write_text(self.spark, f"{self.folder}/summary.html", render_summary(summary, ordered))
+        page = render_summary(summary, ordered)
+        files.write_text(self.spark, f"{self.folder}/summary.html", page)
         return due
 
     def read(self) -> DataFrame:

@@ -19,7 +19,9 @@ CRITERIA = (
 )
 
 # Pieces of a column name, in lower case, that give the column a role.
-NUMERIC_NAMES = "monto pia pim recaudado importe saldo anio año ano mes cod sec rubro pliego".split()
+NUMERIC_NAMES = (
+    "monto pia pim recaudado importe saldo anio año ano mes cod sec rubro pliego".split()
+)
 YEAR_NAMES = "anio año ano year".split()
 CODE_NAMES = "cod rubro pliego sector tipo".split()
 IDENTIFIER_NAMES = "id codigo ubigeo sec_ejec ccdd ccpp ccdi".split()

@@ -72,4 +72,5 @@ def conflicting_answers(staged_answers: DataFrame) -> DataFrame:
         F.max(answer_value()).alias("max_value"),
         F.max(any_null(*ANSWER_KEY)).alias("incomplete"),
     )
-    return conflicts.filter("NOT incomplete").drop("incomplete").withColumnRenamed("rows", "versions")
+    complete = conflicts.filter("NOT incomplete").drop("incomplete")
+    return complete.withColumnRenamed("rows", "versions")

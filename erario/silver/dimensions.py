@@ -85,8 +85,9 @@ def _offer_sql(classifier: str) -> str:
     """What an income line offers to a classifier. A single code also needs its name to count."""
     slots, codes = _slots(classifier), CLASSIFIERS[classifier]
     needed = codes if len(codes) > 1 else slots.values()
-    kinds = dict.fromkeys((*_CODE_SLOTS, *_NAME_SLOTS), TEXT) | dict.fromkeys(_NUMBER_SLOTS, "short")
-    fields = [f"CAST({slots.get(slot, 'NULL')} AS {kind}) AS {slot}" for slot, kind in kinds.items()]
+    unused = dict.fromkeys(_NUMBER_SLOTS, "smallint(NULL)")
+    values = dict.fromkeys((*_CODE_SLOTS, *_NAME_SLOTS), "string(NULL)") | unused | slots
+    fields = [f"{value} AS {slot}" for slot, value in values.items()]
     complete = " AND ".join(f"{column} IS NOT NULL" for column in needed)
     return f"struct('{classifier}' AS classifier, {complete} AS complete, {', '.join(fields)})"
 
@@ -135,7 +136,8 @@ def time_dimension(income: DataFrame, tax_years: DataFrame, filings: Filings) ->
     months = income.selectExpr(
         "1 AS source", "ano_doc * 100 + mes_doc AS id_tiempo", "ano_doc AS anio", "mes_doc AS mes"
     )
-    years = filings.rows.select("anio").union(tax_years.select(F.explode(F.array(*TAX_YEARS.types))))
+    covered = tax_years.select(F.explode(F.array(*TAX_YEARS.columns)))
+    years = filings.rows.select("anio").union(covered)
     whole_years = years.selectExpr("2 AS source", "int(anio) AS id_tiempo", "anio")
 
     members = _members([unknown, months, whole_years], ["id_tiempo"], ["anio", "mes"])
@@ -181,7 +183,8 @@ def tax_question_dimension(tax_questions: DataFrame, dim_tax_form: DataFrame) ->
     """The questions of known forms, each with its form's surrogate key."""
     key = ["formulario_id", "pregunta_id"]
     attributes = ["pregunta_padre_id", "descripcion", "tipo_cuestionario_id"]
-    members = least_row(tax_questions.dropna(subset=[*key, "tipo_cuestionario_id"]), key, attributes)
+    complete = tax_questions.dropna(subset=[*key, "tipo_cuestionario_id"])
+    members = least_row(complete, key, attributes)
     forms = dim_tax_form.select("formulario_id", "id_formulario")
     members = lookup(members, forms, ["formulario_id"], "inner")
     numbered = number_rows(members, "id_pregunta", ["id_formulario", "pregunta_id"])

@@ -148,7 +148,8 @@ def key_tax_answers(
 
 def key_filings(filings: DataFrame, dim_place: DataFrame) -> DataFrame:
     """Survey filings with year and place, looked up before they fan out into answers."""
-    return _with_place(filings, SURVEY_PLACE, dim_place).withColumn("id_tiempo", F.expr("int(anio)"))
+    dated = filings.withColumn("id_tiempo", F.col("anio").cast("int"))
+    return _with_place(dated, SURVEY_PLACE, dim_place)
 
 
 def survey_answers(keyed_filings: DataFrame, questions: Sequence[str]) -> DataFrame:

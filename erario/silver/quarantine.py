@@ -23,7 +23,8 @@ def quarantine_rejects(bronze: Tables, quarantine: Layer) -> DataFrame:
         spec = BRONZE_TABLES[name]
         raw = conform(bronze[name], spec, add_missing=False)
         typed = [column for column in spec.typed_columns if column in raw.columns]
-        kept = quarantine.write(name, rejected_rows(raw, spec).withColumn("table_name", F.lit(name)))
+        kept = rejected_rows(raw, spec).withColumn("table_name", F.lit(name))
+        kept = quarantine.write(name, kept)
 
         counts = ", ".join(f"'{column}', count({column})" for column in typed)
         present = raw.selectExpr(f"map({counts}) AS counts").selectExpr(

@@ -82,8 +82,9 @@ def income_outline(raw: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame
         return f"struct({number} AS part, {', '.join(f'{v} AS {slot}' for slot, v in filled)})"
 
     def column_sql(column: str) -> str:
-        homes = [(at, slots[group.index(column)]) for at, group in enumerate(groups) if column in group]
-        return f"CASE part {' '.join(f'WHEN {at} THEN {slot}' for at, slot in homes)} END AS {column}"
+        homes = {at: group.index(column) for at, group in enumerate(groups) if column in group}
+        cases = " ".join(f"WHEN {part} THEN {slots[at]}" for part, at in homes.items())
+        return f"CASE part {cases} END AS {column}"
 
     lines = conform(raw, INCOME_LINES).filter(is_municipal())
     offers = lines.selectExpr(f"inline(array({', '.join(starmap(offer_sql, enumerate(groups)))}))")

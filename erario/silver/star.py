@@ -51,6 +51,7 @@ class StarSchema(Tables):
     def __init__(self, stage_tables: Tables, lookups: Tables, mode: UnitMode | str):
         self.mode = UnitMode(mode)
         self.stage = stage_tables
+        self._editions = stage_tables.only(SURVEY_TABLES)
         self._lookups = lookups
         super().__init__(
             stage_tables.spark,
@@ -93,15 +94,15 @@ class StarSchema(Tables):
 
     @cached_property
     def _filings(self) -> Filings:
-        return Filings.of(self.stage.only(SURVEY_TABLES))
+        return Filings.of(self._editions)
 
     def _time(self) -> DataFrame:
-        others = self.stage["tax_years"], self._filings
-        return dimensions.time_dimension(self["income_members"], *others)
+        years, *_ = self.stage.fetch("tax_years", "income_lines", *self._editions)
+        return dimensions.time_dimension(self["income_members"], years, self._filings)
 
     def _place(self) -> DataFrame:
-        others = self.stage["tax_offices"], self._filings
-        return dimensions.place_dimension(self["income_members"], *others)
+        offices, *_ = self.stage.fetch("tax_offices", "income_lines", *self._editions)
+        return dimensions.place_dimension(self["income_members"], offices, self._filings)
 
     def _tax_question(self) -> DataFrame:
         return dimensions.tax_question_dimension(self.stage["tax_questions"], self["dim_tax_form"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from erario.functions.text import packed, pick_sql
 from erario.operators.reshape import numbered_cells, stack_tables
 from erario.schemas import SURVEY, SURVEY_PLACE, question_columns
+from erario.sources.tables import Tables, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +46,11 @@ class Filings:
     questions: Sequence[str]
 
     @classmethod
-    def of(cls, editions: Mapping[str, DataFrame]) -> Filings:
+    def of(cls, editions: Tables) -> Filings:
         """Each edition's own schema says what its questions are."""
+        nothing = {"no edition": literal_table(editions.spark, [], "anio smallint")}
         parts, questions = [], []
-        for position, (name, edition) in enumerate(editions.items()):
+        for position, (name, edition) in enumerate((editions or nothing).items()):
             if "anio" not in edition.columns:
                 log.warning("Skipping %s in the survey fact: it has no year column", name)
             asked = question_columns(edition.columns)
@@ -61,8 +63,6 @@ class Filings:
                 )
             )
             questions += [question[:NAME_WIDTH] for question in asked]
-        if not parts:
-            raise FileNotFoundError("There is no survey table")
         return cls(stack_tables(parts), questions)
 
     def answers(self, keep: Sequence[str] = ()) -> DataFrame:

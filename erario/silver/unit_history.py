@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.joins import lookup
 from erario.operators.numbering import number_rows
 from erario.silver.stage import municipal_lines
 from erario.sources.layer import Layer
@@ -20,17 +21,25 @@ SCHEMA = (
 
 def merge_module(known: DataFrame, offers: DataFrame, highest_id: int) -> DataFrame:
     """The unit table after one module: known units are renamed, new ones take the next ids."""
-    offers = gathered_if_tiny(offers).withColumnRenamed("ejecutora_nombre", "offered_name")
-    paired = gathered_if_tiny(known).join(offers, "sec_ejec", "full")
-    paired = paired.withColumn("is_new", F.isnull("id_ejecutora"))
-    return number_rows(paired, "arrival", ["sec_ejec"], ["is_new"], kind="bigint").selectExpr(
+    renames = offers.selectExpr("sec_ejec", "module_name", "ejecutora_nombre AS offered_name")
+    updated = lookup(known, renames, ["sec_ejec"]).selectExpr(
         "sec_ejec",
-        f"coalesce(id_ejecutora, {highest_id} + arrival) AS id_ejecutora",
+        "id_ejecutora",
         "coalesce(offered_name, ejecutora_nombre) AS ejecutora_nombre",
-        "coalesce(first_module, module_name) AS first_module",
+        "first_module",
         "coalesce(module_name, last_module) AS last_module",
-        "coalesce(name_changes, 0) + IF(offered_name <> ejecutora_nombre, 1, 0) AS name_changes",
+        "name_changes + IF(offered_name <> ejecutora_nombre, 1, 0) AS name_changes",
     )
+    arrivals = lookup(offers, known, ["sec_ejec"], "left_anti")
+    inserted = number_rows(arrivals, "arrival", ["sec_ejec"], kind="bigint").selectExpr(
+        "sec_ejec",
+        f"{highest_id} + arrival AS id_ejecutora",
+        "ejecutora_nombre",
+        "module_name AS first_module",
+        "module_name AS last_module",
+        "0 AS name_changes",
+    )
+    return gathered_if_tiny(updated.unionByName(inserted))
 
 
 def merge_new_modules(income_lines: DataFrame, layer: Layer) -> DataFrame:

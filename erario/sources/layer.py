@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any
@@ -11,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.sources import files
 from erario.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+# Write options under which Spark marks a finished folder even if the cluster turned that off.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _COMPLETE = "_SUCCESS"
 _CLEARED = "_CLEARED"
 _BUILD_RECORD = "_build.json"
@@ -69,7 +75,8 @@ class Layer:
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a table with snappy Parquet and return a scan of what was written."""
         path = self.next_path(name)
-        table.write.parquet(path, compression="snappy")
+        table.write.options(**MARK_COMPLETION).parquet(path, compression="snappy")
+        log.info("Wrote %s", path)
         self._scans[path] = self.spark.read.schema(table.schema).parquet(path)
         return self._scans[path]
 
@@ -106,6 +113,7 @@ class Layer:
         if clear:
             self.clear()
         if skip_unchanged and self.built_from() == inputs:
+            log.info("Skipping %s: its inputs have not changed", self.root)
             return False
         write_tables()
         record = {"inputs": inputs, "tables": self.paths(), "built_at": files.timestamp()}

@@ -26,11 +26,15 @@ def concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so small tables don't leave the cluster idle.
 
-    The threads inherit the caller's job group and tags. The first failure is raised.
+    The threads inherit the caller's job group and tags. A failure is raised, and actions that
+    have not started by then never do.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+        try:
+            return [job.result() for job in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -43,7 +43,9 @@ ODD_FILES = [
     landed(101, "odd_empty", b""),
     landed(102, "odd_blank", b"\xef\xbb\xbf\r\n\n"),
     landed(103, "odd_header_only", b"a;b\r\n"),
-    landed(104, "odd_tokens", b'\na,b\n, \nNA,NULL\nnull,N/A\nna,  \n"NA",""\n1\n1,2,3\n\n1,2\n1,2'),
+    landed(
+        104, "odd_tokens", b'\na,b\n, \nNA,NULL\nnull,N/A\nna,  \n"NA",""\n1\n1,2,3\n\n1,2\n1,2'
+    ),
     landed(105, "odd_quotes", b'"a;x";b\n"1;2";3\n"say ""hi""";5"6\n1,2;\\\n'),
     landed(106, "odd_windows", b"A\xf1o,b\n\x80\x81,\xf1\n"),
     landed(107, "odd_late_accent", b"a\n" + b"x" * 4093 + "ñ😀\n".encode()),
@@ -83,7 +85,8 @@ def parse(content: bytes) -> Parsed:
         return Parsed(charset, [], [], 0)
     header, *body = csv.reader(lines, delimiter=";" if ";" in lines[0] else ",")
     nulls = ("", " ", "NA", "NULL", "null", "N/A")
-    kept = [tuple(None if c in nulls else c for c in row) for row in body if len(row) == len(header)]
+    fitting = [row for row in body if len(row) == len(header)]
+    kept = [tuple(None if cell in nulls else cell for cell in row) for row in fitting]
     return Parsed(charset, header, kept, len(body) - len(kept))
 
 

@@ -89,7 +89,12 @@ ODD_ROWS = {
     ],
     "survey_late": [{"anio": "2024", "ccdd": "90", "ccpp": "07", "ccdi": "1", "p021": " x "}, {}],
     "unit_categories": _records(
-        ["sec_ejec", "categoria"], ("20", " b "), ("20.0", "A"), ("21", " "), (None, "A"), ("9", None)
+        ["sec_ejec", "categoria"],
+        ("20", " b "),
+        ("20.0", "A"),
+        ("21", " "),
+        (None, "A"),
+        ("9", None),
     ),
     "annex_pages": [{"page_no": 1000, "page_text": "9999 010101 LA ULTIMA A B"}],
 }

@@ -16,7 +16,13 @@ from erario.schemas import BRONZE_TABLES, INCOME_LINES, MODULE_COLUMN
 from erario.sources.tables import Tables
 from erario.statements import statement
 
-SOURCE_TABLES = (*BRONZE_TABLES, "unit_categories", "annex_pages", "landing_files", "manifest_entries")
+SOURCE_TABLES = (
+    *BRONZE_TABLES,
+    "unit_categories",
+    "annex_pages",
+    "landing_files",
+    "manifest_entries",
+)
 
 
 def sample_dir(size: str = "sf0.001") -> Path:

@@ -90,7 +90,8 @@ def test_redeliveries_are_compared_as_multisets(spark, landing_dir):
             old, new = (Counter(parse(file["content"]).rows) for file in versions[-2:])
             counts = [rows_of.total() for rows_of in (old, new, new - old, old - new)]
             missed = old.total() == new.total() and old != new
-            expected.append((*module, *[file["file_id"] for file in versions[-2:]], *counts, missed))
+            file_ids = [file["file_id"] for file in versions[-2:]]
+            expected.append((*module, *file_ids, *counts, missed))
     assert ("odd", "odd_again", 108, 109, 4, 4, 2, 2, True) in expected
     assert_same_rows(queries.module_redelivery_diff(spark, landing_dir), expected)
 
@@ -121,7 +122,7 @@ def test_dictionaries_agree_with_a_plain_reading(spark, tmp_path, caplog):
     # Made up for the test: the last five documents are not valid JSON.
     documents = [whole, '{"records": [{"variable": null}], "result": "none"}', '{"records": []}']
     documents += ["{}", "[]", whole[:-1], whole + "x", whole + "," + whole, "{'records': [{}]}", ""]
-    files = [landed(200 + at, f"d_{at}", text.encode(), "json") for at, text in enumerate(documents)]
+    files = [landed(200 + n, f"d_{n}", text.encode(), "json") for n, text in enumerate(documents)]
     files += [landed(100, "d_5", whole.encode(), "json"), *all_files()]
 
     expected = []

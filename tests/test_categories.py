@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 import random
 import re
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -43,7 +44,7 @@ def test_reading_by_page_equals_reading_the_whole_text(spark, longest_page):
 
     stream = tokens()
     pages = [
-        chance.choice([" ", "\n", " \t"]).join(next(stream) for _ in range(size)) if size >= 0 else None
+        None if size < 0 else chance.choice([" ", "\n", " \t"]).join(islice(stream, size))
         for size in chance.choices(range(-1, longest_page + 1), k=6000 // longest_page)
     ]
     table = frame(spark, page_no=[3 * at for at in range(len(pages))], page_text=pages)

@@ -48,7 +48,8 @@ def test_numbers_agree_with_exact_arithmetic(spark, configure, kind, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     chance = random.Random(1)
     noise = ["".join(chance.choices("0015999..e-+ ", k=chance.randint(1, 6))) for _ in range(3000)]
-    nines = [f"{'9' * a}.{'9' * b}e{e}" for a, b, e in itertools.product((1, 18, 25), (2, 19), (-25, -9, 0))]
+    shapes = itertools.product((1, 18, 25), (2, 19), (-25, -9, 0))
+    nines = [f"{'9' * whole}.{'9' * part}e{exponent}" for whole, part, exponent in shapes]
     texts = SPELLINGS + noise + nines
     expected = {text: exact_value(text, kind) for text in texts}
     assert evaluate(spark, texts, read_sql("text", kind)) == expected

@@ -107,7 +107,7 @@ def test_only_stages_with_a_reason_are_rebuilt(spark, lakehouse):
 
     deliver(1, b"2040")
     assert lakehouse.build_stage(skip_unchanged=True) == list(BRONZE_TABLES)
-    entry = lakehouse.stage_manifest().filter("entry_name = 'tax_years'").first()
+    entry = lakehouse.stage.manifest().filter("entry_name = 'tax_years'").first()
     assert entry.row_count == lakehouse.stage.read("tax_years").count()
     assert entry.bronze_row_count_total == 1 and entry.file_size > 0
 
@@ -118,6 +118,29 @@ def test_only_stages_with_a_reason_are_rebuilt(spark, lakehouse):
     assert rows(new_years) == [(2041, None, None)]
 
 
+def test_a_clean_rebuild_keeps_the_stage_tables_and_the_ids(lakehouse, configure):
+    lakehouse.build_silver("remap")
+    first, staged = lakehouse.silver.tables(), file_times(lakehouse.stage.root)
+    assert_matches_statement(first["fact_income"], "fact_income_remap", lakehouse.source_dir)
+    lakehouse.silver.write("left_over", first["dim_time"])
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    lakehouse.build_silver("remap", clear=True, skip_unchanged=True)
+    assert file_times(lakehouse.stage.root) == staged
+    second = lakehouse.silver.tables()
+    assert sorted(second) == sorted(PUBLISHED_TABLES)
+    for name in PUBLISHED_TABLES:
+        assert second[name].inputFiles() != first[name].inputFiles()
+        assert_same_rows(second[name], first[name])
+
+
+def test_the_category_list_may_be_a_csv_file(spark, tmp_path):
+    sources = write_sources(tmp_path / "sources", {}, sample_rows=False)
+    Path(sources, "unit_categories.csv").write_text("SecEjec,Categoria\n7.0, b \n7,C\nx,A\n")
+    changes = Lakehouse(spark, sources, str(tmp_path / "lake")).update_categories()
+    assert rows(changes) == [(7, "B", "B", "kept")]
+
+
 def test_updated_categories_become_the_lookup(lakehouse):
     changes = lakehouse.update_categories()
     assert_matches_statement(changes, "unit_category_upsert", lakehouse.source_dir)

@@ -84,14 +84,16 @@ def test_segments_recover_planted_groups_whatever_the_row_order(spark, layer):
     filings = []
     for number in [*range(150), *range(50)]:
         yes = [chance.random() < (0.95 if at % 5 == number % 5 else 0.05) for at in range(30)]
-        answers = {f"p{at}": " x " if y else chance.choice(["SÍ", None]) for at, y in enumerate(yes)}
+        texts = [" x " if is_yes else chance.choice(["SÍ", None]) for is_yes in yes]
+        answers = {f"p{at}": text for at, text in enumerate(texts)}
         filings.append({"idmunici": str(number), **answers})
     edition = text_frame(spark, [*filings, {"idmunici": None, "p0": "1"}])
     found = segments.segment_municipalities(edition, layer).collect()
 
     own = [[f for f in filings if f["idmunici"] == row.idmunici] for row in found]
     assert len(found) == 150 and [row.filings for row in found] == list(map(len, own))
-    profiles = np.array([np.mean([[v == " x " for v in f.values()] for f in o], 0)[1:] for o in own])
+    flags = [[[f[f"p{at}"] == " x " for at in range(30)] for f in filed] for filed in own]
+    profiles = np.array([np.mean(per_filing, axis=0) for per_filing in flags])
     assigned = np.array([row.segment - 1 for row in found])
     means = np.array([profiles[assigned == segment].mean(0) for segment in range(5)])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)

@@ -18,7 +18,9 @@ from erario.schemas import TableSpec
 from erario.sources.workspace import materialize
 from tests.support import assert_same_rows, final_plan, frame, rows, text_frame
 
-SPEC = TableSpec({"anio": "smallint", "total": "bigint", "note": "string"}, {"total": 0, "note": ""})
+SPEC = TableSpec(
+    {"anio": "smallint", "total": "bigint", "note": "string"}, defaults={"total": 0, "note": ""}
+)
 
 
 def with_hot_key(spark, count: int):
@@ -34,7 +36,8 @@ def test_repair_matches_names_fills_defaults_and_keeps_other_columns(spark):
 
 def test_rejected_rows_name_their_columns(spark):
     raw = frame(spark, anio=["2021.9", "99999", None, " "], total=["1", "1,5", None, "1"])
-    assert rows(rejected_rows(raw, SPEC)) == [(" ", "1", ["anio"]), ("99999", "1,5", ["anio", "total"])]
+    expected = [(" ", "1", ["anio"]), ("99999", "1,5", ["anio", "total"])]
+    assert rows(rejected_rows(raw, SPEC)) == expected
 
 
 def test_least_row_takes_one_whole_row_with_nulls_last(spark):
@@ -88,7 +91,8 @@ def test_ranks_and_medians_with_many_ties(spark):
 def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
     chance = random.Random(3)
     chain = chance.sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(400, 500)], (7, 7), (999, 999)]
+    links = [*zip(chain, chain[1:]), (7, 7), (999, 999)]
+    links += [(500, spoke) for spoke in range(400, 500)]
     links += [(chance.randrange(200, 300), chance.randrange(200, 300)) for _ in range(60)]
 
     groups = {node: {node} for link in links for node in link}

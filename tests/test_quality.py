@@ -112,7 +112,7 @@ def test_quantiles_are_amounts_of_the_group_at_the_right_rank(spark, largest):
     amounts = [Decimal(chance.randrange(-100, largest)) / 100 for _ in range(30_000)]
     table = frame(spark, group=[1] * 30_000, amount=pa.array(amounts, pa.decimal128(18, 2)))
     quantiles = {"p50": 0.5, "p99": 0.99}
-    (found,) = sketches.money_quantiles(table.repartition(4), ["group"], "amount", quantiles).collect()
+    found = sketches.money_quantiles(table.repartition(4), ["group"], "amount", quantiles).first()
     assert found.line_count == 30_000
     for name, quantile in quantiles.items():
         assert_near_rank(found[name], amounts, quantile)

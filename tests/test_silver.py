@@ -46,9 +46,9 @@ def test_each_edition_brings_its_own_questions(spark):
     }
     expected = [(2021, "p.1", "a"), (2021, "q" * 100, "b")]
     expected += [(2023, f"w{at}", "") for at in range(1500)]
-    assert rows(Filings.of(editions).answers(["anio"])) == rows(expected)
+    assert rows(Filings.of(tables_of(spark, **editions)).answers(["anio"])) == rows(expected)
     with pytest.raises(ValueError, match="no question column"):
-        Filings.of({"bare": editions["bare"]}).answers()
+        Filings.of(tables_of(spark, bare=editions["bare"])).answers()
 
 
 def test_an_edition_without_a_year_gives_no_facts(spark, empty_dir, caplog):
@@ -57,12 +57,18 @@ def test_an_edition_without_a_year_gives_no_facts(spark, empty_dir, caplog):
         "survey_early": text_frame(spark, [{**place, "p1": "undated"}]),
         "survey_late": text_frame(spark, [{"AÑO": "2024", **place, "p1": "dated"}]),
     }
-    star = DirectStarSchema(tables_of(spark, **{**read_tables(spark, empty_dir), **editions}), "drop")
+    bronze = tables_of(spark, **{**read_tables(spark, empty_dir), **editions})
+    star = DirectStarSchema(bronze, "drop")
     assert rows(star["fact_survey"]) == [(2024, 1, "", 1)]
     assert rows(star["dim_place"]) == [(1, 2, 3, 1, "1", "2", "3")]
     assert "Skipping survey_early" in caplog.text
 
 
+def test_places_do_not_need_any_survey(spark, untidy_dir):
+    bronze = read_tables(spark, untidy_dir).only(["income_lines", "tax_offices"])
+    assert not DirectStarSchema(bronze, "legacy")["dim_place"].isEmpty()
+
+
 def test_an_unknown_unit_mode_is_refused(spark, untidy_dir):
     with pytest.raises(ValueError, match="merge"):
         DirectStarSchema(read_tables(spark, untidy_dir), "merge")
@@ -95,7 +101,7 @@ def test_the_income_fact_parses_once_and_shuffles_no_names(spark, untidy_dir, co
 
 
 def test_unit_history_resumes_after_a_stop(spark, layer, monkeypatch):
-    offers = [("m1", "9", "A"), ("m2", "9", "B"), ("m2", "5", "C"), ("m3", "9", "B"), ("m3", "1", "D")]
+    offers = map(str.split, ["m1 9 A", "m2 9 B", "m2 5 C", "m3 9 B", "m3 1 D"])
     income = text_frame(
         spark,
         [
@@ -106,7 +112,8 @@ def test_unit_history_resumes_after_a_stop(spark, layer, monkeypatch):
     merge = unit_history.merge_module
 
     def fail_on_third(*arguments, **options):
-        return merge(*arguments, **options).filter("assert_true(last_module < 'm3', 'stop') IS NULL")
+        merged = merge(*arguments, **options)
+        return merged.filter("assert_true(last_module < 'm3', 'stop') IS NULL")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
         patch.setattr(unit_history, "merge_module", fail_on_third)
