@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import delimited
+from erario.sources.workspace import bytes_per_core
 
 LANDING_SCHEMA = (
     "file_id bigint, source_name string, module_name string, file_format string,"
@@ -30,6 +31,9 @@ DICTIONARY_COLUMNS = ("resource_id", *DICTIONARY_FIELDS)
 
 HEADER, ROW, MALFORMED, UNREADABLE = "header", "row", "malformed", "unreadable"
 
+# Spark's limit for one binary value.
+MAX_FILE_BYTES = 2**31
+
 _DOCUMENT_FACTS = ("file_format", "entry_name", "downloaded_at")
 _LINES_PER_CHUNK = 2048
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -59,7 +63,8 @@ def _numbered_lines(documents: DataFrame, *context: str) -> DataFrame:
     """One row per element of ``lines``, and at least one per document.
 
     A file has to be decoded in one task, but the costly work comes per line. Lines are therefore
-    dealt out in chunks, which spreads a very large file over the cluster.
+    dealt out in chunks, which spreads a very large file over the cluster. A load so large that no
+    file can exceed a core's share of it is balanced already, and saves that shuffle.
     """
     exploded = documents.selectExpr(
         *DOCUMENT_KEY, "document", *context, "posexplode_outer(lines) AS (position, line)"
@@ -71,6 +76,8 @@ def _numbered_lines(documents: DataFrame, *context: str) -> DataFrame:
         "IF(position > 0, NULL, document) AS document",
         "line",
     )
+    if (bytes_per_core(documents) or 0) > MAX_FILE_BYTES:
+        return numbered
     return numbered.repartition("file_id", "member_name", F.expr(f"line_no DIV {_LINES_PER_CHUNK}"))
 
 

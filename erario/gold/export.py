@@ -50,7 +50,7 @@ def export_gold(
         if files.size(spark, path) <= max_file_bytes:
             file_name = f"{name}.parquet"
             path = f"{folder}/{file_name}"
-            files.write_parquet_file(table, path)
+            files.write_parquet_file(table, folder, file_name)
         else:
             log.warning("%s is too large for one file; the manifest points to %s", name, path)
         return {

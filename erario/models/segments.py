@@ -25,19 +25,16 @@ _STARTS = ("k-means||", "random", "random", "random")
 
 def answer_profiles(edition: DataFrame) -> DataFrame:
     """Per municipality, its ``filings`` and for each question the share of them that say yes."""
-    answers = ", ".join(map(quoted, question_columns(edition.columns)))
-    flags = F.expr(f"transform(array({answers}), answer -> double({is_affirmative_sql('answer')}))")
-    counted = (
+    questions = question_columns(edition.columns)
+    answers = ", ".join(map(quoted, questions))
+    flags = f"transform(array({answers}), answer -> {is_affirmative_sql('answer')}) AS yes"
+    shares = ", ".join(f"sum(int(yes[{at}])) / count(*)" for at in range(len(questions)))
+    return (
         edition.dropna(subset=["idmunici"])
+        .selectExpr("idmunici", flags)
         .groupBy("idmunici")
-        .agg(
-            F.count("*").alias("filings"),
-            vector_to_array(Summarizer.sum(array_to_vector(flags))).alias("yeses"),
-        )
+        .agg(F.expr("count(*) AS filings"), F.expr(f"array({shares}) AS profile"))
     )
-    # The counts are whole numbers; rounding removes noise that depends on the order of the rows.
-    shares = "transform(yeses, yes -> rint(yes) / filings) AS profile"
-    return counted.selectExpr("idmunici", "filings", shares)
 
 
 def _best_model(vectors: DataFrame, segments: int) -> KMeansModel:

@@ -97,8 +97,9 @@ def untimely_values(years: ValueCounts) -> DataFrame:
 def timeliness(tables: NamedTables) -> DataFrame:
     """The share of years in range per year column, with examples of those that are not."""
     years = ValueCounts.of(tables, rules.is_year)
-    checked = value_checks(years, rules.rules_of("timeliness")).drop("criterion", "check_name")
-    return checked.join(untimely_values(years), list(COLUMN_KEY), "left").fillna({"offenders": ""})
+    halves = [value_checks(years, rules.rules_of("timeliness")), untimely_values(years)]
+    merged = [F.max(name).alias(name) for name in ("total", "ok", "score", "offenders")]
+    return stack_tables(halves).groupBy(*COLUMN_KEY).agg(*merged).fillna({"offenders": ""})
 
 
 def accuracy(counts: ValueCounts) -> DataFrame:

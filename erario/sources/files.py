@@ -6,6 +6,8 @@ import json
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -67,7 +69,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder that goes away when the Spark application exits."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
@@ -76,6 +78,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder that goes away at the end of the block."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def _put_in_place(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its final name, so that readers never see half of it."""
     _, source = _locate(spark, draft)
@@ -87,12 +101,8 @@ def _put_in_place(spark: SparkSession, draft: str, path: str) -> None:
     context.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
 
 
-def _draft_beside(path: str) -> str:
-    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    draft = _draft_beside(path)
+    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
@@ -115,16 +125,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_parquet_file(table: DataFrame, path: str) -> None:
+def write_parquet_file(table: DataFrame, folder: str, name: str) -> None:
     """Write a table as one snappy Parquet file. One task does it, so check the size first."""
     spark = table.sparkSession
-    draft = _draft_beside(path)
-    system, location = _locate(spark, draft)
-    try:
-        table.coalesce(1).write.parquet(draft, compression="snappy")
+    with temporary_folder(spark, folder, "_draft") as draft:
+        table.coalesce(1).write.parquet(draft, mode="append", compression="snappy")
         (part,) = find(spark, draft, "part-*")
         # On a local disk the part has a checksum side file, which would move along with it.
-        system.delete(location.suffix(f"/.{part}.crc"), False)
-        _put_in_place(spark, f"{draft}/{part}", path)
-    finally:
-        system.delete(location, True)
+        system, side_file = _locate(spark, f"{draft}/.{part}.crc")
+        system.delete(side_file, False)
+        _put_in_place(spark, f"{draft}/{part}", f"{folder}/{name}")

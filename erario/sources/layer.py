@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.sources import files
+from erario.sources import files, workspace
 from erario.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,8 @@ class Layer:
         if skip_unchanged and self.built_from() == inputs:
             log.info("Skipping %s: its inputs have not changed", self.root)
             return False
-        write_tables()
+        with workspace.step(self.spark):
+            write_tables()
         record = {"inputs": inputs, "tables": self.paths(), "built_at": files.timestamp()}
         files.write_json(self.spark, f"{self.root}/{_BUILD_RECORD}", record)
         return True

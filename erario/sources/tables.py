@@ -6,6 +6,7 @@ import json
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -26,11 +27,14 @@ def concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so small tables don't leave the cluster idle.
 
-    The threads inherit the caller's job group and tags. A failure is raised, and actions that
-    have not started by then never do.
+    The threads inherit the caller's job group, tags and context variables. A failure is raised,
+    and actions that have not started by then never do.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         try:
             return [job.result() for job in running]
         finally:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +21,14 @@ BROADCAST_LIMIT = "spark.erario.broadcastLimit"
 ONE_TASK_LIMIT = "spark.erario.oneTaskLimit"
 LIMITS = {BROADCAST_LIMIT: 10 * 1024**2, ONE_TASK_LIMIT: 2 * 1024**2}
 
+_UNKNOWN_SIZE = 2**62
+
 _application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str] = ContextVar("step_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -31,13 +38,28 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, which lasts as long as the Spark application."""
+def _current_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
-        _application_folders[owner] = files.make_temporary_folder(spark, shared, "erario")
-    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+        _application_folders[owner] = files.application_folder(spark, shared, "erario")
+    return _step_folder.get(_application_folders[owner])
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder; it lasts until the current step or application ends."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """Work that stores all its results elsewhere, so that its intermediates can go right after."""
+    with files.temporary_folder(spark, _current_folder(spark), "step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(table: DataFrame, purpose: str = "table") -> DataFrame:
@@ -70,6 +92,13 @@ def fits_one_task(table: DataFrame) -> bool:
     return _is_within(table, ONE_TASK_LIMIT)
 
 
+def bytes_per_core(table: DataFrame) -> int | None:
+    """Each core's share of a table's input files; None if their size is unknown."""
+    total = _input_bytes(table)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return total // cores if total < _UNKNOWN_SIZE else None
+
+
 def gathered_if_tiny(table: DataFrame) -> DataFrame:
     """A tiny table in one partition, where aggregating and joining it needs no shuffle."""
     return table.coalesce(1) if fits_one_task(table) else table

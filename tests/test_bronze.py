@@ -7,12 +7,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from erario.bronze import queries
+from erario.bronze import queries, readers
 from erario.bronze.store import BronzeStore, KnownModules
 from erario.schemas import BRONZE_TABLES
 from erario.sources.downloads import read_downloads
 from tests.landing import ODD_FILES, all_files, archive, by_module, landed, landing_table, parse
-from tests.support import assert_same_rows, file_times, rows, sample_table, write_sources
+from tests.support import (
+    assert_same_rows,
+    file_times,
+    final_plan,
+    rows,
+    sample_table,
+    write_sources,
+)
 
 
 def entry(name: str, source: str | None, layer: str = "bronze") -> dict:
@@ -186,6 +193,14 @@ def test_one_large_file_is_split_by_several_tasks(store):
     assert len(list(Path(store.layer.root).glob("loads/*/kind=row/*/part-*"))) > 2
 
 
+def test_a_load_far_larger_than_any_file_needs_no_shuffle(spark, landing_dir, monkeypatch):
+    files = spark.read.parquet(f"{landing_dir}/landing_files.parquet").filter("file_format = 'csv'")
+    dealt_out = readers.read_csv(files)
+    monkeypatch.setattr(readers, "MAX_FILE_BYTES", 1)
+    assert "Exchange" not in final_plan(readers.read_csv(files))
+    assert_same_rows(readers.read_csv(files), dealt_out)
+
+
 @pytest.mark.parametrize(
     "content",
     [

@@ -51,6 +51,7 @@ def test_all_value_checks_share_one_scan(spark, untidy_dir):
     income = spark.read.parquet(f"{untidy_dir}/income_lines.parquet")
     on_values = ["accuracy", "consistency", "reasonableness", "timeliness", "validity"]
     assert final_plan(checks.scored_checks({"income": income}, on_values)).count("FileScan") == 1
+    assert final_plan(checks.timeliness({"income": income})).count("FileScan") == 1
 
 
 def test_a_resumed_profile_leaves_finished_reports_alone(spark, reports):

@@ -91,6 +91,15 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "test").startswith(workspace.shared_folder(spark))
 
 
+def test_a_step_removes_its_own_intermediates_and_no_others(spark):
+    earlier = workspace.materialize(spark.range(1))
+    with workspace.step(spark):
+        (own,) = concurrently(spark, workspace.materialize, [earlier])
+        assert own.count() == 1
+    assert not files.exists(spark, own.inputFiles()[0])
+    assert workspace.materialize(earlier).count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     assert workspace.shared_folder(session_with(None, "local[2]")).startswith("file://")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
