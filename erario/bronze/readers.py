@@ -95,7 +95,8 @@ def _classified(lines: DataFrame, well_formed: Column, cells: Column) -> DataFra
 
 def _split_into_cells(lines: DataFrame) -> DataFrame:
     """Split each ``line`` at its ``mark``; one that isn't ``width`` fields wide is malformed."""
-    split = lines.withColumn(
+    split = lines.withColumn("line", delimited.with_windows_signs(F.col("line"), F.col("charset")))
+    split = split.withColumn(
         "fields", F.coalesce(delimited.fields(F.col("line"), F.col("mark")), F.array())
     )
     fields = F.col("fields")
@@ -110,8 +111,9 @@ def _with_dialect(rows: DataFrame, header: Column) -> DataFrame:
 
 def _delimited_lines(documents: DataFrame) -> DataFrame:
     decoded = _with_text(documents).withColumn("lines", delimited.lines(F.col("text")))
-    shaped = _with_dialect(decoded.withColumn("readable", F.isnotnull("lines")), F.get("lines", 0))
-    return _split_into_cells(_numbered_lines(shaped, "readable", "mark", "width"))
+    context = {"readable": F.isnotnull("lines"), "charset": F.col("document.charset")}
+    shaped = _with_dialect(decoded.withColumns(context), F.get("lines", 0))
+    return _split_into_cells(_numbered_lines(shaped, *context, "mark", "width"))
 
 
 def read_csv(landed: DataFrame) -> DataFrame:
@@ -142,6 +144,7 @@ def read_large_csv(file: DataFrame, path: str) -> DataFrame:
         "line_no",
         F.when(F.col("line_no") == 0, F.col("about.document")).alias("document"),
         F.lit(True).alias("readable"),
+        charset.alias("charset"),
         text(F.col("bytes")).alias("line"),
     )
     return _split_into_cells(_with_dialect(lines, text(F.lit(header.bytes))))

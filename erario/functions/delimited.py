@@ -29,17 +29,21 @@ def without_byte_order_mark(content: Column) -> Column:
 
 
 def decoded(content: Column, charset_name: Column) -> Column:
-    windows = F.translate(
-        F.decode(content, "ISO-8859-1"),
-        _WINDOWS_BYTES.decode("latin-1"),
-        _WINDOWS_BYTES.decode("cp1252", errors="replace"),
-    )
-    return F.when(charset_name == "utf-8", content.cast("string")).otherwise(windows)
+    """Bytes as text. Windows-1252 comes out as Latin-1 until ``with_windows_signs`` has run."""
+    latin = F.decode(content, "ISO-8859-1")
+    return F.when(charset_name == "utf-8", content.cast("string")).otherwise(latin)
+
+
+def with_windows_signs(text: Column, charset_name: Column) -> Column:
+    """The second, slower half of decoding, which can wait until a file is cut into lines."""
+    signs = _WINDOWS_BYTES.decode("cp1252", errors="replace")
+    translated = F.translate(text, _WINDOWS_BYTES.decode("latin-1"), signs)
+    return F.when(charset_name == "utf-8", text).otherwise(translated)
 
 
 def lines(text: Column) -> Column:
     """The non-empty lines of a text with LF or CRLF endings."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def separator(header: Column) -> Column:

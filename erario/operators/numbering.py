@@ -18,6 +18,14 @@ def _sum_so_far(weight: Column, groups: Sequence[Column | str], order: Order) ->
     return F.sum(weight).over(frame.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def _total_in_one_range(
+    rows: DataFrame, name: str, weight: Column, order: Order, within: Sequence[str] = ()
+) -> DataFrame:
+    """For tables that are known to be small: all rows form a single range, in a single task."""
+    alone = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
+    return alone.withColumn(name, _sum_so_far(weight, ["_range", *within], order)).drop("_range")
+
+
 def running_total(
     rows: DataFrame, name: str, weight: Column, order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -29,9 +37,7 @@ def running_total(
     written down in between, so a lost executor cannot make the two steps see different ones.
     """
     if fits_one_task(rows):
-        alone = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
-        total = _sum_so_far(weight, ["_range", *within], order)
-        return alone.withColumn(name, total).drop("_range")
+        return _total_in_one_range(rows, name, weight, order, within)
 
     ranged = rows.repartitionByRange(*within, *order).withColumn(
         "_range", F.struct(F.spark_partition_id().alias("_position"), *within)
@@ -56,6 +62,5 @@ def number_rows(
 
 def top(rows: DataFrame, count: int, order: Order) -> DataFrame:
     """The first ``count`` rows with their ``position``; each task passes on only its own first."""
-    first = rows.orderBy(*order).limit(count)
-    position = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
-    return first.select(position.alias("position"), "*")
+    first = _total_in_one_range(rows.orderBy(*order).limit(count), "position", F.lit(1), order)
+    return first.select(F.col("position").cast("int"), *rows.columns)

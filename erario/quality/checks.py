@@ -143,23 +143,24 @@ def accuracy(counts: ValueCounts) -> DataFrame:
 
 
 def _null_counts(tables: NamedTables, role: Role) -> DataFrame:
+    layout = "array<struct<table_name string, column_name string, position int, nulls bigint>>"
+
     def count_nulls(name: str, table: DataFrame) -> DataFrame:
-        columns = list(filter(role, table.columns))
-        counts = ", ".join(f"count({quoted(column)})" for column in columns)
-        return (
-            table.selectExpr("count(*) AS total", f"CAST(array({counts}) AS array<long>) AS counts")
-            .selectExpr("total", "posexplode(counts) AS (position, filled)")
-            .selectExpr(
-                f"{literal_sql(name)} AS table_name",
-                f"{pick_sql(columns, 'position')} AS column_name",
-                "position",
-                "total",
-                "total - filled AS nulls",
-            )
+        label = literal_sql(name)
+        counts = ", ".join(
+            f"({label}, {literal_sql(column)}, {at}, count(*) - count({quoted(column)}))"
+            for at, column in enumerate(table.columns)
+            if role(column)
         )
+        return table.selectExpr("count(*) AS total", f"CAST(array({counts}) AS {layout}) AS counts")
 
-    counted = stack_tables(count_nulls(name, table) for name, table in tables.items())
-    return counted.withColumn("score", percent(F.expr("total - nulls"), "total", if_empty=0))
+    return (
+        stack_tables(count_nulls(name, table) for name, table in tables.items())
+        .selectExpr("total", "inline_outer(counts)")
+        .filter("column_name IS NOT NULL")
+        .select(*COLUMN_KEY, "position", "total", "nulls")
+        .withColumn("score", percent(F.expr("total - nulls"), "total", if_empty=0))
+    )
 
 
 def integrity(tables: NamedTables) -> DataFrame:

@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.measures import answer_value
 from erario.functions.numbers import MONEY
-from erario.functions.text import any_null
 from erario.operators.reshape import stack_tables
-from erario.operators.survivors import repeated_keys
-from erario.schemas import ANSWER_KEY
 from erario.silver import facts
 from erario.silver.star import StarSchema
 from erario.silver.units import UnitMode
@@ -61,16 +57,3 @@ def reconcile_modes(star: StarSchema) -> DataFrame:
             F.expr("coalesce(sum(answer_rows), 0) AS answer_rows"),
         )
     )
-
-
-def conflicting_answers(staged_answers: DataFrame) -> DataFrame:
-    """Answer keys that still occur with several values once exact copies are gone."""
-    conflicts = repeated_keys(
-        staged_answers,
-        ANSWER_KEY,
-        F.min(answer_value()).alias("min_value"),
-        F.max(answer_value()).alias("max_value"),
-        F.max(any_null(*ANSWER_KEY)).alias("incomplete"),
-    )
-    complete = conflicts.filter("NOT incomplete").drop("incomplete")
-    return complete.withColumnRenamed("rows", "versions")

@@ -4,9 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.silver import audits, dimensions, facts, questionnaire, stage, unit_history, units
+from erario.schemas import SURVEY_TABLES
+from erario.silver import (
+    audits,
+    conflicts,
+    dimensions,
+    facts,
+    questionnaire,
+    stage,
+    unit_history,
+    units,
+)
 from erario.silver.quarantine import quarantine_rejects
 from erario.silver.star import DirectStarSchema, IncomeStarSchema, StarSchema, write_fact
+from erario.silver.surveys import Filings
 from erario.silver.units import UnitMode
 from erario.sources.layer import Layer
 from erario.sources.tables import read_tables
@@ -47,7 +58,25 @@ def repair_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer keys that were filed with different values, and the span of those values."""
-    return audits.conflicting_answers(stage_tax_answers(spark, data_dir))
+    return conflicts.conflicting_answers(stage_tax_answers(spark, data_dir))
+
+
+def survey_filing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey questions that a municipality answered differently in two filings of one year."""
+    editions = read_tables(spark, data_dir).only(SURVEY_TABLES).each(stage.repaired)
+    return conflicts.conflicting_filings(Filings.of(editions))
+
+
+def code_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income codes with several names: the least one beside the one that most lines use."""
+    raw = read_tables(spark, data_dir)["income_lines"]
+    return conflicts.conflicting_names(stage.municipal_lines(raw))
+
+
+def income_module_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and money per year by the modules that delivered them: late and repeated deliveries."""
+    raw = read_tables(spark, data_dir)["income_lines"]
+    return conflicts.module_overlap(stage.municipal_lines(raw))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

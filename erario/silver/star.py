@@ -232,8 +232,8 @@ def write_fact(fact: facts.Fact, keyed: DataFrame, layer: Layer) -> dict[str, in
 
 
 def write_star(star: StarSchema, silver: Layer) -> None:
-    """Write the dimensions, check their keys, and then write the facts."""
-    concurrently(star.spark, lambda name: silver.write(name, star[name]), DIMENSION_KEYS)
+    """Write the dimensions, check their keys, and then write the facts against them."""
+    concurrently(star.spark, lambda name: star.store(name, silver.write), DIMENSION_KEYS)
     check_unique_keys(silver.tables())
     writes = [
         lambda: write_fact(facts.INCOME, star["keyed_income"], silver),

@@ -42,6 +42,26 @@ def test_categories_beat_the_baseline_without_seeing_test_labels(sample, income)
     )
 
 
+def test_planted_categories_are_found_for_held_out_and_unlisted_units(spark):
+    chance = random.Random(7)
+    truth = {code: "ACG"[code % 3] for code in range(1, 91)}
+    sizes = {"A": 10**6, "C": 10**4, "G": 10**2}
+    lines = [
+        income_line(sec_ejec=str(code), monto_pim=amount, monto_recaudado=amount)
+        for code, category in truth.items()
+        for factor in (chance.uniform(1, 3), chance.uniform(1, 3), -1, None)
+        for amount in [factor and f"{sizes[category] * factor:.2f}"]
+    ]
+    listed = [{"sec_ejec": f"{code}.0", "categoria": truth[code]} for code in range(1, 81)]
+    examples = category_model.unit_examples(
+        coded_income(text_frame(spark, lines)), listed_categories(text_frame(spark, listed))
+    )
+    predictions = category_model.predict_categories(examples)
+    assert dict(predictions.select("sec_ejec", "predicted").collect()) == truth
+    roles = dict(predictions.groupBy("role").count().collect())
+    assert roles == {"train": 64, "test": 16, "unlabelled": 10}
+
+
 @pytest.mark.parametrize(
     "listed, possible",
     [({"5": "A", "1": "Z"}, {None}), ({"1": " b "}, {"B"}), ({"1": "B", "2": "C"}, {"B", "C"})],
@@ -108,6 +128,13 @@ def test_segments_recover_planted_groups_whatever_the_row_order(spark, layer):
     assert rows(again.drop("distance")) == rows(row[:3] for row in found)
 
 
+def test_segments_of_the_sample_are_balanced(spark):
+    # A poor local optimum puts over half of the sample's municipalities into one segment.
+    found = queries.municipality_segments(spark, str(sample_dir("sf0.01")))
+    sizes = [size for _, size in found.groupBy("segment").count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 2 * min(sizes)
+
+
 def test_fewer_municipalities_than_segments(spark, layer):
     edition = text_frame(spark, [{"idmunici": "a", "p1": "1"}, {"idmunici": "b", "p1": "1"}])
     assert rows(segments.segment_municipalities(edition, layer)) == [("a", 1, 1, 0), ("b", 1, 1, 0)]

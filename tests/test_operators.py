@@ -64,8 +64,10 @@ def test_a_large_table_is_numbered_in_several_tasks(spark):
     assert len([path for path in numbered.inputFiles() if "/ranges-" in path]) > 2
 
 
-def test_top_numbers_the_first_rows(spark):
+@pytest.mark.usefixtures("any_size")
+def test_top_numbers_the_first_rows_also_if_there_are_fewer(spark):
     assert rows(top(spark.range(100, numPartitions=4), 2, [F.desc("id")])) == [(1, 99), (2, 98)]
+    assert rows(top(spark.range(3, numPartitions=3), 9, [F.desc("id")])) == [(1, 2), (2, 1), (3, 0)]
 
 
 @pytest.mark.usefixtures("any_size")
