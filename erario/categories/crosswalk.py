@@ -32,10 +32,12 @@ def locate_units(income_lines: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def matched(located: DataFrame) -> DataFrame:
+    """The located units whose place is in the catalogue."""
     return located.filter("categoria IS NOT NULL").select("sec_ejec", "ubigeo", "categoria")
 
 
 def unmatched(located: DataFrame) -> DataFrame:
+    """The other units: those without a place, and those whose place is not listed."""
     return located.filter("categoria IS NULL").selectExpr(
         "sec_ejec",
         "ubigeo",
@@ -45,6 +47,7 @@ def unmatched(located: DataFrame) -> DataFrame:
 
 
 def coverage(located: DataFrame) -> DataFrame:
+    """One row that counts the units with and without a category."""
     counts = located.selectExpr(
         "count(*) AS units",
         "count(categoria) AS matched",

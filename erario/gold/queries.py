@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.gold import dimensions, income_reports, marts, municipal_reports
-from erario.silver.facts import key_survey_answers
 from erario.silver.queries import income_star_of, star_of
 from erario.silver.star import IncomeStarSchema, StarSchema
 from erario.silver.units import UnitMode
@@ -57,8 +56,8 @@ def mart_property_tax(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every survey answer with its place, numeric value and yes flag."""
     star = star_of(spark, data_dir)
-    answers, values, places = star.fetch("survey_answers", "dim_survey_value", "dim_place")
-    interpreted = key_survey_answers(answers, marts.interpret_answers(values))
+    _, values, places = star.fetch("survey_answers", "dim_survey_value", "dim_place")
+    interpreted = star.survey_answers_with(marts.interpret_answers(values))
     return marts.present_answers(interpreted, places)
 
 

@@ -64,16 +64,18 @@ def salted_lookup(
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece", "_pieces")
 
 
-def lookup_frequent_first(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_frequent_first(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, probe: DataFrame | None = None
+) -> DataFrame:
     """An inner join for rows that nearly all have one of a few keys; the table's are unique.
 
     The entries of the frequent keys are broadcast, so most rows are never shuffled. The rest take
-    a shuffle join, which has no hot key left. ``rows`` is read three times.
+    a shuffle join, which has no hot key left. ``probe`` is as in ``salted_lookup``.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys)
-    head = table.join(F.broadcast(_frequent_keys(rows, keys)), keys, "left_semi")
-    head = materialize(head, "frequent-keys")
+    frequent = _frequent_keys(rows if probe is None else probe, keys)
+    head = materialize(table.join(F.broadcast(frequent), keys, "left_semi"), "frequent-keys")
     rare = lookup(rows, head, keys, "left_anti").join(table, keys)
     return lookup(rows, head, keys, "inner").unionByName(rare)

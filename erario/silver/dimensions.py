@@ -171,6 +171,7 @@ def tax_year_dimension(tax_years: DataFrame) -> DataFrame:
 
 
 def tax_form_dimension(tax_forms: DataFrame) -> DataFrame:
+    """Questionnaire forms. All five texts of a form come from the same one of its rows."""
     members = least_row(tax_forms.dropna(subset=["formulario_id"]), ["formulario_id"], FORM_TEXTS)
     return (
         number_rows(members, "id_formulario", ["formulario_id"])

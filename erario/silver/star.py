@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from erario.operators.joins import salted_lookup
+from erario.operators.joins import lookup_frequent_first, salted_lookup
 from erario.operators.reshape import stack_tables
 from erario.operators.survivors import repeated_keys
 from erario.schemas import BRONZE_TABLES, SURVEY_TABLES
@@ -79,11 +79,17 @@ class StarSchema(Tables):
             },
         )
 
+    def survey_answers_with(self, members: DataFrame) -> DataFrame:
+        """Each survey answer beside its row of ``members``; most are a spelling of yes or no."""
+        answers, probe = self["survey_answers"], self._filings.answers()
+        return lookup_frequent_first(answers, members, ANSWER_COLUMNS, probe=probe)
+
     def _income_members(self) -> DataFrame:
         """Income rows for the dimensions, in which repeats do no harm."""
         return self.stage["income_lines"]
 
     def _income_rows(self) -> DataFrame:
+        """The rows for the income fact. This and the next two must hold each row once."""
         return self.stage["income_lines"]
 
     def _answer_rows(self) -> DataFrame:
@@ -151,8 +157,8 @@ class StarSchema(Tables):
         return facts.survey_answers(self["keyed_filings"], self._filings.questions)
 
     def _fact_survey(self) -> DataFrame:
-        keyed = facts.key_survey_answers(*self.fetch("survey_answers", "dim_survey_value"))
-        return keyed.select(*facts.SURVEY.columns)
+        _, members = self.fetch("survey_answers", "dim_survey_value")
+        return self.survey_answers_with(members).select(*facts.SURVEY.columns)
 
 
 class DirectStarSchema(StarSchema):

@@ -18,7 +18,9 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path. Local files get no checksum side files."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.getRawFileSystem() if system.getScheme() == "file" else system, location
+    if system.getUri().getScheme() == "file":
+        system = system.getRawFileSystem()
+    return system, location
 
 
 def timestamp() -> str:
@@ -48,12 +50,13 @@ def modified_millis(spark: SparkSession, path: str) -> int:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """A cheap stand-in for the content of a file or folder, which changes when it is rewritten."""
+    """A cheap stand-in for the content of a file or folder: its bytes, files and time."""
     system, location = _locate(spark, path)
-    summary, status = system.getContentSummary(location), system.getFileStatus(location)
+    summary = system.getContentSummary(location)
     # Object stores make up the modification time of a folder.
-    modified = summary.getFileCount() if status.isDirectory() else status.getModificationTime()
-    return f"{summary.getLength()}-{modified}"
+    has_time = system.getUri().getScheme() in ("file", "hdfs") or not is_folder(spark, path)
+    modified = modified_millis(spark, path) if has_time else None
+    return f"{summary.getLength()}-{summary.getFileCount()}-{modified}"
 
 
 def literal_glob(path: str) -> str:
@@ -69,11 +72,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder that goes away when the Spark application exits."""
+def _make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Any, Any]:
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
+    return path, system, location
+
+
+def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder that goes away when the Spark application exits."""
+    path, system, location = _make_unique_folder(spark, parent, prefix)
     system.deleteOnExit(location)
     return path
 
@@ -81,9 +89,7 @@ def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Create a uniquely named folder that goes away at the end of the block."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+    path, system, location = _make_unique_folder(spark, parent, prefix)
     try:
         yield path
     finally:
