@@ -107,17 +107,21 @@ def _put_in_place(spark: SparkSession, draft: str, path: str) -> None:
     context.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     _put_in_place(spark, draft, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, ensure_ascii=False, indent=2) + "\n")
 
