@@ -4,7 +4,8 @@ Texts are TF-IDF vectors and nearness is their exact cosine, found through a blo
 the examples. A few abusive words make a long text toxic, so over all words the nearest examples
 would be those on the same topic. The vectors therefore span only the words and word stems whose
 frequency differs clearly between the labels (Yang and Pedersen, "A Comparative Study on Feature
-Selection in Text Categorization", ICML 1997).
+Selection in Text Categorization", ICML 1997). One more dimension stands for all words together,
+so that a stray term in a long text lies far from a text that is full of them.
 
 Neighbours vote with a weight that falls with distance. A logistic curve, fitted to the examples'
 own leave-one-out votes, turns the vote into a probability.
@@ -25,35 +26,50 @@ from erario.llm import arrays
 from erario.llm.block_max import BlockMaxIndex, SparseVectors
 from erario.llm.examples import labelled_examples
 from erario.llm.tasks import Batches, in_slices, map_batches, store, text_function, valid_text
-from erario.llm.words import hash_spans, plain_words
+from erario.llm.words import eight_bytes, plain_words
 
-_STEM_BYTES = 4
+# A word's stems are its first so many bytes, which needs no knowledge of its language.
+_STEM_BYTES = np.arange(4, 9, dtype=np.uint64)
 _MIN_EXAMPLES = 3
-_MIN_ODDS_RATIO = 8.0
+_MIN_ODDS_RATIO = 16.0
+_LUCKY_TERMS = 8
+_ANY_WORD_IDF = 2.0
 # A neighbour's weight is its cosine to this power. Abstention is a fixed weight that votes for
 # nothing, so that a few distant neighbours do not make a clear vote.
-_WEIGHT_POWER = 2
-_ABSTENTION = 1.0
+_WEIGHT_POWER = 4
+_ABSTENTION = 0.3
 
 _RESULT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two terms for every word, itself and its stem, with the bounds of each text."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of each distinct word; which of those words each word is; the texts' bounds.
+
+    A word's terms are itself and its stems. A stem longer than the word is 0, which is no term.
+    """
     words = plain_words(texts)
-    stems = ~hash_spans(words.data, words.starts, np.minimum(words.lengths, _STEM_BYTES))
-    return np.column_stack([words.hashes(), stems]).ravel().view(np.int64), 2 * words.bounds
+    code, hashes = pd.factorize(words.hashes())
+    example = np.empty(len(hashes), np.int64)
+    example[code] = np.arange(len(code))
+    stems = eight_bytes(words.data)[words.starts[example], None] << (64 - 8 * _STEM_BYTES)
+    stems *= words.lengths[example, None] >= _STEM_BYTES
+    return np.column_stack([hashes, arrays.mix(stems)]).view(np.int64), code, words.bounds
 
 
 def _term_counts(vocabulary: pd.Index, texts: pa.Array) -> SparseVectors:
-    """How often each text has each term of the vocabulary."""
-    hashes, bounds = _terms(texts)
-    terms = vocabulary.get_indexer(hashes)
-    at = np.flatnonzero(terms >= 0)
-    row = np.searchsorted(bounds, at, "right") - 1
-    cells, counts = np.unique(row << 32 | terms[at], return_counts=True)
-    bounds = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
-    return SparseVectors(cells & 0xFFFFFFFF, counts, bounds)
+    """How often each text has each term. If it has any, a last term counts all its words."""
+    hashes, code, bounds = _terms(texts)
+    known = vocabulary.get_indexer(hashes.ravel()).reshape(hashes.shape)
+    at = np.flatnonzero((known >= 0).any(axis=1)[code])
+    row, terms = np.searchsorted(bounds, at, "right") - 1, known[code[at]]
+    cells, counts = np.unique((row[:, None] << 32 | terms)[terms >= 0], return_counts=True)
+    lengths = np.bincount(cells >> 32, minlength=len(texts))
+    ends = np.cumsum(lengths)[lengths > 0]
+    return SparseVectors(
+        np.insert(cells & 0xFFFFFFFF, ends, len(vocabulary)),
+        np.insert(counts, ends, np.diff(bounds)[lengths > 0]),
+        arrays.bounds_of(lengths + (lengths > 0)),
+    )
 
 
 def _tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
@@ -62,19 +78,21 @@ def _tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
 
 
 def _examples_per_term(batches: Batches) -> Batches:
-    for batch in in_slices(batches, size=2**21):
-        terms, bounds = arrays.distinct_per_row(*_terms(batch["text"]))
+    for batch in in_slices(batches):
+        hashes, word, bounds = _terms(batch["text"])
+        terms, bounds = arrays.distinct_per_row(hashes[word].ravel(), bounds * hashes.shape[1])
         code, distinct = pd.factorize(terms)
         is_toxic = np.repeat(batch["label"].to_numpy() == 1, np.diff(bounds))
         toxic = np.bincount(code[is_toxic], minlength=len(distinct))
-        yield pa.record_batch({"term": distinct, "toxic": toxic, "seen": np.bincount(code)})
+        counts = pa.record_batch({"term": distinct, "toxic": toxic, "seen": np.bincount(code)})
+        yield counts.filter(distinct != 0)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     """The terms whose share of toxic examples is both far from the usual and beyond chance.
 
     The evidence is the logarithm of a likelihood ratio. It must outweigh the number of terms
-    tried, so that less than one term is expected to pass by luck.
+    tried, so that only a few terms can be expected to pass by luck.
     """
     counted = map_batches(examples, _examples_per_term, "term long, toxic long, seen long")
     summed = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
@@ -90,20 +108,20 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
     evidence = surprise(toxic, usual) + surprise(clean, 1 - usual)
     log_odds_ratio = F.log((toxic / usual + 1) / (clean / (1 - usual) + 1))
-    is_telling = (evidence >= math.log(tried)) & (
-        (F.abs(log_odds_ratio) >= math.log(_MIN_ODDS_RATIO))
-    )
-    best = terms.filter(is_telling).orderBy(evidence.desc(), "term").limit(max_terms)
+    is_certain = evidence >= math.log(tried / _LUCKY_TERMS)
+    is_strong = F.abs(log_odds_ratio) >= math.log(_MIN_ODDS_RATIO)
+    best = terms.filter(is_certain & is_strong).orderBy(evidence.desc(), "term").limit(max_terms)
     return pd.Index(best.select("term").toArrow()["term"].to_numpy())
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    """The smoothed IDF of each term, over all documents. An extra last term counts them all."""
+    """The smoothed IDF of each term, over all documents."""
 
     def count(batches: Batches) -> Batches:
         holders = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in in_slices(batches):
-            np.add.at(holders, _term_counts(vocabulary, batch["text"]).terms, 1)
+            terms = _term_counts(vocabulary, batch["text"]).terms
+            np.add.at(holders, terms[terms < len(vocabulary)], 1)
             holders[-1] += len(batch)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
@@ -111,7 +129,7 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: pd.Index) -> np.ndarr
     totals = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(len(vocabulary) + 1)
     holders[totals["term"].to_numpy()] = totals["holders"].to_numpy()
-    return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
+    return np.append(1 + np.log((1 + holders[-1]) / (1 + holders[:-1])), _ANY_WORD_IDF)
 
 
 def _counted_examples(examples: DataFrame, vocabulary: pd.Index, max_postings: int) -> pa.Table:
@@ -218,7 +236,7 @@ def fit_toxicity_model(
     counted = _counted_examples(examples, vocabulary, max_postings)
     pairs, bounds = arrays.from_binary(counted["counts"], np.int32)
     vectors = _tf_idf(SparseVectors(pairs[::2].astype(np.int64), pairs[1::2], bounds // 2), idf)
-    index, known = BlockMaxIndex(vectors, len(vocabulary)), counted["label"].to_numpy()
+    index, known = BlockMaxIndex(vectors, len(idf)), counted["label"].to_numpy()
 
     rows, similarities = index.nearest(vectors, neighbours + 1)
     is_other = rows != np.arange(len(rows))[:, None]
