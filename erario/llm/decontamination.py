@@ -10,8 +10,6 @@ The benchmark may have any size: tasks get only a bitmap of fixed size, and the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -29,10 +27,12 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 _BITMAP_WORDS = 2**20
 _BAND = 16
 _CELLS_AT_ONCE = 2**18
-# A seed is rare if it is at most so many times as common as its item's median seed, or else has
-# at most so many occurrences. An item that leaked into any number of documents keeps its seeds.
+# A seed is rare if it is at most so many times as common as its item's median seed, so an item that
+# leaked into any number of documents keeps its seeds. It is also rare with a few occurrences, or
+# with so many per document of the corpus.
 _RARE_FACTOR = 4
-_ALWAYS_RARE = 20
+_RARE_COUNT = 20
+_RARE_RATE = 2e-4
 
 
 def _padded(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray, filler: int) -> np.ndarray:
@@ -147,15 +147,16 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, seed_words: int) -> Data
     both = in_corpus.unionByName(seeds.selectExpr("seed", "1L AS in_items"), True)
     pairs = F.expr("nvl(sum(in_corpus), 0) * double(sum(in_items)) AS pairs")
     counted = store(both.groupBy("seed").agg(pairs).filter("pairs IS NOT NULL"), "seed-counts")
+    always_rare = F.lit(max(_RARE_COUNT, _RARE_RATE * documents.count()))
     median = F.median("pairs").over(Window.partitionBy("item"))
     judged = salted_lookup(seeds, counted, ["seed"]).withColumn(
-        "limit", F.greatest(_RARE_FACTOR * median, F.lit(_ALWAYS_RARE))
+        "limit", F.greatest(_RARE_FACTOR * median, always_rare)
     )
     rare = judged.filter("pairs BETWEEN 1 AND limit").select("seed", "item", "n_words", "place")
     return store(rare, "rare-seeds")
 
 
-def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _cut_passages(batches: Batches) -> Batches:
     for batch in in_slices(batches):
         words = plain_words(batch["text"])
         hashes, wanted = words.hashes(), batch["wanted"].flatten()
