@@ -6,9 +6,11 @@ Jacox and Samet, "Metric Space Similarity Joins", TODS 2008; Das Sarma, He and C
 A region is split by a few of its members as pivots, and every set goes home to its nearest pivot.
 By the triangle inequality, a set can be within the radius of a set from another cell only if that
 cell's pivot is at most twice the radius farther than its own. Inside this window it visits the
-cells that come before its home. Cells are split in turn, by Spark while they exceed a task and
-then within the task. Where no pivots separate a region, as in a dense family of near copies, it
-is cut into tiles of bounded size.
+cells that come before its home. A last, imaginary pivot lies equally far from every set, which
+keeps the space metric; it takes the sets that are near no real pivot, so that they visit none.
+
+Cells are split in turn, by Spark while they exceed a task and then within the task. Where no
+pivots separate a region, as in a dense family of near copies, it is cut into tiles of bounded size.
 
 Every linked pair is found exactly once. A visit leaves a mark on the set, and two sets with a
 common mark are not compared: they also meet in a place where one of them is at home.
@@ -34,6 +36,8 @@ from erario.llm.tasks import map_groups, store
 from erario.operators.joins import salted_lookup
 
 _PIVOTS = 8
+# Its distance from every set: half the greatest distance, the least that the triangles allow.
+_IMAGINARY_PIVOT = 0.5
 _LEAF_SETS = 16
 # A split must leave at most this share of a region's pairs to compare.
 _WORTHWHILE = 0.75
@@ -90,9 +94,10 @@ class _Region:
         shared = _overlaps(points, rows, len(self.sets) + np.arange(len(pivots)))
         pivot_sizes = np.array([len(self.sets[pivot]) for pivot in pivots])
         distance = 1 - shared / (self.sizes[rows, None] + pivot_sizes - shared)
+        distance = np.column_stack([distance, np.full(len(rows), _IMAGINARY_PIVOT)])
         home, radius = distance.argmin(axis=1), 1 - self.percent / 100
         in_window = distance <= distance.min(axis=1, keepdims=True) + 2 * radius + _ROUNDING
-        return home, in_window & (np.arange(len(pivots)) <= home[:, None])
+        return home, in_window & (np.arange(len(pivots) + 1) <= home[:, None])
 
     def _compare(self, rows: np.ndarray, marks: np.ndarray) -> np.ndarray:
         left, right = (np.flatnonzero(marks & side == 0) for side in (_SECOND_SIDE, _FIRST_SIDE))
@@ -163,7 +168,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _bounded_groups(members: DataFrame, percent: int, task_weight: int) -> DataFrame:
-    """The members by ``region`` and ``tile``, in groups that weigh about ``task_weight`` at most."""
+    """The members by ``region`` and ``tile``, in groups of about ``task_weight`` at most."""
     members, groups = members.withColumn("marks", F.lit(0).cast("long")), []
     for level in _SPARK_LEVELS:
         weights = members.groupBy("region").agg(F.sum(_weight()).alias("weight"))
