@@ -8,35 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.bronze.store import canonical_header
-from erario.functions.text import literal_sql
-from erario.operators.reshape import stack_tables
+from erario.functions.text import literal_sql, packed, pick_sql
+from erario.operators.reshape import numbered_cells, stack_tables
 from erario.schemas import MODULE_COLUMN, canonical_name
 from erario.sources.tables import literal_table
 
 
-def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per stored table, its columns and rows, and the files that hold rows. No column is read."""
-    rows = stack_tables(
-        table.selectExpr(
-            f"{literal_sql(name)} AS table_name", "_metadata.file_path", "_metadata.file_size"
-        )
-        for name, table in tables.items()
-    )
-    widths = literal_table(
-        rows.sparkSession,
-        [{"table_name": name, "width": len(table.columns)} for name, table in tables.items()],
-        "table_name string, width int",
-    )
-    per_file = rows.groupBy("table_name", "file_path", "file_size").count()
-    return (
-        stack_tables([per_file, widths])
-        .groupBy("table_name")
-        .agg(
-            F.expr("max(width) AS column_count"),
-            F.expr("coalesce(sum(count), 0) AS row_count"),
-            F.expr("count(file_path) AS file_count"),
-            F.expr("coalesce(sum(file_size), 0) AS total_bytes"),
+def table_sizes(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Per table of a folder, its columns, rows, files and bytes; files without rows count too.
+
+    Files and bytes come from Spark's listing, and rows from the Parquet footers. No data is read.
+    """
+
+    def measure(name: str, table: DataFrame) -> DataFrame:
+        reader = table.sparkSession.read.format("binaryFile")
+        listing = reader.load(f"{folder}/{name}.parquet", recursiveFileLookup=True)
+        both = stack_tables([table.selectExpr("count(*) AS rows"), listing.select("length")])
+        return both.selectExpr(
+            f"{literal_sql(name)} AS table_name",
+            f"{len(table.columns)} AS column_count",
+            "sum(rows) AS row_count",
+            "count(length) AS file_count",
+            "coalesce(sum(length), 0) AS total_bytes",
         )
+
+    return stack_tables(measure(name, table) for name, table in tables.items())
+
+
+def column_statistics(modules: DataFrame) -> DataFrame:
+    """Per module and column of a bronze table: rows, nulls, distinct values and characters."""
+    columns = modules.drop(MODULE_COLUMN).columns
+    rows = modules.select(MODULE_COLUMN, packed(columns).alias("cells"))
+    cells = numbered_cells(rows, [MODULE_COLUMN], "cells")
+    name = F.expr(pick_sql(columns, "column_index")).alias("column_name")
+    return cells.groupBy(*cells.columns).count().groupBy(MODULE_COLUMN, name).agg(
+        F.sum("count").alias("row_count"),
+        F.expr("sum(IF(value IS NULL, count, 0)) AS null_cells"),
+        F.count("value").alias("distinct_values"),
+        F.expr("sum(count * coalesce(length(value), 0)) AS text_chars"),
     )
 
 

@@ -11,13 +11,12 @@ from erario.bronze.redelivery import compare_redeliveries
 from erario.bronze.store import BronzeStore, KnownModules
 from erario.operators.reshape import stack_tables
 from erario.schemas import BRONZE_TABLES, INCOME_LINES
-from erario.sources.layer import Layer
 from erario.sources.tables import read_tables
 from erario.sources.workspace import new_folder
 
 
 def _new_store(spark: SparkSession) -> BronzeStore:
-    return BronzeStore(Layer(spark, new_folder(spark, "bronze")))
+    return BronzeStore(spark, new_folder(spark, "bronze"))
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +94,4 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, rows, files and bytes of every bronze table."""
-    return inventory.table_sizes(read_tables(spark, data_dir).only(BRONZE_TABLES))
+    return inventory.table_sizes(read_tables(spark, data_dir).only(BRONZE_TABLES), data_dir)

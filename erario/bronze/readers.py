@@ -2,23 +2,16 @@
 
 All three formats give the same layout: the ``DOCUMENT_KEY``, a ``line_no``, the line's ``kind``
 and its ``cells``. Line 0 holds the header and, in ``document``, what is known about the file.
+Line numbers rise through a document; in CSV text they have gaps.
 """
 
 from __future__ import annotations
 
-import io
-import lzma
-import struct
-import zipfile
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.bronze.blocks import csv_blocks, member_blocks
 from erario.functions import delimited
-from erario.sources.workspace import bytes_per_core
 
 LANDING_SCHEMA = (
     "file_id bigint, source_name string, module_name string, file_format string,"
@@ -31,56 +24,11 @@ DICTIONARY_COLUMNS = ("resource_id", *DICTIONARY_FIELDS)
 
 HEADER, ROW, MALFORMED, UNREADABLE = "header", "row", "malformed", "unreadable"
 
-# Spark's limit for one binary value.
-MAX_FILE_BYTES = 2**31
-
-_DOCUMENT_FACTS = ("file_format", "entry_name", "downloaded_at")
-_LINES_PER_CHUNK = 2048
+_DOCUMENT_FACTS = ("file_format", "entry_name", "downloaded_at", "charset", "file_size")
+_RECORDS_PER_CHUNK = 2048
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _as_documents(landed: DataFrame) -> DataFrame:
-    """Files that are one document each, as opposed to the members of an archive."""
-    return landed.withColumns({"member_name": F.lit(""), "entry_name": F.col("module_name")})
-
-
-def _with_text(documents: DataFrame) -> DataFrame:
-    content = F.col("content")
-    described = documents.select(
-        *DOCUMENT_KEY,
-        F.struct(
-            *_DOCUMENT_FACTS,
-            delimited.charset(content).alias("charset"),
-            F.length(content).cast("bigint").alias("file_size"),
-        ).alias("document"),
-        delimited.without_byte_order_mark(content).alias("body"),
-    )
-    text = delimited.decoded(F.col("body"), F.col("document.charset"))
-    return described.select(*DOCUMENT_KEY, "document", text.alias("text"))
-
-
-def _numbered_lines(documents: DataFrame, *context: str) -> DataFrame:
-    """One row per element of ``lines``, and at least one per document.
-
-    A file has to be decoded in one task, but the costly work comes per line. Lines are therefore
-    dealt out in chunks, which spreads a very large file over the cluster. A load so large that no
-    file can exceed a core's share of it is balanced already, and saves that shuffle.
-    """
-    exploded = documents.selectExpr(
-        *DOCUMENT_KEY, "document", *context, "posexplode_outer(lines) AS (position, line)"
-    )
-    numbered = exploded.selectExpr(
-        *DOCUMENT_KEY,
-        *context,
-        "coalesce(position, 0L) AS line_no",
-        "IF(position > 0, NULL, document) AS document",
-        "line",
-    )
-    if (bytes_per_core(documents) or 0) > MAX_FILE_BYTES:
-        return numbered
-    return numbered.repartition("file_id", "member_name", F.expr(f"line_no DIV {_LINES_PER_CHUNK}"))
-
-
 def _classified(lines: DataFrame, well_formed: Column, cells: Column) -> DataFrame:
     kind = (
         F.when(~F.col("readable"), UNREADABLE)
@@ -88,111 +36,68 @@ def _classified(lines: DataFrame, well_formed: Column, cells: Column) -> DataFra
         .when(well_formed, ROW)
         .otherwise(MALFORMED)
     )
+    document = F.when(F.col("line_no") == 0, F.struct(*_DOCUMENT_FACTS)).alias("document")
     return lines.select(
-        *DOCUMENT_KEY, "line_no", "document", cells.alias("cells"), kind.alias("kind")
+        *DOCUMENT_KEY, "line_no", document, cells.alias("cells"), kind.alias("kind")
     )
 
 
-def _split_into_cells(lines: DataFrame) -> DataFrame:
-    """Split each ``line`` at its ``mark``; one that isn't ``width`` fields wide is malformed."""
-    split = lines.withColumn("line", delimited.with_windows_signs(F.col("line"), F.col("charset")))
-    split = split.withColumn(
-        "fields", F.coalesce(delimited.fields(F.col("line"), F.col("mark")), F.array())
-    )
-    fields = F.col("fields")
-    cells = F.when(F.col("line_no") == 0, fields).otherwise(delimited.without_null_tokens(fields))
-    return _classified(split, F.size(fields) == F.col("width"), cells)
+def _delimited_lines(blocks: DataFrame) -> DataFrame:
+    """Decode blocks and split them into cells.
 
+    The costly work comes per line, so the blocks are dealt out first, which spreads even one huge
+    member over the cluster.
+    """
+    charset = F.when(F.col("is_utf8"), "utf-8").otherwise("cp1252")
+    stem = F.regexp_extract("member_name", r"([^/]*)\.csv\z", 1)
 
-def _with_dialect(rows: DataFrame, header: Column) -> DataFrame:
-    marked = rows.withColumn("mark", delimited.separator(header))
-    return marked.withColumn("width", F.size(delimited.fields(header, F.col("mark"))))
-
+    def lines_in(column: str) -> Column:
+        return delimited.lines(delimited.decoded(F.col(column), charset))
 
-def _delimited_lines(documents: DataFrame) -> DataFrame:
-    decoded = _with_text(documents).withColumn("lines", delimited.lines(F.col("text")))
-    context = {"readable": F.isnotnull("lines"), "charset": F.col("document.charset")}
-    shaped = _with_dialect(decoded.withColumns(context), F.get("lines", 0))
-    return _split_into_cells(_numbered_lines(shaped, *context, "mark", "width"))
+    described = blocks.repartition("file_id", "member_name", "offset").withColumns(
+        {
+            "entry_name": F.concat_ws("_", "module_name", F.when(~F.col("only_member"), stem)),
+            "charset": charset,
+            "readable": F.isnotnull("block"),
+            "header": F.get(lines_in("header"), 0),
+        }
+    )
+    marked = described.withColumn("mark", delimited.separator(F.col("header")))
+    shaped = marked.withColumn("width", F.size(delimited.fields(F.col("header"), F.col("mark"))))
+    lines = shaped.select("*", F.posexplode_outer(lines_in("block")).alias("position", "line"))
+    lines = lines.withColumns(
+        {
+            "line_no": F.expr("offset + coalesce(position, 0)"),
+            "line": delimited.with_windows_signs(F.col("line"), F.col("charset")),
+        }
+    ).withColumn("fields", F.coalesce(delimited.fields(F.col("line"), F.col("mark")), F.array()))
+    fields = F.col("fields")
+    cells = F.when(F.col("line_no") == 0, fields).otherwise(delimited.without_null_tokens(fields))
+    return _classified(lines, F.size(fields) == F.col("width"), cells)
 
 
 def read_csv(landed: DataFrame) -> DataFrame:
     """The lines of CSV files. One with more or fewer fields than its header is malformed."""
-    return _delimited_lines(_as_documents(landed))
-
-
-def read_large_csv(file: DataFrame, path: str) -> DataFrame:
-    """The same for one CSV file too large for a row, which Spark reads in splits from ``path``.
-
-    ``file`` is its one row as a landed file, with a ``file_size`` in place of the content. A first
-    scan settles the charset. Line numbers rise through the file but have gaps.
-    """
-    raw = file.sparkSession.read.text(path, lineSep="\n").filter(~F.col("value").isin("", "\r"))
-    raw = raw.select(F.col("value").cast("binary").alias("bytes"))
-    if (header := raw.first()) is None:
-        return read_csv(file.withColumn("content", F.lit(b"")))
-    # The name cp1252 sorts first, so a single line that is not UTF-8 decides for the file.
-    charset = F.lit(raw.agg(F.min(delimited.charset(F.col("bytes")))).first()[0])
-
-    def text(line: Column) -> Column:
-        return F.regexp_replace(delimited.decoded(line, charset), r"\r\z", "")
-
-    document = F.struct(*_DOCUMENT_FACTS, charset.alias("charset"), "file_size").alias("document")
-    about = _as_documents(file).select(F.struct(*DOCUMENT_KEY, document)).scalar()
-    lines = raw.withColumns({"line_no": F.monotonically_increasing_id(), "about": about}).select(
-        *[f"about.{name}" for name in DOCUMENT_KEY],
-        "line_no",
-        F.when(F.col("line_no") == 0, F.col("about.document")).alias("document"),
-        F.lit(True).alias("readable"),
-        charset.alias("charset"),
-        text(F.col("bytes")).alias("line"),
-    )
-    return _split_into_cells(_with_dialect(lines, text(F.lit(header.bytes))))
-
-
-def _csv_members(archives: DataFrame) -> DataFrame:
-    """One row per CSV member, or one without content for an archive that is damaged anywhere.
-
-    Spark has no function that inflates ZIP data, so this one step runs in Python. The helpers are
-    nested so that they travel with the job, and executors need not have the package installed.
-    """
-    damage = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
-    damage += (EOFError, OSError, RuntimeError, ValueError)
-
-    def members_of(content: pa.Buffer) -> dict[str, bytes | None]:
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                unpacked = ((item.filename, archive.read(item)) for item in archive.infolist())
-                return {name: data for name, data in unpacked if name.endswith(".csv")}
-        except damage:
-            return {"": None}
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, content in enumerate(batch["content"]):
-                members = members_of(content.as_buffer())
-                if members:
-                    yield pa.record_batch(
-                        {
-                            "archive": batch["archive"].take([at] * len(members)),
-                            "content": pa.array(members.values(), content.type),
-                            "member_name": pa.array(members, pa.string()),
-                            "only_member": pa.array([len(members) == 1] * len(members)),
-                        }
-                    )
-
-    about = F.struct(*archives.drop("content").columns)
-    packed = archives.select(about.alias("archive"), "content")
-    schema = f"{packed.schema.toDDL()}, member_name string, only_member boolean"
-    members = packed.mapInArrow(unpack, schema)
-    return members.select("archive.*", "content", "member_name", "only_member")
+    return _delimited_lines(csv_blocks(landed))
 
 
 def read_zip(landed: DataFrame) -> DataFrame:
     """The lines of the CSV members of ZIP archives. Each member is a table of its own."""
-    stem = F.regexp_extract("member_name", r"([^/]*)\.csv\z", 1)
-    name = F.concat_ws("_", "module_name", F.when(~F.col("only_member"), stem))
-    return _delimited_lines(_csv_members(landed).withColumn("entry_name", name))
+    return _delimited_lines(member_blocks(landed))
+
+
+def _with_text(landed: DataFrame) -> DataFrame:
+    content = F.col("content")
+    described = landed.withColumns(
+        {
+            "member_name": F.lit(""),
+            "entry_name": F.col("module_name"),
+            "charset": delimited.charset(content),
+            "file_size": F.length(content).cast("bigint"),
+        }
+    )
+    text = delimited.decoded(delimited.without_byte_order_mark(content), F.col("charset"))
+    return described.withColumn("text", text)
 
 
 def read_json(landed: DataFrame) -> DataFrame:
@@ -204,20 +109,22 @@ def read_json(landed: DataFrame) -> DataFrame:
     value = F.get("parsed.values", 0)
     records = F.coalesce(F.from_json(value["records"], "array<string>"), F.array())
     documents = (
-        _with_text(_as_documents(landed))
+        _with_text(landed)
         .withColumn("parsed", F.from_json(wrapped, layout, _STRICT_JSON))
         .withColumns(
             {
                 "readable": F.expr(
                     "(parsed.complete AND size(parsed.values) = 1"
-                    " AND document.charset = 'utf-8') IS TRUE"
+                    " AND charset = 'utf-8') IS TRUE"
                 ),
                 "resource_id": F.from_json(value["result"], "resource_id string")["resource_id"],
             }
         )
         .withColumn("lines", F.when(F.col("readable"), F.array_prepend(records, "{}")))
     )
-    lines = _numbered_lines(documents, "readable", "resource_id").withColumn(
+    lines = documents.selectExpr("*", "posexplode_outer(lines) AS (position, line)")
+    lines = lines.withColumn("line_no", F.expr("coalesce(position, 0L)"))
+    lines = lines.repartition("file_id", F.expr(f"line_no DIV {_RECORDS_PER_CHUNK}")).withColumn(
         "record", F.from_json("line", ", ".join(f"{name} string" for name in DICTIONARY_FIELDS))
     )
     values = F.array("resource_id", *[f"record.{name}" for name in DICTIONARY_FIELDS])

@@ -3,7 +3,8 @@
 A run writes all its modules as one zstd Parquet dataset, because a folder per module would mean
 millions of tiny files. Rows keep their cells by position and the manifest keeps each module's
 header. The manifest is written last, so a stopped run leaves nothing that a reader can see, and a
-module is replaced by pointing its entry at a newer load.
+module is replaced by pointing its entry at a newer load. A run stores only the entries of its own
+modules.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.bronze import readers
@@ -22,21 +23,24 @@ from erario.bronze.readers import DOCUMENT_KEY, MODULE_KEY, READERS
 from erario.functions.text import literal_sql, quoted
 from erario.operators.joins import lookup, salted_lookup
 from erario.operators.reshape import stack_tables
-from erario.schemas import BRONZE_TABLES, HEADER_ALIASES, canonical_name
+from erario.schemas import BRONZE_TABLES, HEADER_ALIASES, SURVEY, canonical_name
 from erario.sources import files
-from erario.sources.downloads import describe_download
-from erario.sources.layer import Layer
+from erario.sources.merged import MergedTable
 from erario.sources.tables import literal_table
 from erario.sources.workspace import materialize, measurable
 
 log = logging.getLogger(__name__)
 
-_MANIFEST = "manifest"
+# What ties stored rows to their manifest entry.
+STORED_KEY = ("load_id", "file_id", "member_name")
+
+# Beside the entries there is a receipt for each file that was taken, also if it gave none.
 _MANIFEST_SCHEMA = """
     source_name string, module_name string, file_id bigint, member_name string,
     file_format string, entry_name string, downloaded_at timestamp_ntz, charset string,
     file_size bigint, bronze_table string, load_id string, header array<string>,
-    row_count bigint, dropped_rows bigint, null_cells bigint, text_chars bigint, recorded_at string
+    row_count bigint, dropped_rows bigint, null_cells bigint, text_chars bigint,
+    recorded_at string, is_receipt boolean
 """
 _LOAD_SCHEMA = """
     source_name string, module_name string, file_id bigint, member_name string, line_no bigint,
@@ -85,12 +89,26 @@ def _without_matches(rows: DataFrame, others: DataFrame, condition: str = "true"
 
 
 def _bronze_table(file_format: str) -> Column:
-    """A CSV module feeds the bronze table whose name starts its own."""
-    tables = BRONZE_TABLES if file_format == "csv" else ()
+    """A CSV file or member belongs to the bronze table whose name starts that of its module."""
+    tables = () if file_format == "json" else BRONZE_TABLES
     matches = [F.when(F.col("module_name").startswith(name), name) for name in tables]
     return F.coalesce(*matches, F.lit(_NO_TABLE))
 
 
+def _listed(manifest_rows: DataFrame) -> DataFrame:
+    return manifest_rows.filter("is_receipt IS NULL").drop("is_receipt")
+
+
+def _positions_sql(columns: Sequence[str]) -> str:
+    """Where the canonical ``header`` first has each column, or -1."""
+    names = ", ".join(literal_sql(canonical_name(name)) for name in columns)
+    return f"transform(array({names}), name -> int(array_position(header, name)) - 1)"
+
+
+def _cells_sql(columns: Sequence[str]) -> list[str]:
+    return [f"get(cells, at[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]
+
+
 def canonical_header() -> Column:
     """A manifest entry's header, spelled as the bronze tables spell their columns."""
     aliases = " ".join(f"WHEN '{alias}' THEN '{name}'" for alias, name in HEADER_ALIASES.items())
@@ -121,16 +139,15 @@ def _loads_of(entries: DataFrame) -> list[str]:
 class BronzeStore:
     """Ingests landed files into a folder and reads them back by module or by bronze table."""
 
-    def __init__(self, layer: Layer):
-        self.spark = layer.spark
-        self.layer = layer
-        self._loads = f"{layer.root}/loads"
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._loads = f"{root}/loads"
+        self._manifest = MergedTable(spark, f"{root}/manifest", _MANIFEST_SCHEMA, MODULE_KEY)
 
     def manifest(self) -> DataFrame:
         """One entry per loaded module or archive member; empty before the first ingest."""
-        if _MANIFEST in self.layer:
-            return self.layer.read(_MANIFEST)
-        return literal_table(self.spark, [], _MANIFEST_SCHEMA)
+        return _listed(self._manifest.read())
 
     def adopt(self, manifest_entries: DataFrame) -> None:
         """List modules that earlier runs loaded, whose rows are in the bronze tables already."""
@@ -144,8 +161,7 @@ class BronzeStore:
         )
         manifest = self.manifest()
         same = [recorded[name].eqNullSafe(manifest[name]) for name in MODULE_KEY]
-        unlisted = recorded.join(manifest, same, "left_anti")
-        self.layer.write(_MANIFEST, stack_tables([manifest, unlisted]))
+        self._manifest.merge(recorded.join(manifest, same, "left_anti"))
 
     def ingest(
         self,
@@ -154,14 +170,12 @@ class BronzeStore:
         known: KnownModules = KnownModules.REPLACE,
     ) -> Load:
         """Load the latest file of each module and merge the modules into the manifest."""
-        manifest = self.manifest()
         chosen = latest_files(landed.filter(F.col("file_format").isin(*formats)))
-        if known is KnownModules.REPLACE or _MANIFEST not in self.layer:
-            chosen = measurable(chosen, "chosen-files")
-        else:
-            chosen = materialize(self._still_to_load(chosen, manifest, known), "chosen-files")
+        chosen = measurable(chosen, "latest-files")
+        if known is not KnownModules.REPLACE and self._manifest.exists():
+            chosen = materialize(self._still_to_load(chosen, known), "chosen-files")
             if chosen.isEmpty():
-                return self._outcome(manifest, load_id=None)
+                return self._outcome(self.manifest(), load_id=None)
 
         landed = lookup(landed, chosen.select("file_id"), ["file_id"], "left_semi")
         lines = {
@@ -169,11 +183,6 @@ class BronzeStore:
         }
         return self._commit(lines, chosen)
 
-    def ingest_large_csv(self, path: str, source_name: str, module_name: str) -> Load:
-        """Load a module from a CSV file of any size; a landed file has to stay below 2 GB."""
-        file = describe_download(self.spark, path, source_name, module_name, "csv")
-        return self._commit({"csv": readers.read_large_csv(file, path)}, file)
-
     def read_module(self, source_name: str, module_name: str, member_name: str = "") -> DataFrame:
         """The rows of one module, or of one member of its archive, under its own header."""
         wanted = (F.col("source_name") == source_name) & (F.col("module_name") == module_name)
@@ -186,51 +195,104 @@ class BronzeStore:
             (F.col("kind") == readers.ROW)
             & (F.col("bronze_table") == entry.bronze_table)
             & (F.col("file_id") == entry.file_id)
+            & (F.col("member_name") == member_name)
         )
         return rows.select([F.col("cells")[at].alias(name) for at, name in enumerate(entry.header)])
 
-    def read_table(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    def read_table(
+        self, table: str, columns: Sequence[str] | None = None, where: Column | str = "true"
+    ) -> DataFrame:
         """The modules of a bronze table, stacked by header name, with their ``module_name``.
 
-        Without ``columns`` the result has every column that any of the modules has.
+        Without ``columns`` the result has every column that any of the modules has. ``where`` is a
+        condition on their manifest entries.
         """
         belongs = F.col("bronze_table") == table
-        entries = self.manifest().filter(belongs)
+        entries = self.manifest().filter(belongs).filter(where)
         columns = self._all_columns(entries) if columns is None else columns
-        return self._cells_by_name(entries, belongs, columns, keep=["module_name"])
+        return self.read_columns(entries, columns, ["module_name"], partition=belongs)
 
     def read_dictionaries(self) -> DataFrame:
         """The records of all loaded data dictionaries, with their position in the file."""
         entries = self.manifest().filter(F.col("file_format") == "json")
         keep = [*MODULE_KEY, "int(line_no) AS position"]
         partition = F.col("bronze_table") == _NO_TABLE
-        return self._cells_by_name(entries, partition, readers.DICTIONARY_COLUMNS, keep)
+        return self.read_columns(entries, readers.DICTIONARY_COLUMNS, keep, partition)
+
+    def read_editions(self, where: Column) -> DataFrame:
+        """The rows of survey modules, each with its own ``questions`` and its ``answers`` to them.
+
+        The fixed columns are matched by name, and ``missing`` lists those that a module lacks.
+        Every other header is a question, named as it is spelled.
+        """
+        fixed = f"array({', '.join(map(literal_sql, SURVEY.columns))})"
+        entries = self.manifest().filter(where).filter("load_id IS NOT NULL")
+        headers = {"spelled": F.col("header"), "header": canonical_header()}
+        places = f"transform(header, (name, at) -> IF(array_contains({fixed}, name), NULL, at))"
+        layouts = entries.withColumns(headers).selectExpr(
+            *STORED_KEY,
+            "entry_name",
+            f"{_positions_sql(SURVEY.columns)} AS at",
+            f"array_except({fixed}, header) AS missing",
+            f"array_compact({places}) AS asked",
+            "transform(asked, place -> spelled[place]) AS questions",
+        )
+        undated = layouts.filter("array_contains(missing, 'anio')")
+        count, first = undated.agg(F.count("*"), F.min("entry_name")).first()
+        if count:
+            log.warning("%d editions have no year column and give no facts: %s", count, first)
+        return self.rows_of(layouts).selectExpr(
+            "module_name",
+            *_cells_sql(SURVEY.columns),
+            "missing",
+            "questions",
+            "transform(asked, place -> cells[place]) AS answers",
+        )
 
-    def signatures(self) -> dict[str, int]:
-        """Per bronze table with loaded modules, a value that changes when any of them does."""
-        if _MANIFEST not in self.layer:
+    def read_columns(
+        self,
+        entries: DataFrame,
+        columns: Sequence[str],
+        keep: Sequence[str],
+        partition: Column | str = "true",
+    ) -> DataFrame:
+        """Named columns of the entries' rows. Headers are matched once per module, not per row."""
+        layouts = entries.withColumn("header", canonical_header()).selectExpr(
+            *STORED_KEY, "downloaded_at", f"{_positions_sql(columns)} AS at"
+        )
+        return self.rows_of(layouts, partition).selectExpr(*keep, *_cells_sql(columns))
+
+    def rows_of(self, entries: DataFrame, partition: Column | str = "true") -> DataFrame:
+        """The stored rows, as ``cells``, of entries given by their key and any other columns."""
+        rows = self._lines(_loads_of(entries)).filter(F.col("kind") == readers.ROW)
+        return salted_lookup(rows.filter(partition), entries, STORED_KEY, "inner")
+
+    def signatures(self, table: Column | str = "bronze_table") -> dict[str, int]:
+        """Per table with loaded modules, a value that changes when any of them does.
+
+        ``table`` says, from a manifest entry, which of a few tables the module feeds, if any.
+        """
+        if not self._manifest.exists():
             return {}
         content = F.xxhash64(*DOCUMENT_KEY, "downloaded_at", "row_count", "text_chars")
-        entries = self.manifest().filter(F.col("bronze_table").isin(*BRONZE_TABLES))
-        return dict(entries.groupBy("bronze_table").agg(F.bit_xor(content)).collect())
+        entries = self.manifest().filter("load_id IS NOT NULL")
+        return dict(entries.groupBy(table).agg(F.bit_xor(content)).dropna().collect())
 
     def superseded(self) -> list[str]:
-        """Old manifests, and loads that no entry points to. Ask while no ingest is running."""
-        unused = set(self._stored_loads()) - set(_loads_of(self.manifest()))
-        return [*self.layer.superseded(), *map(self._load_folder, sorted(unused))]
-
-    def _still_to_load(
-        self, latest: DataFrame, manifest: DataFrame, known: KnownModules
-    ) -> DataFrame:
-        """Leave out the modules that keep their load, and files already found to be damaged."""
+        """Old manifest parts, and loads that no entry points to. Ask while no ingest is running."""
+        stored = {f"{self._loads}/{name}" for name in files.find(self.spark, self._loads, "*=*")}
+        unused = stored - set(map(self._load_folder, _loads_of(self.manifest())))
+        return [*self._manifest.superseded(), *sorted(unused)]
+
+    def _still_to_load(self, latest: DataFrame, known: KnownModules) -> DataFrame:
+        """Leave out the modules that keep their load, and files no newer than one already taken."""
+        earlier = self._manifest.read(among=latest)
         not_newer = "(one.downloaded_at, one.file_id) <= (other.downloaded_at, other.file_id)"
-        keeps_its_load = "true" if known is KnownModules.SKIP else not_newer
-        due = _without_matches(latest, manifest, keeps_its_load)
-        damaged = self._unreadable(self._stored_loads(containing=_UNREADABLE_FOLDER))
-        return _without_matches(due, damaged, "one.file_id = other.file_id")
+        is_kept = "other.is_receipt IS NULL" if known is KnownModules.SKIP else "false"
+        return _without_matches(latest, earlier, f"({is_kept} OR {not_newer})")
 
     def _commit(self, lines_by_format: Mapping[str, DataFrame], modules: DataFrame) -> Load:
-        """Write a load, and then a manifest in which it replaces the modules' earlier entries."""
+        """Write a load, and then the manifest entries that replace the modules' earlier ones."""
         lines = stack_tables(
             lines.withColumn("bronze_table", _bronze_table(file_format))
             for file_format, lines in lines_by_format.items()
@@ -241,28 +303,25 @@ class BronzeStore:
         )
         load_id, folders = uuid.uuid4().hex, ["kind", "bronze_table"]
         lines.sortWithinPartitions(*folders, "file_id", "member_name", "line_no").write.parquet(
-            self._load_folder(load_id), partitionBy=folders, compression="zstd"
+            files.claim(self._load_folder(load_id)), partitionBy=folders, compression="zstd"
         )
-        entries = [_without_matches(self.manifest(), modules), _entries_of(self._lines([load_id]))]
-        return self._outcome(self.layer.write(_MANIFEST, stack_tables(entries)), load_id)
+        changes = [
+            _without_matches(self._manifest.read(among=modules), modules),
+            _entries_of(self._lines([load_id])),
+            modules.withColumn("is_receipt", F.lit(True)),
+        ]
+        return self._outcome(_listed(self._manifest.merge(stack_tables(changes))), load_id)
 
     def _load_folder(self, load_id: str | None) -> str:
         return f"{self._loads}/load_id={load_id}"
 
-    def _stored_loads(self, containing: str = "_SUCCESS") -> list[str]:
-        found = files.find(self.spark, self._loads, f"*/{containing}")
-        return [path.split("/")[0].removeprefix("load_id=") for path in found]
-
     def _outcome(self, manifest: DataFrame, load_id: str | None) -> Load:
         damaged = f"{self._load_folder(load_id)}/{_UNREADABLE_FOLDER}"
         if files.exists(self.spark, damaged):
             log.warning("Some files could not be read and were not loaded; see %s", damaged)
         entries = manifest.filter(F.col("load_id") == F.lit(load_id))
-        return Load(entries, self._unreadable([load_id] if load_id else []))
-
-    def _unreadable(self, load_ids: Sequence[str]) -> DataFrame:
-        found = self._lines(load_ids).filter(F.col("kind") == readers.UNREADABLE)
-        return found.select(*MODULE_KEY, "file_id", "document.file_format")
+        lost = self._lines([load_id] if load_id else []).filter(F.col("kind") == readers.UNREADABLE)
+        return Load(entries, lost.select(*MODULE_KEY, "file_id", "document.file_format"))
 
     def _lines(self, load_ids: Sequence[str]) -> DataFrame:
         if not load_ids:
@@ -277,16 +336,3 @@ class BronzeStore:
         if len(found) > _MAX_COLUMNS:
             raise ValueError(f"The modules have over {_MAX_COLUMNS} columns; name those to read")
         return [row.name for row in found]
-
-    def _cells_by_name(
-        self, entries: DataFrame, partition: Column, columns: Sequence[str], keep: Sequence[str]
-    ) -> DataFrame:
-        """The current rows of the entries. Headers are matched once per module, not per row."""
-        names = ", ".join(literal_sql(canonical_name(name)) for name in columns)
-        key = ["load_id", "file_id", "member_name"]
-        layouts = entries.withColumn("header", canonical_header()).selectExpr(
-            *key, f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS at"
-        )
-        rows = self._lines(_loads_of(entries)).filter(partition & (F.col("kind") == readers.ROW))
-        cells = [f"get(cells, at[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]
-        return salted_lookup(rows, layouts, key, "inner").selectExpr(*keep, *cells)

@@ -11,7 +11,7 @@ from erario.session import build_session
 from erario.silver.units import UnitMode
 from erario.sources.downloads import read_downloads
 
-STEPS = ("all", "bronze", "profile", "categories", "stage", "star", "silver", "gold", "export")
+STEPS = "all bronze profile categories stage star silver gold export superseded".split()
 _NEED_A_MODE = ("all", "star", "silver")
 
 
@@ -24,8 +24,13 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
         "--mode", choices=list(map(str, UnitMode)), help="how to treat units that share a name"
     )
     parser.add_argument("--incremental", action="store_true", help="skip what is up to date")
-    parser.add_argument("--clear", action="store_true", help="start the step from an empty layer")
+    parser.add_argument("--clear", action="store_true", help="keep nothing of the earlier layer")
     parser.add_argument("--downloads", help="ingest <source>/<module>.<format> files from here")
+    parser.add_argument(
+        "--survey-editions",
+        action="store_true",
+        help="take each landed survey module as an edition with questions of its own",
+    )
     options = parser.parse_args(arguments)
     if options.step in _NEED_A_MODE and options.mode is None:
         parser.error(f"the step {options.step} needs --mode")
@@ -38,19 +43,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("erario").setLevel(logging.INFO)
 
     spark = build_session()
-    lakehouse = Lakehouse(spark, options.source_dir, options.root)
+    lakehouse = Lakehouse(
+        spark, options.source_dir, options.root, survey_editions=options.survey_editions
+    )
     landed = read_downloads(spark, options.downloads) if options.downloads else None
     skip = options.incremental
     rebuild = {"clear": options.clear, "skip_unchanged": skip}
     steps = {
         "all": lambda: lakehouse.run(options.mode, landed, incremental=skip, clear=options.clear),
         "bronze": lambda: lakehouse.ingest(landed, skip_existing=skip),
-        "profile": lambda: lakehouse.profile(skip_existing=skip),
+        "profile": lambda: lakehouse.profile_all(skip_existing=skip),
         "categories": lakehouse.update_categories,
         "stage": lambda: lakehouse.build_stage(skip_unchanged=skip),
         "star": lambda: lakehouse.build_star(options.mode, **rebuild),
         "silver": lambda: lakehouse.build_silver(options.mode, **rebuild),
         "gold": lambda: lakehouse.build_gold(**rebuild),
-        "export": lambda: lakehouse.export(clean=options.clear),
+        "export": lambda: lakehouse.export(clear=options.clear),
+        "superseded": lambda: print(*lakehouse.superseded(), sep="\n"),
     }
     steps[options.step]()

@@ -3,65 +3,60 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from erario.gold.marts import GOLD_TABLES
 from erario.sources import files
-from erario.sources.layer import Layer
-from erario.sources.tables import concurrently
+from erario.sources.tables import Tables, concurrently, literal_table
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
-MAX_FILE_BYTES = 1024**3
+WITHDRAWN = "_withdrawn"
 
-_MANIFEST_SCHEMA = """
-    exported_at string,
-    tables array<struct<
-        table_name string, file_name string, row_count bigint, size_kb double, path string
-    >>
-"""
+_ENTRY_SCHEMA = "table_name string, file_name string, row_count bigint, size_kb double, path string"
 
 
-def export_gold(
-    gold: Layer, folder: str, *, clean: bool = False, max_file_bytes: int = MAX_FILE_BYTES
-) -> DataFrame:
-    """Write ``<table>.parquet`` for each gold table, then a manifest, whose entries are returned.
+def _withdraw(spark: SparkSession, folder: str, file_names: Iterable[str]) -> None:
+    """Take files of an earlier export out of sight. They are kept in a hidden subfolder."""
+    archive = f"{folder}/{WITHDRAWN}/{uuid.uuid4().hex}"
+    for name in file_names:
+        if files.exists(spark, f"{folder}/{name}"):
+            files.move(spark, f"{folder}/{name}", f"{archive}/{name}")
+
 
-    Each file replaces its predecessor in one step. With ``clean`` the export goes to a new, empty
-    subfolder instead, so that nothing of an earlier one is mixed in.
+def export_gold(gold: Tables, folder: str, *, clear: bool = False) -> DataFrame:
+    """Write ``<table>.parquet`` for each gold table, then a manifest, whose entries are returned.
 
-    One file means one task. A table above ``max_file_bytes`` is therefore not copied: its entry
-    has no file name and points to the table's own folder, which BI tools read as a dataset.
+    Each file replaces its predecessor in one step, and that of a table which is gone is withdrawn.
+    With ``clear`` the whole earlier export is withdrawn first. One file means one task per table,
+    whatever its size; tools that read folders can use the gold tables' own fixed paths instead.
     """
-    spark = gold.spark
-    if not files.exists(spark, gold.root):
-        raise FileNotFoundError(f"There is no gold layer at {gold.root}; build it first")
-    stored = gold.paths()
-    for name in GOLD_TABLES:
-        if name not in stored:
-            log.warning("Skipping %s: it is not in %s", name, gold.root)
-    if clean:
-        folder = Layer(spark, folder).next_path("clean")
+    spark, present = gold.spark, gold.only(GOLD_TABLES)
+    missing = [name for name in GOLD_TABLES if name not in present]
+    for name in missing:
+        log.warning("Skipping %s: it is not in the gold layer", name)
+    if clear:
+        _withdraw(spark, folder, [MANIFEST, *[f"{name}.parquet" for name in GOLD_TABLES]])
 
     def export(name: str) -> dict:
-        table, path, file_name = gold.read(name), stored[name], None
-        if files.size(spark, path) <= max_file_bytes:
-            file_name = f"{name}.parquet"
-            path = f"{folder}/{file_name}"
-            files.write_parquet_file(table, folder, file_name)
-        else:
-            log.warning("%s is too large for one file; the manifest points to %s", name, path)
+        file_name, written = f"{name}.parquet", Observation()
+        counted = gold[name].observe(written, F.count("*").alias("rows"))
+        files.write_parquet_file(counted, folder, file_name)
         return {
             "table_name": name,
             "file_name": file_name,
-            "row_count": spark.read.schema(table.schema).parquet(path).count(),
-            "size_kb": files.size(spark, path) / 1024,
-            "path": path,
+            "row_count": written.get["rows"],
+            "size_kb": files.size(spark, f"{folder}/{file_name}") / 1024,
+            "path": f"{folder}/{file_name}",
         }
 
-    entries = concurrently(spark, export, [name for name in GOLD_TABLES if name in stored])
-    manifest = f"{folder}/{MANIFEST}"
-    files.write_json(spark, manifest, {"exported_at": files.timestamp(), "tables": entries})
-    return spark.read.json(manifest, _MANIFEST_SCHEMA, multiLine=True).selectExpr("inline(tables)")
+    entries = concurrently(spark, export, present)
+    manifest = {"exported_at": files.timestamp(), "tables": entries}
+    files.write_json(spark, f"{folder}/{MANIFEST}", manifest)
+    _withdraw(spark, folder, [f"{name}.parquet" for name in missing])
+    return literal_table(spark, entries, _ENTRY_SCHEMA)

@@ -6,6 +6,8 @@ the aggregate, where a hot unit or place is down to a few rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,33 @@ from erario.operators.joins import lookup, lookup_frequent_first, salted_lookup
 from erario.operators.reshape import stack_tables
 from erario.schemas import AMOUNTS, ANSWER_VALUES
 from erario.silver.dimensions import PLACE_NAMES
-from erario.sources.layer import Layer
+from erario.sources.published import Build
 from erario.sources.tables import Tables, concurrently
 
+# The silver tables that each gold table is made from.
+SOURCES = {
+    "gold_calendar": ("dim_time",),
+    "gold_years": ("dim_time",),
+    "gold_geography": ("dim_place",),
+    "mart_income_geo": ("fact_income", "dim_time", "dim_place", "dim_nivel_gobierno"),
+    "mart_income_classifier": (
+        "fact_income",
+        "dim_time",
+        "dim_rubro",
+        "dim_tipo_recurso",
+        "dim_generic_class",
+    ),
+    "mart_income_unit": ("fact_income", "dim_time", "dim_place", "dim_unit"),
+    "mart_property_tax": (
+        "fact_tax_answers",
+        "dim_tax_year",
+        "dim_tax_form",
+        "dim_tax_question",
+        "dim_unit",
+    ),
+    "mart_survey": ("fact_survey", "dim_survey_value", "dim_place"),
+}
+
 
 def _describe(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     return lookup(rows, dimension.selectExpr(key, *attributes), [key])
@@ -36,9 +62,7 @@ def _income_measures() -> list[Column | str]:
 
 def income_by_place(silver: Tables) -> DataFrame:
     """Budget and collection by month, place and government level."""
-    fact, times, places, levels = silver.fetch(
-        "fact_income", "dim_time", "dim_place", "dim_nivel_gobierno"
-    )
+    fact, times, places, levels = silver.fetch(*SOURCES["mart_income_geo"])
     fact = _describe(fact, levels, "id_nivel_gobierno", "nivel_gobierno_nombre AS nivel_gobierno")
     totals = fact.groupBy("id_tiempo", "id_ubigeo", "nivel_gobierno").agg(*amount_sums())
     totals = _describe(totals, times, "id_tiempo", "anio", "mes")
@@ -56,9 +80,7 @@ def income_by_place(silver: Tables) -> DataFrame:
 
 def income_by_classifier(silver: Tables) -> DataFrame:
     """Budget and collection by year and by the names of heading, resource type and class."""
-    fact, times, headings, resources, classes = silver.fetch(
-        "fact_income", "dim_time", "dim_rubro", "dim_tipo_recurso", "dim_generic_class"
-    )
+    fact, times, headings, resources, classes = silver.fetch(*SOURCES["mart_income_classifier"])
     keys = ["id_tiempo", "id_rubro", "id_tipo_recurso", "id_generica"]
     coded = _describe(fact.groupBy(*keys).agg(*amount_sums()), times, "id_tiempo", "anio")
     coded = _describe(coded, headings, "id_rubro", "rubro_nombre AS rubro")
@@ -71,7 +93,7 @@ def income_by_classifier(silver: Tables) -> DataFrame:
 
 def income_by_unit(silver: Tables) -> DataFrame:
     """Budget and collection by year, unit and department."""
-    fact, times, places, units = silver.fetch("fact_income", "dim_time", "dim_place", "dim_unit")
+    fact, times, places, units = silver.fetch(*SOURCES["mart_income_unit"])
     fact = _describe(fact, times, "id_tiempo", "anio")
     fact = _describe(fact, places, "id_ubigeo", "departamento")
     keys = ["anio", "id_ejecutora", "departamento"]
@@ -84,9 +106,7 @@ def income_by_unit(silver: Tables) -> DataFrame:
 
 def property_tax(silver: Tables) -> DataFrame:
     """Every property-tax answer with its texts and one numeric value."""
-    fact, years, forms, questions, units = silver.fetch(
-        "fact_tax_answers", "dim_tax_year", "dim_tax_form", "dim_tax_question", "dim_unit"
-    )
+    fact, years, forms, questions, units = silver.fetch(*SOURCES["mart_property_tax"])
     unit = ["id_ejecutora", "sec_ejec", "ejecutora_nombre AS municipalidad", "categoria"]
     fact = salted_lookup(fact, units.selectExpr(*unit), ["id_ejecutora"])
     fact = _describe(fact, years, "id_anio_aplicacion", "ano_aplicacion AS anio")
@@ -137,7 +157,7 @@ def present_answers(interpreted: DataFrame, dim_place: DataFrame) -> DataFrame:
 
 def survey(silver: Tables) -> DataFrame:
     """Every survey answer with its place. Each distinct answer is interpreted only once."""
-    fact, values, places = silver.fetch("fact_survey", "dim_survey_value", "dim_place")
+    fact, values, places = silver.fetch(*SOURCES["mart_survey"])
     interpreted = lookup_frequent_first(fact, interpret_answers(values), ["id_pregunta"])
     return present_answers(interpreted, places)
 
@@ -153,23 +173,33 @@ BUILDERS = {
     "mart_survey": survey,
 }
 GOLD_TABLES = tuple(BUILDERS)
+MARTS = tuple(name for name in BUILDERS if name.startswith("mart_"))
+
+
+def write_gold(silver: Tables, checksums: Mapping[str, str], build: Build) -> None:
+    """Write those of the three dimensions and five marts that are due, given silver's checksums."""
+
+    def is_due(name: str) -> bool:
+        return build.is_due(name, {source: checksums[source] for source in SOURCES[name]})
+
+    def write(name: str) -> None:
+        build.write(name, BUILDERS[name](silver.only(SOURCES[name])))
+
+    concurrently(silver.spark, write, filter(is_due, BUILDERS))
 
 
-def write_gold(silver: Tables, gold: Layer) -> None:
-    """Build and write the three dimensions and five marts."""
-    concurrently(gold.spark, lambda name: gold.write(name, BUILDERS[name](silver)), BUILDERS)
+def control_measure(table: DataFrame) -> str | None:
+    """The column by whose total a mart is tied out; a dimension has none."""
+    return next((c for c in ("monto_recaudado", "valor_numerico") if c in table.columns), None)
 
 
-def control_totals(gold: Tables) -> DataFrame:
-    """Per gold table, its rows and the total of its main measure, to tie out against silver."""
+def control_totals(gold: Tables, *keys: str) -> DataFrame:
+    """Per gold table, and per key if any, its rows and the total of its main measure."""
 
     def totals(name: str) -> DataFrame:
-        measures = [c for c in ("monto_recaudado", "valor_numerico") if c in gold[name].columns]
-        total = f"coalesce(sum({measures[0]}), 0)" if measures else "NULL"
-        return gold[name].selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"CAST({total} AS {MONEY_TOTAL}) AS control_total",
-        )
+        measure = control_measure(gold[name])
+        total = F.expr(f"coalesce(sum({measure}), 0)" if measure else "NULL").cast(MONEY_TOTAL)
+        figures = [F.count("*").alias("row_count"), total.alias("control_total")]
+        return gold[name].groupBy(*keys).agg(*figures).select(F.lit(name).alias("table_name"), "*")
 
     return stack_tables(map(totals, gold.only(GOLD_TABLES)))

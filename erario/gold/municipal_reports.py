@@ -111,3 +111,14 @@ def place_scorecard(
     )
     placed = lookup(totals, geography.select("id_ubigeo", "ubigeo"), ["id_ubigeo"])
     return placed.select("anio", "id_ubigeo", "ubigeo", *measures)
+
+
+def question_totals(mart_survey: DataFrame) -> DataFrame:
+    """Per year and survey question: its answers, places, distinct values, yeses and total."""
+    return mart_survey.groupBy("anio", "nombre_campo").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id_ubigeo").alias("places"),
+        F.count_distinct("valor_texto").alias("distinct_values"),
+        F.count_if("es_afirmativo").alias("affirmative"),
+        F.sum("valor_numerico").cast(MONEY_TOTAL).alias("numeric_total"),
+    )

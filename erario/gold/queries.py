@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from erario.bronze.store import BronzeStore
 from erario.gold import dimensions, income_reports, marts, municipal_reports
+from erario.gold.filing_status import STATUS_LINES, STATUS_MODULES, filing_status
 from erario.silver.queries import income_star_of, star_of
 from erario.silver.star import IncomeStarSchema, StarSchema
 from erario.silver.units import UnitMode
@@ -146,3 +149,12 @@ def place_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         star["fact_income"],
         dimensions.geography(star),
     )
+
+
+def tax_filing_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property-tax filing's status, from the zipped status modules, beside its answers."""
+    is_status = F.col("module_name").startswith(STATUS_MODULES)
+    store, star = BronzeStore(spark, new_folder(spark, "bronze")), star_of(spark, data_dir)
+    store.ingest(read_tables(spark, data_dir)["landing_files"].filter(is_status), ["zip"])
+    lines = store.read_columns(store.manifest(), STATUS_LINES.columns, ["downloaded_at", "file_id"])
+    return filing_status(lines, marts.property_tax(star), star["dim_unit"])

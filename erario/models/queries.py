@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.models import category_model, forecast, segments
 from erario.silver.stage import coded_income, staged
 from erario.silver.units import listed_categories
+from erario.sources import files
 from erario.sources.layer import Layer
 from erario.sources.tables import read_tables
 from erario.sources.workspace import new_folder
@@ -16,20 +17,31 @@ from erario.sources.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
-def unit_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every unit, learned from income. The held-out accuracy is logged."""
+def _report(spark: SparkSession, folder: str | None, name: str, figures: dict) -> None:
+    """Store a model's figures as ``<name>.json``, by default in the work space."""
+    path = f"{folder or new_folder(spark, 'model-reports')}/{name}.json"
+    files.write_json(spark, path, {"reported_at": files.timestamp(), **figures})
+    log.info("Wrote %s: %s", path, figures)
+
+
+def unit_category_model(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
+    """A category for every unit, learned from income. The held-out accuracy is reported."""
     lines, listed = read_tables(spark, data_dir).fetch("income_lines", "unit_categories")
     examples = category_model.unit_examples(coded_income(lines), listed_categories(listed))
     predictions = category_model.predict_categories(examples)
-    log.info("Category model: %s", category_model.evaluate(predictions))
+    _report(spark, report_dir, "unit_category_model", category_model.evaluate(predictions))
     return predictions
 
 
-def income_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """A year's forecast per department and month beside what was collected. Errors are logged."""
+def income_forecast(
+    spark: SparkSession, data_dir: str, year: int = 2025, report_dir: str | None = None
+) -> DataFrame:
+    """A year's forecast per department and month beside what was collected; errors are reported."""
     lines = coded_income(read_tables(spark, data_dir)["income_lines"])
     forecasts = forecast.forecast_year(lines, year)
-    log.info("Income forecast for %d: %s", year, forecast.evaluate(forecasts))
+    _report(spark, report_dir, "income_forecast", {"year": year, **forecast.evaluate(forecasts)})
     return forecasts
 
 

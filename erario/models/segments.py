@@ -41,7 +41,9 @@ def _best_model(vectors: DataFrame, segments: int) -> KMeansModel:
     """The best of several starts, since a single one often ends in a poor local optimum."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initMode=_STARTS[seed], maxIter=40).fit(vectors)
+        # No number of passes ends a fit, only that the means have all but stopped moving.
+        model = KMeans(k=segments, seed=seed, initMode=_STARTS[seed], maxIter=2**31 - 1)
+        return model.fit(vectors)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         # The last digits of the cost depend on task order and must not decide between equals.

@@ -65,17 +65,21 @@ def salted_lookup(
 
 
 def lookup_frequent_first(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, probe: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, counts: DataFrame | None = None
 ) -> DataFrame:
     """An inner join for rows that nearly all have one of a few keys; the table's are unique.
 
     The entries of the frequent keys are broadcast, so most rows are never shuffled. The rest take
-    a shuffle join, which has no hot key left. ``probe`` is as in ``salted_lookup``.
+    a shuffle join, which has no hot key left. If the keys' ``count`` is known already, give it as
+    ``counts``, and the rows are not read to find the frequent ones.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys)
-    frequent = _frequent_keys(rows if probe is None else probe, keys)
+    if counts is None:
+        frequent = _frequent_keys(rows, keys)
+    else:
+        frequent = counts.orderBy(F.desc("count"), *keys).limit(_FREQUENT_KEYS)
     head = materialize(table.join(F.broadcast(frequent), keys, "left_semi"), "frequent-keys")
     rare = lookup(rows, head, keys, "left_anti").join(table, keys)
     return lookup(rows, head, keys, "inner").unionByName(rare)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario.bronze.readers import READERS
 from erario.bronze.store import BronzeStore, KnownModules, Load
 from erario.categories.lookup_files import LOOKUP, CategoryFiles, read_lookup_csv
-from erario.gold.export import export_gold
+from erario.gold.export import WITHDRAWN, export_gold
 from erario.gold.marts import write_gold
 from erario.operators.repair import conform
 from erario.operators.reshape import stack_tables
 from erario.plans.staging import StageLayer
+from erario.quality.modules import ModuleReports
 from erario.quality.reports import QualityReports
-from erario.schemas import BRONZE_TABLES, MODULE_COLUMN, SURVEY_TABLES
+from erario.quality.rules import CRITERIA
+from erario.schemas import BRONZE_TABLES, LANDED_EDITIONS, MODULE_COLUMN, SURVEY_TABLES
 from erario.silver.star import StarSchema, write_star
 from erario.silver.units import UnitMode, listed_categories
-from erario.sources import files
+from erario.sources import files, workspace
 from erario.sources.layer import Layer
-from erario.sources.tables import Tables, literal_table, read_tables
+from erario.sources.published import PublishedLayer, checksums
+from erario.sources.tables import Tables, concurrently, literal_table, read_tables
+
+log = logging.getLogger(__name__)
 
 _CATEGORY_SCHEMA = "sec_ejec string, categoria string"
 
@@ -31,19 +38,39 @@ class Lakehouse:
 
     The source folder holds the bronze tables that exist so far, newly downloaded files in
     ``landing_files``, and the hand-kept ``unit_categories`` as Parquet or CSV. It is only read.
+
+    Landed CSV modules add their rows to the bronze table whose name starts theirs, and with
+    ``zip_modules`` so do the members of archives. With ``survey_editions``, each module of the
+    source ``survey`` is instead an edition of its own, whose new questions reach the mart.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        root: str,
+        *,
+        zip_modules: bool = True,
+        survey_editions: bool = False,
+    ):
         self.spark = spark
         self.source_dir = source_dir
-        self.bronze = BronzeStore(Layer(spark, f"{root}/bronze"))
+        self.bronze = BronzeStore(spark, f"{root}/bronze")
         self.quality = QualityReports(spark, f"{root}/quality")
+        self.module_quality = ModuleReports(Layer(spark, f"{root}/quality/modules"))
         self.categories = CategoryFiles(Layer(spark, f"{root}/categories"))
         self.stage = StageLayer(spark, f"{root}/stage")
-        self.silver = Layer(spark, f"{root}/silver")
-        self.gold = Layer(spark, f"{root}/gold")
+        self.silver = PublishedLayer(spark, f"{root}/silver")
+        self.gold = PublishedLayer(spark, f"{root}/gold")
         self.export_dir = f"{root}/export"
 
+        # The stage table that a manifest entry feeds, if any.
+        counts = F.col("file_format").isin(["csv", "zip"] if zip_modules else ["csv"])
+        is_edition = F.lit(survey_editions) & (F.col("source_name") == "survey")
+        self._feeds = F.when(counts & is_edition, LANDED_EDITIONS).when(
+            counts & F.col("bronze_table").isin(*BRONZE_TABLES), F.col("bronze_table")
+        )
+
     def run(
         self,
         mode: UnitMode | str,
@@ -58,10 +85,10 @@ class Lakehouse:
         """
         mode = UnitMode(mode)
         self.ingest(landed, skip_existing=incremental)
-        self.profile(skip_existing=incremental)
+        self.profile_all(skip_existing=incremental)
         self.build_silver(mode, clear=clear, skip_unchanged=incremental)
         self.build_gold(clear=clear, skip_unchanged=incremental)
-        return self.export()
+        return self.export(clear=clear)
 
     def sources(self) -> Tables:
         """The tables of the source folder as they are now."""
@@ -82,31 +109,75 @@ class Lakehouse:
         """Load landed files into bronze: the given ones, or the source folder's."""
         landed = self.sources()["landing_files"] if landed is None else landed
         known = KnownModules.SKIP if skip_existing else KnownModules.REPLACE
-        return self.bronze.ingest(landed, formats, known)
+        load = self.bronze.ingest(landed, formats, known)
+        if "zip" in formats:
+            count, first = self.unused_members().agg(F.count("*"), F.min("entry_name")).first()
+            if count:
+                log.warning("%d archive members feed no stage table, such as %s", count, first)
+        return load
+
+    def unused_members(self) -> DataFrame:
+        """The manifest entries of the archive members that feed no stage table."""
+        return self.bronze.manifest().filter((F.col("file_format") == "zip") & self._feeds.isNull())
 
     def bronze_tables(self) -> Tables:
         """The bronze tables of the source folder, enlarged by the ingested modules."""
-        sources, landed = self.sources(), self.bronze.signatures()
+        sources, landed = self.sources(), self.bronze.signatures(self._feeds)
 
         def build(name: str) -> DataFrame:
             if name not in landed:
                 return sources[name]
+            if name == LANDED_EDITIONS:
+                return self.bronze.read_editions(self._feeds == name)
             spec, parts = BRONZE_TABLES[name], []
             columns = None if name in SURVEY_TABLES else spec.columns
             if name in sources:
                 parts.append(conform(sources[name], spec, add_missing=name not in SURVEY_TABLES))
                 columns = parts[0].drop(MODULE_COLUMN).columns
-            modules = self.bronze.read_table(name, columns)
+            modules = self.bronze.read_table(name, columns, self._feeds == name)
             parts.append(modules if name == "income_lines" else modules.drop(MODULE_COLUMN))
             return stack_tables(parts)
 
         present = [name for name in BRONZE_TABLES if name in sources or name in landed]
+        present += landed.keys() & {LANDED_EDITIONS}
         return Tables(self.spark, {name: partial(build, name) for name in present})
 
-    def profile(self, *, skip_existing: bool = False) -> list[str]:
-        """Write the quality reports; return the tables that were profiled."""
-        bronze = self.bronze_tables()
-        return self.quality.profile(bronze, skip_existing=skip_existing, inputs=self._inputs())
+    def profile(self, *, skip_existing: bool = False, enlarged: bool = True) -> list[str]:
+        """Write the reports of the bronze tables; return the tables that were profiled.
+
+        They are taken with their landed modules, or without ``enlarged`` as the source has them.
+        """
+        if enlarged:
+            tables, inputs = self.bronze_tables(), self._inputs()
+        else:
+            tables, inputs = self.sources(), {name: self._signature(name) for name in BRONZE_TABLES}
+        tables = tables.only(BRONZE_TABLES)
+        return self.quality.profile(tables, skip_existing=skip_existing, inputs=inputs)
+
+    def profile_all(self, *, skip_existing: bool = False, enlarged: bool = True) -> DataFrame:
+        """Also profile each module, member and dictionary alone; return and sum up all scores."""
+        jobs = [
+            partial(self.profile, skip_existing=skip_existing, enlarged=enlarged),
+            partial(self.module_quality.profile, self.bronze, skip_existing=skip_existing),
+        ]
+        with workspace.step(self.spark):
+            concurrently(self.spark, lambda job: job(), jobs)
+        tables = self.quality.score_sheet().withColumns(
+            {"kind": F.lit("table"), "module_name": F.col("table_name")}
+        )
+        scores = stack_tables([tables, self.module_quality.read()]).select(
+            *("kind", "source_name", "module_name"),
+            F.when(F.col("kind") == "zip", F.col("member_name")).alias("member_name"),
+            *("row_count", "column_count", *CRITERIA, "overall_score", "passed"),
+        )
+        summary = scores.selectExpr(
+            "count(*) AS tables_profiled",
+            "count_if(passed) AS tables_passed",
+            "count_if(NOT passed) AS tables_failed",
+            "avg(overall_score) AS average_score",
+        ).first()
+        files.write_json(self.spark, f"{self.quality.folder}/summary_all.json", summary.asDict())
+        return scores
 
     def update_categories(self) -> DataFrame:
         """Merge the annex's categories into the lookup that legacy mode uses from now on."""
@@ -122,15 +193,17 @@ class Lakehouse:
 
     def build_star(
         self, mode: UnitMode | str, *, clear: bool = False, skip_unchanged: bool = False
-    ) -> bool:
-        """Write the 15 dimensions and 3 facts from the stage tables; False if that was skipped."""
-        star = StarSchema(self.stage.tables(), self._lookups(), mode)
-        inputs = {"mode": star.mode.value, "stage": self.stage.paths()}
+    ) -> list[str]:
+        """Publish the 15 dimensions and 3 facts in one step; return the tables that changed.
+
+        With ``skip_unchanged`` only tables whose inputs changed are built. ``clear`` overrules it.
+        """
+        star, inputs = StarSchema(self.stage.tables(), self._lookups(), mode), self.stage.paths()
         if star.mode is UnitMode.LEGACY:
             path = self._category_csv()
-            inputs["categories"] = [path, self._signature(LOOKUP, path)]
-        write = partial(write_star, star, self.silver)
-        return self.silver.rebuild(write, inputs, clear=clear, skip_unchanged=skip_unchanged)
+            inputs[LOOKUP] = f"{path}/{self._signature(LOOKUP, path)}"
+        write = partial(write_star, star, inputs)
+        return self.silver.rebuild(write, reuse=skip_unchanged and not clear)
 
     def build_silver(
         self, mode: UnitMode | str, *, clear: bool = False, skip_unchanged: bool = False
@@ -141,22 +214,35 @@ class Lakehouse:
         self.build_star(mode, clear=clear, skip_unchanged=skip_unchanged)
         return rebuilt
 
-    def build_gold(self, *, clear: bool = False, skip_unchanged: bool = False) -> bool:
-        """Write the gold tables from stored silver; False if that was skipped."""
-        if self.silver.built_from() is None:
+    def build_gold(self, *, clear: bool = False, skip_unchanged: bool = False) -> list[str]:
+        """Publish the gold tables from stored silver, likewise; return those that changed."""
+        if not (silver := self.silver.record()):
             raise FileNotFoundError(f"There is no finished silver layer at {self.silver.root}")
-        inputs = {"silver": self.silver.paths()}
-        write = partial(write_gold, self.silver.tables(), self.gold)
-        return self.gold.rebuild(write, inputs, clear=clear, skip_unchanged=skip_unchanged)
+        write = partial(write_gold, self.silver.tables(), checksums(silver))
+        return self.gold.rebuild(write, reuse=skip_unchanged and not clear)
 
-    def export(self, *, clean: bool = False) -> DataFrame:
+    def export(self, *, clear: bool = False) -> DataFrame:
         """Export the gold tables for a BI tool and return the export manifest."""
-        return export_gold(self.gold, self.export_dir, clean=clean)
+        if not (gold := self.gold.tables()):
+            raise FileNotFoundError(f"There is no finished gold layer at {self.gold.root}")
+        return export_gold(gold, self.export_dir, clear=clear)
 
     def superseded(self) -> list[str]:
-        """The folders that no current table uses. Nothing here deletes them; retention may."""
-        stores = (self.bronze, self.categories.layer, self.stage, self.silver, self.gold)
-        return [path for store in stores for path in store.superseded()]
+        """The folders that no current table uses. Ask while no layer is being built."""
+        stores = [self.bronze, self.module_quality.layer, self.categories.layer]
+        stores += [self.stage, self.silver, self.gold]
+        withdrawn = files.find(self.spark, self.export_dir, f"{WITHDRAWN}/*")
+        return [
+            *(path for store in stores for path in store.superseded()),
+            *(f"{self.export_dir}/{folder}" for folder in withdrawn),
+        ]
+
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded folders that this process wrote, and return those of earlier ones.
+
+        The library never deletes what it did not create itself; a retention job may take the rest.
+        """
+        return files.free(self.spark, self.superseded())
 
     def _category_csv(self) -> str | None:
         """The unit lookup in CSV form: our own updated one, else one in the source folder."""
@@ -171,7 +257,7 @@ class Lakehouse:
 
     def _inputs(self) -> dict[str, str]:
         """Per bronze table, a text that changes with its source files and its loaded modules."""
-        modules = self.bronze.signatures()
+        modules = self.bronze.signatures(self._feeds)
         return {name: f"{self._signature(name)}/{modules.get(name)}" for name in BRONZE_TABLES}
 
     def _signature(self, table: str, path: str | None = None) -> str | None:

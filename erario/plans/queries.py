@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.measures import amount_sums, money_sum
+from erario.gold import marts
 from erario.gold.marts import control_totals
-from erario.operators.reshape import row_counts
+from erario.gold.municipal_reports import question_totals
+from erario.gold.relationships import check_relationships
+from erario.operators.reshape import row_counts, stack_tables
 from erario.plans.changes import stage_changes
 from erario.plans.lakehouse import Lakehouse
-from erario.silver.stage import stage_report
+from erario.silver.stage import stage_report, staged
+from erario.silver.star import SOURCES, StarSchema
 from erario.silver.units import UnitMode
-from erario.sources.tables import read_tables
-from erario.sources.workspace import new_folder
+from erario.sources.layer import Layer
+from erario.sources.tables import literal_table, read_tables
+from erario.sources.workspace import materialize, new_folder
 
 
-def new_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """An empty lakehouse in the shared work space, which lasts as long as the application."""
-    return Lakehouse(spark, data_dir, new_folder(spark, "lakehouse"))
+def new_lakehouse(spark: SparkSession, data_dir: str, **options: bool) -> Lakehouse:
+    """An empty lakehouse in the shared work space, which lasts as long as the application.
+
+    Unless the options say otherwise, only plain CSV modules feed its tables.
+    """
+    options = {"zip_modules": False, **options}
+    return Lakehouse(spark, data_dir, new_folder(spark, "lakehouse"), **options)
 
 
 def _with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -77,6 +86,63 @@ def lakehouse_add_modules(spark: SparkSession, data_dir: str) -> DataFrame:
         return lakehouse.gold.read("mart_income_geo")
 
     collected = money_sum("monto_recaudado").alias("recaudado_before")
-    before = update().groupBy("anio_mes").agg(collected)
+    before = materialize(update().groupBy("anio_mes").agg(collected), "months-before")
     lakehouse.ingest(skip_existing=True, formats=["csv"])
     return update().groupBy("anio_mes").agg(*amount_sums()).join(before, "anio_mes", "left")
+
+
+def lakehouse_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish in legacy mode, then in remap mode under the same paths, and free the first build."""
+    lakehouse = _with_gold(spark, data_dir)
+    layers = {"silver": lakehouse.silver, "gold": lakehouse.gold}
+
+    def counted(name: str) -> DataFrame:
+        counts = row_counts({**lakehouse.silver.tables(), **lakehouse.gold.tables()})
+        return counts.withColumnRenamed("row_count", name)
+
+    before = materialize(counted("rows_before"), "rows-before")
+    lakehouse.build_silver(UnitMode.REMAP, skip_unchanged=True)
+    lakehouse.build_gold(skip_unchanged=True)
+    lakehouse.free_superseded()
+
+    stored = [
+        {"layer": kind, "table_name": name, "stored_bytes": layer.stored_bytes(name)}
+        for kind, layer in layers.items()
+        for name in layer.record()
+    ]
+    figures = [
+        literal_table(spark, stored, "layer string, table_name string, stored_bytes bigint"),
+        before,
+        counted("rows_after"),
+        control_totals(lakehouse.gold.tables()),
+    ]
+    names = ["rows_before", "rows_after", "control_total", "stored_bytes"]
+    merged = [F.max(name).alias(name) for name in ["layer", *names]]
+    per_table = stack_tables(figures).groupBy("table_name").agg(*merged)
+    return per_table.select("layer", "table_name", *names)
+
+
+def bi_relationship_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold, and count the mart rows that each relationship of the BI model leaves out."""
+    return check_relationships(_with_gold(spark, data_dir).gold.tables())
+
+
+def survey_editions_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the survey's tables with each landed module as an edition; sum up every question."""
+    lakehouse = new_lakehouse(spark, data_dir, survey_editions=True)
+    sources = lakehouse.sources()
+    lakehouse.ingest(sources["landing_files"].filter("source_name = 'survey'"), formats=["csv"])
+    bronze = lakehouse.bronze_tables().only(SOURCES["dim_place"])
+    stage = bronze.each(lambda name, raw: lakehouse.stage.write(name, staged(name, raw)))
+    star = StarSchema(stage, sources, UnitMode.LEGACY)
+    layer = Layer(spark, new_folder(spark, "survey"))
+    for name in ("dim_place", "dim_survey_value", "fact_survey"):
+        star.provide(name, layer.write(name, star[name]))
+    return question_totals(layer.write("mart_survey", marts.survey(star)))
+
+
+def quality_profile_all_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all downloads; score the given tables and every module, member and dictionary."""
+    lakehouse = new_lakehouse(spark, data_dir)
+    lakehouse.bronze.ingest(lakehouse.sources()["landing_files"])
+    return lakehouse.profile_all(enlarged=False)

@@ -58,7 +58,8 @@ class StageLayer(Layer):
         changes = {row.stage_name: row for row in compared}
 
         def is_current(name: str) -> bool:
-            if changes[name].status != UNCHANGED or name not in self:
+            has_changed = name in changes and changes[name].status != UNCHANGED
+            if has_changed or name not in self or name not in recorded:
                 return False
             return recorded[name].get("inputs") in (None, inputs[name])
 
@@ -71,7 +72,7 @@ class StageLayer(Layer):
                 "entry_name": name,
                 "row_count": self.read(name).count(),
                 "file_size": files.size(self.spark, self.path(name)),
-                "bronze_row_count_total": changes[name].current_total,
+                "bronze_row_count_total": changes[name].current_total if name in changes else None,
                 "recorded_at": files.timestamp() if name in due else recorded[name]["recorded_at"],
                 "inputs": inputs[name],
             }

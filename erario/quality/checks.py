@@ -22,6 +22,15 @@ from erario.quality.rules import Role, Rule
 NamedTables = Mapping[str, DataFrame]
 COLUMN_KEY = ("table_name", "column_name")
 
+# Powers of two by which tiny and huge numbers are divided, exactly, so that their squares exist.
+EXTREME_SCALES = (f"{2.0**-600}D", f"{2.0**600}D")
+
+
+def scale_sql(number: str) -> str:
+    """An aggregate: what to divide a column's numbers by before summing their squares."""
+    (tiny, huge), largest = EXTREME_SCALES, f"max(abs({number}))"
+    return f"CASE WHEN {largest} < 1e-100 THEN {tiny} WHEN {largest} > 1e100 THEN {huge} ELSE 1 END"
+
 
 @dataclass(frozen=True)
 class ValueCounts:
@@ -105,27 +114,34 @@ def timeliness(tables: NamedTables) -> DataFrame:
 def accuracy(counts: ValueCounts) -> DataFrame:
     """The share of each numeric column's values that lie close to its mean."""
 
-    def with_figure(rows: DataFrame, figure: str) -> DataFrame:
-        # There is one figure per column, so the schema bounds the broadcast.
-        figures = rows.groupBy("column_index").agg(F.expr(figure))
+    def with_figures(rows: DataFrame, *figures_sql: str) -> DataFrame:
+        # There is one row of figures per column, so the schema bounds the broadcast.
+        figures = rows.groupBy("column_index").agg(*map(F.expr, figures_sql))
         return rows.join(F.broadcast(figures), "column_index")
 
     numeric = counts.has_role_sql(rules.is_numeric)
     numbers = counts.rows.selectExpr(
         "column_index", "cells", f"IF({numeric}, {read_sql('value', 'double')}, NULL) AS number"
     ).selectExpr("column_index", "number", "IF(number IS NULL, 0, cells) AS cells")
-    varies = "min(number) < max(number)"
-    mean = f"IF({varies}, sum(number * cells) / sum(cells), min(number))"
+    scale = scale_sql("number")
+    means = " ".join(
+        f"WHEN {each} THEN try_divide(sum(number / {each} * cells), sum(cells))"
+        for each in ("1D", *EXTREME_SCALES)
+    )
+    mean = f"IF(min(number) < max(number), CASE {scale} {means} END, min(number) / {scale})"
+    scaled = with_figures(numbers, f"{mean} AS mean", f"{scale} AS scale").withColumn(
+        "number", F.expr("number / scale")
+    )
     variance = "try_divide(sum((number - mean) * (number - mean) * cells), sum(cells) - 1)"
     far = f"IF(abs(number - mean) > {rules.OUTLIER_DEVIATIONS} * stddev, cells, 0)"
     counted = (
-        with_figure(with_figure(numbers, f"{mean} AS mean"), f"sqrt({variance}) AS stddev")
+        with_figures(scaled, f"sqrt({variance}) AS stddev")
         .groupBy("column_index")
         .agg(
             F.expr(f"IF({numeric}, sum(cells), NULL) AS parsed"),
             F.expr(f"IF(sum(cells) < {rules.MIN_VALUES_FOR_OUTLIERS}, 0, sum({far})) AS outliers"),
-            F.expr("max(mean) AS mean"),
-            F.expr("max(stddev) AS stddev"),
+            F.expr("max(mean * scale) AS mean"),
+            F.expr("max(stddev * scale) AS stddev"),
         )
         .filter("parsed IS NOT NULL")
         .selectExpr(*counts.names_sql(), "*")
@@ -206,12 +222,12 @@ def scored_checks(tables: NamedTables, criteria: Sequence[str] = rules.CRITERIA)
     """The checks that enter the criteria's scores, in one layout."""
 
     def listed(
-        checks: DataFrame, criterion: str, check_name: str, total: str, ok: str
+        checks: DataFrame, criterion_sql: str, check_name: str, total: str, ok: str
     ) -> DataFrame:
         return checks.selectExpr(
             "table_name",
             "column_name" if "column_name" in checks.columns else "string(NULL) AS column_name",
-            f"'{criterion}' AS criterion",
+            f"{criterion_sql} AS criterion",
             f"'{check_name}' AS check_name",
             f"{total} AS total",
             f"{ok} AS ok",
@@ -224,12 +240,13 @@ def scored_checks(tables: NamedTables, criteria: Sequence[str] = rules.CRITERIA)
     parts = [value_checks(counts, value_rules)] if value_rules else []
     if "accuracy" in criteria:
         scored = accuracy(counts).filter("scored")
-        parts.append(listed(scored, "accuracy", "no_outlier", "parsed", "parsed - outliers"))
-    if "completeness" in criteria:
-        scored = completeness(tables).filter("scored")
-        parts.append(listed(scored, "completeness", "not_null", "total", "total - nulls"))
-    if "integrity" in criteria:
-        parts.append(listed(integrity(tables), "integrity", "not_null", "total", "total - nulls"))
+        parts.append(listed(scored, "'accuracy'", "no_outlier", "parsed", "parsed - outliers"))
+    on_nulls = {"completeness": "scored", "integrity": rules.is_identifier.sql("column_name")}
+    if tests := [f"IF({on_nulls[name]}, '{name}', NULL)" for name in on_nulls if name in criteria]:
+        # Both criteria come from one branch of the plan, so that the nulls are counted once.
+        entered = F.expr(f"explode(array_compact(array({', '.join(tests)})))")
+        nulls = completeness(tables).withColumn("entered", entered)
+        parts.append(listed(nulls, "entered", "not_null", "total", "total - nulls"))
     if "uniqueness" in criteria:
-        parts.append(listed(uniqueness(tables), "uniqueness", "distinct", "total", "unique_rows"))
+        parts.append(listed(uniqueness(tables), "'uniqueness'", "distinct", "total", "unique_rows"))
     return stack_tables(parts)

@@ -20,7 +20,7 @@ from erario.sources.tables import Tables, concurrently
 log = logging.getLogger(__name__)
 
 _SUFFIX = "_quality.json"
-_JOB_FAILURES = (PySparkException, Py4JJavaError)
+JOB_FAILURES = (PySparkException, Py4JJavaError)
 _REPORT_SCHEMA = """
     table_name string, run int, profiled_at string, row_count bigint, column_count int,
     overall_score double, passed boolean,
@@ -28,6 +28,10 @@ _REPORT_SCHEMA = """
 """
 
 
+def reason_of(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0]
+
+
 def _criterion_report(criterion: str, measured: list[dict]) -> dict:
     fields = ("column_name", "check_name", "total", "ok", "score")
     own = [row for row in measured if row["criterion"] == criterion]
@@ -48,10 +52,10 @@ def _score_criteria(name: str, table: DataFrame, criteria: tuple[str, ...]) -> l
     try:
         # One row per column and rule, whatever the size of the table.
         measured = [row.asDict() for row in checks.scored_checks({name: table}, criteria).collect()]
-    except _JOB_FAILURES as error:
+    except JOB_FAILURES as error:
         if len(criteria) > 1:
             return [_score_criteria(name, table, (criterion,))[0] for criterion in criteria]
-        reason = str(error).strip().partition("\n")[0]
+        reason = reason_of(error)
         log.warning("The %s of %s could not be measured: %s", criteria[0], name, reason)
         return [{**_criterion_report(criteria[0], []), "score": 0.0, "error": reason}]
     return [_criterion_report(criterion, measured) for criterion in criteria]
@@ -117,12 +121,17 @@ class QualityReports:
 
         Each report is stored as soon as its table is done, so that a run with ``skip_existing``
         picks up after a stop. ``inputs`` may say what each table is made of; a report on other
-        inputs is then out of date and is not skipped.
+        inputs is then out of date and is not skipped, nor is one in which a criterion failed.
         """
         inputs = inputs or {}
         reports = {name: files.read_json(self.spark, self.path(name)) for name in self.finished()}
         run = 1 + max((report["run"] for report in reports.values()), default=0)
-        current = [n for n, report in reports.items() if inputs.get(n) in (None, report["inputs"])]
+        current = [
+            name
+            for name, report in reports.items()
+            if inputs.get(name) in (None, report["inputs"])
+            and not any("error" in criterion for criterion in report["criteria"])
+        ]
         due = [name for name in tables if not (skip_existing and name in current)]
 
         def write_report(name: str) -> dict:
@@ -147,6 +156,11 @@ class QualityReports:
         """One row per table and criterion."""
         return self.read().selectExpr("table_name", "inline(criteria)", "overall_score", "passed")
 
+    def score_sheet(self) -> DataFrame:
+        """One row per table, with a column for each criterion."""
+        score = F.map_from_arrays("criteria.criterion", "criteria.score")
+        return self.read().withColumns({name: score[name] for name in CRITERIA}).drop("criteria")
+
     def summary(self) -> DataFrame:
         """The tables' scores per criterion, and their overall scores as ``overall``."""
         reports = self.read()

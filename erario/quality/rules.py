@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from erario.functions.numbers import is_negative_sql, leading_integer_sql, read_sql
+from erario.functions.text import literal_sql
 
 CRITERIA = (
     "accuracy",
@@ -38,15 +38,31 @@ WELL_FORMED_YEARS = (1900, 2100)
 TIMELY_YEARS = (2000, 2030)
 PLACE_CODE_RANGES = {"ccdd": (1, 25), "ccpp": (1, 99), "ccdi": (1, 99)}
 
-Role = Callable[[str], bool]
+
+@dataclass(frozen=True)
+class Role:
+    """A test of a column's name in lower case: whether it has one of the pieces, or is one."""
+
+    pieces: tuple[str, ...]
+    whole: bool = False
+
+    def __call__(self, column: str) -> bool:
+        name = column.lower()
+        return any(piece == name if self.whole else piece in name for piece in self.pieces)
+
+    def sql(self, column: str) -> str:
+        """The same test, for names that are data."""
+        test = "equal_null" if self.whole else "contains"
+        tests = (f"{test}(lower({column}), {literal_sql(piece)})" for piece in self.pieces)
+        return f"({' OR '.join(tests)})"
 
 
 def name_contains(pieces: list[str]) -> Role:
-    return lambda column: any(piece in column.lower() for piece in pieces)
+    return Role(tuple(pieces))
 
 
 def name_is(name: str) -> Role:
-    return lambda column: column.lower() == name
+    return Role((name,), whole=True)
 
 
 is_numeric = name_contains(NUMERIC_NAMES)

@@ -133,6 +133,8 @@ SURVEY = TableSpec(
     }
 )
 SURVEY_TABLES = ("survey_early", "survey_late")
+# The stage table of the landed survey modules that count as editions of their own.
+LANDED_EDITIONS = "survey_editions"
 
 BRONZE_TABLES: Mapping[str, TableSpec] = {
     "income_lines": INCOME_LINES,

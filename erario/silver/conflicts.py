@@ -10,7 +10,7 @@ from erario.functions.text import any_null, digest
 from erario.operators.joins import salted_lookup
 from erario.operators.survivors import repeated_keys
 from erario.schemas import ANSWER_KEY, MODULE_COLUMN
-from erario.silver.dimensions import CLASSIFIERS
+from erario.silver.dimensions import CLASSIFIERS, UNKNOWN_CODE, UNKNOWN_NAME, WITH_UNKNOWN_MEMBER
 from erario.silver.surveys import Filings
 from erario.sources.workspace import materialize
 
@@ -39,7 +39,7 @@ def conflicting_filings(filings: Filings) -> DataFrame:
     refiled = materialize(repeated_keys(versions, key).select(*key), "refiled")
     answers = Filings(salted_lookup(filings.rows, refiled, key, "left_semi"), filings.questions)
     conflicts = repeated_keys(
-        answers.answers(keep=key).distinct(),
+        answers.whole_answers(keep=key).distinct(),
         [*key, "nombre_campo"],
         F.min("valor").alias("least_answer"),
         F.max("valor").alias("greatest_answer"),
@@ -48,21 +48,34 @@ def conflicting_filings(filings: Filings) -> DataFrame:
 
 
 def conflicting_names(municipal_lines: DataFrame) -> DataFrame:
-    """The single codes that go by several names, counted over lines as delivered.
+    """The codes and classes that go by several names, counted over lines as delivered.
 
-    A dimension shows a code's least name, which need not be the one that most lines use.
+    ``shown_name`` is what the dimension takes: the least name, or that of its unknown member. It
+    need not be the one that most lines use. The levels of a class are written ``1.2.3`` and their
+    names ``a / b / c``, with ``?`` for a missing one. Lines without any name are left out.
     """
-    codes = [codes[0] for codes in CLASSIFIERS.values() if len(codes) == 1]
-    offers = ", ".join(f"'{code}', string({code}), {code}_nombre" for code in codes)
-    named = municipal_lines.selectExpr(f"stack({len(codes)}, {offers}) AS (dimension, code, name)")
+
+    def offer_sql(dimension: str, codes: tuple[str, ...]) -> str:
+        code = " || '.' || ".join(f"string({code})" for code in codes)
+        return f"'{dimension}', {code}, array({', '.join(f'{code}_nombre' for code in codes)})"
+
+    offers = ", ".join(offer_sql(*classifier) for classifier in CLASSIFIERS.items())
+    named = municipal_lines.selectExpr(
+        f"stack({len(CLASSIFIERS)}, {offers}) AS (dimension, code, levels)"
+    )
+    counted = named.groupBy("dimension", "code", "levels").count()
+    nulls_last = F.expr("transform(levels, name -> (name IS NULL, name))")
+    name = F.array_join("levels", " / ", "?")
     conflicts = repeated_keys(
-        named.dropna().groupBy("dimension", "code", "name").count(),
+        counted.filter("IF(code IS NULL OR size(array_compact(levels)) = 0, 0, count) > 0"),
         ["dimension", "code"],
-        F.min("name").alias("least_name"),
-        F.min_by("name", F.struct(-F.col("count"), "name")).alias("commonest_name"),
+        F.min_by(name, nulls_last).alias("shown_name"),
+        F.min_by(name, F.struct(-F.col("count"), nulls_last)).alias("commonest_name"),
         F.sum("count").alias("line_count"),
     )
-    return conflicts.withColumnRenamed("rows", "names")
+    is_unknown = F.col("dimension").isin(*WITH_UNKNOWN_MEMBER) & (F.col("code") == UNKNOWN_CODE)
+    shown = F.when(is_unknown, UNKNOWN_NAME).otherwise(F.col("shown_name"))
+    return conflicts.withColumn("shown_name", shown).withColumnRenamed("rows", "names")
 
 
 def module_overlap(municipal_lines: DataFrame) -> DataFrame:

@@ -192,9 +192,14 @@ def tax_question_dimension(tax_questions: DataFrame, dim_tax_form: DataFrame) ->
     return numbered.select(*key, "id_pregunta", "id_formulario", *attributes)
 
 
-def survey_value_dimension(filings: Filings) -> DataFrame:
-    """Every pair of survey question and answer. Free text makes it grow with the data."""
-    members = materialize(filings.answers().distinct(), "survey-values")
+def counted_survey_values(filings: Filings) -> DataFrame:
+    """Every pair of survey question and answer with its ``count``."""
+    return materialize(filings.answers().groupBy(*ANSWER_COLUMNS).count(), "survey-values")
+
+
+def survey_value_dimension(counted: DataFrame) -> DataFrame:
+    """Those pairs with their ids. Free text makes the dimension grow with the data."""
+    members = counted.select(*ANSWER_COLUMNS)
     return number_rows(members, "id_pregunta", ANSWER_COLUMNS, kind="bigint").selectExpr(
         *ANSWER_COLUMNS,
         "id_pregunta",

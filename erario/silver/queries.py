@@ -68,7 +68,7 @@ def survey_filing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income codes with several names: the least one beside the one that most lines use."""
+    """Income codes and classes with several names: the one shown beside the commonest."""
     raw = read_tables(spark, data_dir)["income_lines"]
     return conflicts.conflicting_names(stage.municipal_lines(raw))
 
@@ -112,8 +112,8 @@ def unit_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_unit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit table that results from merging the yearly modules one after another."""
-    layer = Layer(spark, new_folder(spark, "unit-history"))
-    return unit_history.merge_new_modules(read_tables(spark, data_dir)["income_lines"], layer)
+    history = unit_history.UnitHistory(spark, new_folder(spark, "unit-history"))
+    return history.merge_new_modules(read_tables(spark, data_dir)["income_lines"])
 
 
 def dim_place(spark: SparkSession, data_dir: str) -> DataFrame:

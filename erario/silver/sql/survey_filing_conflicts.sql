@@ -1,7 +1,7 @@
 -- uses: survey_cells
-SELECT idmunici, anio, nombre_campo, count(DISTINCT valor) AS answers,
-       min(valor) AS least_answer, max(valor) AS greatest_answer
+SELECT idmunici, anio, question AS nombre_campo, count(DISTINCT answer) AS answers,
+       min(answer) AS least_answer, max(answer) AS greatest_answer
 FROM survey_cells
 WHERE idmunici IS NOT NULL AND anio IS NOT NULL
-GROUP BY ALL
+GROUP BY idmunici, anio, question
 HAVING answers > 1

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from erario.functions.text import digest
 from erario.operators.repair import conform, repair
 from erario.operators.reshape import stack_tables
-from erario.schemas import BRONZE_TABLES, INCOME_LINES, MODULE_COLUMN, SURVEY_TABLES
+from erario.schemas import (
+    BRONZE_TABLES,
+    INCOME_LINES,
+    LANDED_EDITIONS,
+    MODULE_COLUMN,
+    SURVEY_TABLES,
+)
+from erario.silver.surveys import repaired_editions
 from erario.sources.tables import Tables
 from erario.sources.workspace import materialize
 
@@ -45,6 +52,8 @@ def municipal_lines(raw: DataFrame) -> DataFrame:
 
 def repaired(name: str, raw: DataFrame) -> DataFrame:
     """The rows of a stage table before repeats are removed."""
+    if name == LANDED_EDITIONS:
+        return repaired_editions(raw)
     rows = municipal_lines(raw) if name == "income_lines" else _records(name, raw)
     return rows.drop(MODULE_COLUMN)
 
@@ -101,7 +110,7 @@ def stageable(bronze: Tables) -> Tables:
         if name not in SURVEY_TABLES:
             raise FileNotFoundError(f"Cannot stage without the bronze table {name}")
         log.warning("Skipping %s: there is no such bronze table", name)
-    return bronze.only(BRONZE_TABLES)
+    return bronze.only([*BRONZE_TABLES, LANDED_EDITIONS])
 
 
 def stage_report(bronze: Tables, stage: Tables) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from erario.operators.joins import lookup_frequent_first, salted_lookup
 from erario.operators.reshape import stack_tables
 from erario.operators.survivors import repeated_keys
-from erario.schemas import BRONZE_TABLES, SURVEY_TABLES
+from erario.schemas import BRONZE_TABLES, LANDED_EDITIONS, SURVEY_TABLES
 from erario.silver import dimensions, facts, stage, units
 from erario.silver.dimensions import CLASSIFIERS
 from erario.silver.surveys import ANSWER_COLUMNS, Filings
 from erario.silver.units import UnitMode
 from erario.sources.layer import Layer
+from erario.sources.published import Build, checksums
 from erario.sources.tables import Tables, concurrently
-from erario.sources.workspace import materialize, measurable
+from erario.sources.workspace import fits_broadcast, materialize, measurable
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,30 @@ DIMENSION_KEYS = {
 FACT_TABLES = (facts.INCOME.name, facts.TAX_ANSWERS.name, facts.SURVEY.name)
 PUBLISHED_TABLES = (*DIMENSION_KEYS, *FACT_TABLES)
 
+_EDITIONS = (*SURVEY_TABLES, LANDED_EDITIONS)
+_UNIT_SOURCES = ("income_lines", "tax_offices", "tax_answers", "mode")
+
+# What each published table is made from: stage tables, dimensions, the unit mode and the lookup.
+SOURCES = {
+    "dim_time": ("income_lines", "tax_years", *_EDITIONS),
+    "dim_unit": (*_UNIT_SOURCES, "unit_categories"),
+    "dim_place": ("income_lines", "tax_offices", *_EDITIONS),
+    "dim_survey_value": _EDITIONS,
+    "dim_tax_year": ("tax_years",),
+    "dim_tax_form": ("tax_forms",),
+    "dim_tax_question": ("tax_questions", "tax_forms"),
+    **dict.fromkeys(CLASSIFIER_TABLES.values(), ("income_lines",)),
+    "fact_income": ("income_lines", "unit_keys", "dim_place", *CLASSIFIER_TABLES.values()),
+    "fact_tax_answers": (
+        "tax_answers",
+        "unit_keys",
+        "dim_tax_year",
+        "dim_tax_form",
+        "dim_tax_question",
+    ),
+    "fact_survey": (*_EDITIONS, "dim_place", "dim_survey_value"),
+}
+
 
 class StarSchema(Tables):
     """The dimensions and facts over stage tables. Asking for one builds just what it needs.
@@ -51,7 +77,7 @@ class StarSchema(Tables):
     def __init__(self, stage_tables: Tables, lookups: Tables, mode: UnitMode | str):
         self.mode = UnitMode(mode)
         self.stage = stage_tables
-        self._editions = stage_tables.only(SURVEY_TABLES)
+        self._editions = stage_tables.only(_EDITIONS)
         self._lookups = lookups
         super().__init__(
             stage_tables.spark,
@@ -59,13 +85,13 @@ class StarSchema(Tables):
                 "dim_time": self._time,
                 "dim_unit": self._unit,
                 "dim_place": self._place,
-                "dim_survey_value": lambda: dimensions.survey_value_dimension(self._filings),
+                "dim_survey_value": lambda: dimensions.survey_value_dimension(self["answers"]),
                 "dim_tax_year": lambda: dimensions.tax_year_dimension(self.stage["tax_years"]),
                 "dim_tax_form": lambda: dimensions.tax_form_dimension(self.stage["tax_forms"]),
                 "dim_tax_question": self._tax_question,
                 **{table: partial(self._classifier, of) for of, table in CLASSIFIER_TABLES.items()},
                 "fact_income": lambda: facts.INCOME.rows(self["keyed_income"]),
-                "fact_tax_answers": lambda: facts.TAX_ANSWERS.rows(self["keyed_tax_answers"]),
+                "fact_tax_answers": self._fact_tax_answers,
                 "fact_survey": self._fact_survey,
                 # Steps on the way, which are not published.
                 "income_members": self._income_members,
@@ -75,14 +101,15 @@ class StarSchema(Tables):
                 "keyed_income": self._keyed_income,
                 "keyed_tax_answers": self._keyed_tax_answers,
                 "keyed_filings": lambda: facts.key_filings(self._filing_rows(), self["dim_place"]),
+                "answers": lambda: dimensions.counted_survey_values(self._filings),
                 "survey_answers": self._survey_answers,
             },
         )
 
     def survey_answers_with(self, members: DataFrame) -> DataFrame:
         """Each survey answer beside its row of ``members``; most are a spelling of yes or no."""
-        answers, probe = self["survey_answers"], self._filings.answers()
-        return lookup_frequent_first(answers, members, ANSWER_COLUMNS, probe=probe)
+        answers, counts = self["survey_answers"], self["answers"]
+        return lookup_frequent_first(answers, members, ANSWER_COLUMNS, counts=counts)
 
     def _income_members(self) -> DataFrame:
         """Income rows for the dimensions, in which repeats do no harm."""
@@ -153,6 +180,11 @@ class StarSchema(Tables):
         _, *needed = self.fetch("unit_keys", "dim_tax_year", "dim_tax_form", "dim_tax_question")
         return self._with_unit(facts.key_tax_answers(self._answer_rows(), *needed), "tax_answers")
 
+    def _fact_tax_answers(self) -> DataFrame:
+        """Stored if the units are many: a join to them then looks for hot units first."""
+        fact = facts.TAX_ANSWERS.rows(self["keyed_tax_answers"])
+        return fact if fits_broadcast(self["dim_unit"]) else materialize(fact, "tax-fact")
+
     def _survey_answers(self) -> DataFrame:
         return facts.survey_answers(self["keyed_filings"], self._filings.questions)
 
@@ -217,7 +249,7 @@ def check_unique_keys(tables: Tables) -> None:
         raise ValueError(f"{repeated.dimension} holds the key {repeated.key} {repeated.rows} times")
 
 
-def write_fact(fact: facts.Fact, keyed: DataFrame, layer: Layer) -> dict[str, int]:
+def write_fact(fact: facts.Fact, keyed: DataFrame, layer: Layer | Build) -> dict[str, int]:
     """Write a fact of units and report its losses, which are counted during the same pass.
 
     ``lost_to_unit_mode`` counts rows that lack nothing but their unit, as happens in drop mode.
@@ -237,13 +269,30 @@ def write_fact(fact: facts.Fact, keyed: DataFrame, layer: Layer) -> dict[str, in
     return losses
 
 
-def write_star(star: StarSchema, silver: Layer) -> None:
-    """Write the dimensions, check their keys, and then write the facts against them."""
-    concurrently(star.spark, lambda name: star.store(name, silver.write), DIMENSION_KEYS)
-    check_unique_keys(silver.tables())
-    writes = [
-        lambda: write_fact(facts.INCOME, star["keyed_income"], silver),
-        lambda: write_fact(facts.TAX_ANSWERS, star["keyed_tax_answers"], silver),
-        lambda: silver.write("fact_survey", star["fact_survey"]),
-    ]
-    concurrently(star.spark, lambda write: write(), writes)
+def write_star(star: StarSchema, inputs: Mapping[str, object], build: Build) -> None:
+    """Write the dimensions, check their keys, and then write the facts against them.
+
+    ``inputs`` stands for the stage tables and the lookup. Only tables that are due get written.
+    """
+    known = {**inputs, "mode": star.mode.value}
+
+    def is_due(name: str) -> bool:
+        return build.is_due(name, {source: known.get(source) for source in SOURCES[name]})
+
+    due = list(filter(is_due, DIMENSION_KEYS))
+    concurrently(star.spark, lambda name: build.write(name, star[name]), due)
+    for name in DIMENSION_KEYS:
+        star.provide(name, build.read(name))
+    if due:
+        check_unique_keys(star.only(due))
+
+    known |= checksums(build.entries)
+    # In remap mode, codes that the dimension lacks still book under one of its units.
+    beyond_dimension = _UNIT_SOURCES if star.mode is UnitMode.REMAP else ()
+    known["unit_keys"] = [known.get(source) for source in ("dim_unit", *beyond_dimension)]
+    writes = {
+        "fact_income": lambda: write_fact(facts.INCOME, star["keyed_income"], build),
+        "fact_tax_answers": lambda: write_fact(facts.TAX_ANSWERS, star["keyed_tax_answers"], build),
+        "fact_survey": lambda: build.write("fact_survey", star["fact_survey"]),
+    }
+    concurrently(star.spark, lambda name: writes[name](), filter(is_due, writes))

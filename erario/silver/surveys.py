@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import packed, pick_sql
+from erario.operators.repair import repair
 from erario.operators.reshape import numbered_cells, stack_tables
-from erario.schemas import SURVEY, SURVEY_PLACE, question_columns
+from erario.schemas import LANDED_EDITIONS, SURVEY, SURVEY_PLACE, question_columns
 from erario.sources.tables import Tables, literal_table
 
 log = logging.getLogger(__name__)
@@ -34,12 +35,23 @@ def _fixed_columns_sql(present: Sequence[str]) -> list[str]:
     ]
 
 
+def repaired_editions(landed: DataFrame) -> DataFrame:
+    """Rows of any number of editions, as bronze gives them, with typed and completed columns."""
+    stand_ins = {**dict(zip(PLACE_NAMES, SURVEY_PLACE)), "tipomuni": "''"}
+    completed = {
+        name: F.expr(f"IF(array_contains(missing, '{name}'), string({stand_in}), {name})")
+        for name, stand_in in stand_ins.items()
+    }
+    return repair(landed, SURVEY).withColumns(completed).drop("missing")
+
+
 @dataclass(frozen=True)
 class Filings:
     """The filings of all editions in one layout.
 
     ``rows`` has the fixed columns, the ``edition``'s position and an array of ``answers``. They
-    answer the ``questions`` that start at the row's ``first_question``.
+    answer the ``questions`` that start at the row's ``first_question``. Landed editions can be
+    too many for that list, so their rows carry ``questions`` of their own.
     """
 
     rows: DataFrame
@@ -51,6 +63,10 @@ class Filings:
         nothing = {"no edition": literal_table(editions.spark, [], "anio smallint")}
         parts, questions = [], []
         for position, (name, edition) in enumerate((editions or nothing).items()):
+            if name == LANDED_EDITIONS:
+                place = {"edition": F.lit(position), "first_question": F.lit(None).cast("int")}
+                parts.append(edition.withColumns(place))
+                continue
             if "anio" not in edition.columns:
                 log.warning("Skipping %s in the survey fact: it has no year column", name)
             asked = question_columns(edition.columns)
@@ -62,16 +78,26 @@ class Filings:
                     packed(asked).alias("answers"),
                 )
             )
-            questions += [question[:NAME_WIDTH] for question in asked]
+            questions += asked
         return cls(stack_tables(parts), questions)
 
-    def answers(self, keep: Sequence[str] = ()) -> DataFrame:
+    def whole_answers(self, keep: Sequence[str] = ()) -> DataFrame:
         """One row per filing and question of its own edition; a null answer becomes ''."""
-        if not self.questions:
+        name = pick_sql(self.questions, "first_question + column_index")
+        is_asked, carried = "first_question IS NOT NULL", [*keep, "first_question"]
+        if "questions" in self.rows.columns:
+            name, is_asked = f"nvl(questions[column_index], {name})", "size(answers) > 0"
+            carried.append("questions")
+        elif not self.questions:
             raise ValueError("The survey tables have no question column")
-        asked = self.rows.filter("first_question IS NOT NULL")
-        return numbered_cells(asked, [*keep, "first_question"], "answers").selectExpr(
+        return numbered_cells(self.rows.filter(is_asked), carried, "answers").selectExpr(
+            *keep, f"{name} AS nombre_campo", "coalesce(value, '') AS valor"
+        )
+
+    def answers(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The same, cut to the widths of the question dimension."""
+        return self.whole_answers(keep).selectExpr(
             *keep,
-            f"{pick_sql(self.questions, 'first_question + column_index')} AS nombre_campo",
-            f"left(coalesce(value, ''), {VALUE_WIDTH}) AS valor",
+            f"left(nombre_campo, {NAME_WIDTH}) AS nombre_campo",
+            f"left(valor, {VALUE_WIDTH}) AS valor",
         )

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.joins import lookup
 from erario.operators.numbering import number_rows
+from erario.operators.reshape import stack_tables
 from erario.silver.stage import municipal_lines
-from erario.sources.layer import Layer
+from erario.sources.merged import MergedTable
 from erario.sources.tables import literal_table
 from erario.sources.workspace import gathered_if_tiny, materialize
 
-TABLE = "dim_unit_history"
-SCHEMA = (
-    "sec_ejec bigint, id_ejecutora bigint, ejecutora_nombre string,"
-    " first_module string, last_module string, name_changes int"
-)
+# Beside the units, the stored table has one row per merged module, with nothing else in it.
+_SCHEMA = """
+    sec_ejec bigint, id_ejecutora bigint, ejecutora_nombre string,
+    first_module string, last_module string, name_changes int, merged_module string
+"""
 
 
 def merge_module(known: DataFrame, offers: DataFrame, highest_id: int) -> DataFrame:
-    """The unit table after one module: known units are renamed, new ones take the next ids."""
+    """The units that one module offers: known ones are renamed, new ones take the next ids."""
     renames = offers.selectExpr("sec_ejec", "module_name", "ejecutora_nombre AS offered_name")
-    updated = lookup(known, renames, ["sec_ejec"]).selectExpr(
+    updated = lookup(known, renames, ["sec_ejec"], "inner").selectExpr(
         "sec_ejec",
         "id_ejecutora",
-        "coalesce(offered_name, ejecutora_nombre) AS ejecutora_nombre",
+        "offered_name AS ejecutora_nombre",
         "first_module",
-        "coalesce(module_name, last_module) AS last_module",
+        "module_name AS last_module",
         "name_changes + IF(offered_name <> ejecutora_nombre, 1, 0) AS name_changes",
     )
     arrivals = lookup(offers, known, ["sec_ejec"], "left_anti")
@@ -39,27 +40,39 @@ def merge_module(known: DataFrame, offers: DataFrame, highest_id: int) -> DataFr
         "module_name AS last_module",
         "0 AS name_changes",
     )
-    return gathered_if_tiny(updated.unionByName(inserted))
+    return updated.unionByName(inserted)
+
+
+class UnitHistory:
+    """The stored unit table. A merge stores only its own units, together with the module's name."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = MergedTable(spark, root, _SCHEMA, ["sec_ejec", "merged_module"])
 
+    def read(self) -> DataFrame:
+        return self._table.read().filter("merged_module IS NULL").drop("merged_module")
 
-def merge_new_modules(income_lines: DataFrame, layer: Layer) -> DataFrame:
-    """Merge, in name order, the modules that come after the last one in the stored table.
+    def merge_new_modules(self, income_lines: DataFrame) -> DataFrame:
+        """Merge, in name order, every module that was not merged before, and return the table.
 
-    The table is stored after every module and is its own record of progress, so a restart goes
-    on where the last run stopped.
-    """
-    known, last_module = literal_table(layer.spark, [], SCHEMA), None
-    if TABLE in layer:
-        known = layer.read(TABLE)
-        last_module = known.agg(F.max("last_module")).first()[0]
-    if last_module is not None:
-        income_lines = income_lines.filter(F.col("module_name") > last_module)
+        A restart goes on where the last run stopped. A module that arrives late is merged after
+        those that are in the table, whatever its name.
+        """
+        merged = self._table.read().selectExpr("merged_module AS module_name").dropna()
+        names = municipal_lines(income_lines).select("module_name", "sec_ejec", "ejecutora_nombre")
+        least = F.min("ejecutora_nombre").alias("ejecutora_nombre")
+        offers = names.distinct().groupBy("module_name", "sec_ejec").agg(least)
+        # Sorted, so that reading one module's offers skips the others.
+        due = lookup(offers, merged, ["module_name"], "left_anti").sort("module_name", "sec_ejec")
+        due = materialize(due, "offers").filter("sec_ejec IS NOT NULL")
 
-    names = municipal_lines(income_lines).select("module_name", "sec_ejec", "ejecutora_nombre")
-    least = F.min("ejecutora_nombre").alias("ejecutora_nombre")
-    offers = materialize(names.distinct().groupBy("module_name", "sec_ejec").agg(least), "offers")
-    offers = offers.filter("sec_ejec IS NOT NULL")
-    for (module,) in offers.select("module_name").distinct().sort("module_name").toLocalIterator():
-        offered = offers.filter(F.col("module_name") == module)
-        known = layer.write(TABLE, merge_module(known, offered, highest_id=known.count()))
-    return known
+        highest_id, stored = 0, self._table.read()
+        for (module,) in due.select("module_name").distinct().sort("module_name").toLocalIterator():
+            highest_id = max(highest_id, stored.agg(F.max("id_ejecutora")).first()[0] or 0)
+            offered = due.filter(F.col("module_name") == module)
+            keys = offered.selectExpr("sec_ejec", "string(NULL) AS merged_module")
+            known = self._table.read(among=keys)
+            note = literal_table(due.sparkSession, [{"merged_module": module}], _SCHEMA)
+            changes = stack_tables([note, merge_module(known, offered, highest_id)])
+            stored = self._table.merge(gathered_if_tiny(changes))
+        return self.read()

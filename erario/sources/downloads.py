@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import io
+import re
+from typing import BinaryIO
+from urllib.parse import quote
+
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.sources import files
@@ -11,27 +18,63 @@ _LAYOUT = r"([^/]+)/([^/]+)\.(csv|zip|json)\z"
 _NAMES = ("source_name", "module_name", "file_format")
 
 
-def _identity(path: Column, modified: Column) -> list[Column]:
-    """A file's id follows from its path and time, so every run gives it the same one."""
-    return [
-        F.xxhash64(path, modified).alias("file_id"),
-        modified.cast("timestamp_ntz").alias("downloaded_at"),
+def read_downloads(spark: SparkSession, folder: str, inline_bytes: int = 2**26) -> DataFrame:
+    """The files ``<folder>/<source>/<module>.<csv|zip|json>``, one per row.
+
+    A CSV or ZIP file above ``inline_bytes`` has its ``path`` in place of its ``content``, and the
+    executors stream it from there. A file's id follows from its path and time, so every run gives
+    it the same one.
+    """
+    pattern = f"{files.literal_glob(folder)}/*/*.{{csv,zip,json}}"
+    found = spark.read.format("binaryFile").load(pattern)
+    described = [
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("downloaded_at"),
+        *[F.regexp_extract("path", _LAYOUT, at).alias(name) for at, name in enumerate(_NAMES, 1)],
+        F.col("length").alias("file_size"),
     ]
+    # Spark skips a file by its length before reading it, but not by a condition on its path.
+    is_large = F.col("length") > inline_bytes
+    dictionaries = spark.read.format("binaryFile").load(pattern, pathGlobFilter="*.json")
+    inline = found.filter(~is_large).union(dictionaries.filter(is_large))
+    by_path = found.filter(is_large & ~F.col("path").endswith(".json")).select(*described, "path")
+    return inline.select(*described, "content").unionByName(by_path, allowMissingColumns=True)
 
 
-def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<source>/<module>.<csv|zip|json>``, one per row."""
-    pattern = f"{files.literal_glob(folder)}/*/*.{{csv,zip,json}}"
-    names = [F.regexp_extract("path", _LAYOUT, at).alias(name) for at, name in enumerate(_NAMES, 1)]
-    identity = _identity(F.col("path"), F.col("modificationTime"))
-    return spark.read.format("binaryFile").load(pattern).select(*identity, *names, "content")
-
-
-def describe_download(spark: SparkSession, path: str, *names: str) -> DataFrame:
-    """One file under the given source, module and format, with its size but not its content."""
-    modified = F.timestamp_millis(F.lit(files.modified_millis(spark, path)))
-    return spark.range(1, numPartitions=1).select(
-        *_identity(F.lit(path), modified),
-        *[F.lit(value).alias(name) for name, value in zip(_NAMES, names, strict=True)],
-        F.lit(files.size(spark, path)).cast("bigint").alias("file_size"),
-    )
+class StorageFailure(Exception):
+    """The store could not deliver a file, which says nothing about the file itself."""
+
+
+class _StoredFile(io.RawIOBase):
+    def __init__(self, file: NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """A Hadoop path on a store that Arrow reaches from a task: local, HDFS, S3, GCS or Azure."""
+    store, location = re.fullmatch(r"(\w+:(?://[^/]*)?)?(.*)", path, re.DOTALL).groups("file:")
+    return FileSystem.from_uri(store.replace("s3a:", "s3:") + quote(location))
+
+
+def open_download(path: str) -> BinaryIO:
+    system, inner = arrow_location(path)
+    return io.BufferedReader(_StoredFile(system.open_input_file(inner)), 2**22)

@@ -6,13 +6,15 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_claimed: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path. Local files get no checksum side files."""
@@ -96,6 +98,33 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         system.delete(location, True)
 
 
+def claim(path: str) -> str:
+    """Note an unused path that this process is about to create, so that ``free`` may remove it."""
+    _claimed.add(path)
+    return path
+
+
+def free(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those of the paths that this very process created, and return the other ones."""
+    paths = set(paths)
+    own = _claimed & paths
+    for path in own:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _claimed.remove(path)
+    return sorted(paths - own)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(f"Cannot move {source}: {target} is in the way")
+    system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _put_in_place(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its final name, so that readers never see half of it."""
     _, source = _locate(spark, draft)
@@ -136,7 +165,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_parquet_file(table: DataFrame, folder: str, name: str) -> None:
-    """Write a table as one snappy Parquet file. One task does it, so check the size first."""
+    """Write a table as one snappy Parquet file. One task does it."""
     spark = table.sparkSession
     with temporary_folder(spark, folder, "_draft") as draft:
         table.coalesce(1).write.parquet(draft, mode="append", compression="snappy")

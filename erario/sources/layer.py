@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.sources import files, workspace
+from erario.sources import files
 from erario.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -19,14 +18,13 @@ MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _COMPLETE = "_SUCCESS"
 _CLEARED = "_CLEARED"
-_BUILD_RECORD = "_build.json"
 
 
 class Layer:
     """Tables kept as ``<root>/<table>/v<number>/``; the highest complete version is the table.
 
     A write goes to a new version folder and counts once Spark has marked it complete. A job that
-    stops half way therefore leaves the previous table in place, and nothing is ever deleted.
+    stops half way therefore leaves the previous table in place.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -57,7 +55,8 @@ class Layer:
     def next_path(self, name: str) -> str:
         """Where the next version of a table goes. Folders of stopped writes are not reused."""
         versions = files.find(self.spark, f"{self.root}/{name}", "v[0-9]*")
-        return f"{self.root}/{name}/v{int(versions[-1][1:]) + 1 if versions else 1:08d}"
+        number = int(versions[-1][1:]) + 1 if versions else 1
+        return files.claim(f"{self.root}/{name}/v{number:08d}")
 
     def _scan(self, path: str) -> DataFrame:
         if path not in self._scans:
@@ -92,39 +91,3 @@ class Layer:
             name, newest[name], _ = marker.split("/")
         folders = [path.split("/") for path in files.find(self.spark, self.root, "*/v*")]
         return [f"{self.root}/{name}/{at}" for name, at in folders if at < newest.get(name, "")]
-
-    def register_views(self, prefix: str = "") -> None:
-        """Make every table available to SQL as a temporary view."""
-        for name, table in self.tables().items():
-            table.createOrReplaceTempView(prefix + name)
-
-    def rebuild(
-        self,
-        write_tables: Callable[[], None],
-        inputs: Mapping[str, Any],
-        *,
-        clear: bool = False,
-        skip_unchanged: bool = False,
-    ) -> bool:
-        """Write the layer's tables and, once all are there, record the inputs they came from.
-
-        With ``skip_unchanged``, do nothing and return False if those inputs are on record.
-        """
-        if clear:
-            self.clear()
-        if skip_unchanged and self.built_from() == inputs:
-            log.info("Skipping %s: its inputs have not changed", self.root)
-            return False
-        with workspace.step(self.spark):
-            write_tables()
-        record = {"inputs": inputs, "tables": self.paths(), "built_at": files.timestamp()}
-        files.write_json(self.spark, f"{self.root}/{_BUILD_RECORD}", record)
-        return True
-
-    def built_from(self) -> Mapping[str, Any] | None:
-        """The inputs of the last finished build; None if tables were written or lost since."""
-        path = f"{self.root}/{_BUILD_RECORD}"
-        if not files.exists(self.spark, path):
-            return None
-        record = files.read_json(self.spark, path)
-        return record["inputs"] if record["tables"] == self.paths() else None

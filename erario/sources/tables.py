@@ -79,9 +79,10 @@ class Tables(Mapping[str, DataFrame]):
         """Several tables, built side by side."""
         return concurrently(self.spark, self.__getitem__, names)
 
-    def store(self, name: str, write: Callable[[str, DataFrame], DataFrame]) -> None:
-        """Write a table, and from then on hand out the scan of it that ``write`` returns."""
-        self._built[name] = write(name, self[name])
+    def provide(self, name: str, table: DataFrame) -> None:
+        """From now on hand out this table, such as a scan of the stored one."""
+        with self._locks[name]:
+            self._built[name] = table
 
     def only(self, names: Iterable[str]) -> Tables:
         """Those of the named tables that exist, in the given order."""

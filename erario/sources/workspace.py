@@ -21,8 +21,6 @@ BROADCAST_LIMIT = "spark.erario.broadcastLimit"
 ONE_TASK_LIMIT = "spark.erario.oneTaskLimit"
 LIMITS = {BROADCAST_LIMIT: 10 * 1024**2, ONE_TASK_LIMIT: 2 * 1024**2}
 
-_UNKNOWN_SIZE = 2**62
-
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str] = ContextVar("step_folder")
 
@@ -92,13 +90,6 @@ def fits_one_task(table: DataFrame) -> bool:
     return _is_within(table, ONE_TASK_LIMIT)
 
 
-def bytes_per_core(table: DataFrame) -> int | None:
-    """Each core's share of a table's input files; None if their size is unknown."""
-    total = _input_bytes(table)
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return total // cores if total < _UNKNOWN_SIZE else None
-
-
 def gathered_if_tiny(table: DataFrame) -> DataFrame:
     """A tiny table in one partition, where aggregating and joining it needs no shuffle."""
     return table.coalesce(1) if fits_one_task(table) else table

@@ -26,6 +26,8 @@ SOURCE_TABLES = (
 
 
 def sample_dir(size: str = "sf0.001") -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"]) / size
 
 
@@ -115,6 +117,14 @@ def assert_matches_statement(actual: DataFrame, name: str, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def assert_result_types(actual: DataFrame, name: str) -> None:
+    """The result has the columns and types that ``result_types.txt`` gives for the query."""
+    lines = Path(__file__).with_name("result_types.txt").read_text().splitlines()
+    found = ", ".join(map(" ".join, actual.dtypes))
+    expected = dict(line.split(": ") for line in lines[1:]).get(name, found)
+    assert found == expected, f"{found} != {expected}"
+
+
 def file_times(folder: str | Path) -> dict[Path, int]:
     """Every file below a folder with its time of last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -7,15 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from erario.bronze import queries, readers
+from erario.bronze import blocks, queries
 from erario.bronze.store import BronzeStore, KnownModules
 from erario.schemas import BRONZE_TABLES
 from erario.sources.downloads import read_downloads
+from erario.sources.merged import MergedTable
 from tests.landing import ODD_FILES, all_files, archive, by_module, landed, landing_table, parse
 from tests.support import (
     assert_same_rows,
     file_times,
-    final_plan,
     rows,
     sample_table,
     write_sources,
@@ -43,8 +43,8 @@ def landing_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def store(layer) -> BronzeStore:
-    return BronzeStore(layer)
+def store(spark, tmp_path) -> BronzeStore:
+    return BronzeStore(spark, str(tmp_path / "bronze"))
 
 
 def folder_with(tmp_path: Path, files: list[dict]) -> str:
@@ -153,7 +153,7 @@ def test_a_module_reads_back_under_its_own_header(store):
         parsed, stored = parse(file["content"]), store.read_module("odd", file["module_name"])
         assert stored.dtypes == [(name, "string") for name in parsed.header]
         assert_same_rows(stored, parsed.rows)
-    part = next(Path(store.layer.root).glob("loads/*/kind=row/*/part-*"))
+    part = next(Path(store.root).glob("loads/*/kind=row/*/part-*"))
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
 
 
@@ -175,49 +175,59 @@ def test_a_restart_loads_the_rest_and_nothing_twice(store, monkeypatch):
     files = [landed(1, "tax_years_a", b"x\n1\n"), landed(2, "tax_years_b", b"x\n2\n")]
     ingest(store, files[:1], KnownModules.SKIP)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(store.layer, "write", lambda *_: 1 / 0)
+        patch.setattr(MergedTable, "merge", lambda *_: 1 / 0)
         ingest(store, files, KnownModules.SKIP)
     assert rows(store.read_table("tax_years", ["x"])) == [("tax_years_a", "1")]
 
     assert rows(ingest(store, files, KnownModules.SKIP).entries.select("file_id")) == [(2,)]
     assert rows(store.read_table("tax_years", ["x"]).select("x")) == [("1",), ("2",)]
-    before = file_times(store.layer.root)
+    before = file_times(store.root)
     assert ingest(store, files, KnownModules.SKIP).entries.isEmpty()
-    assert file_times(store.layer.root) == before
+    assert file_times(store.root) == before
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_one_large_file_is_split_by_several_tasks(store):
+def test_one_large_file_is_split_by_several_tasks(store, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 10_000)
     content = b"n\n" + b"".join(b"%d\n" % number for number in range(20_000))
     assert ingest(store, [landed(1, "tax_years_big", content)]).entries.first().row_count == 20_000
-    assert len(list(Path(store.layer.root).glob("loads/*/kind=row/*/part-*"))) > 2
+    assert len(list(Path(store.root).glob("loads/*/kind=row/*/part-*"))) > 2
 
 
-def test_a_load_far_larger_than_any_file_needs_no_shuffle(spark, landing_dir, monkeypatch):
-    files = spark.read.parquet(f"{landing_dir}/landing_files.parquet").filter("file_format = 'csv'")
-    dealt_out = readers.read_csv(files)
-    monkeypatch.setattr(readers, "MAX_FILE_BYTES", 1)
-    assert "Exchange" not in final_plan(readers.read_csv(files))
-    assert_same_rows(readers.read_csv(files), dealt_out)
+TEXTS = {
+    "utf8": b'\xef\xbb\xbf\r\n"a;x";b;c\r\n' + "ñ;NA;😀\r\n\r\n1\n".encode() * 50,
+    "windows": b"a,b\n" + b"1,2\n" * 200 + b"\xf1,\x80",
+    "long_lines": b"\n" * 150 + b"h" * 250 + b"\n" + b"x" * 500 + b"\ny",
+}
 
 
-@pytest.mark.parametrize(
-    "content",
-    [
-        b'\xef\xbb\xbf\r\n"a;x";b\r\n' + "ñ;NA\r\n\r\n1\n".encode() * 50,
-        b"a,b\n" + b"1,2\n" * 200 + b"\xf1,\x80",
-        b"",
-    ],
-    ids=["utf-8", "windows", "empty"],
-)
-def test_a_file_read_in_splits_equals_one_read_whole(store, configure, tmp_path, content):
-    configure({"spark.sql.files.maxPartitionBytes": "100"})
-    (tmp_path / "large.csv").write_bytes(content)
-    entry = store.ingest_large_csv(str(tmp_path / "large.csv"), "odd", "large").entries.first()
-    parsed = parse(content)
-    assert (entry.charset, entry.header) == (parsed.charset, parsed.header)
-    assert (entry.dropped_rows, entry.file_size) == (parsed.dropped, len(content))
-    assert_same_rows(store.read_module("odd", "large"), parsed.rows)
+@pytest.mark.parametrize("inline_bytes", [0, 10**6], ids=["streamed", "inline"])
+def test_files_and_members_of_many_blocks_equal_a_whole_read(
+    spark, store, tmp_path, monkeypatch, inline_bytes
+):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 33)
+    monkeypatch.setattr(blocks, "SPLIT_BYTES", 100)
+    source = tmp_path / "down loads" / "odd"
+    source.mkdir(parents=True)
+    for name, content in TEXTS.items():
+        (source / f"{name}.csv").write_bytes(content)
+    packed = archive({f"{name}.csv": content for name, content in TEXTS.items()})
+    (source / "100% ñ.zip").write_bytes(packed)
+    # Made up for the test: one archive is wrong in its very last member, and one is no archive.
+    (source / "damaged.zip").write_bytes(packed.replace(b"x\ny", b"x\nz"))
+    (source / "tiny.zip").write_bytes(b"PK")
+
+    load = store.ingest(read_downloads(spark, str(source.parent), inline_bytes))
+    assert rows(load.unreadable.select("module_name")) == [("damaged",), ("tiny",)]
+    entries = load.entries.collect()
+    assert len(entries) == 2 * len(TEXTS)
+    for entry in entries:
+        content = TEXTS[entry.member_name.removesuffix(".csv") or entry.module_name]
+        parsed = parse(content)
+        assert (entry.charset, entry.header) == (parsed.charset, parsed.header)
+        assert (entry.dropped_rows, entry.file_size) == (parsed.dropped, len(content))
+        stored = store.read_module("odd", entry.module_name, entry.member_name)
+        assert_same_rows(stored, parsed.rows)
 
 
 def test_files_are_ingested_from_a_download_folder(spark, store, tmp_path):
@@ -246,12 +256,11 @@ def test_schema_drift(spark, tmp_path):
     ]
 
 
-def test_table_inventory(spark, untidy_dir, empty_dir):
-    expected = []
+@pytest.mark.parametrize("fixture", ["untidy_dir", "empty_dir"])
+def test_table_inventory(spark, request, fixture):
+    expected, folder = [], request.getfixturevalue(fixture)
     for name in BRONZE_TABLES:
-        path = Path(untidy_dir) / f"{name}.parquet"
+        path = Path(folder) / f"{name}.parquet"
         metadata = pq.read_metadata(path)
         expected.append((name, metadata.num_columns, metadata.num_rows, 1, path.stat().st_size))
-    assert_same_rows(queries.bronze_table_inventory(spark, untidy_dir), expected)
-    empty = [(name, width, 0, 0, 0) for name, width, *_ in expected]
-    assert_same_rows(queries.bronze_table_inventory(spark, empty_dir), empty)
+    assert_same_rows(queries.bronze_table_inventory(spark, folder), expected)

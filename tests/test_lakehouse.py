@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,22 +9,26 @@ import pytest
 
 from erario import cli
 from erario.gold.export import MANIFEST, export_gold
-from erario.gold.marts import GOLD_TABLES
+from erario.gold.marts import GOLD_TABLES, MARTS, control_totals
 from erario.plans import queries
 from erario.plans.lakehouse import Lakehouse
 from erario.schemas import BRONZE_TABLES
+from erario.silver import star
 from erario.silver.star import PUBLISHED_TABLES
 from erario.sources.layer import Layer
 from erario.statements import has_statement
-from tests.landing import landed, landed_rows, landing_table
+from tests.landing import archive, landed, landed_rows, landing_table
 from tests.odd_rows import ODD_ROWS
 from tests.support import (
     assert_matches_statement,
+    assert_result_types,
     assert_same_rows,
     file_times,
+    income_line,
     rows,
     run_statement,
     sample_table,
+    tables_of,
     write_sources,
 )
 
@@ -38,7 +43,7 @@ def enlarged_sources(folder: Path, known: set[tuple] = frozenset()) -> str:
 def lakehouse(spark, untidy_dir, tmp_path, monkeypatch) -> Lakehouse:
     """An empty lakehouse, which the queries then use instead of one in the work space."""
     empty = Lakehouse(spark, untidy_dir, str(tmp_path / "lake"))
-    monkeypatch.setattr(queries, "new_lakehouse", lambda *_: empty)
+    monkeypatch.setattr(queries, "new_lakehouse", lambda *_, **__: empty)
     return empty
 
 
@@ -51,11 +56,14 @@ def test_a_full_run_equals_the_rules_applied_to_the_enlarged_tables(spark, lakeh
     enlarged = enlarged_sources(tmp_path / "enlarged")
     assert_matches_statement(result, "drop_mode_income_by_category", enlarged)
     assert_matches_statement(lakehouse.quality.scores(), "quality_profile_run", enlarged)
-    formats = lakehouse.bronze.manifest().select("file_format").distinct()
+    assert_result_types(result, "lakehouse_full_run")
+    summary = json.loads(Path(lakehouse.quality.folder, "summary_all.json").read_text())
+    assert summary["tables_profiled"] == 8 + lakehouse.module_quality.read().count()
+    formats = lakehouse.module_quality.read().select("kind").distinct()
     assert rows(formats) == [("csv",), ("json",), ("zip",)]
     assert (len(lakehouse.stage.paths()), len(lakehouse.silver.paths())) == (8, 18)
 
-    layers = (lakehouse.bronze.layer, lakehouse.stage, lakehouse.silver, lakehouse.gold)
+    layers = (lakehouse.bronze, lakehouse.stage, lakehouse.silver, lakehouse.gold)
     before = [file_times(layer.root) for layer in layers]
     cli.main([lakehouse.source_dir, str(tmp_path / "lake"), "--mode", "drop", "--incremental"])
     assert [file_times(layer.root) for layer in layers] == before
@@ -101,37 +109,113 @@ def test_stored_and_exported_tables_hold_what_their_statements_say(spark, lakeho
 
 
 def test_only_stages_with_a_reason_are_rebuilt(spark, lakehouse):
-    def deliver(file_id: int, year: bytes) -> None:
-        files = landing_table([landed(file_id, "tax_years_new", b"ANO_APLICACION\n" + year)])
-        lakehouse.ingest(spark.createDataFrame(files), formats=["csv"])
-
-    deliver(1, b"2040")
+    deliver(lakehouse, landed(1, "tax_years_new", b"ANO_APLICACION\n2040"))
     assert lakehouse.build_stage(skip_unchanged=True) == list(BRONZE_TABLES)
     entry = lakehouse.stage.manifest().filter("entry_name = 'tax_years'").first()
     assert entry.row_count == lakehouse.stage.read("tax_years").count()
     assert entry.bronze_row_count_total == 1 and entry.file_size > 0
 
-    deliver(2, b"2041")
+    deliver(lakehouse, landed(2, "tax_years_new", b"ANO_APLICACION\n2041"))
     lakehouse.stage.clear(keep=set(BRONZE_TABLES) - {"tax_forms"})
     assert lakehouse.build_stage(skip_unchanged=True) == ["tax_forms", "tax_years"]
     new_years = lakehouse.stage.read("tax_years").filter("ano_aplicacion IN (2040, 2041)")
     assert rows(new_years) == [(2041, None, None)]
 
 
-def test_a_clean_rebuild_keeps_the_stage_tables_and_the_ids(lakehouse, configure):
-    lakehouse.build_silver("remap")
-    first, staged = lakehouse.silver.tables(), file_times(lakehouse.stage.root)
-    assert_matches_statement(first["fact_income"], "fact_income_remap", lakehouse.source_dir)
-    lakehouse.silver.write("left_over", first["dim_time"])
-
-    configure({"spark.sql.shuffle.partitions": "1"})
+def deliver(lakehouse: Lakehouse, *files: dict) -> None:
+    formats = sorted({file["file_format"] for file in files})
+    lakehouse.ingest(lakehouse.spark.createDataFrame(landing_table(list(files))), formats=formats)
+
+
+def update(lakehouse: Lakehouse) -> list[str]:
+    lakehouse.build_stage(skip_unchanged=True)
+    changed = lakehouse.build_star("legacy", skip_unchanged=True)
+    return changed + lakehouse.build_gold(skip_unchanged=True)
+
+
+def as_csv(record: dict) -> bytes:
+    return f"{','.join(record)}\n{','.join(record.values())}\n".encode()
+
+
+def test_updates_touch_only_what_changed_and_publish_all_or_nothing(
+    lakehouse, tmp_path, monkeypatch, caplog
+):
+    assert len(update(lakehouse)) == 26
+    form = {"formulario_id": "3", "titulo": "A NEW TITLE"}
+    deliver(lakehouse, landed(1, "tax_forms_new", as_csv(form)))
+    written = set(file_times(tmp_path))
+    assert update(lakehouse) == ["dim_tax_form", "mart_property_tax"]
+    new_parts = [str(path) for path in set(file_times(tmp_path)) - written]
+    assert not [path for path in new_parts if "income" in path or "survey" in path]
+
+    # The lowest unit code so far, which moves the id of every other unit.
+    lines = [income_line(sec_ejec="-7", monto_recaudado=amount) for amount in ("5", "6", "7")]
+    old, new = {"a.csv": lines[0]}, {"a.csv": lines[1], "b.csv": dict(reversed(lines[2].items()))}
+    for file_id, members in enumerate([old, new], 2):
+        zipped = archive({name: as_csv(line) for name, line in members.items()})
+        unused = landed(file_id + 10, "other", zipped, "zip")
+        deliver(lakehouse, landed(file_id, "income_lines_new", zipped, "zip"), unused)
+    assert "2 archive members feed no stage table" in caplog.text
+
+    units = lakehouse.silver.path("dim_unit")
+    published = lakehouse.silver.record(), file_times(units)
+    for failing_step in ("check_unique_keys", "write_fact"):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(star, failing_step, lambda *_: 1 / 0)
+            update(lakehouse)
+        assert (lakehouse.silver.record(), file_times(units)) == published
+
+    changed = update(lakehouse)
+    assert "mart_income_geo" in changed and "dim_survey_value" not in changed
+    added = {"tax_forms": [form], "income_lines": lines[1:]}
+    enlarged = {name: ODD_ROWS[name] + added.get(name, []) for name in ODD_ROWS}
+    enlarged = write_sources(tmp_path / "enlarged", enlarged)
+    for name in MARTS:
+        assert_matches_statement(lakehouse.gold.read(name), name, enlarged)
+    by_year = control_totals(lakehouse.gold.tables().only(MARTS), "anio")
+    assert_matches_statement(by_year, "mart_totals_by_year", enlarged)
+
+
+def test_republishing_keeps_paths_and_totals_and_stores_each_table_once(spark, lakehouse, tmp_path):
+    result = queries.lakehouse_republish(spark, lakehouse.source_dir)
+    gold = result.filter("layer = 'gold'")
+    gold = gold.selectExpr("table_name", "rows_before AS row_count", "control_total")
+    assert_matches_statement(gold, "gold_build", lakehouse.source_dir)
+    assert_result_types(result, "lakehouse_republish")
+    found = result.collect()
+    assert len(found) == 26 and lakehouse.superseded() == []
+    for row in found:
+        path = tmp_path / "lake" / row.layer / row.table_name
+        assert row.rows_after == len(pq.read_table(path))
+        assert row.stored_bytes == sum(file.stat().st_size for file in file_times(path))
+
+    staged = file_times(lakehouse.stage.root)
     lakehouse.build_silver("remap", clear=True, skip_unchanged=True)
     assert file_times(lakehouse.stage.root) == staged
-    second = lakehouse.silver.tables()
-    assert sorted(second) == sorted(PUBLISHED_TABLES)
-    for name in PUBLISHED_TABLES:
-        assert second[name].inputFiles() != first[name].inputFiles()
-        assert_same_rows(second[name], first[name])
+    assert len(lakehouse.superseded()) == len(PUBLISHED_TABLES)
+    by_path = spark.sql(f"SELECT * FROM parquet.`{tmp_path}/lake/silver/fact_income`")
+    assert_matches_statement(by_path, "fact_income_remap", lakehouse.source_dir)
+
+
+def test_each_survey_edition_brings_its_own_questions(spark, tmp_path, caplog):
+    place = {"anio": "2021", "ccdd": "1", "ccpp": "2", "ccdi": "3"}
+    third = "Año,CCDD,ccpp,ccdi,ccdi,P021,nueva\n2030,1,2,3,9,SI,1.5\n2030.0,01,2,3,9,SI,1.5\n"
+    third += "2030,1,2,4,9,,2\n"
+    files = [
+        landed(1, "survey_2030", third.encode()),
+        landed(2, "survey_late_copy", b"anio,ccdd,ccpp,ccdi,nueva\n2030,1,2,3,1.5\n"),
+        landed(3, "survey_undated", b"ccdd,ccpp,ccdi,nueva\n1,2,3,1\n"),
+        landed(4, "survey_silent", b"anio,ccdd,ccpp,ccdi\n2031,1,2,3\n"),
+    ]
+    added = {"survey_early": [{**place, "p021": "1"}], "landing_files": files}
+    found = queries.survey_editions_build(spark, write_sources(tmp_path, added, sample_rows=False))
+    assert rows(found.filter("anio > 2021 OR nombre_campo IN ('p021', 'nueva')")) == [
+        (2021, "p021", 1, 1, 1, 1, Decimal("1.00")),
+        (2030, "P021", 2, 2, 2, 1, None),
+        (2030, "nueva", 3, 2, 2, 0, Decimal("5.00")),
+    ]
+    assert "no year column and give no facts: survey_undated" in caplog.text
+    assert_result_types(found, "survey_editions_build")
 
 
 def test_the_category_list_may_be_a_csv_file(spark, tmp_path):
@@ -151,7 +235,7 @@ def test_updated_categories_become_the_lookup(lakehouse):
 def test_a_layer_refuses_to_run_before_the_one_below(lakehouse):
     with pytest.raises(FileNotFoundError, match="no finished silver layer"):
         lakehouse.build_gold()
-    with pytest.raises(FileNotFoundError, match="no gold layer"):
+    with pytest.raises(FileNotFoundError, match="no finished gold layer"):
         lakehouse.export()
 
 
@@ -162,32 +246,21 @@ def test_a_failing_layer_stops_the_run(lakehouse, monkeypatch):
     assert not lakehouse.stage.paths()
 
 
-def test_an_export_replaces_files_and_copes_with_odd_tables(spark, layer, tmp_path, caplog):
-    folder = tmp_path / "export"
-    layer.write("gold_years", spark.range(0))
-    layer.write("gold_calendar", spark.range(2))
-    export_gold(layer, str(folder))
+@pytest.mark.parametrize("clear", [False, True])
+def test_a_second_export_leaves_only_current_files(spark, tmp_path, caplog, clear):
+    first = tables_of(spark, gold_calendar=spark.range(2), mart_survey=spark.range(1))
+    export_gold(first, str(tmp_path))
+    repeats = spark.range(9, numPartitions=3).selectExpr("id % 3 AS id")
+    gold = tables_of(spark, gold_calendar=repeats, gold_years=spark.range(0))
+    counts = export_gold(gold, str(tmp_path), clear=clear).select("file_name", "row_count")
     assert "Skipping mart_survey" in caplog.text
-    assert pq.read_table(folder / "gold_years.parquet").to_pydict() == {"id": []}
-
-    layer.write("gold_calendar", spark.range(9, numPartitions=3).selectExpr("id % 3 AS id"))
-    counts = export_gold(layer, str(folder)).select("table_name", "row_count")
-    assert rows(counts) == [("gold_calendar", 9), ("gold_years", 0)]
-    assert len(list(folder.iterdir())) == 3
-    assert "exported_at" in json.loads((folder / MANIFEST).read_text())
-
-
-def test_a_table_too_large_for_one_file_is_listed_by_its_folder(spark, layer, tmp_path):
-    layer.write("mart_survey", spark.range(50))
-    entry = export_gold(layer, str(tmp_path / "export"), max_file_bytes=10).first()
-    assert (entry.file_name, entry.row_count, entry.path) == (None, 50, layer.path("mart_survey"))
-
 
-def test_a_clean_export_starts_from_an_empty_folder(spark, layer, tmp_path):
-    layer.write("gold_years", spark.range(1))
-    paths = [export_gold(layer, str(tmp_path), clean=True).first().path for _ in range(2)]
-    assert paths[0] != paths[1]
-    assert len(list(Path(paths[1]).parent.iterdir())) == 2
+    expected = [("gold_calendar.parquet", 9), ("gold_years.parquet", 0)]
+    listed = json.loads((tmp_path / MANIFEST).read_text())["tables"]
+    assert rows(counts) == expected
+    assert [(entry["file_name"], entry["row_count"]) for entry in listed] == expected
+    stored = [(path.name, pq.read_table(path)) for path in sorted(tmp_path.glob("*.parquet"))]
+    assert [(name, len(table["id"])) for name, table in stored] == expected
 
 
 def test_the_command_line_has_no_default_unit_mode(capsys):

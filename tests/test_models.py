@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import math
 import random
 from decimal import Decimal
@@ -145,3 +146,11 @@ def test_fewer_municipalities_than_segments(spark, layer):
 )
 def test_models_on_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_model_reports_are_stored(spark, tmp_path):
+    for query in (queries.unit_category_model, queries.income_forecast):
+        query(spark, str(sample_dir()), report_dir=str(tmp_path))
+    stored = {path.stem: json.loads(path.read_text()) for path in tmp_path.iterdir()}
+    assert 0 <= stored["unit_category_model"]["accuracy"] <= 1
+    assert stored["income_forecast"]["forecast_error"] > 0

@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from erario.quality import checks, queries, sketches
-from erario.quality.reports import QualityReports
+from erario.bronze.store import BronzeStore
+from erario.quality import checks, modules, queries, sketches
+from erario.quality.reports import QualityReports, table_report
 from erario.quality.rules import CRITERIA, is_numeric
+from tests.landing import archive, landed, landing_table
 from tests.support import file_times, final_plan, frame, rows, run_statement, tables_of
 
 
@@ -37,6 +39,14 @@ def test_accuracy_on_outliers_constants_and_few_values(spark):
     ]
 
 
+def test_accuracy_survives_extreme_values(spark):
+    table = frame(spark, monto=["1"] * 19 + ["1e200"], saldo=["0"] * 19 + ["1e-200"])
+    scored = checks.accuracy(checks.ValueCounts.of({"t": table}, is_numeric)).sort("column_name")
+    for found, extreme in zip(scored.collect(), [1e200, 1e-200], strict=True):
+        assert (found.outliers, found.score) == (1, 95)
+        assert (found.mean / extreme, found.stddev / extreme) == pytest.approx((0.05, 0.05**0.5))
+
+
 def test_optional_columns_are_scored_only_if_there_are_no_others(spark):
     sparse = ["x"] + [None] * 9
     tables = {"mixed": frame(spark, a=sparse, b=["x"] * 10), "sparse": frame(spark, a=sparse)}
@@ -52,6 +62,7 @@ def test_all_value_checks_share_one_scan(spark, untidy_dir):
     on_values = ["accuracy", "consistency", "reasonableness", "timeliness", "validity"]
     assert final_plan(checks.scored_checks({"income": income}, on_values)).count("FileScan") == 1
     assert final_plan(checks.timeliness({"income": income})).count("FileScan") == 1
+    assert final_plan(checks.scored_checks({"income": income})).count("FileScan") == 3
 
 
 def test_a_resumed_profile_leaves_finished_reports_alone(spark, reports):
@@ -79,6 +90,50 @@ def test_a_failing_criterion_scores_zero_and_the_rest_go_on(spark, reports, monk
     assert (summary["average_score"], summary["tables_passed"]) == (87.5, 1)
     assert "&lt;disk on fire&gt;" in Path(reports.folder, "summary.html").read_text()
 
+    monkeypatch.undo()
+    tables = tables_of(spark, only=frame(spark, x=["1"]))
+    assert reports.profile(tables, skip_existing=True) == ["only"]
+    assert reports.read().first().overall_score == 100
+
+
+def test_modules_score_together_as_each_does_alone(spark, layer, tmp_path, monkeypatch):
+    amounts = "".join(f"{2020 + at};1;{at};;0101{at}\n" for at in range(19))
+    dirty = f"Año;MONTO;ccdd;tipo;ubigeo\n{amounts}x;1e200;-1;  ;\n".encode()
+    wide = ",".join(f"monto{at}" for at in range(11)) + "\n" + ("1," * 10 + "1\n") * 20
+    members = {"a.csv": f"{wide}{'1,' * 10}-99".encode(), "b.csv": b"id,x\n", "c.csv": b""}
+    # Made up for the test: the last archive is damaged.
+    files = [
+        landed(1, "m_dirty", dirty),
+        landed(2, "m_members", archive(members), "zip"),
+        landed(3, "m_twice", b"id,id\n1,\n"),
+        landed(4, "m_words", b'{"records": [{"variable": "v", "tipo_dato": ""}]}', "json"),
+        landed(5, "m_no_words", b"{}", "json"),
+        landed(6, "m_damaged", b"PK", "zip"),
+    ]
+    store, reports = BronzeStore(spark, str(tmp_path / "bronze")), modules.ModuleReports(layer)
+    store.ingest(spark.createDataFrame(landing_table(files)))
+    with monkeypatch.context() as patch:
+        patch.setattr(modules, "_uniqueness", lambda *_: spark.sql("SELECT no_such_column"))
+        reports.profile(store)
+    failed = reports.read().filter("module_name = 'm_twice'").first()
+    assert (failed.uniqueness, failed.integrity, failed.column_count) == (0, 50, 2)
+
+    reports.profile(store, skip_existing=True)
+    found = {(row.module_name, row.member_name): row for row in reports.read().collect()}
+    assert found.pop(("m_twice", "")).uniqueness == 100
+    assert found.pop(("m_members", "c.csv")).column_count == 0
+    assert len(found) == 4
+    for (module, member), report in found.items():
+        alone = table_report(module, store.read_module("m", module, member).drop("resource_id"))
+        expected = [criterion["score"] for criterion in alone["criteria"]]
+        assert [report[name] for name in CRITERIA] == pytest.approx(expected)
+        assert report.column_count == alone["column_count"]
+        assert len(report.checks) == sum(criterion["checks"] for criterion in alone["criteria"])
+
+    monkeypatch.setattr(modules, "module_reports", lambda *_: pytest.fail("profiled again"))
+    reports.profile(store, skip_existing=True)
+    assert reports.read().count() == 6
+
 
 def test_cardinalities_are_within_five_percent(spark):
     columns = {

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from erario.silver import facts, queries, stage, unit_history
+from erario.gold import marts
+from erario.operators import joins
+from erario.silver import conflicts, facts, queries, stage, unit_history
 from erario.silver.quarantine import quarantine_rejects
 from erario.silver.star import DirectStarSchema, check_unique_keys, write_fact
 from erario.silver.surveys import Filings
@@ -100,7 +102,8 @@ def test_the_income_fact_parses_once_and_shuffles_no_names(spark, untidy_dir, co
     assert not re.search(r"Filter .*RLIKE", plan)
 
 
-def test_unit_history_resumes_after_a_stop(spark, layer, monkeypatch):
+def test_unit_history_resumes_after_a_stop_and_takes_late_modules(spark, tmp_path, monkeypatch):
+    history = unit_history.UnitHistory(spark, str(tmp_path))
     offers = map(str.split, ["m1 9 A", "m2 9 B", "m2 5 C", "m3 9 B", "m3 1 D"])
     income = text_frame(
         spark,
@@ -117,12 +120,46 @@ def test_unit_history_resumes_after_a_stop(spark, layer, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
         patch.setattr(unit_history, "merge_module", fail_on_third)
-        unit_history.merge_new_modules(income, layer)
-    stopped = layer.read(unit_history.TABLE).drop("ejecutora_nombre")
+        history.merge_new_modules(income)
+    stopped = history.read().drop("ejecutora_nombre")
     assert rows(stopped) == [(5, 2, "m2", "m2", 0), (9, 1, "m1", "m2", 1)]
 
-    finished = unit_history.merge_new_modules(income, layer).drop("ejecutora_nombre")
+    finished = history.merge_new_modules(income).drop("ejecutora_nombre")
     assert rows(finished) == [(1, 3, "m3", "m3", 0), (5, 2, "m2", "m2", 0), (9, 1, "m1", "m3", 1)]
-    before = file_times(layer.root)
-    unit_history.merge_new_modules(income, layer)
-    assert file_times(layer.root) == before
+    before = file_times(tmp_path)
+    history.merge_new_modules(income)
+    assert file_times(tmp_path) == before
+
+    late = text_frame(spark, [income_line(module_name="m0", sec_ejec="2")])
+    merged = history.merge_new_modules(income.union(late)).filter("sec_ejec = 2")
+    assert rows(merged.select("id_ejecutora", "first_module")) == [(4, "m0")]
+
+
+def test_filings_conflict_beyond_the_width_of_the_dimension(spark):
+    one, other = "q" * 100 + "1", "q" * 100 + "2"
+    filing = {"anio": "2021", "idmunici": "7", one: "yes"}
+    edition = text_frame(spark, [{**filing, other: "x" * 300 + last} for last in "ab"])
+    found = conflicts.conflicting_filings(Filings.of(tables_of(spark, survey_early=edition)))
+    assert rows(found) == [("7", 2021, other, 2, "x" * 300 + "a", "x" * 300 + "b")]
+
+
+def test_name_conflicts_cover_classes_and_the_unknown_member(spark):
+    changes = {"sector_nombre": "OTRO", "subgenerica_nombre": None, "especifica_det_nombre": "A"}
+    lines = [income_line(sector="0"), *[income_line(sector="0", **changes)] * 2]
+    assert rows(conflicts.conflicting_names(stage.municipal_lines(text_frame(spark, lines)))) == [
+        ("especifica", "1.1", 2, "NOMBRE / A", "NOMBRE / A", 3),
+        ("generica", "1.1.1", 2, "NOMBRE / NOMBRE / NOMBRE", "NOMBRE / ? / NOMBRE", 3),
+        ("sector", "0", 2, "Desconocido", "OTRO", 3),
+    ]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_large_facts_are_not_computed_again_to_find_their_hot_keys(spark, untidy_dir, monkeypatch):
+    probed, probe = [], joins._frequent_keys
+    monkeypatch.setattr(joins, "_frequent_keys", lambda *two: probed.append(two) or probe(*two))
+    star = DirectStarSchema(read_tables(spark, untidy_dir), UnitMode.LEGACY)
+    star.fetch("fact_survey", "fact_tax_answers")
+    marts.property_tax(star)
+    assert not [keys for _, keys in probed if "valor" in keys]
+    (tax_fact,) = [table for table, keys in probed if keys == ["id_ejecutora"]]
+    assert "Exchange" not in final_plan(tax_fact)

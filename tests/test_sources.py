@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from erario.sources import files, workspace
+from erario.sources.merged import MergedTable
+from erario.sources.published import PublishedLayer
 from erario.sources.tables import Tables, concurrently, read_tables
-from tests.support import file_times, rows, text_table
+from tests.support import file_times, frame, rows, text_table
 
 
 def test_a_write_replaces_the_table_but_not_for_those_reading_it(spark, layer):
@@ -38,15 +40,64 @@ def test_clearing_withdraws_tables_and_deletes_nothing(spark, layer):
         layer.read("old")
 
 
-def test_a_rebuild_is_skipped_only_if_inputs_and_tables_are_on_record(spark, layer):
-    def write():
+def publish(layer: PublishedLayer, sizes: dict[str, int], inputs: int = 0, **options) -> list[str]:
+    def write(build) -> None:
+        for name, size in sizes.items():
+            if build.is_due(name, {"size": size, "other": inputs}):
+                build.write(name, layer.spark.range(10 // size, numPartitions=1))
+
+    return layer.rebuild(write, **options)
+
+
+def at_fixed_paths(layer: PublishedLayer) -> dict[str, int]:
+    return {path.name: len(pq.read_table(path)) for path in Path(layer.root).glob("[!_]*")}
+
+
+def test_a_build_keeps_the_paths_and_only_the_tables_that_changed(spark, tmp_path):
+    layer = PublishedLayer(spark, str(tmp_path))
+    assert publish(layer, {"a": 1, "b": 2, "gone": 5}) == ["a", "b", "gone"]
+    layer.register_views("published_")
+    untouched = file_times(tmp_path / "a")
+    assert publish(layer, {"a": 1, "b": 20}, reuse=True) == ["b"]
+    assert publish(layer, {"a": 1, "b": 20}, inputs=1, reuse=True) == []
+    assert file_times(tmp_path / "a") == untouched
+    assert at_fixed_paths(layer) == {"a": 10, "b": 0} and spark.table("published_b").isEmpty()
+    assert publish(layer, {"a": 1, "b": 20}, inputs=1) == ["a", "b"]
+
+
+def test_a_stopped_build_shows_all_of_its_tables_or_none(spark, tmp_path, monkeypatch):
+    layer, move, moves = PublishedLayer(spark, str(tmp_path)), files.move, iter([1, 1, 1, 0])
+    publish(layer, {"a": 1, "b": 1})
+    with pytest.raises(ZeroDivisionError):
+        publish(layer, {"a": 2, "b": 0})
+    assert at_fixed_paths(layer) == {"a": 10, "b": 10}
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "move", lambda *given: 1 / next(moves) and move(*given))
+        publish(layer, {"a": 5, "b": 5})
+    assert [table.count() for table in layer.tables().values()] == [2, 2]
+    assert files.free(spark, layer.superseded()) == []
+    assert publish(layer, {"a": 5, "b": 5}, reuse=True) == []
+    assert at_fixed_paths(layer) == {"a": 2, "b": 2}
+    assert layer.stored_bytes("a") == files.size(spark, layer.path("a"))
+
+
+def test_only_folders_that_this_process_made_are_freed(spark, layer):
+    foreign = Path(layer.root, "numbers", "v00000001")
+    foreign.mkdir(parents=True)
+    for _ in range(2):
         layer.write("numbers", spark.range(1))
+    assert files.free(spark, layer.superseded()) == [str(foreign)]
+    assert sorted(path.name for path in foreign.parent.iterdir()) == ["v00000001", "v00000003"]
+
 
-    assert layer.rebuild(write, {"source": 1}, skip_unchanged=True)
-    assert not layer.rebuild(write, {"source": 1}, skip_unchanged=True)
-    assert layer.rebuild(write, {"source": 2}, skip_unchanged=True)
-    write()
-    assert layer.built_from() is None
+def test_a_merge_replaces_all_rows_of_its_keys(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "key string, n bigint", ["key"], fan_in=2)
+    for at, keys in enumerate([["a", "a", "b", None], ["a", None], ["c", "c", "b"]]):
+        table.merge(frame(spark, key=keys, n=[at] * len(keys)))
+    assert rows(table.read()) == [("a", 1), ("b", 2), ("c", 2), ("c", 2), (None, 1)]
+    assert rows(table.read(among=frame(spark, key=["b", None]))) == [("b", 2), (None, 1)]
+    assert len(table.superseded()) == 1
 
 
 def test_source_tables_have_the_columns_of_all_their_files(spark, tmp_path):
