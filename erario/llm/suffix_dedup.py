@@ -73,9 +73,13 @@ class _Shape:
 
     @property
     def entry(self) -> np.dtype:
-        """What travels with a suffix. Its windows start ``near`` to ``far`` bytes before it."""
+        """What travels with a suffix. Its windows start ``near`` to ``far`` bytes before it.
+
+        In periodic text it also stands for its repeats over the next ``repeats`` bytes.
+        """
+        places = [("anchor", "<i4"), ("repeats", "<i4")]
         small = [(name, "u1") for name in ("near", "far", "shared")]
-        return np.dtype([*_ROW, ("anchor", "<i4"), *small, ("before", "u1", (self.reach,))])
+        return np.dtype([*_ROW, *places, *small, ("before", "u1", (self.reach,))])
 
     @property
     def suffix(self) -> np.dtype:
@@ -98,7 +102,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _anchors(data: np.ndarray, bounds: np.ndarray, shape: _Shape) -> Iterator[np.ndarray]:
     """The anchors of concatenated texts, a stretch at a time.
 
-    Each stretch is five rows: text, seed hash, anchor, and start of the first and last window.
+    Each stretch has five columns: text, seed hash, anchor, and start of the first and last window.
     """
     for low in range(0, len(data) - shape.window + 1, _WINDOWS_AT_ONCE):
         stretch = data[low : low + _WINDOWS_AT_ONCE + shape.window - 1]
@@ -111,15 +115,13 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, shape: _Shape) -> Iterator[np
         first = np.maximum(low + runs[:-1], bounds[row])
         last = np.minimum(low + runs[1:] - 1, bounds[row + 1] - shape.window)
         seed = arrays.mix(seeds[at]).view(np.int64)
-        yield np.stack([row, seed, low + at, first, last])[:, first <= last]
-
-
-def _all_anchors(data: np.ndarray, bounds: np.ndarray, shape: _Shape) -> np.ndarray:
-    return np.hstack([np.empty((5, 0), np.int64), *_anchors(data, bounds, shape)])
+        yield np.column_stack([row, seed, low + at, first, last])[first <= last]
 
 
 def _distinct_seeds(shape: _Shape, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    row, seed, *_ = _all_anchors(*arrays.from_binary(texts), shape)
+    found = (some[:, :2] for some in _anchors(*arrays.from_binary(texts), shape))
+    changing = (some[arrays.run_bounds(*some.T)[:-1]] for some in found)
+    row, seed = np.vstack([np.empty((0, 2), np.int64), *changing]).T
     bounds = np.searchsorted(row, np.arange(len(texts) + 1))
     return arrays.distinct_per_row(seed.view(np.uint64), bounds)
 
@@ -141,6 +143,7 @@ def _suffixes(
             doc_id=ids[row],
             checksum=checksums[row],
             anchor=anchor - bounds[row],
+            repeats=0,
             near=near,
             far=far,
             shared=0,
@@ -149,16 +152,15 @@ def _suffixes(
         needed = after * (np.arange(shape.window) < shape.window - near[:, None])
         return arrays.record_array(shape.suffix, bucket=route % buckets, bytes=needed, entry=entry)
 
-    anchors = _all_anchors(data, bounds, shape)
-    holders = counts.of(anchors[1].view(np.uint64), batch)
     step = _SUFFIXES_PER_RUN // (shape.reach + 1)
-    for low in range(0, len(holders), step):
-        some, held = anchors[:, low : low + step], holders[low : low + step]
-        row, seed, anchor, first, last = some[:, (1 < held) & (held < HOT)]
+    for anchors in arrays.in_loads(_anchors(data, bounds, shape), _SUFFIXES_PER_RUN // 2):
+        holders = counts.of(anchors[:, 1].view(np.uint64), batch)
+        row, seed, anchor, first, last = anchors[(1 < holders) & (holders < HOT)].T
         yield cut(row, seed, anchor, anchor - last, anchor - first)
 
-        row, _, _, first, last = some[:, held >= HOT]
-        if len(row):
+        hot = anchors[holders >= HOT]
+        for low in range(0, len(hot), step):
+            row, _, _, first, last = hot[low : low + step].T
             start = arrays.ranges(first, last - first + 1)
             stretch, zero = data[start[0] : start[-1] + shape.window], np.zeros_like(start)
             route = hash_spans(stretch, start - start[0], zero + shape.window)
@@ -171,7 +173,9 @@ def _spans(entries: np.ndarray, near: np.ndarray, far: np.ndarray, shape: _Shape
     ids, checksums = entries["doc_id"][order], entries["checksum"][order]
     rows = arrays.run_bounds(ids, checksums)
     anchor = arrays.rows_of(rows) << 32 | entries["anchor"][order]
-    starts, ends = arrays.joined_spans(anchor - far[order], anchor - near[order] + shape.window)
+    last_anchor = anchor + entries["repeats"][order]
+    starts, ends = anchor - far[order], last_anchor - near[order] + shape.window
+    starts, ends = arrays.joined_spans(starts, ends)
     row = rows[starts >> 32]
     starts, ends = starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
     return arrays.record_array(
@@ -184,6 +188,16 @@ def _is_later(doc_ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return doc_ids > np.repeat(np.minimum.reduceat(doc_ids, groups[:-1]), np.diff(groups))
 
 
+def _chains(entries: np.ndarray, kinds: np.ndarray, shape: _Shape) -> np.ndarray:
+    """The bounds of the chains of equal suffixes in one text, each a window at most from the next.
+
+    Whatever is found for one suffix of a chain covers the whole chain without a gap.
+    """
+    steps = np.diff(entries["anchor"], prepend=0)
+    gaps = np.cumsum((steps < 0) | (steps > shape.window))
+    return arrays.run_bounds(kinds, entries["doc_id"], entries["checksum"], gaps)
+
+
 def _sorted_runs(suffixes: np.ndarray, shape: _Shape) -> pa.RecordBatch:
     """One front-coded run per bucket. Of equal suffixes only the earliest document's are sent.
 
@@ -195,8 +209,11 @@ def _sorted_runs(suffixes: np.ndarray, shape: _Shape) -> pa.RecordBatch:
         [bucket_bytes, suffixes["bytes"], ~entry["near"], entry["far"], entry["before"]]
     )
     order = string_order(keys)
-    equal = arrays.run_bounds(keys.view(f"S{keys.shape[1]}").ravel()[order])
-    is_copy = _is_later(entry["doc_id"][order], equal)
+    kinds = arrays.rows_of(arrays.run_bounds(keys.view(f"S{keys.shape[1]}").ravel()[order]))
+    chains = _chains(entry.take(order), kinds, shape)
+    order, last = order[chains[:-1]], order[chains[1:] - 1]
+    entry["repeats"][order] = entry["anchor"][last] - entry["anchor"][order]
+    is_copy = _is_later(entry["doc_id"][order], arrays.run_bounds(kinds[chains[:-1]]))
     copies = entry.take(order[is_copy])
     settled = _spans(copies, copies["near"], copies["far"], shape)
 

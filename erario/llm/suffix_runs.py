@@ -21,8 +21,9 @@ def common_prefixes(strings: np.ndarray) -> np.ndarray:
 
 
 def string_order(strings: np.ndarray) -> np.ndarray:
-    """The order of the rows of a byte matrix."""
-    return np.argsort(np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel())
+    """The order of the rows of a byte matrix; equal rows keep theirs."""
+    rows = np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel()
+    return np.argsort(rows, kind="stable")
 
 
 def front_code(

@@ -3,14 +3,16 @@ from __future__ import annotations
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from erario.llm import holders, queries
-from erario.llm.arrays import bounds_of
+from erario.llm import holders, queries, suffix_dedup
+from erario.llm.arrays import bounds_of, in_loads
 from erario.llm.suffix_dedup import remove_repeated_passages
 from erario.llm.suffix_runs import front_code, merge_runs
 from tests.llm.corpus import documents_of, edited, prose, with_clashes
@@ -94,6 +96,9 @@ def test_odd_documents_agree_with_brute_force(spark):
     rows += [(7, "x" * 30), (8, "x" * 30), (9, "x" * 49), (10, "x" * 400), (11, "y" + "x" * 50)]
     rows += [(12, "ab" * 90), (12, "ab" * 90), (13, "ba" * 40), (13, "c" * 90), (14, "\0" * 70)]
     rows += [(15, "\0" * 55 + "!"), (16, long), (2**63 - 1, f"é{long[60_000:130_000]}😀")]
+    for period in (49, 50, 51):
+        unit = prose(30, period).encode("ascii", "ignore").decode()[:period]
+        rows += [(period, (unit * 3)[9:59]), (1000 + period, unit * 9)]
     assert_agrees(spark, rows)
 
 
@@ -104,6 +109,14 @@ def test_texts_full_of_chance_matches_agree_with_brute_force(spark):
     assert_agrees(spark, rows, window=17)
 
 
+def test_a_periodic_text_sends_a_few_suffixes_instead_of_one_per_byte():
+    shape, text = suffix_dedup._Shape(50), "ab" * 500_000
+    batch = pa.record_batch({"doc_id": [1], "text": [text]})
+    shared = SimpleNamespace(of=lambda seeds, _: np.full(len(seeds), 2))
+    loads = in_loads(suffix_dedup._suffixes(batch, shape, shared, buckets=8), 1)
+    assert sum(suffix_dedup._sorted_runs(load, shape).nbytes for load in loads) < len(text) / 50
+
+
 def test_no_documents_give_no_rows(spark):
     assert_agrees(spark, [])
 
