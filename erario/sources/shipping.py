@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import posixpath
 import threading
 import zipfile
 from importlib.resources import files as package_files
@@ -35,6 +36,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             _add_modules(archive, package_files("erario"), "erario")
         folder = files.application_folder(spark, shared_folder(spark), "erario-code")
-        files.write_bytes(spark, f"{folder}/erario-modules.zip", content.getvalue())
-        context.addPyFile(f"{folder}/erario-modules.zip")
+        path = f"{folder}/{posixpath.basename(folder)}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
         _shipped_to.add(context.applicationId)
