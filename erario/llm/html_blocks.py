@@ -136,8 +136,10 @@ class _Page:
         name, zone = _describe(tag, attributes)
         if tag == "header" and outer.zone == UNMARKED:
             zone = FURNITURE
+        # The main element is content even in a wrapper that is a form, or is named after a sidebar.
+        zone = zone if tag == "main" else max(zone, outer.zone)
         slot = zlib.crc32(name, outer.slot) if is_block else outer.slot
-        self._open.append(_Place(tag, slot, max(zone, outer.zone), outer.is_link or tag == "a"))
+        self._open.append(_Place(tag, slot, zone, outer.is_link or tag == "a"))
         self._open_tags[tag] += 1
 
 

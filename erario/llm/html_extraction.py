@@ -33,7 +33,7 @@ from erario.operators.joins import salted_lookup
 
 # A block or slot is boilerplate if more than this share of its tokens is covered.
 _COVERED = 0.6
-# If nothing of a page is left, a slot with this many words is a copied article, and stays.
+# A page's heaviest slot is taken for an article if it has this many words.
 _ARTICLE_WORDS = 50
 
 _BLOCK = np.dtype([("slot", "<u4"), ("bytes", "<u4"), ("zone", "u1")])
@@ -143,18 +143,22 @@ def _count(run_words: int, pages: pa.Table, proposed: pa.Table) -> pa.Table:
     )
 
 
-def _kept(blocks: np.ndarray, n_words: np.ndarray, is_boilerplate: np.ndarray) -> np.ndarray:
-    """Which blocks of a page stay. An article that other pages copy is still this page's text."""
-    if not is_boilerplate.any():
-        return ~is_boilerplate
-    slots, slot = np.unique_inverse(blocks["slot"])
+def _article_like(slots: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    slot = np.unique_inverse(slots).inverse_indices
     weights = np.bincount(slot, n_words)
-    in_heaviest = slot == weights.argmax()
+    return (slot == weights.argmax()) & (weights.max() >= _ARTICLE_WORDS)
+
+
+def _kept(
+    blocks: np.ndarray, n_words: np.ndarray, is_covered: np.ndarray, in_recurring_slot: np.ndarray
+) -> np.ndarray:
+    """Which blocks of a page stay. An article that other pages copy is still this page's text."""
+    if not (is_covered | in_recurring_slot).any():
+        return ~is_covered
     if blocks["zone"][0] == ARTICLE:
-        is_copy = n_words[in_heaviest & is_boilerplate].sum() > _COVERED * n_words.sum()
-        return ~is_boilerplate | is_copy | is_boilerplate.all()
-    is_copy = is_boilerplate.all() and weights.max() >= _ARTICLE_WORDS
-    return ~is_boilerplate | (in_heaviest & is_copy)
+        return ~is_covered | (n_words[is_covered].sum() > _COVERED * n_words.sum())
+    kept = ~is_covered & (~in_recurring_slot | _article_like(blocks["slot"], n_words * ~is_covered))
+    return kept if kept.any() else _article_like(blocks["slot"], n_words)
 
 
 def _extract(run_words: int, article_pages: int, pages: pa.Table, template: pa.Table) -> pa.Table:
@@ -166,14 +170,13 @@ def _extract(run_words: int, article_pages: int, pages: pa.Table, template: pa.T
         covered = volume.covered(_is_among(volume.runs, template.filter(runs)))
         return covered > _COVERED * volume.lengths
 
-    is_boilerplate = np.where(
-        in_article,
-        is_covered(~is_slot & (hits >= article_pages)),
-        is_covered(~is_slot) | _is_among(volume.slots, template.filter(is_slot)),
+    covered = np.where(
+        in_article, is_covered(~is_slot & (hits >= article_pages)), is_covered(~is_slot)
     )
+    recurring = _is_among(volume.slots, template.filter(is_slot))
     blocks, texts = volume.texts.to_pylist(), []
     for own in (slice(*pair) for pair in pairwise(volume.page_bounds.tolist())):
-        kept = _kept(volume.blocks[own], volume.n_words[own], is_boilerplate[own])
+        kept = _kept(volume.blocks[own], volume.n_words[own], covered[own], recurring[own])
         texts.append(b"\n".join(compress(blocks[own], kept)))
     return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 

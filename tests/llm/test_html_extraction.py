@@ -46,6 +46,7 @@ def article_of(page: str) -> str:
         ("<main><p>a<section class=comments><article>c</article></section></main>", ["a"]),
         ("<div><a href=/>Home</a> | <a href=/b>More</a></div><p>see <a>this</a>", ["see this"]),
         ("<p>a <span class=ad>buy <b>now</b></span>b<svg><path d='1'/></svg> c", ["a b c"]),
+        ("<form><div class=sidebar-left>s<main>a</main>s</div></form>", ["a"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a b='" * 20_000, ["deep"]),
@@ -91,6 +92,8 @@ def test_odd_pages(spark):
         (at, "http://d.org", f"<article><p>{prose(20, at)}{notice}</article>", prose(20, at))
         for at in range(20, 30)
     ]
+    crowded = [prose(60, 3)] * 9 + [prose(60, 4)]
+    cases += [(at, "http://e.org", f"<p>{text}", text) for at, text in enumerate(crowded, 30)]
     found = extracted(spark, [case[:3] for case in cases])
     assert_same_rows(found, [(case[0], case[3]) for case in cases])
 
