@@ -56,6 +56,11 @@ def _describe(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str)
     return lookup(rows, dimension.selectExpr(key, *attributes), [key])
 
 
+def _describe_facts(facts: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
+    """The same before aggregating, where one key may hold most of the rows."""
+    return salted_lookup(facts, dimension.selectExpr(key, attribute), [key])
+
+
 def _income_measures() -> list[Column | str]:
     return [*AMOUNTS, execution_ratio().alias("pct_ejecucion"), collection_gap().alias("brecha")]
 
@@ -63,7 +68,8 @@ def _income_measures() -> list[Column | str]:
 def income_by_place(silver: Tables) -> DataFrame:
     """Budget and collection by month, place and government level."""
     fact, times, places, levels = silver.fetch(*SOURCES["mart_income_geo"])
-    fact = _describe(fact, levels, "id_nivel_gobierno", "nivel_gobierno_nombre AS nivel_gobierno")
+    level = "nivel_gobierno_nombre AS nivel_gobierno"
+    fact = _describe_facts(fact, levels, "id_nivel_gobierno", level)
     totals = fact.groupBy("id_tiempo", "id_ubigeo", "nivel_gobierno").agg(*amount_sums())
     totals = _describe(totals, times, "id_tiempo", "anio", "mes")
     return _describe(totals, places, "id_ubigeo", *PLACE_NAMES).select(
@@ -94,8 +100,8 @@ def income_by_classifier(silver: Tables) -> DataFrame:
 def income_by_unit(silver: Tables) -> DataFrame:
     """Budget and collection by year, unit and department."""
     fact, times, places, units = silver.fetch(*SOURCES["mart_income_unit"])
+    fact = _describe_facts(fact, places, "id_ubigeo", "departamento")
     fact = _describe(fact, times, "id_tiempo", "anio")
-    fact = _describe(fact, places, "id_ubigeo", "departamento")
     keys = ["anio", "id_ejecutora", "departamento"]
     totals = fact.groupBy(*keys).agg(*amount_sums())
     unit = ["sec_ejec", "ejecutora_nombre AS ejecutora", "categoria"]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import any_null
-from erario.operators.joins import lookup
+from erario.operators.joins import lookup, salted_lookup
 from erario.schemas import AMOUNTS, ANSWER_VALUES, INCOME_PLACE, SURVEY_PLACE
 from erario.silver.dimensions import CLASSIFIERS, PLACE_KEY, UNKNOWN_CODE, WITH_UNKNOWN_MEMBER
 from erario.silver.surveys import Filings
@@ -110,15 +110,18 @@ SURVEY = Fact(
 )
 
 
-def _with_place(rows: DataFrame, codes: Sequence[str], dim_place: DataFrame) -> DataFrame:
-    return lookup(rows, dim_place.select(*PLACE_KEY, "id_ubigeo").toDF(*codes, "id_ubigeo"), codes)
+def _with_place(
+    rows: DataFrame, codes: Sequence[str], dim_place: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
+    places = dim_place.select(*PLACE_KEY, "id_ubigeo").toDF(*codes, "id_ubigeo")
+    return salted_lookup(rows, places, codes, probe=probe)
 
 
 def key_income(
     lines: DataFrame, dim_place: DataFrame, classifiers: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Staged income lines, cut down to codes and amounts, with all keys but the unit's."""
-    keyed = lines.fillna(UNKNOWN_CODE, subset=list(WITH_UNKNOWN_MEMBER)).selectExpr(
+    keyed = coded = lines.fillna(UNKNOWN_CODE, subset=list(WITH_UNKNOWN_MEMBER)).selectExpr(
         "ano_doc * 100 + mes_doc AS id_tiempo",
         "sec_ejec",
         *INCOME_PLACE,
@@ -126,8 +129,9 @@ def key_income(
         *AMOUNTS,
     )
     for name, dimension in classifiers.items():
-        keyed = lookup(keyed, dimension.select(*CLASSIFIERS[name], f"id_{name}"), CLASSIFIERS[name])
-    return _with_place(keyed, INCOME_PLACE, dim_place)
+        ids = dimension.select(*CLASSIFIERS[name], f"id_{name}")
+        keyed = salted_lookup(keyed, ids, CLASSIFIERS[name], probe=coded)
+    return _with_place(keyed, INCOME_PLACE, dim_place, probe=coded)
 
 
 def key_tax_answers(
