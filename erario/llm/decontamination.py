@@ -27,12 +27,13 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 _BITMAP_WORDS = 2**20
 _BAND = 16
 _CELLS_AT_ONCE = 2**18
-# A seed is rare if it is at most so many times as common as its item's median seed, so an item that
-# leaked into any number of documents keeps its seeds. It is also rare with a few occurrences, or
-# with so many per document of the corpus.
-_RARE_FACTOR = 4
+# A seed is rare if it has a few occurrences, or so many per document of the corpus, or at most so
+# many times those of its item's median seed.
 _RARE_COUNT = 20
 _RARE_RATE = 2e-4
+_RARE_FACTOR = 4
+# So many seeds in a row are a leak. They don't count, or a frequent leak would lose its seeds.
+_LEAKED_RUN = 11
 
 
 def _padded(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray, filler: int) -> np.ndarray:
@@ -133,14 +134,19 @@ def _hits(batches: Batches, bitmap: Broadcast, seed_words: int) -> Batches:
         )
 
 
+def _chance_hits(hits: pa.RecordBatch) -> np.ndarray:
+    diagonals = hits["at"].to_numpy() - np.arange(len(hits))
+    runs = np.diff(arrays.run_bounds(hits["doc_id"].to_numpy(), diagonals))
+    return hits["seed"].to_numpy()[np.repeat(runs < _LEAKED_RUN, runs)]
+
+
 def _rare_seeds(documents: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
-    """The seeds worth following. A seed's commonness is the number of pairs it would join."""
+    """The seeds worth following. A seed's commonness is the pairs that it would join by chance."""
     seeds = items.select("item", "n_words", F.posexplode("seeds").alias("place", "seed"))
     bitmap = _bitmap(seeds)
 
     def count(batches: Batches) -> Batches:
-        found = (hits["seed"].to_numpy() for hits in _hits(batches, bitmap, seed_words))
-        for load in arrays.in_loads(found, 2**21):
+        for load in arrays.in_loads(map(_chance_hits, _hits(batches, bitmap, seed_words)), 2**21):
             yield pa.record_batch(list(np.unique_counts(load)), ["seed", "in_corpus"])
 
     in_corpus = map_batches(documents, count, "seed long, in_corpus long")
@@ -152,7 +158,7 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, seed_words: int) -> Data
     judged = salted_lookup(seeds, counted, ["seed"]).withColumn(
         "limit", F.greatest(_RARE_FACTOR * median, always_rare)
     )
-    rare = judged.filter("pairs BETWEEN 1 AND limit").select("seed", "item", "n_words", "place")
+    rare = judged.filter("pairs <= limit").select("seed", "item", "n_words", "place")
     return store(rare, "rare-seeds")
 
 

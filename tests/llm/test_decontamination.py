@@ -59,9 +59,9 @@ def test_edited_copies_are_found_and_clean_documents_left_alone(spark):
     assert len(found) == len(documents)
 
 
-def test_a_widely_leaked_item_is_found_but_a_stock_phrase_is_no_seed(spark):
-    phrase, leaked = "which of the following statements about it is true", prose(30, 1)
-    items = [(1, leaked), (2, f"{phrase} {prose(30, 2)}")]
+def test_a_widely_leaked_passage_is_found_but_a_stock_phrase_is_no_seed(spark):
+    phrase, leaked = "which of the following statements about it is true", prose(14, 1)
+    items = [(1, f"{leaked} {prose(40, 3)}"), (2, f"{phrase} {prose(30, 2)}")]
     documents = [(at, f"{prose(20, at + 9)} {leaked if at < 60 else phrase}") for at in range(120)]
     found = find_contamination(documents_of(spark, documents), benchmark_of(spark, items))
     assert sorted(rows(found.filter("score > 0.15").select("doc_id", "contaminated"))) == [
