@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.tasks import ids_and_texts, store
-from erario.operators.joins import salted_lookup
+from erario.operators.joins import lookup, salted_lookup
 
 WILDCARD = "<*>"
 
+_LINE_KEY = ("text_key", "line_no")
 # A field is constant if it is at least this share as frequent as the line's typical constant.
 _CONSTANT_SHARE = 0.5
 
@@ -35,12 +36,18 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(documents: DataFrame, leading_tokens: int) -> DataFrame:
-    """Every line that is not blank, with its tokens and the ``leaf`` that they lead to."""
+    """Every line that is not blank, with its ``share`` of the text, its tokens and their leaf."""
     texts = ids_and_texts(documents).withColumn("text_key", _text_key())
     spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     numbered = F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
-    lines = texts.select("doc_id", "text_key", numbered).filter("trim(line) <> ''")
-    lines = lines.withColumn("tokens", F.array_remove(F.split("line", " "), "")).drop("line")
+    sized = texts.withColumn("bytes", F.octet_length("text"))
+    lines = sized.select("doc_id", "text_key", "bytes", numbered).filter("trim(line) <> ''")
+    lines = lines.selectExpr(
+        *_LINE_KEY,
+        "doc_id",
+        "octet_length(line) / bytes AS share",
+        "array_remove(split(line, ' '), '') AS tokens",
+    )
     path = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, leading_tokens)))
     return lines.withColumn("leaf", path)
 
@@ -49,7 +56,7 @@ def _lines_of_busy_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
     """The lines whose leaf has enough lines to hold a recurring template, once per text."""
     busy = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents)
     found = salted_lookup(lines, store(busy.select("leaf"), "busy-leaves"), ["leaf"], "inner")
-    once = found.groupBy("text_key", "line_no", "leaf").agg(
+    once = found.groupBy(*_LINE_KEY, "share", "leaf").agg(
         F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")
     )
     return store(once.withColumn("tokens", _masked(F.col("tokens"))), "busy-lines")
@@ -58,9 +65,9 @@ def _lines_of_busy_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
 def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
     """The template of each line in which enough of the tokens are constant."""
     fields = lines.select(
-        "text_key",
-        "line_no",
+        *_LINE_KEY,
         "doc_id",
+        "share",
         "leaf",
         F.size("tokens").alias("width"),
         F.posexplode("tokens").alias("place", "token"),
@@ -69,7 +76,7 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
     frequent = store(counted.filter(F.col("support") >= min_documents), "frequent-fields")
     supported = (
         salted_lookup(fields, frequent, ["field"], "inner")
-        .groupBy("text_key", "line_no", "doc_id", "width")
+        .groupBy(*_LINE_KEY, "doc_id", "share", "width")
         .agg(F.collect_list(F.struct("support", "place", "token")).alias("fields"))
         .withColumn("needed", F.ceil(F.round(F.col("width") * similarity, 6)).cast("int"))
         .filter("size(fields) >= needed")
@@ -88,7 +95,13 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
         lambda place: F.struct(place.alias("place"), F.lit(WILDCARD).alias("token")),
     )
     template = F.array_join(F.sort_array(F.concat(judged, rare)).getField("token"), " ")
-    return supported.select("text_key", "line_no", "doc_id", "typical", template.alias("template"))
+    return supported.select(*_LINE_KEY, "doc_id", "share", template.alias("template"))
+
+
+def _marked_as_copies(templated: DataFrame) -> DataFrame:
+    """The lines with ``in_copy``: whether most of their text follows templates."""
+    texts = templated.groupBy("text_key").agg((F.round(F.sum("share"), 9) > 0.5).alias("in_copy"))
+    return lookup(templated, store(texts.filter("in_copy"), "copied-texts"), ["text_key"])
 
 
 def recurring_lines(
@@ -97,6 +110,7 @@ def recurring_lines(
     min_documents: int = 5,
     leading_tokens: int = 2,
     similarity: float = 0.7,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """The lines of each distinct text whose template is in ``min_documents`` distinct texts.
 
@@ -104,14 +118,24 @@ def recurring_lines(
     ``n_documents``, and ``is_first`` for the text with the least id of all that have the template.
     At least ``similarity`` of a line's tokens must agree with its template, and a template needs a
     letter, so that rows of numbers and closing brackets are never boilerplate.
+
+    ``spare_copies`` leaves out a template if most of its documents consist mostly of templates, as
+    near copies of one document do. Use it ahead of document deduplication, which removes such
+    copies whole but would not recognise the scraps that are otherwise left of them.
     """
     lines = _lines_of_busy_leaves(_lines(documents, leading_tokens), min_documents)
     templated = store(_templates(lines, min_documents, similarity), "line-templates")
-    spread = templated.groupBy("template").agg(
-        F.count_distinct("text_key").alias("n_documents"),
+    marked = templated.withColumn("in_copy", F.lit(False))
+    if spare_copies:
+        marked = _marked_as_copies(templated)
+    holders = marked.select("template", "text_key", "doc_id", "in_copy").distinct()
+    spread = holders.groupBy("template").agg(
+        F.count("*").alias("n_documents"),
+        F.count_if("in_copy").alias("n_copies"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).text_key.alias("first_text"),
     )
-    recurs = (F.col("n_documents") >= min_documents) & F.col("template").rlike(r"\p{L}")
+    recurs = F.col("n_documents") >= F.greatest(F.lit(min_documents), 2 * F.col("n_copies"))
+    recurs &= F.col("template").rlike(r"\p{L}")
     recurring = store(spread.filter(recurs), "recurring-templates")
     return salted_lookup(templated, recurring, ["template"], "inner").selectExpr(
         "text_key",

@@ -9,7 +9,7 @@ import pytest
 
 from erario.llm import queries
 from erario.llm.line_dedup import drop_recurring_lines, recurring_lines
-from tests.llm.corpus import documents_of, prose, with_clashes
+from tests.llm.corpus import documents_of, edited, prose, with_clashes
 from tests.support import assert_same_rows, rows, sample_dir
 
 # Made-up names for the variable field of a footer.
@@ -86,5 +86,13 @@ def test_the_first_document_can_lose_its_boilerplate_too(spark):
     assert rows(cleaned.select("text")) == [(name,) for name in NAMES[:5]]
 
 
+def test_near_copies_can_be_spared_all_but_their_boilerplate(spark):
+    article = "\n".join(prose(40, at) for at in range(4))
+    bodies = [prose(30, at + 9) for at in range(7)] + [edited(article, 1, at) for at in range(7)]
+    texts = [f"{body}\n{footer(at % 8)}" for at, body in enumerate(bodies)]
+    cleaned = drop_recurring_lines(documents_of(spark, enumerate(texts)), spare_copies=True)
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([texts[0], *bodies[1:]]))
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_recurring_lines(documents_of(spark, [])).isEmpty()
