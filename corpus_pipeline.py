@@ -37,8 +37,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and documents that had nothing else. Null and empty texts stay."""
-    cleaned = drop_recurring_lines(_wrapped(docs)).filter(r"n_dropped = 0 OR text RLIKE '\\S'")
+    """Drop recurring lines, and documents that had nothing else. Null and empty texts stay.
+
+    The lines that near copies have in common stay too, so that the next stage finds the copies.
+    """
+    cleaned = drop_recurring_lines(_wrapped(docs), spare_copies=True)
+    cleaned = cleaned.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
