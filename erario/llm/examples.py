@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.tasks import ids_and_texts, store, text_function, valid_text
+from erario.llm.tasks import hash_sample, ids_and_texts, store, text_function, valid_text
 from erario.llm.words import ngrams, spaced_words
 
 
@@ -31,7 +31,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int
     known = labels.selectExpr("cast(doc_id AS long) AS doc_id", "cast(label AS int) AS label")
     known = known.filter("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = hash_sample(present, "doc_id", max_examples)
     family = text_function(documents.sparkSession, _least_shingle, "long")(F.col("text"))
     found = documents.join(F.broadcast(drawn), "doc_id").withColumn("family", family)
     first = found.groupBy("family", "label").agg(F.min(F.struct("doc_id", "text")).alias("first"))

@@ -75,8 +75,15 @@ def _hot_tokens(documents: DataFrame, fingerprint: Fingerprinter, buckets: int)
     probe = documents.select("text").sample(_PROBE_FRACTION, seed=0)
     counted = map_batches(probe, count, "token long, hits long")
     hits = counted.groupBy("token").agg(F.sum("hits").alias("hits"))
-    hottest = hits.filter(F.col("hits") >= _PROBE_HITS).orderBy(F.desc("hits"), "token")
-    return pd.Index(hottest.limit(_MAX_HOT_TOKENS).toArrow()["token"].to_numpy()[::-1])
+    frequent = store(hits.filter(F.col("hits") >= _PROBE_HITS), "frequent-tokens")
+    # A histogram finds the cut-off. Sorting would gather the best of every partition in one task.
+    heat = F.floor(F.log2("hits") * 8)
+    histogram = dict(frequent.groupBy(heat).count().collect())
+    heats = sorted(histogram, reverse=True)
+    fitting = np.count_nonzero(np.cumsum([histogram[each] for each in heats]) <= _MAX_HOT_TOKENS)
+    hottest = frequent.filter(heat.isin(heats[:fitting])).toArrow()
+    in_order = hottest.sort_by([("hits", "ascending"), ("token", "ascending")])
+    return pd.Index(in_order["token"].to_numpy())
 
 
 def with_holders(

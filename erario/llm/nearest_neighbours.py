@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from erario.llm import arrays
 from erario.llm.learned_partitions import directions, fit_router
-from erario.llm.tasks import Batches, map_batches, map_groups, store
+from erario.llm.tasks import Batches, hash_sample, map_batches, map_groups, store
 
 _QUERIES_AT_ONCE = 256
 _SAMPLE_PER_PARTITION = 16
@@ -116,7 +116,7 @@ class PartitionIndex:
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         self._length, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.filter(F.size("vector") == self._length)
-        sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toArrow()
+        sample = hash_sample(vectors, "vec_id", max_sample).toArrow()
 
         wanted = min(round(math.sqrt(total) / 2), len(sample) // _SAMPLE_PER_PARTITION)
         self.partitions = max(wanted, 1)

@@ -74,6 +74,17 @@ def total_bytes(table: DataFrame, column: str = "text") -> int:
     return table.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
+def hash_sample(table: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` rows whose unique ``key`` has the least hash, in that order.
+
+    A filter leaves about twice as many, so that what meets in the last task does not grow with
+    the number of partitions.
+    """
+    draw, total = F.xxhash64(key), max(table.count(), 1)
+    highest = (2**64 - 1) * min(2 * count + 100, total) // total - 2**63
+    return table.filter(draw <= highest).orderBy(draw, key).limit(count)
+
+
 def bucket_count(spark: SparkSession, records: float, per_bucket: int) -> int:
     """Enough buckets for each to fit a task's memory, and for every task to get some."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
