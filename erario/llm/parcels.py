@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from erario.llm.arrays import from_binary, mix, run_bounds, to_binary
@@ -15,6 +16,15 @@ from erario.llm.tasks import map_groups
 PARCELS = "bucket long, records binary"
 
 
+def compressed(column: pa.Array) -> pa.Array:
+    """Each value as a zstd frame. The fast codec of Spark's shuffle does little for text."""
+    return pa.array(map(zstandard.ZstdCompressor(1).compress, column.to_pylist()), pa.binary())
+
+
+def decompressed(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()), pa.binary())
+
+
 def parcels(records: np.ndarray, bucket: np.ndarray) -> pa.Table:
     """One row for each bucket that has records."""
     narrow = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))

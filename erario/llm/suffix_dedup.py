@@ -21,7 +21,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 
 from erario.llm import arrays
 from erario.llm.holders import HOT, HolderCounts, with_holders
-from erario.llm.parcels import PARCELS, parcels_to_documents, per_document
+from erario.llm.parcels import PARCELS, compressed, decompressed, parcels_to_documents, per_document
 from erario.llm.suffix_runs import common_prefixes, front_code, merge_runs, string_order
 from erario.llm.tasks import (
     Batches,
@@ -221,12 +221,13 @@ def _sorted_runs(suffixes: np.ndarray, shape: _Shape) -> pa.RecordBatch:
     entries, runs = sent["entry"], arrays.run_bounds(sent["bucket"])
     lengths = shape.window - entries["near"].astype(np.int64)
     entries["shared"], tails = front_code(sent["bytes"], lengths, runs)
+    tail_bounds = arrays.bounds_of(lengths - entries["shared"])[runs]
     passengers = np.arange(len(runs)) * len(settled) // (len(runs) - 1)
     return pa.record_batch(
         {
             "bucket": sent["bucket"][runs[:-1]].astype(np.int64),
-            "entries": arrays.to_binary(entries, runs),
-            "tails": arrays.to_binary(tails, arrays.bounds_of(lengths - entries["shared"])[runs]),
+            "entries": compressed(arrays.to_binary(entries, runs)),
+            "tails": compressed(arrays.to_binary(tails, tail_bounds)),
             "settled": arrays.to_binary(settled, passengers),
         }
     )
@@ -234,9 +235,9 @@ def _sorted_runs(suffixes: np.ndarray, shape: _Shape) -> pa.RecordBatch:
 
 def _repeated_spans(runs: pa.Table, shape: _Shape) -> np.ndarray:
     """Merge the runs of a bucket, and find the windows that an earlier document has too."""
-    entries, bounds = arrays.from_binary(runs["entries"], shape.entry)
+    entries, bounds = arrays.from_binary(decompressed(runs["entries"]), shape.entry)
     lengths = shape.window - entries["near"].astype(np.int64)
-    tails = arrays.from_binary(runs["tails"])[0].tobytes()
+    tails = arrays.from_binary(decompressed(runs["tails"]))[0].tobytes()
     order, after = merge_runs(entries["shared"], lengths, tails, bounds)
     entries = entries.take(order)
     backwards = string_order(entries["before"])
@@ -301,9 +302,8 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     )
 
     def sort(batches: Batches) -> Batches:
-        found = (
-            some for batch in in_slices(batches) for some in _suffixes(batch, shape, counts, buckets)
-        )
+        each = (_suffixes(batch, shape, counts, buckets) for batch in in_slices(batches))
+        found = chain.from_iterable(each)
         return (_sorted_runs(load, shape) for load in arrays.in_loads(found, _SUFFIXES_PER_RUN))
 
     def merge(runs: pa.Table) -> pa.Table:
