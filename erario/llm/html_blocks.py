@@ -110,7 +110,8 @@ class _Page:
 
     def close(self, tag: str) -> None:
         if tag in _INLINE:
-            if self._open[-1].tag == tag:
+            still_open = self._open_tags[tag]
+            while 0 < still_open == self._open_tags[tag] and self._open[-1].tag in _INLINE:
                 self._open_tags[self._open.pop().tag] -= 1
             return
         if tag not in _CONTROLS and self._open[-1].zone != FURNITURE:

@@ -45,7 +45,7 @@ def article_of(page: str) -> str:
         ("x<article><header><h1>t</h1></header>a<form>f</form><p hidden>h</article>y", ["t", "a"]),
         ("<main><p>a<section class=comments><article>c</article></section></main>", ["a"]),
         ("<div><a href=/>Home</a> | <a href=/b>More</a></div><p>see <a>this</a>", ["see this"]),
-        ("<p>a <span class=ad>buy <b>now</b></span>b<svg><path d='1'/></svg> c", ["a b c"]),
+        ("<p>a <span class=ad>buy <b>now</span>b<svg><path d='1'/></svg> c", ["a b c"]),
         ("<form><div class=sidebar-left>s<main>a</main>s</div></form>", ["a"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
