@@ -6,9 +6,10 @@ Boilerplate is what lies under a run that a large share of the host's pages have
 stands in a slot whose text mostly recurs on other pages, such as that of rotating adverts. Blocks
 that are mostly covered go, and the unique runs stay.
 
-A large host is cut into volumes that each fit a task. A run on some share of the host's pages is
-on that share of the pages of at least one volume (Savasere, Omiecinski and Navathe, VLDB 1995). So
-the volumes first propose runs, and then all of them count every proposal, which misses none.
+A large host is cut into volumes that each fit a task. The volumes first propose the runs that
+are frequent in them, and then all of them count every proposal (Savasere, Omiecinski and Navathe,
+VLDB 1995). A proposal takes two pages and half the share that makes boilerplate, and there are no
+more volumes than half that share of the pages. A run that none proposes is therefore too rare.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _COVERED = 0.6
 _ARTICLE_WORDS = 50
 
 _BLOCK = np.dtype([("slot", "<u4"), ("bytes", "<u4"), ("zone", "u1")])
+_ROW_BYTES = 100
 _KEYS = ["host", "volume"]
 _PARSED = "host long, volume long, page_id long, url string, blocks binary, text binary"
 
@@ -118,7 +120,7 @@ def _is_among(values: np.ndarray, wanted: pa.Table) -> np.ndarray:
 
 def _propose(run_words: int, min_share: float, pages: pa.Table) -> pa.Table:
     volume = _Volume(pages, run_words)
-    runs = np.unique(volume.runs[volume.pages_per_run() >= min_share * volume.n_pages])
+    runs = np.unique(volume.runs[volume.pages_per_run() >= max(2, min_share / 2 * volume.n_pages)])
     return pa.table({"host": np.full(len(runs), pages["host"][0].as_py()), "mark": runs})
 
 
@@ -207,7 +209,8 @@ def extract_main_text(
         F.col("url").cast("string"),
         valid_text("html"),
     )
-    needed = F.ceil(F.sum(F.octet_length("html") + 100) / volume_bytes).alias("volumes")
+    by_size = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / volume_bytes)
+    needed = F.least(by_size, F.floor(F.count("*") * min_share / 2)).alias("volumes")
     large_hosts = store(pages.groupBy("host").agg(needed).filter("volumes > 1"), "large-hosts")
     volume = F.pmod(F.xxhash64("page_id", "url"), F.nvl("volumes", F.lit(1))).alias("volume")
     placed = salted_lookup(pages, large_hosts, ["host"])

@@ -98,6 +98,13 @@ def test_odd_pages(spark):
     assert_same_rows(found, [(case[0], case[3]) for case in cases])
 
 
+def test_volumes_without_pages_or_without_text(spark):
+    pages = [(at, "http://a.org", f"<p>{prose(30, at)}<p>{prose(9, 999)}") for at in range(300)]
+    pages += [(at, "http://b.org", None) for at in range(300, 310)]
+    expected = [(at, prose(30, at) if at < 300 else "") for at in range(310)]
+    assert_same_rows(extracted(spark, pages, volume_bytes=1), expected)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extracted(spark, []).isEmpty()
 
