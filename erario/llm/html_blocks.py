@@ -10,7 +10,7 @@ from html import unescape
 from typing import NamedTuple
 
 # What the markup says about a place. Inner places keep the highest zone around them.
-UNMARKED, MAIN, ARTICLE, FURNITURE = range(4)
+UNMARKED, MAIN, ARTICLE, FURNITURE, _NO_TEXT = range(5)
 
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s"
@@ -88,7 +88,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         place = self._open[-1]
-        if place.zone == FURNITURE:
+        if place.zone == _NO_TEXT:
             return
         if not self._pieces:
             self._start = place
@@ -103,9 +103,10 @@ class _Page:
         if not self._pieces:
             return
         text, start = " ".join("".join(self._pieces).split()), self._start
-        is_menu = not self._has_plain_words and any(map(str.isalnum, text))
-        if text and not (is_menu and start.zone == UNMARKED and not self._open_tags["h1"]):
-            self.blocks.append(Block(text, start.slot, start.zone))
+        is_linked = not self._has_plain_words and any(map(str.isalnum, text))
+        is_menu = is_linked and start.zone == UNMARKED and not self._open_tags["h1"]
+        if text:
+            self.blocks.append(Block(text, start.slot, FURNITURE if is_menu else start.zone))
         self._pieces, self._has_plain_words = [], False
 
     def close(self, tag: str) -> None:
@@ -114,7 +115,7 @@ class _Page:
             while 0 < still_open == self._open_tags[tag] and self._open[-1].tag in _INLINE:
                 self._open_tags[self._open.pop().tag] -= 1
             return
-        if tag not in _CONTROLS and self._open[-1].zone != FURNITURE:
+        if tag not in _CONTROLS and not self._open_tags["svg"]:
             self.end_block()
         if self._open_tags[tag]:
             while (closed := self._open.pop().tag) != tag:
@@ -137,6 +138,8 @@ class _Page:
         name, zone = _describe(tag, attributes)
         if tag == "header" and outer.zone == UNMARKED:
             zone = FURNITURE
+        elif zone == FURNITURE and not is_block:
+            zone = _NO_TEXT
         # The main element is content even in a wrapper that is a form, or is named after a sidebar.
         zone = zone if tag == "main" else max(zone, outer.zone)
         slot = zlib.crc32(name, outer.slot) if is_block else outer.slot
@@ -145,10 +148,11 @@ class _Page:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The blocks that may belong to the article, with references decoded and spaces collapsed.
+    """All blocks of a page in order, with references decoded and spaces collapsed.
 
-    Left out is only what the markup itself declares to be something else: scripts, styles, forms,
-    navigation, elements named like adverts or comments, and all beside a marked article.
+    Scripts, styles and controls are no text. ``FURNITURE`` is what the markup declares not to be
+    the article: forms, navigation, elements named like adverts or comments, and everything beside
+    a marked article.
     """
     page, parts = _Page(), _MARKUP.split(html)
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -161,5 +165,5 @@ def text_blocks(html: str) -> list[Block]:
                 page.open(tag, attributes)
     page.add_text(parts[-1])
     page.end_block()
-    innermost = max((block.zone for block in page.blocks), default=UNMARKED)
-    return [block for block in page.blocks if block.zone == innermost]
+    content = max({block.zone for block in page.blocks} - {FURNITURE}, default=UNMARKED)
+    return [one if one.zone >= content else one._replace(zone=FURNITURE) for one in page.blocks]

@@ -4,7 +4,8 @@ Each page becomes a stream of tokens: the words of its blocks, each tied to its
 The streams of a host are concatenated, and a suffix array brings equal runs of tokens together.
 Boilerplate is what lies under a run that a large share of the host's pages have, and whatever
 stands in a slot whose text mostly recurs on other pages, such as that of rotating adverts. Blocks
-that are mostly covered go, and the unique runs stay.
+that are mostly covered go, and the unique runs stay. Repetition cannot show what a host has only
+once, so last of all go the remaining blocks that the markup declares not to be the article.
 
 A large host is cut into volumes that each fit a task. The volumes first propose the runs that
 are frequent in them, and then all of them count every proposal (Savasere, Omiecinski and Navathe,
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import arrays
-from erario.llm.html_blocks import ARTICLE, text_blocks
+from erario.llm.html_blocks import ARTICLE, FURNITURE, text_blocks
 from erario.llm.tasks import Batches, in_slices, map_batches, map_groups, store, valid_text
 from erario.llm.url_filter import host_of
 from erario.llm.words import sliding_hashes, spaced_words
@@ -41,6 +42,7 @@ _BLOCK = np.dtype([("slot", "<u4"), ("bytes", "<u4"), ("zone", "u1")])
 _ROW_BYTES = 100
 _KEYS = ["host", "volume"]
 _PARSED = "host long, volume long, page_id long, url string, blocks binary, text binary"
+_RESULT = "page_id long, url string, text string, n_repeated long, n_declared long"
 
 
 def suffix_classes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,16 +153,21 @@ def _article_like(slots: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return (slot == weights.argmax()) & (weights.max() >= _ARTICLE_WORDS)
 
 
-def _kept(
+def _repeated(
     blocks: np.ndarray, n_words: np.ndarray, is_covered: np.ndarray, in_recurring_slot: np.ndarray
 ) -> np.ndarray:
-    """Which blocks of a page stay. An article that other pages copy is still this page's text."""
+    """Which blocks of a page are boilerplate. An article that other pages copy is not."""
     if not (is_covered | in_recurring_slot).any():
-        return ~is_covered
-    if blocks["zone"][0] == ARTICLE:
-        return ~is_covered | (n_words[is_covered].sum() > _COVERED * n_words.sum())
-    kept = ~is_covered & (~in_recurring_slot | _article_like(blocks["slot"], n_words * ~is_covered))
-    return kept if kept.any() else _article_like(blocks["slot"], n_words)
+        return is_covered
+    in_article, n_words = blocks["zone"] == ARTICLE, n_words * (blocks["zone"] != FURNITURE)
+    if in_article.any():
+        is_copy = n_words[is_covered].sum() > _COVERED * n_words.sum()
+        return np.where(in_article, is_covered & ~is_copy, is_covered | in_recurring_slot)
+    is_own_text = _article_like(blocks["slot"], n_words * ~is_covered)
+    repeated = is_covered | (in_recurring_slot & ~is_own_text)
+    if n_words[~repeated].any():
+        return repeated
+    return repeated & ~_article_like(blocks["slot"], n_words)
 
 
 def _extract(run_words: int, article_pages: int, pages: pa.Table, template: pa.Table) -> pa.Table:
@@ -176,11 +183,22 @@ def _extract(run_words: int, article_pages: int, pages: pa.Table, template: pa.T
         in_article, is_covered(~is_slot & (hits >= article_pages)), is_covered(~is_slot)
     )
     recurring = _is_among(volume.slots, template.filter(is_slot))
-    blocks, texts = volume.texts.to_pylist(), []
-    for own in (slice(*pair) for pair in pairwise(volume.page_bounds.tolist())):
-        kept = _kept(volume.blocks[own], volume.n_words[own], covered[own], recurring[own])
-        texts.append(b"\n".join(compress(blocks[own], kept)))
-    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    each_page = [slice(*pair) for pair in pairwise(volume.page_bounds.tolist())]
+    evidence, repeated = (volume.blocks, volume.n_words, covered, recurring), covered.copy()
+    for own in each_page:
+        repeated[own] = _repeated(*(part[own] for part in evidence))
+    declared = ~repeated & (volume.blocks["zone"] == FURNITURE)
+    blocks, kept = volume.texts.to_pylist(), ~repeated & ~declared
+    texts = [b"\n".join(compress(blocks[own], kept[own])) for own in each_page]
+    return pa.table(
+        {
+            "page_id": pages["page_id"],
+            "url": pages["url"],
+            "text": pa.array(texts, pa.string()),
+            "n_repeated": arrays.row_sums(repeated, volume.page_bounds),
+            "n_declared": arrays.row_sums(declared, volume.page_bounds),
+        }
+    )
 
 
 def extract_main_text(
@@ -193,6 +211,9 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row's ``html``, one block per line.
 
+    ``n_repeated`` counts the blocks that went for repetition, and ``n_declared`` those that only
+    the markup gave away.
+
     A run is ``run_words`` words, or a whole shorter block. It is boilerplate if ``min_share`` of a
     host's pages have it in the same slot, and at least two. Inside a marked article it takes
     ``article_pages`` pages, so that a line which a few articles share stays. ``volume_bytes`` of
@@ -238,6 +259,4 @@ def extract_main_text(
         (hits >= min_share * total) & (hits > 1)
     )
     extract = partial(_extract, run_words, article_pages)
-    return in_every_volume(
-        summed.filter(is_template), extract, "page_id long, url string, text string"
-    )
+    return in_every_volume(summed.filter(is_template), extract, _RESULT)

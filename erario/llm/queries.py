@@ -111,9 +111,10 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of each page."""
+    """The main text of each page, and how many blocks of boilerplate it lost."""
     extracted = extract_main_text(read(spark, folder, "pages"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_repeated", "n_declared")
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

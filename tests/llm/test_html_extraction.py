@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from erario.llm import queries
-from erario.llm.html_blocks import text_blocks
+from erario.llm.html_blocks import FURNITURE, text_blocks
 from erario.llm.html_extraction import extract_main_text, suffix_classes
 from tests.llm.corpus import prose, table_of, with_clashes
 from tests.support import assert_same_rows, sample_dir
@@ -54,7 +55,7 @@ def article_of(page: str) -> str:
     ids=lambda value: str(value)[:30],
 )
 def test_blocks(page, expected):
-    assert [block.text for block in text_blocks(page)] == expected
+    assert [block.text for block in text_blocks(page) if block.zone != FURNITURE] == expected
 
 
 @settings(deadline=None, database=None)
@@ -111,7 +112,12 @@ def test_no_pages_give_no_rows(spark):
 
 def test_the_query_returns_the_articles(spark):
     expected = [(*key, article_of(page), len(article_of(page))) for *key, page in sample_pages()]
-    assert_same_rows(queries.html_extraction(spark, str(sample_dir("sf0.1"))), expected)
+    found = queries.html_extraction(spark, str(sample_dir("sf0.1"))).collect()
+    assert_same_rows([row[:4] for row in found], expected)
+
+    # On a host with many pages, repetition leaves nothing for the markup to give away.
+    largest = Counter(row.url.split("/")[2] for row in found).most_common(1)[0][0]
+    assert all(row.n_repeated and not row.n_declared for row in found if f"/{largest}/" in row.url)
 
 
 def test_the_articles_are_found_without_any_telling_markup(spark):
