@@ -111,6 +111,7 @@ def recurring_lines(
     leading_tokens: int = 2,
     similarity: float = 0.7,
     spare_copies: bool = False,
+    spared_texts: DataFrame | None = None,
 ) -> DataFrame:
     """The lines of each distinct text whose template is in ``min_documents`` distinct texts.
 
@@ -121,9 +122,14 @@ def recurring_lines(
 
     ``spare_copies`` leaves out a template if most of its documents consist mostly of templates, as
     near copies of one document do. Use it ahead of document deduplication, which removes such
-    copies whole but would not recognise the scraps that are otherwise left of them.
+    copies whole but would not recognise the scraps that are otherwise left of them. In the same
+    way, the lines of the ``text`` column of ``spared_texts`` stay for decontamination to find.
     """
     lines = _lines_of_busy_leaves(_lines(documents, leading_tokens), min_documents)
+    if spared_texts is not None:
+        spared = _lines(spared_texts.selectExpr("0 AS doc_id", "text"), leading_tokens)
+        spared = spared.select(_masked(F.col("tokens")).alias("tokens")).distinct()
+        lines = salted_lookup(lines, store(spared, "spared-lines"), ["tokens"], "left_anti")
     templated = store(_templates(lines, min_documents, similarity), "line-templates")
     marked = templated.withColumn("in_copy", F.lit(False))
     if spare_copies:

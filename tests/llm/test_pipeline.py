@@ -20,7 +20,7 @@ def folder(tmp_path_factory) -> str:
     path, sample = tmp_path_factory.mktemp("corpus"), sample_dir("sf0.01")
     for name in ("labels", "benchmark"):
         shutil.copy(sample / f"{name}.parquet", path)
-    item = pd.read_parquet(sample / "benchmark.parquet").text[3]
+    item = min(pd.read_parquet(sample / "benchmark.parquet").text, key=len)
     # Made up for the test, including the insults.
     planted = {
         5000: prose(200, 1),
@@ -33,6 +33,7 @@ def folder(tmp_path_factory) -> str:
         5007: prose(30_000, 6),
         **{5010 + at: f"{prose(50, at + 10)}\n{BOILERPLATE}" for at in range(5)},
         5015: BOILERPLATE,
+        **{at: f"{prose(60, at)}\n{item}" for at in range(5016, 5022)},
     }
     added = [*planted.items(), (5007, planted[5007]), (None, prose(30, 7))]
     added = pd.DataFrame(added, columns=["doc_id", "text"])
@@ -43,12 +44,12 @@ def folder(tmp_path_factory) -> str:
 
 def test_each_stage_removes_its_own_cases_and_run_chains_them(spark, folder):
     docs = with_clashes(queries.read(spark, folder, "documents"))
-    left = [None, *range(5000, 5008), 5007, *range(5010, 5016)]
+    left = [None, *range(5000, 5008), 5007, *range(5010, 5022)]
     gone = {
         "toxicity": [5003],
         "line_dedup": [5015],
         "jaccard_join": [5001, 5002, 5007],
-        "decontamination": [5004],
+        "decontamination": [5004, *range(5016, 5022)],
     }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder))
