@@ -39,9 +39,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, and documents that had nothing else. Null and empty texts stay.
 
-    The lines that near copies have in common stay too, so that the next stage finds the copies.
+    So do the lines of near copies and of benchmark items, which the next two stages look for.
     """
-    cleaned = drop_recurring_lines(_wrapped(docs), spare_copies=True)
+    benchmark = queries.read(spark, sf_dir, "benchmark")
+    cleaned = drop_recurring_lines(_wrapped(docs), spare_copies=True, spared_texts=benchmark)
     cleaned = cleaned.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
