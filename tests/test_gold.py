@@ -15,6 +15,7 @@ from tests.landing import archive, landed
 from tests.support import assert_result_types, assert_same_rows, income_line, write_sources
 
 A, B, C = (f"MUNICIPALIDAD {name}" for name in "ABC")
+DEBT = f"{municipal_reports.DEBT_WORD} total"
 DEPARTMENTS = {"1": "NORTE", "2": "SUR", "3": None}
 
 
@@ -55,7 +56,7 @@ def folder(tmp_path_factory) -> str:
         "unit_categories": [{"sec_ejec": "10", "categoria": " a"}],
         "tax_years": [{"ano_aplicacion": "2022"}],
         "tax_forms": [{"formulario_id": "1", "titulo": "FORM"}],
-        "tax_questions": [{**question, "descripcion": "Asked"}],
+        "tax_questions": [{**question, "descripcion": DEBT}],
         "tax_answers": [
             answer("10", "1", respuesta_decimal="1.005", respuesta_entero="9"),
             answer("10", "2", respuesta_entero="3"),
@@ -105,8 +106,8 @@ def test_a_tax_answers_value_is_its_decimal_or_else_its_integer(gold):
     texts = ["municipalidad", "formulario_titulo", "pregunta_descripcion"]
     assert_same_rows(
         gold["mart_property_tax"].select(*texts, "valor_numerico"),
-        [(A, "FORM", "Asked", Decimal(value)) for value in ("1.01", "3.00")]
-        + [(B, "FORM", "Asked", None)],
+        [(A, "FORM", DEBT, Decimal(value)) for value in ("1.01", "3.00")]
+        + [(B, "FORM", DEBT, None)],
     )
 
 
@@ -131,6 +132,28 @@ def test_top_units_rank_each_department_of_a_unit_and_break_ties_by_name(gold):
     assert ranking(tied) == [(A, "NORTE"), (A, "SUR"), (B, "NORTE"), (C, None)]
 
 
+def test_income_reports(gold):
+    assert_same_rows(
+        income_reports.top_unit_years(gold["mart_income_unit"], 2),
+        [(1, 2022, 20, B, "NORTE", Decimal("50.00")), (2, 2022, 10, A, "NORTE", Decimal("25.51"))],
+    )
+    departments = [
+        ("NORTE", 1, 85, 100, Decimal("75.51"), 0.7551),
+        ("SUR", 2, 0, 100, Decimal("24.49"), 0.2449),
+        (None, 3, 7, 4, Decimal("-1.00"), -0.25),
+    ]
+    assert_same_rows(income_reports.execution_by_department(gold["mart_income_geo"]), departments)
+
+
+def test_tax_and_survey_reports(gold):
+    taxes, survey = gold.fetch("mart_property_tax", "mart_survey")
+    assert_same_rows(municipal_reports.top_debtors(taxes), [(1, A, 2.005), (2, B, None)])
+    assert_same_rows(municipal_reports.forms_filed(taxes), [(A, "FORM"), (B, "FORM")])
+    assert_same_rows(municipal_reports.survey_coverage(survey), [("NORTE", 101, 2, 2 / 101)])
+    services = [("NORTE", "p021", 1, 1), ("NORTE", "p022", 1, 2)]
+    assert_same_rows(municipal_reports.service_counts(survey), services)
+
+
 def test_a_thirteenth_month_is_an_orphan_of_the_calendar(gold):
     checked = check_relationships(gold)
     assert checked.count() == 7
