@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from erario.llm.arrays import from_binary, in_loads, record_array, run_bounds
 from erario.llm.parcels import PARCELS, parcels, parcels_to_documents, per_document
 from erario.llm.tasks import Batches, bucket_count, in_slices, map_batches, map_groups, store
-from erario.operators.joins import lookup
 
 # From texts to the distinct 64-bit fingerprints of each, with their bounds.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -125,4 +124,4 @@ def with_holders(
 
     replied = map_groups(map_batches(identified, claim, PARCELS), ["bucket"], reply, PARCELS)
     holders = store(per_document(replied, _REPLY, "holders"), "holders")
-    return lookup(documents, holders, ["doc_id"]), HolderCounts(buckets, hot)
+    return documents.join(holders, "doc_id", "left"), HolderCounts(buckets, hot)

@@ -4,7 +4,7 @@ A window is any string of the minimum length. Its anchor is the start of its see
 of about half that length with the least hash. Equal windows have their anchors at the same
 place, and neighbouring windows mostly share one, so it is enough to sort the suffixes at anchors,
 each with the few bytes before it. Of those, only suffixes whose seed occurs in another document
-are sorted.
+are sorted, and of a text with many copies only those of the first.
 
 1. Each task sorts its suffixes, settles copies among them, and sends front-coded runs.
 2. Each bucket merges its runs with a loser tree, which also yields the common prefixes.
@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from erario.llm import arrays
 from erario.llm.holders import HOT, HolderCounts, with_holders
@@ -43,7 +44,7 @@ from erario.llm.tasks import (
     total_bytes,
 )
 from erario.llm.words import eight_bytes, hash_spans, sliding_hashes
-from erario.operators.joins import lookup
+from erario.operators.joins import lookup, salted_lookup
 
 _WINDOWS_AT_ONCE = 2**15
 _SUFFIXES_PER_RUN = 2**17
@@ -260,6 +261,22 @@ def _repeated_spans(runs: pa.Table, shape: _Shape) -> np.ndarray:
     return np.concatenate([spans, arrays.from_binary(runs["settled"], _SPAN)[0]])
 
 
+def _later_copies(documents: DataFrame, shape: _Shape) -> DataFrame:
+    """Per ``doc_id``, the checksums of its texts that repeat an earlier document whole."""
+    long_enough = documents.filter(F.octet_length("text") >= shape.window)
+    described = ["doc_id", "unhex(sha2(text, 256)) AS digest", "crc32(text) AS checksum"]
+    digests = store(long_enough.selectExpr(*described), "digests")
+    ids = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    repeated = salted_lookup(digests, store(ids.filter("rows > 1"), "firsts"), ["digest"], "inner")
+    later = repeated.filter("doc_id > first").groupBy("doc_id")
+    return store(later.agg(F.collect_set("checksum").alias("copied")), "copies")
+
+
+def _with_copy_mark(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    is_copy = F.expr("copied IS NOT NULL AND array_contains(copied, crc32(text)) IS TRUE")
+    return lookup(documents, copies, ["doc_id"]).withColumn("is_copy", is_copy).drop("copied")
+
+
 def _cut_out(batches: Batches) -> Batches:
     for batch in in_slices(batches):
         data, bounds = arrays.from_binary(batch["text"])
@@ -267,7 +284,11 @@ def _cut_out(batches: Batches) -> Batches:
         row = arrays.rows_of(span_bounds)
         is_own = spans["checksum"] == _checksums(data, bounds)[row]
         spans, row = spans[is_own], row[is_own]
-        starts, ends = arrays.joined_spans(row << 32 | spans["start"], row << 32 | spans["end"])
+        copy = np.flatnonzero(batch["is_copy"])
+        starts, ends = arrays.joined_spans(
+            np.append(row << 32 | spans["start"], copy << 32),
+            np.append(row << 32 | spans["end"], copy << 32 | np.diff(bounds)[copy]),
+        )
         row, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
         span_bounds = np.searchsorted(row, np.arange(len(batch) + 1))
         kept = np.delete(data, arrays.ranges(bounds[row] + starts, ends - starts))
@@ -309,6 +330,9 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     def merge(runs: pa.Table) -> pa.Table:
         return parcels_to_documents(_repeated_spans(runs, shape), buckets)
 
-    merged = map_groups(map_batches(informed, sort, _RUNS), ["bucket"], merge, PARCELS)
+    copies = _later_copies(documents, shape)
+    originals = _with_copy_mark(informed, copies).filter("NOT is_copy")
+    merged = map_groups(map_batches(originals, sort, _RUNS), ["bucket"], merge, PARCELS)
     spans = store(per_document(merged, _SPAN, "spans"), "repeated-spans")
-    return map_batches(lookup(documents, spans, ["doc_id"]), _cut_out, _RESULT)
+    marked = _with_copy_mark(documents.join(spans, "doc_id", "left"), copies)
+    return map_batches(marked, _cut_out, _RESULT)

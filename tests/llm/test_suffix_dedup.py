@@ -96,6 +96,7 @@ def test_odd_documents_agree_with_brute_force(spark):
     rows += [(7, "x" * 30), (8, "x" * 30), (9, "x" * 49), (10, "x" * 400), (11, "y" + "x" * 50)]
     rows += [(12, "ab" * 90), (12, "ab" * 90), (13, "ba" * 40), (13, "c" * 90), (14, "\0" * 70)]
     rows += [(15, "\0" * 55 + "!"), (16, long), (2**63 - 1, f"é{long[60_000:130_000]}😀")]
+    rows += [(at, prose(20, 9)) for at in (17, 17, 18, 19, None)] + [(19, None), (19, prose(20, 8))]
     for period in (49, 50, 51):
         unit = prose(30, period).encode("ascii", "ignore").decode()[:period]
         rows += [(period, (unit * 3)[9:59]), (1000 + period, unit * 9)]
