@@ -19,6 +19,8 @@ from erario.sources.workspace import materialize
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 6_000_000
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,16 +36,33 @@ def in_slices(
     return (batch[rows] for batch in batches for rows in _slices(batch[column], size))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has a limit of its own.
+
+    A batch lies several times outside an executor's heap, and texts fill Spark's default of 64 MB.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
+def _then_release_memory(results: Iterable) -> Iterator:
+    """Workers outlive their tasks, and would keep what they freed through all later stages."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(table: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_library(table.sparkSession)
-    return table.mapInArrow(lambda batches: work(batches), schema)
+    _prepare(table.sparkSession)
+    return table.mapInArrow(lambda batches: _then_release_memory(work(batches)), schema)
 
 
 def map_groups(
     table: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group as a whole. The caller must have bounded the groups."""
-    ship_library(table.sparkSession)
+    _prepare(table.sparkSession)
     return table.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
@@ -51,10 +70,13 @@ def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function that applies ``work`` to slices of a text column."""
-    ship_library(spark)
+    _prepare(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[rows]) for rows in _slices(texts, SLICE_BYTES)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release_memory(
+            pa.concat_arrays([work(texts[rows]) for rows in _slices(texts, SLICE_BYTES)])
+            for texts in batches
+        )
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
