@@ -1,9 +1,12 @@
 """Find benchmark items in training documents, also where they were edited or paraphrased.
 
-This is seed-and-extend, as in sequence search. Word n-grams of the items that are rare in the
-corpus serve as seeds. A seed joins an item to the passage around each of its occurrences, and a
-Smith-Waterman alignment of the two scores how much of the item is there, allowing for changed,
-added and missing words. Case, punctuation and line breaks do not count.
+This is seed-and-extend, as in sequence search. The word n-grams of the items serve as seeds. A
+seed joins an item to the passage around each of its occurrences, and a Smith-Waterman alignment of
+the two scores how much of the item is there, allowing for changed, added and missing words. Case,
+punctuation and line breaks do not count.
+
+Common seeds mostly meet by chance, but a leak that is copied often makes its own seeds common. So
+their passages are skipped only where a bound on the score proves that they hold no leak.
 
 The benchmark may have any size: tasks get only a bitmap of fixed size, and the rest is joins.
 """
@@ -25,6 +28,7 @@ from erario.operators.joins import lookup, salted_lookup
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _BITMAP_WORDS = 2**20
+_SKETCH_BYTES = 64
 _BAND = 16
 _CELLS_AT_ONCE = 2**18
 # A seed is rare if it has a few occurrences, or so many per document of the corpus, or at most so
@@ -32,7 +36,7 @@ _CELLS_AT_ONCE = 2**18
 _RARE_COUNT = 20
 _RARE_RATE = 2e-4
 _RARE_FACTOR = 4
-# So many seeds in a row are a leak. They don't count, or a frequent leak would lose its seeds.
+# So many seeds in a row are a leak. They are not chance, and don't make a seed common.
 _LEAKED_RUN = 11
 
 
@@ -79,7 +83,7 @@ def _align(batches: Batches) -> Batches:
                 _padded(items, item_bounds, rows, 0), _padded(passages, passage_bounds, rows, 1)
             )
             first = batch["start"].to_numpy()[rows]
-            yield pa.record_batch(
+            aligned = pa.record_batch(
                 {
                     **{name: batch[name].take(rows) for name in ("doc_id", "item_id", "n_words")},
                     "matched": points / MATCH,
@@ -87,6 +91,29 @@ def _align(batches: Batches) -> Batches:
                     "word_end": first + end,
                 }
             )
+            yield aligned.filter(points / MATCH >= batch["least"].to_numpy()[rows])
+
+
+def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each item, one bit for the highest bits of each of its words."""
+    bits, sketches = _sketch_bits(hashes), np.zeros((len(bounds) - 1, _SKETCH_BYTES), np.uint8)
+    np.bitwise_or.at(sketches, (arrays.rows_of(bounds), bits >> 3), 1 << (bits & 7))
+    return arrays.to_binary(sketches.ravel(), np.arange(len(bounds)) * _SKETCH_BYTES)
+
+
+def _sketch_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 48).astype(np.uint16) % (8 * _SKETCH_BYTES)
+
+
+def score_ceilings(may_match: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A score that no alignment beats, for passages that are not empty.
+
+    It is that of the passage's best stretch, if all its words that the item may have were matches.
+    """
+    steps = np.where(may_match, MATCH, -min(MISMATCH, GAP))
+    # Each passage starts far below the one before it, so that no stretch spans two.
+    totals = np.cumsum(steps) - (arrays.rows_of(bounds) << 32)
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals - steps), bounds[:-1]).clip(0)
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -103,11 +130,12 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
                     "n_words": np.diff(words.bounds),
                     "words": arrays.to_binary(hashes, words.bounds),
                     "seeds": arrays.to_lists(seeds.view(np.int64), bounds),
+                    "sketch": _sketches(hashes, words.bounds),
                 }
             )
 
     distinct = benchmark.groupBy(valid_text()).agg(F.min("item_id").cast("long").alias("item_id"))
-    schema = "item_id long, n_words long, words binary, seeds array<long>"
+    schema = "item_id long, n_words long, words binary, seeds array<long>, sketch binary"
     prepared = map_batches(distinct, prepare, schema)
     return store(prepared.withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
 
@@ -140,10 +168,10 @@ def _chance_hits(hits: pa.RecordBatch) -> np.ndarray:
     return hits["seed"].to_numpy()[np.repeat(runs < _LEAKED_RUN, runs)]
 
 
-def _rare_seeds(documents: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
-    """The seeds worth following. A seed's commonness is the pairs that it would join by chance."""
-    seeds = items.select("item", "n_words", F.posexplode("seeds").alias("place", "seed"))
-    bitmap = _bitmap(seeds)
+def _judged_seeds(
+    documents: DataFrame, seeds: DataFrame, bitmap: Broadcast, seed_words: int
+) -> DataFrame:
+    """All seeds with ``is_rare``. A seed's commonness is the pairs that it would join by chance."""
 
     def count(batches: Batches) -> Batches:
         for load in arrays.in_loads(map(_chance_hits, _hits(batches, bitmap, seed_words)), 2**21):
@@ -158,41 +186,54 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, seed_words: int) -> Data
     judged = salted_lookup(seeds, counted, ["seed"]).withColumn(
         "limit", F.greatest(_RARE_FACTOR * median, always_rare)
     )
-    rare = judged.filter("pairs <= limit").select("seed", "item", "n_words", "place")
-    return store(rare, "rare-seeds")
+    marked = judged.selectExpr("seed", "item", "n_words", "place", "pairs <= limit AS is_rare")
+    return store(marked, "judged-seeds")
 
 
 def _cut_passages(batches: Batches) -> Batches:
+    """The wanted passages, except those that cannot be worth their ``least`` equal words."""
     for batch in in_slices(batches):
         words = plain_words(batch["text"])
         hashes, wanted = words.hashes(), batch["wanted"].flatten()
         row = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
         limit = np.diff(words.bounds)[row]
         start, end = (np.clip(wanted.field(side).to_numpy(), 0, limit) for side in ("start", "end"))
+        sketches = arrays.from_binary(wanted.field("sketch"))[0].reshape(-1, _SKETCH_BYTES)
+        least = wanted.field("least").to_numpy()
         cuts = arrays.run_bounds(np.cumsum(end - start) // _CELLS_AT_ONCE)
         for some in np.split(np.arange(len(row)), cuts[1:-1]):
             lengths = (end - start)[some]
             passages = hashes[arrays.ranges(words.bounds[row[some]] + start[some], lengths)]
-            yield pa.record_batch(
+            bits, bounds = _sketch_bits(passages), arrays.bounds_of(lengths)
+            may_match = sketches[np.repeat(some, lengths), bits >> 3] >> (bits & 7) & 1
+            cut = pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row[some]),
                     "item": wanted.field("item").take(some),
                     "start": start[some],
-                    "passage": arrays.to_binary(passages, arrays.bounds_of(lengths)),
+                    "least": least[some],
+                    "passage": arrays.to_binary(passages, bounds),
                 }
             )
+            yield cut.filter(score_ceilings(may_match, bounds) / MATCH >= least[some])
 
 
-def alignments(documents: DataFrame, benchmark: DataFrame, seed_words: int = 3) -> DataFrame:
-    """The best alignment for every passage that shares a rare seed with an item.
+def alignments(
+    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, needed: Column | float = 0
+) -> DataFrame:
+    """The best alignment for every passage that shares a seed with an item.
+
+    If all the shared seeds are common, it is given only if it is worth ``needed`` equal words,
+    which may depend on ``n_words``.
 
     Columns: ``doc_id``, ``item_id``, the item's ``n_words``, ``matched`` (the score, in equal
     words) and the span from ``word_start`` to before ``word_end`` among the document's words.
     """
     documents = ids_and_texts(documents).filter("doc_id IS NOT NULL").select("doc_id", valid_text())
     items = _items(benchmark, seed_words)
-    seeds = _rare_seeds(documents, items, seed_words)
+    seeds = items.select("item", "n_words", F.posexplode("seeds").alias("place", "seed"))
     bitmap = _bitmap(seeds)
+    seeds = _judged_seeds(documents, seeds, bitmap, seed_words)
     hits = map_batches(
         documents, lambda some: _hits(some, bitmap, seed_words), "doc_id long, seed long, at long"
     )
@@ -202,15 +243,15 @@ def alignments(documents: DataFrame, benchmark: DataFrame, seed_words: int = 3)
     places = joined.groupBy("doc_id", "item", "n_words", F.floor(origin / _BAND)).agg(
         (F.min(origin) - slack).alias("start"),
         (F.max(origin) + F.col("n_words") + slack).alias("end"),
+        F.when(F.bool_or("is_rare"), 0.0).otherwise(needed).alias("least"),
     )
-    wanted = F.collect_list(F.struct("item", "start", "end")).alias("wanted")
+    places = salted_lookup(store(places, "places"), items.select("item", "sketch"), ["item"])
+    wanted = F.collect_list(F.struct("item", "start", "end", "least", "sketch")).alias("wanted")
     per_document = store(places.groupBy("doc_id").agg(wanted), "wanted-passages")
     suspects = lookup(documents, per_document, ["doc_id"], "inner")
-    passages = store(
-        map_batches(suspects, _cut_passages, "doc_id long, item long, start long, passage binary"),
-        "passages",
-    )
-    pairs = salted_lookup(passages, items.drop("seeds"), ["item"], "inner")
+    cut = "doc_id long, item long, start long, least double, passage binary"
+    passages = store(map_batches(suspects, _cut_passages, cut), "passages")
+    pairs = salted_lookup(passages, items.drop("seeds", "sketch"), ["item"], "inner")
     schema = "doc_id long, item_id long, n_words long, matched double"
     return map_batches(pairs, _align, f"{schema}, word_start long, word_end long")
 
@@ -230,7 +271,8 @@ def find_contamination(
     ``min_words``, or ``enough_words`` of a long item, or the whole of a short one. Columns:
     ``doc_id``, ``contaminated``, ``n_items``, and of the best alignment ``score`` (its share of
     the item; 0 if there is none), ``item_id``, ``word_start`` and ``word_end``. Ties go to the
-    lower item id, then to the earlier span.
+    lower item id, then to the earlier span. The verdict does not depend on how often a leak is
+    copied; an alignment that does not count is reported only if it has a rare seed.
 
     Null texts, and items shorter than a seed, match nothing. Repeated items count once. Rows with
     the same id are one document and each get its result; a row without an id is not examined.
@@ -238,7 +280,7 @@ def find_contamination(
     """
     share = F.least(F.col("n_words") * min_share, F.lit(enough_words))
     needed = F.least("n_words", F.greatest(share, F.lit(min_words)))
-    scored = alignments(documents, benchmark, seed_words).withColumns(
+    scored = alignments(documents, benchmark, seed_words, needed).withColumns(
         {"counts": F.col("matched") >= needed, "score": F.expr("matched / n_words")}
     )
     ranked = F.struct(

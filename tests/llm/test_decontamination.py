@@ -6,6 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from erario.llm import decontamination
+from erario.llm.arrays import bounds_of
 from erario.llm.decontamination import GAP, MATCH, MISMATCH, find_contamination, smith_waterman
 from tests.llm.corpus import documents_of, prose, table_of, with_clashes, words
 from tests.support import rows
@@ -69,6 +71,31 @@ def test_a_widely_leaked_passage_is_found_but_a_stock_phrase_is_no_seed(spark):
     ]
 
 
+@pytest.mark.parametrize("copies", [21, 2000])
+def test_an_edited_leak_is_found_however_often_it_is_copied(spark, copies):
+    items = [words(40, 1), words(40, 2), words(3, 3)]
+    # Made up for the test: a reworded item, one that keeps a single seed, and a whole short one.
+    leaks = [
+        [word if at % 4 else "other" for at, word in enumerate(items[0])],
+        [word if at % 3 or not at else "other" for at, word in enumerate(items[1])],
+        items[2],
+    ]
+    texts = [f"{prose(20, at + 9)} {' '.join(leaks[at % 3])}" for at in range(3 * copies)]
+    found = find_contamination(
+        documents_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(map(" ".join, items)))
+    )
+    flagged = sorted(rows(found.filter("contaminated").select("doc_id", "item_id")))
+    assert flagged == [(at, at % 3) for at in range(3 * copies)]
+
+
+@settings(deadline=None, database=None)
+@given(WORDS, st.lists(WORDS, min_size=1, max_size=4))
+def test_no_alignment_beats_the_ceiling_of_its_passage(item, passages):
+    may_match, bounds = np.isin(np.concatenate(passages), item), bounds_of([*map(len, passages)])
+    for passage, ceiling in zip(passages, decontamination.score_ceilings(may_match, bounds)):
+        assert plain_alignment(item, passage) <= ceiling <= MATCH * np.isin(passage, item).sum()
+
+
 def test_empty_tables(spark):
     text = prose(20, 1)
     assert find_contamination(documents_of(spark, []), benchmark_of(spark, [(1, text)])).isEmpty()
