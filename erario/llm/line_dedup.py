@@ -11,9 +11,12 @@ does not depend on the order of the rows, and a leaf of any size is only aggrega
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.llm.jaccard_join import JaccardJoin
 from erario.llm.tasks import ids_and_texts, store
 from erario.operators.joins import lookup, salted_lookup
 
@@ -36,18 +39,12 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(documents: DataFrame, leading_tokens: int) -> DataFrame:
-    """Every line that is not blank, with its ``share`` of the text, its tokens and their leaf."""
+    """Every line that is not blank, with its tokens and their leaf."""
     texts = ids_and_texts(documents).withColumn("text_key", _text_key())
     spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     numbered = F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
-    sized = texts.withColumn("bytes", F.octet_length("text"))
-    lines = sized.select("doc_id", "text_key", "bytes", numbered).filter("trim(line) <> ''")
-    lines = lines.selectExpr(
-        *_LINE_KEY,
-        "doc_id",
-        "octet_length(line) / bytes AS share",
-        "array_remove(split(line, ' '), '') AS tokens",
-    )
+    lines = texts.select("doc_id", "text_key", numbered).filter("trim(line) <> ''")
+    lines = lines.selectExpr(*_LINE_KEY, "doc_id", "array_remove(split(line, ' '), '') AS tokens")
     path = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, leading_tokens)))
     return lines.withColumn("leaf", path)
 
@@ -56,7 +53,7 @@ def _lines_of_busy_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
     """The lines whose leaf has enough lines to hold a recurring template, once per text."""
     busy = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents)
     found = salted_lookup(lines, store(busy.select("leaf"), "busy-leaves"), ["leaf"], "inner")
-    once = found.groupBy(*_LINE_KEY, "share", "leaf").agg(
+    once = found.groupBy(*_LINE_KEY, "leaf").agg(
         F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")
     )
     return store(once.withColumn("tokens", _masked(F.col("tokens"))), "busy-lines")
@@ -67,7 +64,6 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
     fields = lines.select(
         *_LINE_KEY,
         "doc_id",
-        "share",
         "leaf",
         F.size("tokens").alias("width"),
         F.posexplode("tokens").alias("place", "token"),
@@ -76,7 +72,7 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
     frequent = store(counted.filter(F.col("support") >= min_documents), "frequent-fields")
     supported = (
         salted_lookup(fields, frequent, ["field"], "inner")
-        .groupBy(*_LINE_KEY, "doc_id", "share", "width")
+        .groupBy(*_LINE_KEY, "doc_id", "width")
         .agg(F.collect_list(F.struct("support", "place", "token")).alias("fields"))
         .withColumn("needed", F.ceil(F.round(F.col("width") * similarity, 6)).cast("int"))
         .filter("size(fields) >= needed")
@@ -95,13 +91,56 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
         lambda place: F.struct(place.alias("place"), F.lit(WILDCARD).alias("token")),
     )
     template = F.array_join(F.sort_array(F.concat(judged, rare)).getField("token"), " ")
-    return supported.select(*_LINE_KEY, "doc_id", "share", template.alias("template"))
+    return supported.select(*_LINE_KEY, "doc_id", template.alias("template"))
 
 
-def _marked_as_copies(templated: DataFrame) -> DataFrame:
-    """The lines with ``in_copy``: whether most of their text follows templates."""
-    texts = templated.groupBy("text_key").agg((F.round(F.sum("share"), 9) > 0.5).alias("in_copy"))
-    return lookup(templated, store(texts.filter("in_copy"), "copied-texts"), ["text_key"])
+def _kept_text() -> Column:
+    """The ``lines`` whose numbers are not in ``dropped``, as one text."""
+    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
+    return F.array_join(F.expr(kept), "\n")
+
+
+def _copy_groups(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``group`` of each ``node`` that has near copies among some texts, once they are cleaned.
+
+    A text without an id has none, since document deduplication could not remove it.
+    """
+    keyed = ids_and_texts(documents).withColumn("text_key", _text_key())
+    found = lookup(keyed, texts, ["doc_id", "text_key"], "inner")
+    cleaned = found.withColumn("lines", F.split("text", "\n")).select(
+        F.xxhash64("text_key").alias("doc_id"), _kept_text().alias("text")
+    )
+    linked = JaccardJoin(store(cleaned, "template-holders")).components().filter("n_links > 0")
+    return store(linked.selectExpr("doc_id AS node", "component_id AS group").distinct(), "groups")
+
+
+def _not_of_copies(
+    documents: DataFrame, recurring: DataFrame, min_documents: int, keep_first: bool
+) -> DataFrame:
+    """The recurring lines whose template is in ``min_documents`` groups of near copies.
+
+    Dropping lines can break up a group. So the texts with spared lines are grouped again as they
+    would come out, until none of them changes any more.
+    """
+    lines = store(recurring.withColumn("found_in", F.lit(None).cast("int")), "recurring-lines")
+    is_dropped = F.isnotnull("found_in") & ~(F.col("is_first") & F.lit(keep_first))
+    for turn in count():
+        texts = lines.groupBy("doc_id", "text_key").agg(
+            F.collect_list(F.when(is_dropped, F.col("line_no"))).alias("dropped"),
+            F.bool_or(F.isnull("found_in")).alias("has_spared"),
+            F.bool_or(F.col("found_in") == turn - 1).alias("has_changed"),
+        )
+        texts = store(texts.filter("has_spared"), "spared-texts")
+        if (texts.filter("has_changed") if turn else texts).isEmpty():
+            return lines.filter("found_in IS NOT NULL").drop("found_in")
+        spared = lines.filter("found_in IS NULL").withColumn("node", F.xxhash64("text_key"))
+        grouped = lookup(spared, _copy_groups(documents, texts), ["node"])
+        holders = grouped.select("template", F.nvl("group", "node").alias("group")).distinct()
+        spread = holders.groupBy("template").count().filter(F.col("count") >= min_documents)
+        found = store(spread.select("template", F.lit(turn).alias("turn")), "spread-templates")
+        marked = salted_lookup(lines, found, ["template"])
+        marked = marked.withColumn("found_in", F.nvl("found_in", "turn")).drop("turn")
+        lines = store(marked.select(*lines.columns), "recurring-lines")
 
 
 def recurring_lines(
@@ -112,6 +151,7 @@ def recurring_lines(
     similarity: float = 0.7,
     spare_copies: bool = False,
     spared_texts: DataFrame | None = None,
+    keep_first: bool = True,
 ) -> DataFrame:
     """The lines of each distinct text whose template is in ``min_documents`` distinct texts.
 
@@ -120,10 +160,12 @@ def recurring_lines(
     At least ``similarity`` of a line's tokens must agree with its template, and a template needs a
     letter, so that rows of numbers and closing brackets are never boilerplate.
 
-    ``spare_copies`` leaves out a template if most of its documents consist mostly of templates, as
-    near copies of one document do. Use it ahead of document deduplication, which removes such
-    copies whole but would not recognise the scraps that are otherwise left of them. In the same
-    way, the lines of the ``text`` column of ``spared_texts`` stay for decontamination to find.
+    ``spare_copies`` leaves out a template that is in fewer than ``min_documents`` groups of near
+    copies, as ``JaccardJoin`` finds them among the texts with such templates once the other lines
+    are dropped (with ``keep_first``, from all but their first text). Use it ahead of document
+    deduplication, which removes such copies whole but would not recognise the scraps that are
+    otherwise left of them. In the same way, the lines of the ``text`` column of ``spared_texts``
+    stay for decontamination to find.
     """
     lines = _lines_of_busy_leaves(_lines(documents, leading_tokens), min_documents)
     if spared_texts is not None:
@@ -131,19 +173,14 @@ def recurring_lines(
         spared = spared.select(_masked(F.col("tokens")).alias("tokens")).distinct()
         lines = salted_lookup(lines, store(spared, "spared-lines"), ["tokens"], "left_anti")
     templated = store(_templates(lines, min_documents, similarity), "line-templates")
-    marked = templated.withColumn("in_copy", F.lit(False))
-    if spare_copies:
-        marked = _marked_as_copies(templated)
-    holders = marked.select("template", "text_key", "doc_id", "in_copy").distinct()
+    holders = templated.select("template", "text_key", "doc_id").distinct()
     spread = holders.groupBy("template").agg(
         F.count("*").alias("n_documents"),
-        F.count_if("in_copy").alias("n_copies"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).text_key.alias("first_text"),
     )
-    recurs = F.col("n_documents") >= F.greatest(F.lit(min_documents), 2 * F.col("n_copies"))
-    recurs &= F.col("template").rlike(r"\p{L}")
+    recurs = (F.col("n_documents") >= min_documents) & F.col("template").rlike(r"\p{L}")
     recurring = store(spread.filter(recurs), "recurring-templates")
-    return salted_lookup(templated, recurring, ["template"], "inner").selectExpr(
+    found = salted_lookup(templated, recurring, ["template"], "inner").selectExpr(
         "text_key",
         "doc_id",
         "line_no",
@@ -151,6 +188,7 @@ def recurring_lines(
         "n_documents",
         "text_key = first_text AS is_first",
     )
+    return _not_of_copies(documents, found, min_documents, keep_first) if spare_copies else found
 
 
 def drop_recurring_lines(documents: DataFrame, *, keep_first: bool = True, **options) -> DataFrame:
@@ -164,17 +202,14 @@ def drop_recurring_lines(documents: DataFrame, *, keep_first: bool = True, **opt
     rows are exact copies, and a row without an id comes after all others. Input columns named
     like the added ones are replaced. No rows give no rows.
     """
-    found = recurring_lines(documents, **options)
+    found = recurring_lines(documents, keep_first=keep_first, **options)
     unwanted = found.filter("NOT is_first") if keep_first else found
     per_text = unwanted.groupBy("text_key").agg(F.collect_list("line_no").alias("dropped"))
     rows = documents.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
     marked = salted_lookup(rows, store(per_text, "dropped-lines"), ["text_key"])
     marked = marked.withColumn("lines", F.split(F.col("row.text").cast("string"), "\n"))
 
-    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
-    cleaned = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(
-        F.array_join(F.expr(kept), "\n")
-    )
+    cleaned = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(_kept_text())
     row = (
         F.col("row")
         .withField("text", cleaned)

@@ -94,5 +94,28 @@ def test_near_copies_can_be_spared_all_but_their_boilerplate(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate([texts[0], *bodies[1:]]))
 
 
+def test_pages_that_mostly_share_lines_but_are_no_near_copies_are_not_spared(spark):
+    texts, expected = [], []
+    for shared in (50, 60, 70, 85):
+        notice = f"{prose(25, shared)}\n{prose(shared - 25, shared + 1)}"
+        own = [prose(100 - shared, 100 * shared + at) for at in range(30)]
+        texts += [f"{notice}\n{text}" for text in own]
+        expected += [f"{notice}\n{own[0]}", *own[1:]]
+    cleaned = drop_recurring_lines(documents_of(spark, enumerate(texts)), spare_copies=True)
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+
+
+def test_pages_that_only_dropped_lines_made_near_copies_are_not_spared(spark):
+    everywhere, on_site = prose(150, 1), prose(30, 2)
+    own = [prose(12, at + 10) for at in range(12)]
+    texts = [f"{everywhere}\n{text}" for text in own[:6]]
+    texts += [f"{everywhere}\n{on_site}\n{text}" for text in own[6:]]
+    others = [prose(200, at + 50) for at in range(5)]
+    texts += [f"{everywhere}\n{text}" for text in others]
+    cleaned = drop_recurring_lines(documents_of(spark, enumerate(texts)), spare_copies=True)
+    expected = [texts[0], *own[1:6], f"{on_site}\n{own[6]}", *own[7:], *others]
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_recurring_lines(documents_of(spark, [])).isEmpty()
