@@ -11,6 +11,9 @@ A large host is cut into volumes that each fit a task. The volumes first propose
 are frequent in them, and then all of them count every proposal (Savasere, Omiecinski and Navathe,
 VLDB 1995). A proposal takes two pages and half the share that makes boilerplate, and there are no
 more volumes than half that share of the pages. A run that none proposes is therefore too rare.
+
+Two pages anywhere on the host make a slot's text recur. For that the volumes deal out all their
+runs by hash, and each learns which of its own another page has.
 """
 
 from __future__ import annotations
@@ -40,8 +43,12 @@ _ARTICLE_WORDS = 50
 
 _BLOCK = np.dtype([("slot", "<u4"), ("bytes", "<u4"), ("zone", "u1")])
 _ROW_BYTES = 100
+_VOLUMES_PER_BUCKET = 4
 _KEYS = ["host", "volume"]
-_PARSED = "host long, volume long, page_id long, url string, blocks binary, text binary"
+_PARSED = (
+    "host long, volume long, volumes long, page_id long, url string, blocks binary, text binary"
+)
+_CLAIMS = "host long, bucket long, volume long, runs binary, pages binary"
 _RESULT = "page_id long, url string, text string, n_repeated long, n_declared long"
 
 
@@ -83,16 +90,18 @@ class _Volume:
         self.tokens[arrays.ranges(self.bounds[:-1], self.n_words)] ^= words.hashes()
         self.starts = arrays.ranges(self.bounds[:-1], self.lengths - run_words + 1)
         self.runs = sliding_hashes(self.tokens, run_words)[self.starts].view(np.int64)
-        self.page, ids = pd.factorize(pages["page_id"].fill_null(-(2**63)).to_numpy())
-        self.n_pages = len(ids)
+        self.page, self.ids = pd.factorize(pages["page_id"].fill_null(-(2**63)).to_numpy())
+        self.n_pages = len(self.ids)
+
+    def page_per_token(self) -> np.ndarray:
+        return np.repeat(self.page, np.diff(self.bounds[self.page_bounds]))
 
     def pages_per_run(self) -> np.ndarray:
         """For each place where a run starts, the number of distinct pages that have that run."""
         order, bounds = suffix_classes(self.tokens, self.run_words)
         kind = np.empty(len(order), np.int64)
         kind[order] = arrays.rows_of(bounds)
-        page = np.repeat(self.page, np.diff(self.bounds[self.page_bounds]))
-        pairs = np.sort((kind << 32 | page)[self.starts])
+        pairs = np.sort((kind << 32 | self.page_per_token())[self.starts])
         distinct = pairs[arrays.run_bounds(pairs)[:-1]]
         return np.bincount(distinct >> 32)[kind[self.starts]]
 
@@ -126,16 +135,58 @@ def _propose(run_words: int, min_share: float, pages: pa.Table) -> pa.Table:
     return pa.table({"host": np.full(len(runs), pages["host"][0].as_py()), "mark": runs})
 
 
-def _count(run_words: int, pages: pa.Table, proposed: pa.Table) -> pa.Table:
+def _extremes(groups: np.ndarray, count: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest id in each of ``count`` groups."""
+    least, greatest = np.full(count, 2**63 - 1), np.full(count, -(2**63))
+    np.minimum.at(least, groups, ids)
+    np.maximum.at(greatest, groups, ids)
+    return least, greatest
+
+
+def _claim(run_words: int, pages: pa.Table) -> pa.Table:
+    """A volume's distinct runs by bucket, each with up to two of its pages. A lone one has none."""
+    host, number, volumes = (pages[name][0].as_py() for name in (*_KEYS, "volumes"))
+    runs = ids = np.empty(0, np.int64)
+    if volumes > 1:
+        volume = _Volume(pages, run_words)
+        run, runs = pd.factorize(volume.runs)
+        first, last = _extremes(run, len(runs), volume.ids[volume.page_per_token()[volume.starts]])
+        runs, ids = np.append(runs, runs[first < last]), np.append(first, last[first < last])
+    bucket = (arrays.mix(runs) >> 1).view(np.int64) % -(-volumes // _VOLUMES_PER_BUCKET)
+    order = np.argsort(bucket, kind="stable")
+    bounds = arrays.run_bounds(bucket[order])
+    return pa.table(
+        {
+            "host": np.full(len(bounds) - 1, host),
+            "bucket": bucket[order[bounds[:-1]]],
+            "volume": np.full(len(bounds) - 1, number),
+            "runs": arrays.to_binary(runs[order], bounds),
+            "pages": arrays.to_binary(ids[order], bounds),
+        }
+    )
+
+
+def _reply(claims: pa.Table) -> pa.Table:
+    """For each volume, those of its runs in one bucket that two pages of the host have."""
+    runs, bounds = arrays.from_binary(claims["runs"], np.int64)
+    run, distinct = pd.factorize(runs)
+    first, last = _extremes(run, len(distinct), arrays.from_binary(claims["pages"], np.int64)[0])
+    recurring = np.flatnonzero((first < last)[run])
+    replies = arrays.to_binary(runs[recurring], np.searchsorted(recurring, bounds))
+    return claims.select(_KEYS).append_column("recurring", replies)
+
+
+def _count(run_words: int, pages: pa.Table, given: pa.Table) -> pa.Table:
     """Per proposed run its pages out of all, and per slot its recurring tokens out of all."""
-    volume = _Volume(pages, run_words)
+    volume, proposed = _Volume(pages, run_words), given.filter(given["mark"].is_valid())
+    on_host = pd.Index(volume.runs).isin(arrays.from_binary(given["recurring"], np.int64)[0])
     holders, runs = volume.pages_per_run(), proposed["mark"].to_numpy()
     run_hits = np.zeros(len(runs) + 1, np.int64)
     run_hits[pd.Index(runs).get_indexer(volume.runs)] = holders
     slots, slot = np.unique_inverse(volume.slots)
-    slot_hits = np.bincount(slot, volume.covered(holders > 1)).astype(np.int64)
+    slot_hits = np.bincount(slot, volume.covered((holders > 1) | on_host)).astype(np.int64)
     slot_totals = np.bincount(slot, volume.lengths).astype(np.int64)
-    host = (pages if len(pages) else proposed)["host"][0].as_py()
+    host = (pages if len(pages) else given)["host"][0].as_py()
     return pa.table(
         {
             "host": np.full(len(runs) + len(slots), host),
@@ -217,8 +268,7 @@ def extract_main_text(
     A run is ``run_words`` words, or a whole shorter block. It is boilerplate if ``min_share`` of a
     host's pages have it in the same slot, and at least two. Inside a marked article it takes
     ``article_pages`` pages, so that a line which a few articles share stays. ``volume_bytes`` of
-    HTML go into one suffix array; whether a slot's text recurs is seen within each volume and
-    summed over all.
+    HTML go into one suffix array; runs are counted, and seen to recur, over the whole host.
 
     A null html gives an empty text. Pages without a host count as one host. Rows with the same id,
     or without one, count as one page, and each gives a row. Other columns are ignored; no rows
@@ -233,21 +283,30 @@ def extract_main_text(
     by_size = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / volume_bytes)
     needed = F.least(by_size, F.floor(F.count("*") * min_share / 2)).alias("volumes")
     large_hosts = store(pages.groupBy("host").agg(needed).filter("volumes > 1"), "large-hosts")
-    volume = F.pmod(F.xxhash64("page_id", "url"), F.nvl("volumes", F.lit(1))).alias("volume")
-    placed = salted_lookup(pages, large_hosts, ["host"])
-    # All three passes group this table alike, so Spark parses and shuffles it only once.
-    parsed = map_batches(placed.select("host", volume, "page_id", "url", "html"), _parse, _PARSED)
-
-    def in_every_volume(marks: DataFrame, work: Callable, schema: str) -> DataFrame:
+    # Rows with the same id count as one page, so they go into one volume.
+    draw = F.xxhash64("page_id", F.when(F.isnull("page_id"), F.col("url")))
+    placed = salted_lookup(pages, large_hosts, ["host"]).fillna({"volumes": 1})
+    placed = placed.withColumn("volume", F.pmod(draw, "volumes"))
+    # All four passes group this table alike, so Spark parses and shuffles it only once.
+    described = placed.select(*_KEYS, "volumes", "page_id", "url", "html")
+    parsed = map_batches(described, _parse, _PARSED)
+
+    def for_every_volume(marks: DataFrame) -> DataFrame:
         every = F.expr("explode(sequence(0L, nvl(volumes, 1) - 1))")
-        spread = salted_lookup(marks, large_hosts, ["host"]).withColumn("volume", every)
+        return salted_lookup(marks, large_hosts, ["host"]).withColumn("volume", every)
+
+    def in_volumes(spread: DataFrame, work: Callable, schema: str) -> DataFrame:
         paired = parsed.groupBy(*_KEYS).cogroup(spread.groupBy(*_KEYS))
         return paired.applyInArrow(lambda own, given: work(own, given), schema)
 
     propose = partial(_propose, run_words, min_share)
     proposed = map_groups(parsed, _KEYS, propose, "host long, mark long").distinct()
-    counted = in_every_volume(
-        proposed,
+    claims = map_groups(parsed, _KEYS, partial(_claim, run_words), _CLAIMS)
+    replies = map_groups(
+        claims, ["host", "bucket"], _reply, "host long, volume long, recurring binary"
+    )
+    counted = in_volumes(
+        for_every_volume(proposed).unionByName(replies, allowMissingColumns=True),
         partial(_count, run_words),
         "host long, mark long, is_slot boolean, hits long, total long",
     )
@@ -259,4 +318,4 @@ def extract_main_text(
         (hits >= min_share * total) & (hits > 1)
     )
     extract = partial(_extract, run_words, article_pages)
-    return in_every_volume(summed.filter(is_template), extract, _RESULT)
+    return in_volumes(for_every_volume(summed.filter(is_template)), extract, _RESULT)

@@ -84,6 +84,17 @@ def test_repetition_alone_finds_the_boilerplate_of_unmarked_pages(spark, volume_
     assert_same_rows(extracted(spark, pages, volume_bytes=volume_bytes), expected)
 
 
+@pytest.mark.parametrize("volume_bytes", [2**20, 20_000, 1])
+def test_a_large_pool_of_adverts_goes_whatever_the_size_of_the_volumes(spark, volume_bytes):
+    pages = []
+    for at in range(200):
+        # Each advert is on two pages, and its last word differs between them.
+        advert = f"<div class=b>{prose(20, 1000 + at % 100)} {at}</div>"
+        pages.append((at, f"http://one.org/{at}", f"{advert}<div class=c>{prose(60, at)}</div>"))
+    found = extracted(spark, pages, volume_bytes=volume_bytes)
+    assert_same_rows(found, [(at, prose(60, at)) for at in range(200)])
+
+
 def test_odd_pages(spark):
     long, copied, notice = prose(40_000, 1), prose(30, 2), "<p>Tell your friends about us"
     cases = [(1, None, None, ""), (2, "", "", ""), (3, None, "plain", "plain")]
