@@ -3,7 +3,8 @@
 The indexed vectors are cut into blocks, and each term records its largest weight per block (Ding
 and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011). That bounds a
 query's similarity to anything in a block. Blocks are scored in the order of their bounds, until
-the next bound is below the k-th similarity found.
+the next bound is below the k-th similarity found. Only the lists of a term in a block that have
+postings are kept, so the index grows with its postings and not with terms times blocks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from erario.llm import arrays
 
 _BLOCK = 128
 _QUERIES_AT_ONCE = 256
+_TERMS_AT_ONCE = 4096
 
 # A hit is one integer: the similarity in the upper bits, and below it the inverted row number.
 _ROW_BITS = 24
@@ -52,17 +54,27 @@ class BlockMaxIndex:
         place, terms, weights = vectors.entries(rows)
         lists = terms * self._blocks + place // _BLOCK
         order = np.argsort(lists, kind="stable")
-        self._bounds = arrays.bounds_of(np.bincount(lists, minlength=n_terms * self._blocks))
+        self._bounds = arrays.run_bounds(lists[order])
+        self._lists = lists[order[self._bounds[:-1]]]
+        self._term_bounds = np.searchsorted(self._lists, np.arange(n_terms + 1) * self._blocks)
         self._places, self._weights = (place % _BLOCK).astype(np.uint8)[order], weights[order]
-        self._maxima = np.zeros((n_terms, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), lists, weights)
+        self._maxima = np.maximum.reduceat(self._weights, self._bounds[:-1])
+
+    def _maxima_of(self, terms: np.ndarray) -> np.ndarray:
+        """The largest weight of each of some terms in every block."""
+        per_term = SparseVectors(self._lists, self._maxima, self._term_bounds)
+        row, lists, maxima = per_term.entries(terms)
+        matrix = np.zeros((len(terms), self._blocks))
+        matrix[row, lists % self._blocks] = maxima
+        return matrix
 
     def _score(self, queries: SparseVectors, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The similarities of each of some queries to the vectors of its own block."""
         query, terms, weights = queries.entries(rows)
         lists = terms * self._blocks + blocks[query]
-        lengths = self._bounds[lists + 1] - self._bounds[lists]
-        postings = arrays.ranges(self._bounds[lists], lengths)
+        starts, ends = (self._bounds[np.searchsorted(self._lists, at)] for at in (lists, lists + 1))
+        lengths = ends - starts
+        postings = arrays.ranges(starts, lengths)
         cells = np.repeat(query * _BLOCK, lengths) + self._places[postings]
         products = np.repeat(weights, lengths) * self._weights[postings]
         return np.bincount(cells, products, len(rows) * _BLOCK).reshape(-1, _BLOCK)
@@ -70,9 +82,13 @@ class BlockMaxIndex:
     def _best_hits(self, queries: SparseVectors, rows: np.ndarray, count: int) -> np.ndarray:
         query, terms, weights = queries.entries(rows)
         used, column = np.unique_inverse(terms)
-        dense = np.zeros((len(rows), len(used)))
-        dense[query, column] = weights
-        ceilings = dense @ self._maxima[used] * _RESOLUTION
+        ceilings = np.zeros((len(rows), self._blocks))
+        for low in range(0, len(used), _TERMS_AT_ONCE):
+            maxima = self._maxima_of(used[low : low + _TERMS_AT_ONCE])
+            here = (low <= column) & (column < low + _TERMS_AT_ONCE)
+            dense = np.zeros((len(rows), len(maxima)))
+            dense[query[here], column[here] - low] = weights[here]
+            ceilings += dense @ maxima * _RESOLUTION
         best = np.zeros((len(rows), count), np.int64)
         active = np.arange(len(rows))
         for blocks in np.argsort(-ceilings, axis=1).T:

@@ -88,7 +88,7 @@ def _examples_per_term(batches: Batches) -> Batches:
         yield counts.filter(distinct != 0)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
+def _telling_terms(examples: DataFrame) -> pd.Index:
     """The terms whose share of toxic examples is both far from the usual and beyond chance.
 
     The evidence is the logarithm of a likelihood ratio. It must outweigh the number of terms
@@ -110,8 +110,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     log_odds_ratio = F.log((toxic / usual + 1) / (clean / (1 - usual) + 1))
     is_certain = evidence >= math.log(tried / _LUCKY_TERMS)
     is_strong = F.abs(log_odds_ratio) >= math.log(_MIN_ODDS_RATIO)
-    best = terms.filter(is_certain & is_strong).orderBy(evidence.desc(), "term").limit(max_terms)
-    return pd.Index(best.select("term").toArrow()["term"].to_numpy())
+    telling = terms.filter(is_certain & is_strong).select("term", evidence.alias("evidence"))
+    in_order = telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return pd.Index(in_order["term"].to_numpy())
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pd.Index) -> np.ndarray:
@@ -221,17 +222,16 @@ def fit_toxicity_model(
     *,
     neighbours: int = 10,
     max_examples: int = 30_000,
-    max_terms: int = 4096,
     max_postings: int = 2_000_000,
 ) -> ToxicityModel:
     """Index a bounded sample of the labelled documents; frequencies come from all documents.
 
     ``labels`` has ``doc_id`` and ``label``. The model, which every executor gets, holds at most
-    ``max_examples`` examples, ``max_terms`` terms and ``max_postings`` pairs of the two. Without
-    any usable label every score is 0.5.
+    ``max_examples`` examples, all their telling terms and ``max_postings`` pairs of the two.
+    Without any usable label every score is 0.5.
     """
     examples = labelled_examples(documents, labels, max_examples)
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = _telling_terms(examples)
     idf = _inverse_frequencies(documents, vocabulary)
     counted = _counted_examples(examples, vocabulary, max_postings)
     pairs, bounds = arrays.from_binary(counted["counts"], np.int32)

@@ -101,6 +101,18 @@ def test_toxicity_names_its_evidence_and_handles_odd_rows(spark):
     assert all(one.doc_id < 30 and one.label == 1 for row in scored for one in row.evidence)
 
 
+def test_toxicity_knows_all_of_a_large_abusive_vocabulary(spark):
+    # Made-up words that stand for the abuse of 50 languages, 100 words each.
+    abuse = [" ".join(f"{100 * kind + at:04d}x" for at in range(100)) for kind in range(50)]
+    random = np.random.default_rng(0)
+    texts = [" ".join(random.permutation(abuse[at % 50].split())) for at in range(400)]
+    texts += [prose(1000, at + 1000) for at in range(800)]
+    labels = labels_of(spark, [(at, int(at < 400)) for at in range(len(texts))])
+    model = fit_toxicity_model(documents_of(spark, enumerate(texts)), labels)
+    scored = model.score(documents_of(spark, enumerate([*abuse, prose(1000, 1)]))).sort("doc_id")
+    assert [row.score >= 0.7 for row in scored.collect()] == [True] * 50 + [False]
+
+
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
 def test_without_documents_or_labels_nothing_is_known(spark, fit):
     model = fit(documents_of(spark, []), labels_of(spark, []))
@@ -113,6 +125,14 @@ def sparse(matrix: np.ndarray) -> SparseVectors:
     return SparseVectors(terms, matrix[row, terms], bounds_of((matrix > 0).sum(axis=1)))
 
 
+def test_the_block_max_index_is_exact_over_many_terms():
+    random = np.random.default_rng(5)
+    matrix = random.random((500, 10_000)) * (random.random((500, 10_000)) < 0.02)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    found, _ = BlockMaxIndex(sparse(matrix), 10_000).nearest(sparse(matrix), 5)
+    assert np.array_equal(found, np.argsort(-matrix @ matrix.T, axis=1)[:, :5])
+
+
 def test_the_block_max_index_is_exact_and_skips_blocks(monkeypatch):
     random = np.random.default_rng(4)
     matrix = random.integers(1, 3, (4000, 60)) * (random.random((4000, 60)) < 0.03)
