@@ -7,18 +7,23 @@ URLs, smoothed towards its host's, are nearly all unwanted. That judges unlabell
 kind and overrules single wrong labels.
 
 The tree is never built in memory. Every level is an aggregation and a join, for a host of any size.
+Only deep branches that fit a task are finished there, so a very long path needs no job per segment.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.tasks import store
+from erario.llm.tasks import map_groups, store
 from erario.operators.joins import salted_lookup
 
 # Words that commonly mark gambling, adult, pharmacy, advertising and spam addresses.
@@ -41,6 +46,11 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _COUNTS = ("urls", "labelled", "unwanted")
 # Two rates differ if they are more than this many standard errors apart.
 _STANDARD_ERRORS = 2.0
+# After every so many levels, the branches with at most so many bytes go to one task each.
+_LEVELS_AT_ONCE = 6
+_BRANCH_BYTES = 2**23
+_ROW_BYTES = 100
+_TEMPLATED = "host string, shape string, urls long, labelled long, unwanted long, template string"
 
 
 class Rule(NamedTuple):
@@ -108,18 +118,72 @@ def _distinct_branches(shapes: DataFrame, min_urls: int, min_labels: int) -> Dat
     return compared.filter(~merges).selectExpr("host", "template", "segment", "segment AS name")
 
 
-def _generalised(shapes: DataFrame, max_depth: int, min_urls: int, min_labels: int) -> DataFrame:
-    """The counted shapes with their ``template``. What lies below ``max_depth`` becomes ``**``."""
-    segments = F.split("shape", "/")
+def _keeps_name(own: Sequence[int], parent: Sequence[int], min_urls: int, min_labels: int) -> bool:
+    """The test of ``_distinct_branches``, on the counts of one branch and of its parent."""
+    (urls, labelled, unwanted), (_, all_labelled, all_unwanted) = own, parent
+    others = all_labelled - labelled
+    if urls < min_urls or min(labelled, others) < max(min_labels, 1):
+        return urls >= min_urls
+    pooled = all_unwanted / all_labelled
+    error = math.sqrt(pooled * (1 - pooled) * all_labelled / (labelled * others))
+    return abs(unwanted / labelled - (all_unwanted - unwanted) / others) > _STANDARD_ERRORS * error
+
+
+def _finish_branch(levels: range, min_urls: int, min_labels: int, shapes: pa.Table) -> pa.Table:
+    """The shapes of one branch, with the given levels added to their ``template``."""
+    paths = [shape.split("/")[: levels.stop] for shape in shapes["shape"].to_pylist()]
+    counts = [shapes[name].to_pylist() for name in _COUNTS]
+    names = [[template] for template in shapes["template"].to_pylist()]
+
+    def totals(rows: list[int]) -> list[int]:
+        return [sum(column[row] for row in rows) for column in counts]
+
+    waiting = [(levels.start, range(len(paths)))]
+    while waiting:
+        level, rows = waiting.pop()
+        rows = [row for row in rows if level < len(paths[row])]
+        parent, branches, merged = totals(rows), defaultdict(list), defaultdict(list)
+        for row in rows:
+            branches[paths[row][level]].append(row)
+        for segment, own in branches.items():
+            name = segment if _keeps_name(totals(own), parent, min_urls, min_labels) else "*"
+            merged[name] += own
+            for row in own:
+                names[row].append(name)
+        waiting += [(level + 1, own) for own in merged.values()]
+    return shapes.drop_columns("template").append_column("template", pa.array(map("/".join, names)))
+
+
+def _generalised(
+    shapes: DataFrame, max_depth: int | None, min_urls: int, min_labels: int
+) -> DataFrame:
+    """The counted shapes with their ``template``. Below a ``max_depth``, if any, it has ``**``."""
+    segments, branch = F.split("shape", "/"), ["host", "template"]
     depth = shapes.agg(F.max(F.size(segments) - 1)).first()[0] or 0
+    depth = depth if max_depth is None else min(depth, max_depth)
     shapes, columns = shapes.withColumn("template", F.lit("")), ["host", "shape", *_COUNTS]
-    for level in range(1, min(depth, max_depth) + 1):
+    finished = []
+    for level in range(1, depth + 1):
         shapes = shapes.withColumn("segment", F.get(segments, level))
         named = _distinct_branches(shapes.filter("segment IS NOT NULL"), min_urls, min_labels)
         joined = salted_lookup(shapes, store(named, "url-names"), ["host", "template", "segment"])
         longer = "IF(segment IS NULL, template, concat(template, '/', nvl(name, '*'))) AS template"
         shapes = store(joined.selectExpr(*columns, longer), "url-templates")
-    rest = F.when(F.size(segments) - 1 > max_depth, "/**").otherwise("")
+        if level % _LEVELS_AT_ONCE or level == depth:
+            continue
+        goes_on = F.size(segments) - 1 > level
+        weight = F.sum(F.octet_length("shape") + _ROW_BYTES).alias("bytes")
+        weights = shapes.filter(goes_on).groupBy(*branch).agg(weight)
+        large = store(weights.filter(F.col("bytes") > _BRANCH_BYTES).drop("bytes"), "url-large")
+        small = salted_lookup(shapes.filter(goes_on), large, branch, "left_anti")
+        finish = partial(_finish_branch, range(level + 1, depth + 1), min_urls, min_labels)
+        in_tasks = map_groups(small.select(*columns, "template"), branch, finish, _TEMPLATED)
+        finished.append(store(shapes.filter(~goes_on).unionByName(in_tasks), "url-finished"))
+        shapes = salted_lookup(shapes.filter(goes_on), large, branch, "inner")
+        if large.isEmpty():
+            break
+    shapes = reduce(lambda one, other: one.unionByName(other), finished, shapes)
+    rest = F.when(F.size(segments) - 1 > depth, "/**").otherwise("")
     return shapes.withColumn("template", F.concat("template", rest))
 
 
@@ -149,13 +213,14 @@ def judge_urls(
     smoothing: float = 2.0,
     min_urls: int = 5,
     min_labels: int = 5,
-    max_depth: int = 6,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """A verdict, ``allow`` or ``block``, for the ``url`` of every row.
 
     ``unwanted`` labels the rows: true, false, or null where nothing is known. The result has
     ``page_id``, ``host``, ``path``, the ``rule`` that fits, ``verdict``, and the evidence:
-    ``template``, ``n_labelled`` and ``purity``. A template without any label is allowed.
+    ``template``, ``n_labelled`` and ``purity``. A template without any label is allowed. Paths are
+    followed to their end, unless a ``max_depth`` asks for all below it to share one template.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows each count and
     each get a verdict, as do rows without an id. Other columns are ignored; no rows give no rows.

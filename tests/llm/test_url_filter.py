@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from erario.llm import url_filter
 from erario.llm.queries import URL_RULES
 from erario.llm.url_filter import has_spam_word, judge_urls
 from tests.llm.corpus import table_of, with_clashes, words
@@ -60,6 +63,26 @@ def test_templates_generalise_merge_and_judge_unlabelled_urls(spark):
     assert {verdict for url, (_, verdict) in found.items() if "/user/" in url} == {"block"}
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    pages, expected = [], []
+    for host, stem in {"a.org": "/a/b/c/d/e/f", "b.org": "/x" * 5000}.items():
+        for kind, bad in {"casino": True, "news": False}.items():
+            pages += [(at, f"http://{host}{stem}/{kind}/{at}", bad) for at in range(10)]
+            expected += [(f"{stem}/{kind}/{{n}}", "block" if bad else "allow")] * 10
+    assert_same_rows(judged(spark, pages).select("template", "verdict"), expected)
+
+
+def test_a_branch_gets_the_same_templates_in_one_task_as_level_by_level(spark, monkeypatch):
+    draw, pages = random.Random(1), []
+    for at in range(600):
+        path = "/".join(draw.choices("pqrs", [8, 8, 4, 1], k=draw.randint(1, 3)))
+        label = draw.choice([None, "r" in path, "r" in path, False])
+        pages.append((at, f"http://a.org/a/b/c/d/e/{path}", label))
+    in_one_task = judged(spark, pages).collect()
+    monkeypatch.setattr(url_filter, "_BRANCH_BYTES", 0)
+    assert sorted(judged(spark, pages).collect()) == sorted(in_one_task)
+
+
 def test_spam_words_are_whole_words(spark):
     urls = frame(spark, url=["http://Best-CASINO.org/", "http://roads.org/alphabets", None])
     assert [row[0] for row in urls.select(has_spam_word(urls.url)).collect()] == [True, False, None]
