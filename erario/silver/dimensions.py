@@ -70,7 +70,9 @@ _CODE_SLOTS = ("text_code", *_NUMBER_SLOTS)
 def _members(offers: Sequence[DataFrame], key: Sequence[str], details: Sequence[str]) -> DataFrame:
     """One stored row per key: the least ``details`` that the lowest ``source`` offers."""
     distinct = gathered_if_tiny(stack_tables(offers)).distinct()
-    return materialize(least_row(distinct, key, ["source", *details]), "members")
+    # Without a count, Spark finds that repeats change no minimum, keeps them and sorts every offer.
+    least = least_row(distinct, key, ["source", *details], F.count("*").alias("offers"))
+    return materialize(least, "members").drop("offers")
 
 
 def _slots(classifier: str) -> dict[str, str]:

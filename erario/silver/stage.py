@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.text import digest
 from erario.operators.repair import conform, repair
+from erario.operators.repeats import distinct_rows
 from erario.operators.reshape import stack_tables
 from erario.schemas import (
     BRONZE_TABLES,
@@ -60,7 +61,7 @@ def repaired(name: str, raw: DataFrame) -> DataFrame:
 
 def staged(name: str, raw: DataFrame) -> DataFrame:
     """A stage table. Repair comes first, so that two spellings of a number are one row."""
-    return repaired(name, raw).distinct()
+    return distinct_rows(repaired(name, raw))
 
 
 def distinct_without_names(lines: DataFrame) -> DataFrame:

@@ -134,3 +134,22 @@ def final_plan(table: DataFrame) -> str:
     """The physical plan as it ran."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+def shuffled(table: DataFrame, metric: str) -> int:
+    """Run a table's plan and sum a metric, such as ``shuffleBytesWritten``, over its shuffles."""
+    table.collect()
+    waiting, found = [table._jdf.queryExecution().executedPlan()], {}
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        waiting += [children.apply(at) for at in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name == "ReusedExchange":
+            waiting.append(node.child())
+        elif name == "Exchange":
+            found[node.id()] = node.metrics().apply(metric).value()
+    return sum(found.values())
