@@ -12,8 +12,10 @@ are frequent in them, and then all of them count every proposal (Savasere, Omiec
 VLDB 1995). A proposal takes two pages and half the share that makes boilerplate, and there are no
 more volumes than half that share of the pages. A run that none proposes is therefore too rare.
 
-Two pages anywhere on the host make a slot's text recur. For that the volumes deal out all their
-runs by hash, and each learns which of its own another page has.
+Two pages anywhere on the host make a slot's text recur. What recurs within the volumes bounds a
+slot's recurring share from below. For a bound from above they compare only anchors: the least
+hash of a slightly shorter stretch within each run, which equal runs share and neighbouring runs
+often do. The runs themselves are compared just for the slots that these bounds leave undecided.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,7 @@ from erario.llm.tasks import Batches, in_slices, map_batches, map_groups, store,
 from erario.llm.url_filter import host_of
 from erario.llm.words import sliding_hashes, spaced_words
 from erario.operators.joins import salted_lookup
+from erario.operators.reshape import stack_tables
 
 # A block or slot is boilerplate if more than this share of its tokens is covered.
 _COVERED = 0.6
@@ -43,12 +47,17 @@ _ARTICLE_WORDS = 50
 
 _BLOCK = np.dtype([("slot", "<u4"), ("bytes", "<u4"), ("zone", "u1")])
 _ROW_BYTES = 100
-_VOLUMES_PER_BUCKET = 4
+_NO_ID = -(2**63)
+_VOLUMES_PER_BUCKET = 8
+# A run's anchor is the least of so many stretches in it.
+_ANCHOR_CHOICES = 3
 _KEYS = ["host", "volume"]
 _PARSED = (
     "host long, volume long, volumes long, page_id long, url string, blocks binary, text binary"
 )
-_CLAIMS = "host long, bucket long, volume long, runs binary, pages binary"
+_CLAIMS = "host long, bucket long, volume long, hashes binary, has_id binary"
+_REPLIES = "host long, volume long, bucket long, recurring binary"
+_COUNTS = "host long, mark long, is_slot boolean, hits long, most long, total long"
 _RESULT = "page_id long, url string, text string, n_repeated long, n_declared long"
 
 
@@ -90,7 +99,7 @@ class _Volume:
         self.tokens[arrays.ranges(self.bounds[:-1], self.n_words)] ^= words.hashes()
         self.starts = arrays.ranges(self.bounds[:-1], self.lengths - run_words + 1)
         self.runs = sliding_hashes(self.tokens, run_words)[self.starts].view(np.int64)
-        self.page, self.ids = pd.factorize(pages["page_id"].fill_null(-(2**63)).to_numpy())
+        self.page, self.ids = pd.factorize(pages["page_id"].fill_null(_NO_ID).to_numpy())
         self.n_pages = len(self.ids)
 
     def page_per_token(self) -> np.ndarray:
@@ -105,6 +114,13 @@ class _Volume:
         distinct = pairs[arrays.run_bounds(pairs)[:-1]]
         return np.bincount(distinct >> 32)[kind[self.starts]]
 
+    def anchors(self, buckets: int) -> np.ndarray:
+        """Each run's anchor: a bucket in the upper half and 32 more bits of its hash below."""
+        choices = min(_ANCHOR_CHOICES, self.run_words)
+        stretches = arrays.mix(sliding_hashes(self.tokens, self.run_words - choices + 1))
+        least = arrays.mix(np.min([stretches[self.starts + at] for at in range(choices)], axis=0))
+        return ((least >> 32) % buckets << 32 | least & 0xFFFFFFFF).view(np.int64)
+
     def covered(self, is_chosen: np.ndarray) -> np.ndarray:
         """How many tokens of each block lie under the chosen runs."""
         starts = self.starts[is_chosen]
@@ -135,65 +151,106 @@ def _propose(run_words: int, min_share: float, pages: pa.Table) -> pa.Table:
     return pa.table({"host": np.full(len(runs), pages["host"][0].as_py()), "mark": runs})
 
 
-def _extremes(groups: np.ndarray, count: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the greatest id in each of ``count`` groups."""
-    least, greatest = np.full(count, 2**63 - 1), np.full(count, -(2**63))
-    np.minimum.at(least, groups, ids)
-    np.maximum.at(greatest, groups, ids)
-    return least, greatest
-
-
-def _claim(run_words: int, pages: pa.Table) -> pa.Table:
-    """A volume's distinct runs by bucket, each with up to two of its pages. A lone one has none."""
-    host, number, volumes = (pages[name][0].as_py() for name in (*_KEYS, "volumes"))
-    runs = ids = np.empty(0, np.int64)
-    if volumes > 1:
-        volume = _Volume(pages, run_words)
-        run, runs = pd.factorize(volume.runs)
-        first, last = _extremes(run, len(runs), volume.ids[volume.page_per_token()[volume.starts]])
-        runs, ids = np.append(runs, runs[first < last]), np.append(first, last[first < last])
-    bucket = (arrays.mix(runs) >> 1).view(np.int64) % -(-volumes // _VOLUMES_PER_BUCKET)
+def _buckets(pages: pa.Table) -> int:
+    """Over how many buckets the volumes of a host compare hashes. A lone volume needs none."""
+    volumes = pages["volumes"][0].as_py() if len(pages) else 1
+    return -(-volumes // _VOLUMES_PER_BUCKET) if volumes > 1 else 0
+
+
+def _claims(
+    pages: pa.Table, hashes: np.ndarray, bucket: np.ndarray, has_id: np.ndarray
+) -> pa.Table:
+    """A volume's hashes by bucket, each with whether a page that has an id holds it."""
     order = np.argsort(bucket, kind="stable")
     bounds = arrays.run_bounds(bucket[order])
     return pa.table(
         {
-            "host": np.full(len(bounds) - 1, host),
+            "host": np.full(len(bounds) - 1, pages["host"][0].as_py()),
             "bucket": bucket[order[bounds[:-1]]],
-            "volume": np.full(len(bounds) - 1, number),
-            "runs": arrays.to_binary(runs[order], bounds),
-            "pages": arrays.to_binary(ids[order], bounds),
+            "volume": np.full(len(bounds) - 1, pages["volume"][0].as_py()),
+            "hashes": arrays.to_binary(hashes[order], bounds),
+            "has_id": arrays.to_binary(has_id[order], bounds),
         }
     )
 
 
-def _reply(claims: pa.Table) -> pa.Table:
-    """For each volume, those of its runs in one bucket that two pages of the host have."""
-    runs, bounds = arrays.from_binary(claims["runs"], np.int64)
-    run, distinct = pd.factorize(runs)
-    first, last = _extremes(run, len(distinct), arrays.from_binary(claims["pages"], np.int64)[0])
-    recurring = np.flatnonzero((first < last)[run])
-    replies = arrays.to_binary(runs[recurring], np.searchsorted(recurring, bounds))
-    return claims.select(_KEYS).append_column("recurring", replies)
+def _claim_anchors(run_words: int, pages: pa.Table) -> pa.Table:
+    """A volume's distinct anchors. Taking every page for one with an id only raises the bound."""
+    if not (buckets := _buckets(pages)):
+        return pa.table({})
+    anchors = pd.unique(_Volume(pages, run_words).anchors(buckets))
+    return _claims(pages, anchors.astype(np.uint32), anchors >> 32, np.ones(len(anchors), bool))
+
+
+def _claim_runs(run_words: int, pages: pa.Table, candidates: pa.Table) -> pa.Table:
+    """A volume's distinct runs in the undecided slots."""
+    undecided = candidates.filter(candidates["is_undecided"])
+    if not len(undecided) or not (buckets := _buckets(pages)):
+        return pa.table({})
+    volume = _Volume(pages, run_words)
+    is_asked = np.repeat(_is_among(volume.slots, undecided), volume.lengths)[volume.starts]
+    ids = volume.ids[volume.page_per_token()[volume.starts[is_asked]]]
+    run, runs = pd.factorize(volume.runs[is_asked])
+    bucket = (arrays.mix(runs) >> 1).view(np.int64) % buckets
+    return _claims(pages, runs, bucket, np.bincount(run, ids != _NO_ID) > 0)
+
+
+def _reply(dtype: DTypeLike, claims: pa.Table) -> pa.Table:
+    """For each volume, those of its hashes in one bucket that a page of another volume has.
+
+    The rows without an id are one page, although they lie in several volumes.
+    """
+    hashes, bounds = arrays.from_binary(claims["hashes"], dtype)
+    kind, has_id = pd.factorize(hashes)[0], arrays.from_binary(claims["has_id"], bool)[0]
+    recurring = np.flatnonzero(((np.bincount(kind) > 1) & (np.bincount(kind, has_id) > 0))[kind])
+    replies = arrays.to_binary(hashes[recurring], np.searchsorted(recurring, bounds))
+    return claims.select([*_KEYS, "bucket"]).append_column("recurring", replies)
 
 
 def _count(run_words: int, pages: pa.Table, given: pa.Table) -> pa.Table:
-    """Per proposed run its pages out of all, and per slot its recurring tokens out of all."""
+    """Per proposed run its pages out of all, and per slot the bounds of its recurring tokens."""
     volume, proposed = _Volume(pages, run_words), given.filter(given["mark"].is_valid())
-    on_host = pd.Index(volume.runs).isin(arrays.from_binary(given["recurring"], np.int64)[0])
+    shared, bounds = arrays.from_binary(given["recurring"], np.uint32)
+    shared = np.repeat(given["bucket"].fill_null(0).to_numpy(), np.diff(bounds)) << 32 | shared
     holders, runs = volume.pages_per_run(), proposed["mark"].to_numpy()
+    may_recur = holders > 1
+    if len(shared):
+        may_recur |= pd.Index(volume.anchors(_buckets(pages))).isin(shared)
     run_hits = np.zeros(len(runs) + 1, np.int64)
     run_hits[pd.Index(runs).get_indexer(volume.runs)] = holders
     slots, slot = np.unique_inverse(volume.slots)
-    slot_hits = np.bincount(slot, volume.covered((holders > 1) | on_host)).astype(np.int64)
-    slot_totals = np.bincount(slot, volume.lengths).astype(np.int64)
+
+    def figures(of_runs: np.ndarray, of_blocks: np.ndarray) -> np.ndarray:
+        return np.concatenate([of_runs, np.bincount(slot, of_blocks).astype(np.int64)])
+
     host = (pages if len(pages) else given)["host"][0].as_py()
     return pa.table(
         {
             "host": np.full(len(runs) + len(slots), host),
             "mark": np.concatenate([runs, slots]),
             "is_slot": np.arange(len(runs) + len(slots)) >= len(runs),
-            "hits": np.concatenate([run_hits[:-1], slot_hits]),
-            "total": np.concatenate([np.full(len(runs), volume.n_pages), slot_totals]),
+            "hits": figures(run_hits[:-1], volume.covered(holders > 1)),
+            "most": figures(run_hits[:-1], volume.covered(may_recur)),
+            "total": figures(np.full(len(runs), volume.n_pages), volume.lengths),
+        }
+    )
+
+
+def _recount(run_words: int, pages: pa.Table, replies: pa.Table) -> pa.Table:
+    """Per slot, the tokens that recur on the host but not within the volume."""
+    shared, _ = arrays.from_binary(replies["recurring"], np.int64)
+    if not len(shared):
+        return pa.table({})
+    volume = _Volume(pages, run_words)
+    within = volume.pages_per_run() > 1
+    gained = volume.covered(within | pd.Index(volume.runs).isin(shared)) - volume.covered(within)
+    slots, slot = np.unique_inverse(volume.slots)
+    return pa.table(
+        {
+            "host": np.full(len(slots), pages["host"][0].as_py()),
+            "mark": slots,
+            "is_slot": np.ones(len(slots), bool),
+            "hits": np.bincount(slot, gained).astype(np.int64),
         }
     )
 
@@ -287,7 +344,7 @@ def extract_main_text(
     draw = F.xxhash64("page_id", F.when(F.isnull("page_id"), F.col("url")))
     placed = salted_lookup(pages, large_hosts, ["host"]).fillna({"volumes": 1})
     placed = placed.withColumn("volume", F.pmod(draw, "volumes"))
-    # All four passes group this table alike, so Spark parses and shuffles it only once.
+    # All passes group this table alike, so Spark parses and shuffles it only once.
     described = placed.select(*_KEYS, "volumes", "page_id", "url", "html")
     parsed = map_batches(described, _parse, _PARSED)
 
@@ -299,23 +356,32 @@ def extract_main_text(
         paired = parsed.groupBy(*_KEYS).cogroup(spread.groupBy(*_KEYS))
         return paired.applyInArrow(lambda own, given: work(own, given), schema)
 
+    def replies(claims: DataFrame, dtype: DTypeLike) -> DataFrame:
+        return map_groups(claims, ["host", "bucket"], partial(_reply, dtype), _REPLIES)
+
+    def summed(counts: DataFrame, *names: str) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in names]
+        return counts.groupBy("host", "mark", "is_slot").agg(*sums)
+
     propose = partial(_propose, run_words, min_share)
     proposed = map_groups(parsed, _KEYS, propose, "host long, mark long").distinct()
-    claims = map_groups(parsed, _KEYS, partial(_claim, run_words), _CLAIMS)
-    replies = map_groups(
-        claims, ["host", "bucket"], _reply, "host long, volume long, recurring binary"
-    )
-    counted = in_volumes(
-        for_every_volume(proposed).unionByName(replies, allowMissingColumns=True),
-        partial(_count, run_words),
-        "host long, mark long, is_slot boolean, hits long, total long",
-    )
-    summed = counted.groupBy("host", "mark", "is_slot").agg(
-        F.sum("hits").alias("hits"), F.sum("total").alias("total")
-    )
+    anchors = map_groups(parsed, _KEYS, partial(_claim_anchors, run_words), _CLAIMS)
+    given = stack_tables([for_every_volume(proposed), replies(anchors, np.uint32)])
+    counted = in_volumes(given, partial(_count, run_words), _COUNTS)
+
     hits, total = F.col("hits"), F.col("total")
     is_template = F.when(F.col("is_slot"), hits > _COVERED * total).otherwise(
         (hits >= min_share * total) & (hits > 1)
     )
+    is_undecided = F.col("is_slot") & ~is_template & (F.col("most") > _COVERED * total)
+    candidates = summed(counted, "hits", "most", "total").filter(is_template | is_undecided)
+    asked = for_every_volume(candidates.withColumn("is_undecided", is_undecided))
+    runs = in_volumes(asked, partial(_claim_runs, run_words), _CLAIMS)
+    gained = in_volumes(
+        replies(runs, np.int64),
+        partial(_recount, run_words),
+        "host long, mark long, is_slot boolean, hits long",
+    )
+    template = summed(stack_tables([candidates, gained]), "hits", "total").filter(is_template)
     extract = partial(_extract, run_words, article_pages)
-    return in_volumes(for_every_volume(summed.filter(is_template)), extract, _RESULT)
+    return in_volumes(for_every_volume(template), extract, _RESULT)

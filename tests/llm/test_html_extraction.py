@@ -17,7 +17,7 @@ from erario.llm import queries
 from erario.llm.html_blocks import FURNITURE, text_blocks
 from erario.llm.html_extraction import extract_main_text, suffix_classes
 from tests.llm.corpus import prose, table_of, with_clashes
-from tests.support import assert_same_rows, sample_dir
+from tests.support import assert_same_rows, sample_dir, shuffled
 
 
 def extracted(spark, pages, **options):
@@ -95,6 +95,24 @@ def test_a_large_pool_of_adverts_goes_whatever_the_size_of_the_volumes(spark, vo
     assert_same_rows(found, [(at, prose(60, at)) for at in range(200)])
 
 
+def test_cutting_a_host_into_volumes_adds_little_to_the_shuffles(spark):
+    pages = [(at, "http://one.org", f"<p>{prose(2000, at)}") for at in range(60)]
+    whole, cut = (extracted(spark, pages, volume_bytes=size) for size in (2**30, 100_000))
+    assert shuffled(cut, "shuffleBytesWritten") < 2 * shuffled(whole, "shuffleBytesWritten")
+    assert_same_rows(cut, whole)
+
+
+@pytest.mark.parametrize("volume_bytes", [2**20, 1])
+def test_a_slot_stays_if_its_texts_share_all_but_whole_runs(spark, volume_bytes):
+    notes = [f"{prose(7, 1000 + at % 50)} {at}" for at in range(200)]
+    pages = [
+        (at, "http://one.org", f"<div class=b>{note}</div><div class=c>{prose(60, at)}</div>")
+        for at, note in enumerate(notes)
+    ]
+    expected = [(at, f"{note}\n{prose(60, at)}") for at, note in enumerate(notes)]
+    assert_same_rows(extracted(spark, pages, volume_bytes=volume_bytes), expected)
+
+
 def test_odd_pages(spark):
     long, copied, notice = prose(40_000, 1), prose(30, 2), "<p>Tell your friends about us"
     cases = [(1, None, None, ""), (2, "", "", ""), (3, None, "plain", "plain")]
