@@ -12,6 +12,7 @@ from erario.functions.text import literal_sql, packed, pick_sql
 from erario.operators.reshape import numbered_cells, stack_tables
 from erario.schemas import MODULE_COLUMN, canonical_name
 from erario.sources.tables import literal_table
+from erario.sources.workspace import materialize, small_tasks
 
 
 def table_sizes(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -41,12 +42,14 @@ def column_statistics(modules: DataFrame) -> DataFrame:
     rows = modules.select(MODULE_COLUMN, packed(columns).alias("cells"))
     cells = numbered_cells(rows, [MODULE_COLUMN], "cells")
     name = F.expr(pick_sql(columns, "column_index")).alias("column_name")
-    return cells.groupBy(*cells.columns).count().groupBy(MODULE_COLUMN, name).agg(
+    statistics = cells.groupBy(*cells.columns).count().groupBy(MODULE_COLUMN, name).agg(
         F.sum("count").alias("row_count"),
         F.expr("sum(IF(value IS NULL, count, 0)) AS null_cells"),
         F.count("value").alias("distinct_values"),
         F.expr("sum(count * coalesce(length(value), 0)) AS text_chars"),
     )
+    with small_tasks(modules):
+        return materialize(statistics, "column-statistics")
 
 
 def schema_drift(manifest: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
