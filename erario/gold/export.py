@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from erario.gold.marts import GOLD_TABLES
 from erario.sources import files
+from erario.sources.single_file import arrow_reaches, merge_parquet_files
 from erario.sources.tables import Tables, concurrently, literal_table
+from erario.sources.workspace import fits_one_task
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +31,25 @@ def _withdraw(spark: SparkSession, folder: str, file_names: Iterable[str]) -> No
             files.move(spark, f"{folder}/{name}", f"{archive}/{name}")
 
 
-def export_gold(gold: Tables, folder: str, *, clear: bool = False) -> DataFrame:
+def _write(table: DataFrame, source: str | None, folder: str, file_name: str) -> int:
+    """Write one file and count its rows. A tiny table is not worth starting a Python worker."""
+    spark = table.sparkSession
+    if source and not fits_one_task(table) and arrow_reaches(spark, source, folder):
+        return merge_parquet_files(spark, source, folder, file_name)
+    written = Observation()
+    files.write_parquet_file(table.observe(written, F.count("*").alias("rows")), folder, file_name)
+    return written.get["rows"]
+
+
+def export_gold(
+    gold: Tables, folder: str, *, clear: bool = False, paths: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write ``<table>.parquet`` for each gold table, then a manifest, whose entries are returned.
 
     Each file replaces its predecessor in one step, and that of a table which is gone is withdrawn.
     With ``clear`` the whole earlier export is withdrawn first. One file means one task per table,
     whatever its size; tools that read folders can use the gold tables' own fixed paths instead.
+    Tables whose stored ``paths`` are given are copied column by column, which is much faster.
     """
     spark, present = gold.spark, gold.only(GOLD_TABLES)
     missing = [name for name in GOLD_TABLES if name not in present]
@@ -44,13 +59,12 @@ def export_gold(gold: Tables, folder: str, *, clear: bool = False) -> DataFrame:
         _withdraw(spark, folder, [MANIFEST, *[f"{name}.parquet" for name in GOLD_TABLES]])
 
     def export(name: str) -> dict:
-        file_name, written = f"{name}.parquet", Observation()
-        counted = gold[name].observe(written, F.count("*").alias("rows"))
-        files.write_parquet_file(counted, folder, file_name)
+        file_name = f"{name}.parquet"
+        row_count = _write(gold[name], (paths or {}).get(name), folder, file_name)
         return {
             "table_name": name,
             "file_name": file_name,
-            "row_count": written.get["rows"],
+            "row_count": row_count,
             "size_kb": files.size(spark, f"{folder}/{file_name}") / 1024,
             "path": f"{folder}/{file_name}",
         }

@@ -28,18 +28,20 @@ def _typed_sql(name: str, kind: str) -> str:
     return f"greatest({value}, {value})"
 
 
-def repair(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Read typed columns as numbers, unreadable ones as null, then fill the spec's defaults."""
+def repaired_sql(name: str, spec: TableSpec) -> str:
+    """The value that ``repair`` gives a column."""
     typed = spec.typed_columns
+    value = _typed_sql(name, typed[name]) if name in typed else quoted(name)
+    if name in spec.defaults:
+        default = f"CAST({literal_sql(spec.defaults[name])} AS {spec.types[name]})"
+        value = f"coalesce({value}, {default})"
+    return value
 
-    def repaired(name: str) -> str:
-        value = _typed_sql(name, typed[name]) if name in typed else quoted(name)
-        if name in spec.defaults:
-            default = f"CAST({literal_sql(spec.defaults[name])} AS {spec.types[name]})"
-            value = f"coalesce({value}, {default})"
-        return f"{value} AS {quoted(name)}"
 
-    return raw.selectExpr(*map(repaired, raw.columns))
+def repair(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Read typed columns as numbers, unreadable ones as null, then fill the spec's defaults."""
+    repaired = [f"{repaired_sql(name, spec)} AS {quoted(name)}" for name in raw.columns]
+    return raw.selectExpr(*repaired)
 
 
 def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import quoted
@@ -20,17 +22,13 @@ def _bits_sql() -> str:
     return " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """The same rows as ``rows.distinct()``, for a table that can be scanned several times.
+def split_by_repeats(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` certainly occurs once, and all others. Each part is a new scan.
 
-    Only a hash of each row is shuffled at first, and those that repeat go into a Bloom filter. A
-    row that is not in the filter has no copy and stays where it is. The others are compared in
-    all columns, so a collision or a crowded filter costs a larger shuffle and never a row.
+    Only a hash of each key is shuffled, and those that repeat go into a Bloom filter. A collision
+    or a crowded filter just moves a row to the second part.
     """
-    if fits_one_task(rows):
-        return rows.distinct()
-    columns = [*map(quoted, rows.columns)]
-    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
     word, bits = F.expr(_word_sql()), F.expr(_bits_sql())
     repeated = hashed.groupBy("_hash").count().filter("count > 1")
     words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -38,5 +36,13 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
     marked = hashed.join(words, word == F.col("_word"), "left")
     may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    compared = marked.filter(may_repeat).select(*columns).distinct()
-    return marked.filter(~may_repeat).select(*columns).union(compared)
+    columns = [*map(quoted, rows.columns)]
+    return marked.filter(~may_repeat).select(columns), marked.filter(may_repeat).select(columns)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The rows of ``rows.distinct()``. Only those that may repeat are shuffled and compared."""
+    if fits_one_task(rows):
+        return rows.distinct()
+    single, others = split_by_repeats(rows, [*map(quoted, rows.columns)])
+    return single.union(others.distinct())

@@ -225,7 +225,7 @@ class Lakehouse:
         """Export the gold tables for a BI tool and return the export manifest."""
         if not (gold := self.gold.tables()):
             raise FileNotFoundError(f"There is no finished gold layer at {self.gold.root}")
-        return export_gold(gold, self.export_dir, clear=clear)
+        return export_gold(gold, self.export_dir, clear=clear, paths=self.gold.paths())
 
     def superseded(self) -> list[str]:
         """The folders that no current table uses. Ask while no layer is being built."""

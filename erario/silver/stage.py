@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import digest
-from erario.operators.repair import conform, repair
-from erario.operators.repeats import distinct_rows
+from erario.operators.repair import conform, repair, repaired_sql
+from erario.operators.repeats import distinct_rows, split_by_repeats
 from erario.operators.reshape import stack_tables
 from erario.schemas import (
+    AMOUNTS,
     BRONZE_TABLES,
     INCOME_LINES,
     LANDED_EDITIONS,
@@ -22,7 +23,7 @@ from erario.schemas import (
 )
 from erario.silver.surveys import repaired_editions
 from erario.sources.tables import Tables
-from erario.sources.workspace import materialize
+from erario.sources.workspace import fits_one_task, materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,13 @@ LOCAL_LEVEL_WORD = "LOCAL"
 MUNICIPALITY_WORD = "MUNICIPALIDAD"
 ASSOCIATION_WORD = "MANCOMUNIDAD"
 
+# Few different income lines agree in all of these, so the search for repeats parses no others.
+_TELLING_COLUMNS = (
+    *("ano_doc", "mes_doc", "sec_ejec"),
+    *("rubro_nombre", "tipo_recurso", "especifica_det_nombre"),
+    *AMOUNTS,
+)
+
 
 def is_municipal() -> Column:
     """Whether an income line belongs to a municipality; never null."""
@@ -61,7 +69,11 @@ def repaired(name: str, raw: DataFrame) -> DataFrame:
 
 def staged(name: str, raw: DataFrame) -> DataFrame:
     """A stage table. Repair comes first, so that two spellings of a number are one row."""
-    return distinct_rows(repaired(name, raw))
+    if name != "income_lines" or fits_one_task(raw):
+        return distinct_rows(repaired(name, raw))
+    key = [F.expr(repaired_sql(column, INCOME_LINES)) for column in _TELLING_COLUMNS]
+    single, others = split_by_repeats(conform(raw, INCOME_LINES), key)
+    return repaired(name, single).union(repaired(name, others).distinct())
 
 
 def distinct_without_names(lines: DataFrame) -> DataFrame:

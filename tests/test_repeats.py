@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from erario.operators import repeats
+from erario.schemas import INCOME_LINES
 from erario.silver import dimensions, stage
 from tests.support import assert_same_rows, final_plan, frame, income_line, shuffled, text_frame
 
@@ -17,6 +18,12 @@ def test_staging_shuffles_only_the_lines_that_have_copies(spark):
     assert_same_rows(staged.select("monto_pia"), [(at,) for at in range(1000)])
 
 
+def test_lines_that_differ_in_any_one_column_all_stay(spark):
+    line = income_line()
+    lines = [line, line, *({**line, name: f"{line[name]}2"} for name in INCOME_LINES.columns)]
+    assert stage.staged("income_lines", text_frame(spark, lines)).count() == 37
+
+
 @pytest.mark.parametrize("words", [1, repeats.FILTER_WORDS])
 def test_neither_equal_hashes_nor_a_full_filter_lose_a_row(spark, monkeypatch, words):
     monkeypatch.setattr(repeats, "FILTER_WORDS", words)
