@@ -137,7 +137,8 @@ def stage_report(bronze: Tables, stage: Tables) -> DataFrame:
         return table.selectExpr(f"'{name}' AS table_name", f"count(*) AS {measure}")
 
     income = _records("income_lines", bronze["income_lines"]).drop(MODULE_COLUMN)
-    counts = [counted("income_lines", income.filter(~is_municipal()).distinct(), "rows_filtered")]
+    filtered = distinct_rows(income.filter(~is_municipal()))
+    counts = [counted("income_lines", filtered, "rows_filtered")]
     for name in stage:
         counts += [counted(name, bronze[name], "rows_in"), counted(name, stage[name], "rows_out")]
     measures = ("rows_in", "rows_filtered", "rows_out")

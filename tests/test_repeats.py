@@ -5,7 +5,15 @@ import pytest
 from erario.operators import repeats
 from erario.schemas import INCOME_LINES
 from erario.silver import dimensions, stage
-from tests.support import assert_same_rows, final_plan, frame, income_line, shuffled, text_frame
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    income_line,
+    shuffled,
+    tables_of,
+    text_frame,
+)
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -24,6 +32,15 @@ def test_lines_that_differ_in_any_one_column_all_stay(spark):
     assert stage.staged("income_lines", text_frame(spark, lines)).count() == 37
 
 
+def test_the_stage_report_does_not_shuffle_the_lines_of_other_units(spark):
+    lines = [income_line(ejecutora_nombre="MINISTERIO", monto_pia=str(at)) for at in range(1000)]
+    raw = text_frame(spark, lines + lines[:5])
+    bronze = tables_of(spark, income_lines=raw)
+    report = stage.stage_report(bronze, bronze.each(stage.staged))
+    assert shuffled(report, "shuffleRecordsWritten") < 500
+    assert_same_rows(report, [("income_lines", 1005, 5, 1000, 0)])
+
+
 @pytest.mark.parametrize("words", [1, repeats.FILTER_WORDS])
 def test_neither_equal_hashes_nor_a_full_filter_lose_a_row(spark, monkeypatch, words):
     monkeypatch.setattr(repeats, "FILTER_WORDS", words)
