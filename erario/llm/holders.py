@@ -28,6 +28,7 @@ Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 HOT = 2**40
 
 _TOKENS_PER_TASK = 2**20
+_LEAST_TOKENS_PER_RECEIVER = 2**16
 _PROBE_FRACTION = 1 / 256
 _PROBE_HITS = 4
 _MAX_HOT_TOKENS = 2**19
@@ -94,6 +95,8 @@ def with_holders(
     also a repeated one; rows without an id count for nothing.
     """
     buckets = bucket_count(documents.sparkSession, expected, _TOKENS_PER_TASK)
+    # Every bucket sends a parcel to every receiver, so a small corpus must not have many of them.
+    receivers = min(buckets, 1 + int(expected // _LEAST_TOKENS_PER_RECEIVER))
     identified = documents.filter("doc_id IS NOT NULL")
     hot = _hot_tokens(identified, fingerprint, buckets)
 
@@ -120,7 +123,7 @@ def with_holders(
         tokens = received["bucket"][0].as_py() << 32 | marks[shared]
         ids = claims["doc_id"][shared]
         replies = record_array(_REPLY, token=tokens, holders=holders[shared], doc_id=ids)
-        return parcels_to_documents(replies, buckets)
+        return parcels_to_documents(replies, receivers)
 
     replied = map_groups(map_batches(identified, claim, PARCELS), ["bucket"], reply, PARCELS)
     holders = store(per_document(replied, _REPLY, "holders"), "holders")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.jaccard_join import JaccardJoin
-from erario.llm.tasks import ids_and_texts, store
+from erario.llm.tasks import ids_and_texts, store, store_alone
 from erario.operators.joins import lookup, salted_lookup
 
 WILDCARD = "<*>"
@@ -110,8 +110,12 @@ def _copy_groups(documents: DataFrame, texts: DataFrame) -> DataFrame:
     cleaned = found.withColumn("lines", F.split("text", "\n")).select(
         F.xxhash64("text_key").alias("doc_id"), _kept_text().alias("text")
     )
-    linked = JaccardJoin(store(cleaned, "template-holders")).components().filter("n_links > 0")
-    return store(linked.selectExpr("doc_id AS node", "component_id AS group").distinct(), "groups")
+
+    def groups() -> DataFrame:
+        linked = JaccardJoin(store(cleaned, "template-holders")).components().filter("n_links > 0")
+        return linked.selectExpr("doc_id AS node", "component_id AS group").distinct()
+
+    return store_alone(documents.sparkSession, groups, "groups")
 
 
 def _not_of_copies(
@@ -202,11 +206,15 @@ def drop_recurring_lines(documents: DataFrame, *, keep_first: bool = True, **opt
     rows are exact copies, and a row without an id comes after all others. Input columns named
     like the added ones are replaced. No rows give no rows.
     """
-    found = recurring_lines(documents, keep_first=keep_first, **options)
-    unwanted = found.filter("NOT is_first") if keep_first else found
-    per_text = unwanted.groupBy("text_key").agg(F.collect_list("line_no").alias("dropped"))
+
+    def dropped_lines() -> DataFrame:
+        found = recurring_lines(documents, keep_first=keep_first, **options)
+        unwanted = found.filter("NOT is_first") if keep_first else found
+        return unwanted.groupBy("text_key").agg(F.collect_list("line_no").alias("dropped"))
+
+    per_text = store_alone(documents.sparkSession, dropped_lines, "dropped-lines")
     rows = documents.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
-    marked = salted_lookup(rows, store(per_text, "dropped-lines"), ["text_key"])
+    marked = salted_lookup(rows, per_text, ["text_key"])
     marked = marked.withColumn("lines", F.split(F.col("row.text").cast("string"), "\n"))
 
     cleaned = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(_kept_text())

@@ -9,6 +9,7 @@ import pytest
 
 from erario.llm import queries
 from erario.llm.line_dedup import drop_recurring_lines, recurring_lines
+from erario.sources import workspace
 from tests.llm.corpus import documents_of, edited, prose, with_clashes
 from tests.support import assert_same_rows, rows, sample_dir
 
@@ -117,5 +118,13 @@ def test_pages_that_only_dropped_lines_made_near_copies_are_not_spared(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
+def test_only_the_dropped_lines_stay_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    documents = documents_of(spark, [(at, f"{prose(30, at)}\n{footer(at)}") for at in range(6)])
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    cleaned = drop_recurring_lines(documents, spare_copies=True)
+    assert [path.name.rpartition("-")[0] for path in tmp_path.glob("*/*")] == ["dropped-lines"]
+    assert rows(cleaned.select("n_dropped")) == [(0,), *[(1,)] * 5]
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_recurring_lines(documents_of(spark, [])).isEmpty()
