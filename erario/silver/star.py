@@ -158,12 +158,15 @@ class StarSchema(Tables):
         return units.unit_dimension(self["units"], categories)
 
     def _unit_keys(self) -> DataFrame:
-        """The surrogate key under which each unit code books its facts."""
+        """The surrogate key under which each unit code books its facts.
+
+        Their own size decides whether the facts need a shuffle, not that of the units' names.
+        """
         keys = self["dim_unit"]
         if self.mode is UnitMode.REMAP:
             by_name = keys.select("ejecutora_nombre", "id_ejecutora")
             keys = salted_lookup(self["units"], by_name, ["ejecutora_nombre"])
-        return keys.select("sec_ejec", "id_ejecutora")
+        return measurable(keys.select("sec_ejec", "id_ejecutora"), "unit-keys")
 
     def _with_unit(self, keyed: DataFrame, stage_table: str) -> DataFrame:
         """Units are looked up last, since they may need a shuffle and rows are narrow by then."""
