@@ -1,4 +1,4 @@
-"""Removing repeated rows from a wide table without shuffling the rows that occur once."""
+"""Removing or counting repeats in a wide table without shuffling the rows that occur once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import quoted
+from erario.functions.text import digest, quoted
 from erario.sources.workspace import fits_one_task, materialize
 
 # The most 64-bit words that the broadcast filter of repeated hashes has, whatever the table's size.
@@ -22,11 +22,11 @@ def _bits_sql() -> str:
     return " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
 
 
-def split_by_repeats(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` certainly occurs once, and all others. Each part is a new scan.
+def _mark_repeats(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, Column]:
+    """The rows, and a condition on them that is false only where ``key`` certainly occurs once.
 
     Only a hash of each key is shuffled, and those that repeat go into a Bloom filter. A collision
-    or a crowded filter just moves a row to the second part.
+    or a crowded filter just makes the condition true for more rows.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
     word, bits = F.expr(_word_sql()), F.expr(_bits_sql())
@@ -35,7 +35,12 @@ def split_by_repeats(rows: DataFrame, key: Sequence[Column | str]) -> tuple[Data
     words = F.broadcast(materialize(words, "repeated-hashes"))
 
     marked = hashed.join(words, word == F.col("_word"), "left")
-    may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+
+def split_by_repeats(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` certainly occurs once, and all others. Each part is a new scan."""
+    marked, may_repeat = _mark_repeats(rows, key)
     columns = [*map(quoted, rows.columns)]
     return marked.filter(~may_repeat).select(columns), marked.filter(may_repeat).select(columns)
 
@@ -46,3 +51,15 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
         return rows.distinct()
     single, others = split_by_repeats(rows, [*map(quoted, rows.columns)])
     return single.union(others.distinct())
+
+
+def count_distinct_rows(rows: DataFrame) -> DataFrame:
+    """Count the ``total`` and the ``unique_rows``. Rows that may repeat are compared by digest."""
+    marked, may_repeat = rows, F.lit(True)
+    if not fits_one_task(rows):
+        marked, may_repeat = _mark_repeats(rows, [*map(quoted, rows.columns)])
+    copies = marked.groupBy(F.when(may_repeat, digest(rows.columns)).alias("digest")).count()
+    return copies.selectExpr(
+        "coalesce(sum(count), 0) AS total",
+        "coalesce(sum(IF(digest IS NULL, count, 1)), 0) AS unique_rows",
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.measures import percent
 from erario.functions.numbers import read_sql
-from erario.functions.text import digest, literal_sql, packed, pick_sql, quoted
+from erario.functions.text import literal_sql, packed, pick_sql, quoted
+from erario.operators.repeats import count_distinct_rows
 from erario.operators.reshape import numbered_cells, stack_tables
 from erario.quality import rules
 from erario.quality.rules import Role, Rule
@@ -200,15 +201,10 @@ def completeness(tables: NamedTables) -> DataFrame:
 
 
 def uniqueness(tables: NamedTables) -> DataFrame:
-    """Rows that repeat another row in every column; only their digests are shuffled."""
+    """Rows that repeat another row in every column; only hashes of them are shuffled."""
 
     def count_copies(name: str, table: DataFrame) -> DataFrame:
-        copies = table.groupBy(digest(table.columns)).agg(F.expr("count(*) AS copies"))
-        return copies.selectExpr(
-            f"{literal_sql(name)} AS table_name",
-            "coalesce(sum(copies), 0) AS total",
-            "count(*) AS unique_rows",
-        )
+        return count_distinct_rows(table).selectExpr(f"{literal_sql(name)} AS table_name", "*")
 
     return stack_tables(count_copies(name, table) for name, table in tables.items()).withColumns(
         {

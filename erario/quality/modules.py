@@ -194,7 +194,7 @@ def module_reports(store: BronzeStore, tables: DataFrame) -> DataFrame:
 
 
 class ModuleReports:
-    """The reports of all that bronze stores, as JSON lines: one document per table."""
+    """The reports of all that bronze stores, as gzipped JSON lines: one document per table."""
 
     def __init__(self, layer: Layer):
         self.layer = layer
@@ -211,4 +211,5 @@ class ModuleReports:
             kept = self.read().filter("error IS NULL").join(tables, _KEY, "left_semi")
         due = materialize(tables.join(kept, _KEY, "left_anti"), "tables-to-profile")
         reports = kept if due.isEmpty() else kept.unionByName(module_reports(store, due))
-        reports.write.options(**MARK_COMPLETION).json(self.layer.next_path(_REPORTS))
+        path = self.layer.next_path(_REPORTS)
+        reports.write.options(**MARK_COMPLETION).json(path, compression="gzip")
