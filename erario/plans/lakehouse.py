@@ -135,8 +135,10 @@ class Lakehouse:
                 parts.append(conform(sources[name], spec, add_missing=name not in SURVEY_TABLES))
                 columns = parts[0].drop(MODULE_COLUMN).columns
             modules = self.bronze.read_table(name, columns, self._feeds == name)
-            parts.append(modules if name == "income_lines" else modules.drop(MODULE_COLUMN))
-            return stack_tables(parts)
+            modules = modules if name == "income_lines" else modules.drop(MODULE_COLUMN)
+            # Profiling and staging scan a table several times, and each scan would join all
+            # landed rows to their headers again.
+            return stack_tables([*parts, workspace.measurable(modules, "modules")])
 
         present = [name for name in BRONZE_TABLES if name in sources or name in landed]
         present += landed.keys() & {LANDED_EDITIONS}
