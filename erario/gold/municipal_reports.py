@@ -114,11 +114,23 @@ def place_scorecard(
 
 
 def question_totals(mart_survey: DataFrame) -> DataFrame:
-    """Per year and survey question: its answers, places, distinct values, yeses and total."""
-    return mart_survey.groupBy("anio", "nombre_campo").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("id_ubigeo").alias("places"),
-        F.count_distinct("valor_texto").alias("distinct_values"),
-        F.count_if("es_afirmativo").alias("affirmative"),
-        F.sum("valor_numerico").cast(MONEY_TOTAL).alias("numeric_total"),
+    """Per year and survey question: its answers, places, distinct values, yeses and total.
+
+    Nearly every place answers every question, so places are shuffled as bits, 64 to a row.
+    """
+    keys = ["anio", "nombre_campo"]
+    values = mart_survey.groupBy(*keys, "valor_texto").agg(
+        F.count("*").alias("answers"),
+        F.count_if("es_afirmativo").alias("yeses"),
+        F.sum("valor_numerico").alias("total"),
+    )
+    places = mart_survey.groupBy(*keys, F.shiftright("id_ubigeo", 6).alias("word")).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(id_ubigeo & 63)))) AS places")
+    )
+    return stack_tables([values, places]).groupBy(*keys).agg(
+        F.zeroifnull(F.sum("answers")).alias("row_count"),
+        F.zeroifnull(F.sum("places")).alias("places"),
+        F.count("valor_texto").alias("distinct_values"),
+        F.zeroifnull(F.sum("yeses")).alias("affirmative"),
+        F.sum("total").cast(MONEY_TOTAL).alias("numeric_total"),
     )
